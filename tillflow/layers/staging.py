@@ -43,16 +43,17 @@ def staging_frames(silver: Silver) -> dict[str, DataFrame]:
 
 def publish_staging(silver: Silver) -> dict[str, DataFrame]:
     """Make the three views available to SQL in this session, and return them. They store no data."""
-    for name, rows in staging_frames(silver).items():
+    views = staging_frames(silver)
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return {view.name: silver.views.sparkSession.table(view.name) for view in STAGING_VIEWS}
+    return views
 
 
 def query_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the staging views and list the events in all three."""
-    published = publish_staging(read_silver(spark, data_dir))
+    publish_staging(read_silver(spark, data_dir))
     return union_all(
-        published[view.name].selectExpr(
+        spark.table(view.name).selectExpr(
             f"'{view.name}' AS view_name",
             "event_id",
             "user_id",
