@@ -10,7 +10,9 @@ from pyspark.sql import SparkSession
 from tests.awkward_shop import awkward_tables
 from tests.shop import write_tables
 from tillflow.operators import cooccurrence, skew
+from tillflow.quality import deliveries
 from tillflow.session import build_session
+from tillflow.streaming import live
 
 
 @pytest.fixture(scope="session")
@@ -51,10 +53,13 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="class")
 def split_small_groups() -> Iterator[None]:
-    """Treat groups of a few rows as large, so that small tables take the paths meant for hot keys."""
+    """Treat groups of a few rows as large, so that small tables take the paths meant for large ones."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(skew, "PROBE_FRACTION", 1.0)
-        patch.setattr(skew, "HOT_PARTITION_SHARE", 0)
+        patch.setattr(skew, "HOT_PARTITION_SHARE", 0.001)
         patch.setattr(skew, "MIN_HOT_ROWS", 6)
+        patch.setattr(skew, "MIN_SLICES", 2)
         patch.setattr(cooccurrence, "ITEMS_PER_TILE", 2)
+        patch.setattr(deliveries, "OFFSETS_PER_SLICE", 4)
+        patch.setattr(live, "BULK_SHARE", 1000)
         yield

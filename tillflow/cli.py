@@ -9,48 +9,42 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.catalog import named_queries
-from tillflow.layers.staging import staging_frames
+from tillflow.layers.silver import CARTS, ORDERS, ROUTES, VIEWS, require_fields, typed_rows
+from tillflow.layers.staging import publish_staging, staging_frames
 from tillflow.plans.compaction import DEFAULT_FILE_BYTES, compact_bronze, layout_report
-from tillflow.plans.gold import run_gold
-from tillflow.plans.incremental import run_incremental
+from tillflow.plans.gold import register_marts, run_gold
+from tillflow.plans.incremental import merge_unread
 from tillflow.plans.quarantine import dead_letter_malformed, quarantine_rejected
 from tillflow.plans.refresh import Refresh, refresh, replay, topic_to_gold
 from tillflow.plans.silver import run_silver
 from tillflow.quality.checks import STAGING_CHECKS, run_checks
 from tillflow.quality.deliveries import bronze_readiness
-from tillflow.schemas import (
-    BRONZE_EVENTS,
-    CART_EVENTS,
-    EVENT_FIELDS,
-    ORDER_EVENTS,
-    PAGE_VIEWS,
-    SILVER_TABLES,
-    TOPIC_MESSAGES,
-)
+from tillflow.schemas import BRONZE_EVENTS, EVENT_FIELDS
 from tillflow.session import build_session
-from tillflow.sources.bronze import BronzeNotReady, read_whole_bronze
+from tillflow.sources.bronze import BronzeNotReady, read_bronze, read_whole_bronze
 from tillflow.sources.scratch import cached
+from tillflow.sources.store import TableStore
 from tillflow.sources.tables import read_silver
 from tillflow.sources.topic import FileTopic, KafkaTopic, Topic, stream_files
-from tillflow.streaming import aggregates, carts, dedup, payments, sessions, silver
+from tillflow.streaming import aggregates, carts, dedup, payments, sessions
 from tillflow.streaming.ingest import start_ingest
-from tillflow.streaming.live import UNTIL_DRAINED, Trigger
+from tillflow.streaming.live import UNTIL_DRAINED, Trigger, progress_in
+from tillflow.streaming.silver import start_silver_upsert
 
 log = logging.getLogger(__name__)
 
 SUCCESS, CHECKS_FAILED, NOT_READY = 0, 1, 3
 
-# Each live job with the tables that it streams, in the order of its arguments.
+# Each live job with the types of event that it takes, one stream each. Without any, it takes all rows as they are.
 LIVE_JOBS = {
-    "silver": (silver.start_silver_upsert, [TOPIC_MESSAGES]),
-    "dedup": (dedup.start_bounded_dedup, [BRONZE_EVENTS]),
-    "feed-health": (aggregates.start_feed_health, [BRONZE_EVENTS]),
-    "hourly-revenue": (aggregates.start_hourly_revenue, [ORDER_EVENTS]),
-    "daily-funnel": (aggregates.start_daily_funnel, SILVER_TABLES),
-    "trending-products": (aggregates.start_trending_products, [PAGE_VIEWS]),
-    "sessions": (sessions.start_sessions, [PAGE_VIEWS]),
-    "abandoned-carts": (carts.start_abandoned_carts, [CART_EVENTS, ORDER_EVENTS]),
-    "payment-alerts": (payments.start_payment_alerts, [ORDER_EVENTS]),
+    "dedup": (dedup.start_bounded_dedup, []),
+    "feed-health": (aggregates.start_feed_health, []),
+    "hourly-revenue": (aggregates.start_hourly_revenue, [ORDERS]),
+    "daily-funnel": (aggregates.start_daily_funnel, ROUTES),
+    "trending-products": (aggregates.start_trending_products, [VIEWS]),
+    "sessions": (sessions.start_sessions, [VIEWS]),
+    "abandoned-carts": (carts.start_abandoned_carts, [CARTS, ORDERS]),
+    "payment-alerts": (payments.start_payment_alerts, [ORDERS]),
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -73,7 +67,7 @@ def readiness_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def silver_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean bronze and merge it into the silver tables."""
     if args.incremental:
-        run_incremental(spark, args.bronze, args.silver)
+        merge_unread(read_bronze(spark, args.bronze), args.silver)
     else:
         run = run_silver(spark, args.bronze, args.silver)
         _show(run.summary())
@@ -96,7 +90,7 @@ def check_command(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def refresh_command(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check bronze, merge silver, rebuild gold and test it."""
-    return _reported(refresh(spark, args.bronze, args.silver, args.gold))
+    return _reported(refresh(spark, args.bronze, args.silver, args.gold, incremental=args.incremental))
 
 
 def replay_command(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -126,19 +120,37 @@ def dead_letters_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def live_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a live table current."""
-    job, tables = LIVE_JOBS[args.job]
-    streams = [stream_files(spark, folder, table) for folder, table in zip(args.inputs, tables, strict=True)]
+    """Keep a live table current from a stream of events."""
+    job, routes = LIVE_JOBS[args.job]
+    events = stream_files(spark, args.events, BRONZE_EVENTS)
+    streams = [typed_rows(require_fields(events), route) for route in routes] or [events]
     job(*streams, args.output, _trigger(args)).awaitTermination()
 
 
+def live_silver_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep the silver tables current straight from the topic."""
+    messages = _topic(args).stream(spark, progress_in(args.silver))
+    start_silver_upsert(messages, args.silver, _trigger(args)).awaitTermination()
+
+
+def unused_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a location that its current tables no longer use."""
+    for folder in TableStore(spark, args.location).unused_folders():
+        print(folder)
+
+
+def sql_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run Spark SQL on the staging views and the published marts."""
+    if args.silver:
+        publish_staging(read_silver(spark, args.silver))
+    if args.gold:
+        register_marts(spark, args.gold)
+    _deliver(spark.sql(args.statement), args.output)
+
+
 def named_query_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a data folder."""
-    result = named_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(named_queries()[args.name](spark, args.data), args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -157,29 +169,38 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--field", type=_pair, action="append", default=[], metavar="NAME=TYPE", help="added field")
     command("readiness", readiness_command, "bronze")
     merge = command("silver", silver_command, "bronze", "silver")
-    merge.add_argument("--incremental", action="store_true", help="read only what was ingested since the last run")
     gold = command("gold", gold_command, "silver", "gold")
     gold.add_argument("--skip-tests", action="store_true", help="publish without the data tests")
     command("check", check_command, "silver")
-    command("refresh", refresh_command, "bronze", "silver", "gold")
+    hourly = command("refresh", refresh_command, "bronze", "silver", "gold")
     command("replay", replay_command, "bronze", "silver", "gold")
     whole_run = command("run", run_command, "bronze", "progress", "silver", "gold")
     compact = command("compact", compact_command, "bronze", "output")
     compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="target size of a file")
     command("quarantine", quarantine_command, "bronze", "output")
     dead_letters = command("dead-letters", dead_letters_command, "output")
-    live = command("live", live_command, "output")
-    live.add_argument("job", choices=LIVE_JOBS)
-    live.add_argument("--inputs", nargs="+", required=True, metavar="FOLDER", help="one per input table")
+    live = command("live", live_command, "events", "output")
+    live.add_argument("job", choices=LIVE_JOBS, help="dedup and feed-health read bronze; the rest, the output of dedup")
+    live_silver = command("live-silver", live_silver_command, "silver")
+    command("unused", unused_command, "location")
+    sql = command("sql", sql_command)
+    sql.add_argument("statement")
+    sql.add_argument("--silver", metavar="LOCATION", help="where the staging views read")
+    sql.add_argument("--gold", metavar="LOCATION", help="where the marts are")
     query = command("query", named_query_command, "data")
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--output", metavar="LOCATION", help="write all rows here in place of showing the first")
-
-    for options in (ingest, whole_run, dead_letters):
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those below")
+    query.epilog = "\n".join(f"{name:30} {run.__doc__}" for name, run in named_queries().items())
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+
+    for options in (merge, hourly):
+        options.add_argument("--incremental", action="store_true", help="read only what has changed since the last run")
+    for options in (sql, query):
+        options.add_argument("--output", metavar="LOCATION", help="write all rows here in place of showing the first")
+    for options in (ingest, whole_run, dead_letters, live_silver):
         options.add_argument("--topic", required=True, help="a folder of message files, or a name with --brokers")
         options.add_argument("--brokers", help="Kafka bootstrap servers")
         options.add_argument("--option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
-    for options in (ingest, live):
+    for options in (ingest, live, live_silver):
         options.add_argument("--drain", action="store_true", help="stop when the backlog is done")
         options.add_argument("--every", default="0 seconds", metavar="INTERVAL", help="time between batches")
     return parser
@@ -215,5 +236,12 @@ def _reported(run: Refresh) -> int:
     return SUCCESS if run.ok else CHECKS_FAILED
 
 
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(100, truncate=60)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_KEY = "_end_of_payload"
+# The JSON names of Spark's variant types. All others are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
 # An ISO-8601 date, with or without a time of day (group 1), then a zone or nothing (group 2).
 _ISO_8601 = (
@@ -51,12 +53,8 @@ def _sole_object(text: str, object_type: str) -> Column:
 
 def json_type(variant: str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
-    return F.expr(
-        f"""CASE left(to_json({variant}), 1)
-            WHEN '"' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-            WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-            ELSE 'number' END"""
-    )
+    names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(variant), "<", 1)], F.lit("number"))
 
 
 def iso_instant(text: str) -> Column:

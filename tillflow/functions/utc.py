@@ -17,6 +17,11 @@ def micros(instant: str = "event_timestamp") -> Column:
     return F.expr(f"unix_micros({instant})")
 
 
+def shifted(instant: str, by: int) -> Column:
+    """The instant ``by`` microseconds later."""
+    return F.timestamp_micros(micros(instant) + by)
+
+
 def utc_day(instant: str = "event_timestamp") -> Column:
     """The UTC calendar day of an instant."""
     return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")

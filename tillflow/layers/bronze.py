@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.payloads import iso_instant, json_fields
-from tillflow.schemas import EVENT_FIELDS, POSITION, TOPIC_MESSAGES
-from tillflow.sources.tables import read_table
+from tillflow.schemas import EVENT_FIELDS, POSITION
+from tillflow.sources.topic import exported_topic
 
 
 def decode_envelope(messages: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def bronze_rows(messages: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -
 
 def query_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as text, with its record time and position."""
-    return decode_envelope(read_table(spark, data_dir, TOPIC_MESSAGES))
+    return decode_envelope(exported_topic(data_dir).read(spark))
 
 
 def query_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:

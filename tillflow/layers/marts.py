@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import money_sum, percent, sum_or_zero
+from tillflow.functions.measures import count_where, money_sum, percent, sum_or_zero
 from tillflow.layers.staging import STG_CART_EVENTS, STG_ORDERS, STG_PAGE_VIEWS, staging_frames
+from tillflow.operators.keyed import union_all
 from tillflow.schemas import DIM_PRODUCT_PERFORMANCE, FCT_CONVERSION_FUNNEL, FCT_ORDERS, PRODUCT, Table
 from tillflow.sources.tables import Silver, read_silver
 
@@ -25,16 +26,19 @@ def fct_orders(stg_orders: DataFrame) -> DataFrame:
 
 
 def daily_viewers(stg_views: DataFrame) -> DataFrame:
+    """Return the exact number of users who viewed on each day."""
     by_day = stg_views.groupBy(F.expr("view_date AS event_date"))
     return by_day.agg(F.count_distinct("user_id").alias("users_who_viewed"))
 
 
 def daily_carters(stg_carts: DataFrame) -> DataFrame:
+    """Return the exact number of users who carted on each day."""
     by_day = stg_carts.groupBy(F.expr("cart_date AS event_date"))
     return by_day.agg(F.count_distinct("user_id").alias("users_who_carted"))
 
 
 def daily_orders(fact: DataFrame) -> DataFrame:
+    """Return the ordering users, orders and revenue of each day."""
     return fact.groupBy(F.expr("order_date AS event_date")).agg(
         F.count_distinct("user_id").alias("users_who_ordered"),
         F.count("*").alias("total_orders"),
@@ -52,29 +56,59 @@ def with_funnel_rates(days: DataFrame) -> DataFrame:
     )
 
 
+def funnel_counts(activity: DataFrame) -> DataFrame:
+    """Return users per stage, orders and revenue for every day of ``activity``, with a view or not.
+
+    ``activity`` has ``event_date``, ``user_id``, ``revenue`` and a ``kind``: 'view', 'cart' or 'order'. One
+    shuffle of a row per user and day serves all three exact distinct counts.
+    """
+    users = activity.groupBy("event_date", "user_id").agg(
+        F.expr("bool_or(kind = 'view') AS viewed"),
+        F.expr("bool_or(kind = 'cart') AS carted"),
+        count_where("kind = 'order'").alias("orders"),
+        money_sum("revenue").alias("revenue"),
+    )
+    return users.groupBy("event_date").agg(
+        count_where("viewed").alias("users_who_viewed"),
+        count_where("carted").alias("users_who_carted"),
+        count_where("orders > 0").alias("users_who_ordered"),
+        F.sum("orders").alias("total_orders"),
+        money_sum("revenue").alias("total_revenue"),
+    )
+
+
 def conversion_funnel(stg_views: DataFrame, stg_carts: DataFrame, fact: DataFrame) -> DataFrame:
-    """Return one row per day with a view, newest first.
+    """Return ``daily_viewers``, ``daily_carters`` and ``daily_orders`` side by side, newest day first.
 
     The stages are counted independently, so a rate can exceed 100. A day without views has no row,
     even if it has orders.
     """
-    days = _left_join_or_zero(daily_viewers(stg_views), "event_date", daily_carters(stg_carts), daily_orders(fact))
-    return with_funnel_rates(days).orderBy(F.desc("event_date"))
+    activity = union_all(
+        [
+            stg_views.selectExpr("view_date AS event_date", "user_id", "'view' AS kind"),
+            stg_carts.selectExpr("cart_date AS event_date", "user_id", "'cart' AS kind"),
+            fact.selectExpr("order_date AS event_date", "user_id", "'order' AS kind", "revenue"),
+        ]
+    )
+    return with_funnel_rates(funnel_counts(activity).where("users_who_viewed > 0")).orderBy(F.desc("event_date"))
 
 
 def product_views(stg_views: DataFrame) -> DataFrame:
+    """Return views and exact distinct viewers for each product id, name and category."""
     return stg_views.groupBy(*PRODUCT).agg(
         F.count("*").alias("total_views"), F.count_distinct("user_id").alias("unique_viewers")
     )
 
 
 def product_carts(stg_carts: DataFrame) -> DataFrame:
+    """Return cart adds and units carted for each product id, null included."""
     return stg_carts.groupBy("product_id").agg(
         F.count("*").alias("total_cart_adds"), sum_or_zero("quantity").alias("total_units_carted")
     )
 
 
 def product_orders(fact: DataFrame) -> DataFrame:
+    """Return orders, units, revenue and the mean order total for each product id."""
     return fact.groupBy("product_id").agg(
         F.count("*").alias("total_orders"),
         sum_or_zero("quantity").alias("total_units_sold"),
@@ -108,6 +142,7 @@ def mart_inputs(silver: Silver) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def all_marts(silver: Silver) -> dict[Table, DataFrame]:
+    """Return the rows of each mart."""
     views, carts, fact = mart_inputs(silver)
     return {
         FCT_ORDERS: fact,

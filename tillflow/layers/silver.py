@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.measures import count_where, paid_revenue, to_cents
 from tillflow.operators.keyed import deduplicate, repeat_rows, union_all
 from tillflow.schemas import (
     ADD_TO_CART,
@@ -49,6 +50,7 @@ class Route:
 
     @property
     def accepts(self) -> str:
+        """The SQL condition under which a cleaned event belongs in the table."""
         return f"(event_type = '{self.event_type}' AND {all_present(self.needs)})"
 
 
@@ -82,6 +84,7 @@ ROUTING_FAULT = "CASE event_type {} ELSE 'unknown_type' END".format(
 
 
 def require_fields(events: DataFrame, columns: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+    """Keep the rows in which none of ``columns`` is null."""
     return events.where(all_present(columns))
 
 
@@ -122,11 +125,24 @@ def cleaning_summary(bronze: DataFrame) -> DataFrame:
 
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Return the number of rows of each named table."""
     return union_all(
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items()
     )
 
 
+def revenue_snapshot(orders: DataFrame) -> DataFrame:
+    """Return the total of the orders whose payment did not fail, to the cent."""
+    return orders.agg(to_cents(paid_revenue()).alias("revenue"))
+
+
+def order_outcomes(orders: DataFrame) -> DataFrame:
+    """Return the numbers of successful and failed orders. Any status but exactly 'failed' is a success."""
+    return orders.agg(
+        count_where("NOT is_failed").alias("successful_orders"), count_where("is_failed").alias("failed_orders")
+    )
+
+
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """Return every bronze row that reaches no silver table, with the first ``reason`` that applies.
 
@@ -181,3 +197,13 @@ def query_silver_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_events(read_table(spark, data_dir, BRONZE_EVENTS))
     counts = clean.selectExpr(*(f"count_if({route.accepts}) AS {route.table.name}" for route in ROUTES))
     return counts.unpivot([], counts.columns, "table_name", "row_count")
+
+
+def query_revenue_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue in bronze, as a first figure before any mart is built."""
+    return revenue_snapshot(query_silver_orders(spark, data_dir))
+
+
+def query_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the orders in bronze were paid, and how many failed."""
+    return order_outcomes(query_silver_orders(spark, data_dir))

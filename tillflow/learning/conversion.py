@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.functions.utc import DAY, HOUR, micros
+from tillflow.functions.utc import DAY, HOUR, micros, shifted
 from tillflow.learning.training import familiarity, fit_classifier, holdout_start, log_odds, log_size, with_score
 from tillflow.operators.asof import match_within
 from tillflow.sources.scratch import materialize, new_folder
@@ -26,15 +26,13 @@ FEATURES = {
 def cart_examples(silver: Silver) -> DataFrame:
     """Return each cart of a product with its outcome, ``converted``, and what was known when it was added."""
     item = ["user_id", "product_id"]
-    carts = silver.carts.where("product_id IS NOT NULL").select("event_id", *item, "event_timestamp", "price", "quantity")
+    carts = silver.carts.select("event_id", *item, "event_timestamp", "price", "quantity").dropna(subset="product_id")
     followed = match_within(carts, silver.orders, item, TIME_TO_ORDER, "ahead", nearest=[])
     labelled = materialize(followed.selectExpr(*carts.columns, "nearest IS NOT NULL AS converted"))
     viewed = materialize(match_within(labelled, silver.views, item, HOUR, "back", counts={"recent_views": "true"}))
 
     # A cart joins its user's record only once its outcome is settled.
-    settled = labelled.selectExpr(
-        "user_id", "converted", f"timestamp_micros(unix_micros(event_timestamp) + {TIME_TO_ORDER}) AS event_timestamp"
-    )
+    settled = labelled.withColumn("event_timestamp", shifted("event_timestamp", TIME_TO_ORDER))
     record = {"earlier_carts": "true", "earlier_conversions": "converted"}
     return materialize(match_within(viewed, settled, ["user_id"], None, "back", counts=record))
 

@@ -6,6 +6,8 @@ it, so traits that usually rise together, as they do for a keen customer, count
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ _RIDGE = 0.05
 
 def shopper_behaviour(silver: Silver) -> DataFrame:
     """Return one row per user with the counts from which their traits are derived."""
-    counts = {"views": "kind = 'view'", "carts": "kind = 'cart'", "orders": "kind = 'order'", "failed_orders": "is_failed"}
+    counts = {f"{kind}s": f"kind = '{kind}'" for kind in ("view", "cart", "order")} | {"failed_orders": "is_failed"}
     speeds = view_bursts(silver.views).selectExpr("user_id", "peak_views AS peak_views_per_minute")
     return (
         silver.pooled()
@@ -49,29 +51,48 @@ def shopper_behaviour(silver: Silver) -> DataFrame:
     )
 
 
-def unusual_shoppers(silver: Silver) -> DataFrame:
-    """Return all users, most unusual first, with their ``score`` and the trait furthest from normal."""
-    shoppers = materialize(shopper_behaviour(silver))
+class Normal(NamedTuple):
+    """Normal behaviour: each trait's mean and spread, and the matrix that removes their correlations."""
+
+    mean: np.ndarray
+    spread: np.ndarray
+    whitening: np.ndarray
+
+
+def learn_normal(shoppers: DataFrame) -> Normal:
+    """Fit normal behaviour to ``shopper_behaviour`` rows, in one aggregation."""
     traits = shoppers.withColumns({name: F.expr(trait) for name, trait in TRAITS.items()})
     means, covariances = traits.select(
         F.array(*map(F.avg, TRAITS)), F.array(*(F.covar_pop(one, other) for one in TRAITS for other in TRAITS))
     ).first()
-    mean = np.nan_to_num(np.array(means, dtype=float))
     covariance = np.nan_to_num(np.array(covariances, dtype=float)).reshape(len(TRAITS), -1)
     spread = np.sqrt(np.where(covariance.diagonal() > 1e-12, covariance.diagonal(), 1))
     correlation = covariance / np.outer(spread, spread) + _RIDGE * np.eye(len(TRAITS))
-    whitening = np.linalg.inv(np.linalg.cholesky(correlation))
+    return Normal(np.nan_to_num(np.array(means, dtype=float)), spread, np.linalg.inv(np.linalg.cholesky(correlation)))
 
-    standard = traits.withColumns({name: F.expr(f"({name} - {m}D) / {s}D") for name, m, s in zip(TRAITS, mean, spread)})
-    axes = (" + ".join(f"{weight}D * {name}" for weight, name in zip(row, TRAITS)) for row in whitening)
-    departures = ", ".join(f"struct(abs({name}) AS size, concat(if({name} < 0, 'low_', 'high_'), '{name}') AS trait)" for name in TRAITS)
-    scored = standard.selectExpr(
+
+def with_departure(shoppers: DataFrame, normal: Normal) -> DataFrame:
+    """Add ``score``, the distance from normal, and as ``main_reason`` the trait that is furthest from it."""
+    standardised = {
+        name: (F.expr(TRAITS[name]) - float(mean)) / float(spread)
+        for name, mean, spread in zip(TRAITS, normal.mean, normal.spread)
+    }
+    axes = (" + ".join(f"{weight}D * {name}" for weight, name in zip(row, TRAITS)) for row in normal.whitening)
+    reasons = ", ".join(
+        f"struct(abs({name}) AS size, if({name} < 0, 'low_{name}', 'high_{name}') AS reason)" for name in TRAITS
+    )
+    return shoppers.withColumns(standardised).selectExpr(
         *shoppers.columns,
         "sqrt({}) AS score".format(" + ".join(f"pow({axis}, 2)" for axis in axes)),
-        f"greatest({departures}).trait AS main_reason",
+        f"greatest({reasons}).reason AS main_reason",
     )
+
+
+def unusual_shoppers(silver: Silver) -> DataFrame:
+    """Return all users, most unusual first, with their ``score`` and the counts behind it."""
+    shoppers = materialize(shopper_behaviour(silver))
     return (
-        with_rank(scored, "score", "rank")
+        with_rank(with_departure(shoppers, learn_normal(shoppers)), "score", "rank")
         .select("rank", "user_id", "score", "main_reason", *shoppers.columns[1:])
         .orderBy("rank", "user_id")
     )

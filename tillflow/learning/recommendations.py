@@ -84,7 +84,8 @@ def store_recommendations(silver: Silver, location: str, places: int = 10) -> No
         )
         best = top_per_key(_scored(unseen, tastes, products), ["user_id"], [F.desc("score"), "product_id"], places)
         viewers = tastes.groupBy("user_id").agg(F.sum("interest").alias("total"), F.sum("seen").alias("seen"))
-        lists = best.join(viewers.where("seen > 0"), "user_id").withColumn("score", F.expr(f"score / (total + {PRIOR_INTEREST}D)"))
+        chance = F.expr(f"score / (total + {PRIOR_INTEREST}D)")
+        lists = best.join(viewers.where("seen > 0"), "user_id").withColumn("score", chance)
         store = TableStore(spark, location)
         store.commit(store.stage(RECOMMENDATIONS, lists))
 

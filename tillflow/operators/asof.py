@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.utc import micros
 from tillflow.operators.keyed import union_all
-from tillflow.operators.ordered import Running, timeline
+from tillflow.operators.ordered import Running, ordered_by
 
 
 def match_within(
@@ -24,6 +24,7 @@ def match_within(
     counts: Mapping[str, str] | None = None,
     strictly: bool = False,
     time: str = "event_timestamp",
+    identity: str = "event_id",
 ) -> DataFrame:
     """Describe, for each probe row, the events of the same key within ``span`` microseconds of it.
 
@@ -36,7 +37,8 @@ def match_within(
     - for each entry of ``counts``, the number of events in the span that satisfy its condition.
 
     A range join would pair every probe of a key with all of its events. Here both are merged into one
-    timeline and read in a single pass, so the work grows with their sum, not their product.
+    timeline and read in a single pass, so the work grows with their sum, not their product. The column
+    ``identity`` of both sides lets several tasks share the rows of one key and instant.
     """
     counts = counts or {}
     step = {"back": 1, "ahead": -1}[looking]
@@ -45,7 +47,7 @@ def match_within(
     def entries(rows: DataFrame, delay: int, turn: int, *columns: str) -> DataFrame:
         """Rows on the timeline. ``turn`` orders those of one instant in the direction of the pass."""
         at = f"unix_micros({time}) + {step * delay}L AS _at"
-        return rows.selectExpr(at, f"{step * turn} AS _turn", *columns)
+        return rows.selectExpr(at, f"{step * turn} AS _turn", f"{identity} AS _identity", *columns)
 
     def changes(by: int) -> list[str]:
         return [f"if({condition}, {by}, 0) AS _{name}" for name, condition in counts.items()]
@@ -59,8 +61,9 @@ def match_within(
     running = {name: Running("sum", f"_{name}") for name in counts}
     if payload:
         running["_found"] = Running("last", "_event")
-    ties = ["_turn", "_event"] if nearest else ["_turn"]
-    matched = timeline(union_all(parts), keys, "_at", ties, descending=step < 0).scan(**running).result()
+    order = ["_at", "_turn", "_event"] if nearest else ["_at", "_turn"]
+    timeline = ordered_by(union_all(parts), keys, order, descending=step < 0, spread="_identity")
+    matched = timeline.scan(**running).result()
 
     added = [F.expr(f"coalesce({name}, 0L) AS {name}") for name in counts]
     if payload:

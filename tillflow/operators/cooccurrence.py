@@ -76,7 +76,8 @@ class SharedItems:
         answers = self._members.selectExpr("group_id", "item", "group_id AS anchor_id")
         return (
             questions.join(answers, ["group_id", "item"], "left")
-            .selectExpr("item_1", "item_2", "listed + nvl2(anchor_id, 1, 0) AS groups", "groups_1", "groups_2", "anchor_id")
+            .withColumn("groups", F.expr("listed + nvl2(anchor_id, 1, 0)"))
+            .select("item_1", "item_2", "groups", "groups_1", "groups_2", "anchor_id")
             .where(f"groups >= {self._min_groups}")
         )
 

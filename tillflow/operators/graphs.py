@@ -65,7 +65,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 "max(abs(score - previous)) AS change", "avg(score * jumping) AS jump", "sum(score) AS total"
             ).first()
             if state.total is None or state.change <= jump * tolerance / (2 + tolerance):
-                return materialize(scores.select(F.expr("source AS node"), (F.col("score") / state.total).alias("score")))
+                return materialize(scores.select("source", F.col("score") / state.total).toDF("node", "score"))
             jump = state.jump
             for _ in range(_STEPS_PER_PASS):
                 scores = (

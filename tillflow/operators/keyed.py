@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +48,23 @@ def deduplicate(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return top_per_key(rows, keys, order, 1).drop("position")
 
 
+def drop_nearby_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key out of every few thousand adjacent rows, without a shuffle.
+
+    Streaming deduplication has no map-side step, so every copy of a hot key would travel to one task.
+    Put before it, this leaves that task one copy per Arrow batch, and changes no set of keys.
+    """
+    names = list(keys)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(first_of_each, rows.schema)
+
+
 def upsert(
     existing: DataFrame, updates: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
 ) -> DataFrame:

@@ -14,9 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillflow.operators.skew import hot_key_slices
-
-_SLICE = "_slice"
+from tillflow.operators.skew import IS_SLICED, SLICE, with_hot_key_slices
 
 
 @dataclass(frozen=True)
@@ -59,31 +57,29 @@ class Running:
 class Ordered:
     """Rows in ``order`` within each value of ``keys``, which must not be null.
 
-    ``slices`` must never fall as the order rises. It is null for keys that stay in one piece.
+    Each key is scanned in one piece, unless the rows have been sliced by ``operators.skew``.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slices: Column | None = None
     descending: bool = False
 
     def scan(self, **columns: Running) -> Ordered:
         """Add running columns. A further scan may use them, and reuses the same shuffle and sort."""
-        if self.slices is None:
+        if SLICE not in self.rows.columns:
             return replace(self, rows=self._within(self.rows, self.keys, self.order, columns))
 
-        sliced = self.rows if _SLICE in self.rows.columns else self.rows.withColumn(_SLICE, self.slices)
-        piece = [*self.keys, _SLICE]
+        piece = [*self.keys, SLICE, IS_SLICED]
         summaries = (
-            sliced.where(f"{_SLICE} IS NOT NULL")
+            self.rows.where(IS_SLICED)
             .groupBy(*piece)
             .agg(*(column.summary(self.order, self.descending).alias(name) for name, column in columns.items()))
         )
         carried = {f"_earlier_{name}": Running(column.how, name, before=True) for name, column in columns.items()}
-        earlier = self._within(summaries, self.keys, [_SLICE], carried).drop(*columns)
+        earlier = self._within(summaries, self.keys, [SLICE], carried).drop(*columns)
         rows = (
-            self._within(sliced, piece, self.order, columns)
+            self._within(self.rows, piece, self.order, columns)
             .join(earlier, piece, "left")
             .withColumns({name: column.resumed(name, f"_earlier_{name}") for name, column in columns.items()})
             .drop(*carried)
@@ -91,7 +87,7 @@ class Ordered:
         return replace(self, rows=rows)
 
     def result(self) -> DataFrame:
-        return self.rows.drop(_SLICE)
+        return self.rows.drop(SLICE, IS_SLICED)
 
     def _within(
         self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
@@ -100,8 +96,12 @@ class Ordered:
         return rows.withColumns({name: column.over(window) for name, column in columns.items()})
 
 
-def timeline(
-    rows: DataFrame, keys: Sequence[str], time: str, ties: Sequence[str] = (), descending: bool = False
+def ordered_by(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, descending: bool = False, spread: str | None = None
 ) -> Ordered:
-    """Order each key's rows by a bigint ``time``, then by ``ties``, slicing the keys that are hot."""
-    return Ordered(rows, keys, [time, *ties], hot_key_slices(rows, keys, time), descending)
+    """Order each key's rows, slicing the keys that are hot.
+
+    Rows that tie in ``order`` stay in one slice, unless a column ``spread`` tells them apart. A sum then
+    covers only the ties in its own and earlier slices.
+    """
+    return Ordered(with_hot_key_slices(rows, keys, [*order, spread] if spread else order), keys, order, descending)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.operators.keyed import join_on
-from tillflow.operators.ordered import Ordered, Running
+from tillflow.operators.ordered import Ordered, Running, ordered_by
+from tillflow.operators.skew import with_slices
 from tillflow.sources.scratch import materialize
 
 # Neighbouring bands differ by a factor of about 1 + 1/1024.
@@ -29,7 +30,7 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
     rows = materialize(rows)
     levels = rows.groupBy(value).agg(F.count("*").alias("_ties"))
     ranks = (
-        Ordered(levels, [], [value], band(value), descending=True)
+        Ordered(with_slices(levels, band(value)), [], [value], descending=True)
         .scan(_greater=Running("sum", "_ties", before=True))
         .result()
         .selectExpr(value, f"coalesce(_greater, 0) + 1 AS {name}")
@@ -40,7 +41,7 @@ def with_rank(rows: DataFrame, value: str, name: str) -> DataFrame:
 def with_position(rows: DataFrame, groups: Sequence[str], value: str, tie: str) -> DataFrame:
     """Number each group's rows from 1 in ``position``, by falling ``value`` and rising, unique ``tie``."""
     reversed_rows = rows.withColumn("_shortfall", F.expr(f"-{value}"))
-    ordered = Ordered(reversed_rows, groups, ["_shortfall", tie], band("_shortfall"))
+    ordered = ordered_by(reversed_rows, groups, ["_shortfall", tie])
     return ordered.scan(position=Running("sum", "1")).result().drop("_shortfall")
 
 

@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tillflow.functions.utc import MINUTE
-from tillflow.operators.ordered import Running, timeline
+from tillflow.operators.ordered import Running, ordered_by
 
 # A longer pause than this ends a visit to the shop.
 SESSION_GAP = 30 * MINUTE
 
 
-def with_session_numbers(rows: DataFrame, key: str, start: str, end: str, gap: int = SESSION_GAP) -> DataFrame:
+def with_session_numbers(
+    rows: DataFrame, key: str, start: str, end: str, gap: int = SESSION_GAP, spread: str | None = None
+) -> DataFrame:
     """Add ``session_number``, which counts each key's sessions from 1 in time order.
 
     A row is active from ``start`` to ``end``, in microseconds, and opens a session if it starts more
     than ``gap`` after all earlier rows have ended. A single event has the same column as both. Since
-    whole sessions are valid rows too, stored sessions can be merged with new events.
+    whole sessions are valid rows too, stored sessions can be merged with new events. A column ``spread``
+    lets several tasks share the rows of one key and start.
     """
     return (
-        timeline(rows, [key], start)
+        ordered_by(rows, [key], [start], spread=spread)
         .scan(_active_until=Running("max", end, before=True))
         .scan(session_number=Running("sum", f"if({start} - _active_until <= {gap}, 0, 1)"))
         .result()

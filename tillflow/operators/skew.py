@@ -1,59 +1,77 @@
-"""Finding the keys that are too large for one task, and cutting them into slices of time."""
+"""Finding the keys that are too large for one task, and cutting their ordered rows into slices.
+
+Samples decide only how work is divided. Every row is processed, with the same result, whatever they find.
+"""
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tillflow.functions.utc import HOUR
 from tillflow.session import shuffle_partitions
 
+# The columns that say which slice of its key a row is in, and whether the key may have several.
+SLICE = "_slice"
+IS_SLICED = "_is_sliced"
+
 # Key sizes are estimated from this share of the rows.
 PROBE_FRACTION = 0.02
 # A key is hot if it fills this much of an average shuffle partition, and has at least this many rows.
 HOT_PARTITION_SHARE = 0.5
-MIN_HOT_ROWS = 1000
-# The largest keys are sliced, up to this many. No other key can hold more than 1/2000 of the rows.
-MAX_HOT_KEYS = 2000
+MIN_HOT_ROWS = 2000
+# The smallest hot key gets about this many slices, and larger ones more in proportion.
+MIN_SLICES = 8
+
+
+def with_slices(rows: DataFrame, number: Column) -> DataFrame:
+    """Slice every key by ``number``, which must never fall as the order of a key's rows rises."""
+    return rows.withColumns({SLICE: number, IS_SLICED: F.lit(True)})
+
+
+def with_hot_key_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Slice the hot keys along ``order``. If no key is hot, the rows are returned as they are.
+
+    Slices begin at rows drawn from the hot keys themselves, so they stay small however dense a burst
+    is. Their number depends on the shuffle partitions, not on the amount of data.
+    """
+    key = "xxhash64({})".format(", ".join(["0", *(f"`{name}`" for name in keys)]))
+    hot_keys, hot_rows = _hot_keys(rows.selectExpr(f"{key} AS key"))
+    if not hot_keys:
+        return rows
+    listed = ", ".join(f"{hot_key}L" for hot_key in hot_keys)
+    marked = rows.withColumn(IS_SLICED, F.expr(f"{key} IN ({listed})"))
+
+    # The first column of the order is much cheaper to compare than all, and will do unless it ties a lot.
+    for place in (F.col(order[0]), F.struct(*order)):
+        cuts = marked.where(IS_SLICED).select(place.alias("cut")).sample(min(1.0, MIN_SLICES / hot_rows), seed=0)
+        as_json, drawn = cuts.selectExpr("to_json(collect_set(cut))", "count(*)").first()
+        different = len(json.loads(as_json))
+        if drawn - different < MIN_SLICES:
+            break
+    ascending = F.sort_array(F.from_json(F.lit(as_json), ArrayType(cuts.schema["cut"].dataType)))
+    return _with_cuts_passed(marked, F.when(F.col(IS_SLICED), place), ascending, different)
+
+
+def _hot_keys(rows: DataFrame) -> tuple[list[int], float]:
+    """Return the hot values of ``key``, and the number of rows from which a value counts as hot."""
+    most_hot_keys = math.ceil(shuffle_partitions(rows.sparkSession) / HOT_PARTITION_SHARE)
+    sizes = rows.sample(PROBE_FRACTION, seed=0).rollup("key").agg((F.count("*") / PROBE_FRACTION).alias("size"))
+    largest = dict(sizes.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + most_hot_keys))
+    hot_rows = max(largest.pop(None, 0) / most_hot_keys, MIN_HOT_ROWS)
+    return [key for key, size in largest.items() if size >= hot_rows], hot_rows
 
 
-def hot_key_slices(rows: DataFrame, keys: Sequence[str], time: str) -> Column | None:
-    """Return an expression that numbers the time slices of hot keys and is null for all other keys.
+def _with_cuts_passed(rows: DataFrame, place: Column, cuts: Column, count: int) -> DataFrame:
+    """Number each row's slice by how many of the ``count`` ascending ``cuts`` lie at or before its ``place``.
 
-    ``time`` is a bigint column. A key of n rows gets about √n slices, which keeps both a slice and the
-    list of a key's slices small. If no key is hot, the result is None. The estimate decides only how
-    work is divided: every row is processed, with the same result, whichever keys it finds.
+    This is a binary search. Written as one projection per step, it runs in generated code.
     """
-    key_hash = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-    largest = (
-        rows.select(*keys, time)
-        .sample(PROBE_FRACTION, seed=0)
-        .selectExpr(f"{key_hash} AS key", f"`{time}` AS time")
-        .rollup("key")
-        .agg(F.count("*").alias("hits"), F.min("time").alias("first"), F.max("time").alias("last"))
-        .orderBy(F.desc("hits"), F.asc_nulls_first("key"))
-        .take(1 + MAX_HOT_KEYS)
-    )
-    if not largest:
-        return None
-    everything, *candidates = largest
-    partition_hits = everything.hits / shuffle_partitions(rows.sparkSession)
-    enough = max(HOT_PARTITION_SHARE * partition_hits, MIN_HOT_ROWS * PROBE_FRACTION)
-    widths = {
-        key.key: _slice_width(key.last - key.first, key.hits / PROBE_FRACTION)
-        for key in candidates
-        if key.hits >= enough
-    }
-    if not widths:
-        return None
-    hot = ", ".join(f"{key}L" for key in widths)
-    width_of = ", ".join(f"{key}L, {width}L" for key, width in widths.items())
-    return F.expr(f"if({key_hash} IN ({hot}), `{time}` div map({width_of})[{key_hash}], NULL)")
-
-
-def _slice_width(span: int, rows: float) -> int:
-    """The limit of an hour keeps one wrong clock from stretching a key's slices."""
-    return max(1, min(HOUR, int(span / math.sqrt(rows))))
+    rows = rows.withColumns({"_place": place, "_cuts": cuts, SLICE: F.lit(0)})
+    for bit in (2**power for power in reversed(range(count.bit_length()))):
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} | if(_place >= get(_cuts, {SLICE} | {bit - 1}), {bit}, 0)"))
+    return rows.drop("_place", "_cuts")

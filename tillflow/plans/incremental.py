@@ -23,7 +23,7 @@ from tillflow.session import concurrently
 from tillflow.sources.bronze import INGEST_DATE, read_bronze
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
-from tillflow.sources.tables import read_table, scratch_store, table_path
+from tillflow.sources.tables import scratch_store, table_path
 
 EVENT_LEDGER = Table(
     "event_ledger",
@@ -63,14 +63,13 @@ def stage_new_events(store: TableStore, bronze_rows: DataFrame, routes: Sequence
     return staged
 
 
-def run_incremental(spark: SparkSession, bronze: str, silver: str, before: datetime | None = None) -> None:
+def merge_unread(bronze: DataFrame, silver: str, before: datetime | None = None) -> TableStore:
     """Merge the bronze rows ingested since the last run, or only those ingested ``before`` a time.
 
     The tables and the point reached are one commit. This relies on later batches of the ingest having
     a later ``ingested_at``.
     """
-    store = TableStore(spark, silver)
-    unread = read_bronze(spark, bronze)
+    store, unread = TableStore(bronze.sparkSession, silver), bronze
     if "ingested_through" in store.notes:
         reached = f"timestamp_micros({store.notes['ingested_through']})"
         unread = unread.where(f"ingested_at > {reached}")
@@ -82,6 +81,7 @@ def run_incremental(spark: SparkSession, bronze: str, silver: str, before: datet
     (newest,) = unread.selectExpr("unix_micros(max(ingested_at))").first()
     if newest is not None:
         store.commit(*stage_new_events(store, unread), ingested_through=newest)
+    return store
 
 
 def _earlier_than_recorded(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -104,11 +104,11 @@ def _baseline(table: Table) -> Table:
 
 def query_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver in three runs, the last two a week of ingestion each, and list the final rows."""
-    bronze, silver = table_path(data_dir, BRONZE_EVENTS), scratch_store(spark, data_dir, "silver")
-    (midnight,) = read_table(spark, data_dir, BRONZE_EVENTS).select(F.unix_seconds(utc_midnight("max(ingested_at)"))).first()
+    bronze, silver = read_bronze(spark, table_path(data_dir, BRONZE_EVENTS)), scratch_store(spark, data_dir, "silver")
+    (midnight,) = bronze.select(F.unix_seconds(utc_midnight("max(ingested_at)"))).first()
     last_day = datetime.fromtimestamp(midnight or 0, UTC)
     for before in (last_day - timedelta(days=14), last_day - timedelta(days=7), None):
-        run_incremental(spark, bronze, silver, before)
+        merge_unread(bronze, silver, before)
 
     store = TableStore(spark, silver)
     rows = union_all(store.read(table).withColumn("table_name", F.lit(table.name)) for table in SILVER_TABLES)

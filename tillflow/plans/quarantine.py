@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.layers.silver import rejected_rows
 from tillflow.quality.messages import malformed_messages
-from tillflow.schemas import BRONZE_EVENTS, POSITION, TOPIC_MESSAGES, Table
+from tillflow.schemas import BRONZE_EVENTS, POSITION, Table
 from tillflow.sources.scratch import new_folder
 from tillflow.sources.store import TableStore
 from tillflow.sources.tables import read_table
+from tillflow.sources.topic import exported_topic
 
 
 def quarantine_rejected(bronze: DataFrame, location: str) -> DataFrame:
@@ -39,5 +40,5 @@ def query_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the malformed topic messages aside, and list them with their faults."""
-    stored = dead_letter_malformed(read_table(spark, data_dir, TOPIC_MESSAGES), new_folder(spark, "dead-letters"))
+    stored = dead_letter_malformed(exported_topic(data_dir).read(spark), new_folder(spark, "dead-letters"))
     return stored.select(*POSITION, "reason", "bad_fields", "payload_bytes")

@@ -9,25 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.layers.silver import table_counts
 from tillflow.operators.keyed import union_all
 from tillflow.plans.gold import GoldRun, build_gold
-from tillflow.plans.silver import OnCommit, SilverRun, run_silver
-from tillflow.schemas import (
-    BRONZE_EVENTS,
-    DIM_PRODUCT_PERFORMANCE,
-    FCT_CONVERSION_FUNNEL,
-    MARTS,
-    SILVER_TABLES,
-    TOPIC_MESSAGES,
-)
+from tillflow.plans.incremental import merge_unread
+from tillflow.plans.silver import OnCommit, merge_into_silver
+from tillflow.schemas import BRONZE_EVENTS, DIM_PRODUCT_PERFORMANCE, FCT_CONVERSION_FUNNEL, MARTS, SILVER_TABLES
+from tillflow.sources.bronze import read_bronze
 from tillflow.sources.scratch import new_folder
 from tillflow.sources.store import TableStore
-from tillflow.sources.tables import scratch_store, table_path
-from tillflow.sources.topic import FileTopic, Topic
+from tillflow.sources.tables import Silver, scratch_store, table_path
+from tillflow.sources.topic import Topic, exported_topic
 from tillflow.streaming.ingest import drain_topic
 
 
 @dataclass(frozen=True)
 class Refresh:
-    silver: SilverRun
+    """A finished refresh: the state of bronze that it read, the silver tables that it left, and its gold build."""
+
+    bronze: DataFrame
+    silver: TableStore
     gold: GoldRun
 
     @property
@@ -37,7 +35,7 @@ class Refresh:
 
     def report(self) -> DataFrame:
         """Return the size of every silver table and mart, and the failures of every check."""
-        layers = {"silver": (self.silver.after, SILVER_TABLES), "gold": (self.gold.built, MARTS)}
+        layers = {"silver": (self.silver, SILVER_TABLES), "gold": (self.gold.built, MARTS)}
         sizes = [
             table_counts({table.name: store.read(table) for table in tables}).selectExpr(
                 f"'{stage}' AS stage", "table_name AS item", "row_count AS n", "true AS ok"
@@ -50,14 +48,28 @@ class Refresh:
         return union_all([*sizes, checks])
 
 
-def refresh(spark: SparkSession, bronze: str, silver: str, gold: str, on_commit: OnCommit | None = None) -> Refresh:
+def refresh(
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    gold: str,
+    *,
+    incremental: bool = False,
+    on_commit: OnCommit | None = None,
+) -> Refresh:
     """The hourly run: check bronze, merge silver, rebuild gold, and test before publishing.
 
     Without bronze data it raises ``BronzeNotReady`` before it writes anything. The ingest may keep
-    running: all tables come from the state that bronze had when the run began.
+    running: all tables come from the state that bronze had when the run began. An ``incremental`` run
+    merges only what was ingested since the last one, in a single commit. A full run merges all of
+    bronze, and tells ``on_commit`` of each table.
     """
-    merged = run_silver(spark, bronze, silver, on_commit=on_commit)
-    return Refresh(merged, build_gold(merged.silver, gold))
+    events = read_bronze(spark, bronze)
+    if incremental:
+        merged = merge_unread(events, silver)
+    else:
+        merged = merge_into_silver(events, silver, on_commit=on_commit).after
+    return Refresh(events, merged, build_gold(Silver.stored_in(merged), gold))
 
 
 def replay(spark: SparkSession, bronze: str, silver: str, gold: str) -> Refresh:
@@ -90,7 +102,7 @@ def query_replay_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the topic through all layers, and return the daily funnel that it builds."""
-    topic = FileTopic(table_path(data_dir, TOPIC_MESSAGES))
+    silver = scratch_store(spark, data_dir, "silver")
     bronze, progress, gold = (new_folder(spark, label) for label in ("bronze", "progress", "gold"))
-    run = topic_to_gold(spark, topic, bronze, progress, scratch_store(spark, data_dir, "silver"), gold)
+    run = topic_to_gold(spark, exported_topic(data_dir), bronze, progress, silver, gold)
     return run.gold.built.read(FCT_CONVERSION_FUNNEL)

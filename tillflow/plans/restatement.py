@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import count_where, money_sum, paid_revenue
+from tillflow.functions.measures import count_where
 from tillflow.functions.utc import utc_day
-from tillflow.layers.marts import conversion_funnel, mart_inputs, with_funnel_rates
+from tillflow.layers.marts import conversion_funnel, funnel_counts, mart_inputs, with_funnel_rates
 from tillflow.layers.silver import ORDERS, ROUTES, clean_events
 from tillflow.operators.keyed import upsert
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL
@@ -44,7 +44,7 @@ def restate_funnel(silver: Silver, bronze: DataFrame, location: str) -> DataFram
     touched = materialize(touched)
 
     before = stored.join(touched, "event_date", "left_semi")
-    after = materialize(_daily_totals(upsert(before, merged, _KEY, merged.where("replaced_date IS NOT NULL"))))
+    after = materialize(funnel_counts(upsert(before, merged, _KEY, merged.where("replaced_date IS NOT NULL"))))
     restated = with_funnel_rates(after.where("users_who_viewed > 0"))
     store.commit(store.stage_upsert(DAILY_FUNNEL, restated, ["event_date"], withdrawn=touched))
 
@@ -52,7 +52,7 @@ def restate_funnel(silver: Silver, bronze: DataFrame, location: str) -> DataFram
     last_reported = silver.views.select(F.max(utc_day())).scalar()
     return (
         touched.where(F.col("event_date") <= last_reported)
-        .join(_daily_totals(before).alias("before"), "event_date", "left")
+        .join(funnel_counts(before).alias("before"), "event_date", "left")
         .join(after.alias("after"), "event_date", "left")
         .selectExpr(
             "event_date",
@@ -74,21 +74,8 @@ def _routed(bronze: DataFrame) -> DataFrame:
 
 
 def _funnel_events(events: DataFrame) -> DataFrame:
-    return events.select(*_KEY, "user_id", utc_day().alias("event_date"), "total_amount", "is_failed")
-
-
-def _daily_totals(events: DataFrame) -> DataFrame:
-    """The funnel's counts for every day, those without a view included."""
-    users = events.groupBy("event_date", "kind", "user_id").agg(
-        F.count("*").alias("events"), paid_revenue().alias("revenue")
-    )
-    return users.groupBy("event_date").agg(
-        count_where("kind = 'view'").alias("users_who_viewed"),
-        count_where("kind = 'cart'").alias("users_who_carted"),
-        count_where("kind = 'order'").alias("users_who_ordered"),
-        F.expr("sum(if(kind = 'order', events, 0)) AS total_orders"),
-        money_sum("revenue", where="kind = 'order'").alias("total_revenue"),
-    )
+    revenue = F.expr("if(kind = 'order' AND NOT is_failed, total_amount, 0D) AS revenue")
+    return events.select(*_KEY, "user_id", utc_day().alias("event_date"), revenue)
 
 
 def query_late_events(spark: SparkSession, data_dir: str) -> DataFrame:

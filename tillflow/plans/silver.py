@@ -16,6 +16,7 @@ from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, CART_EVENTS, ORDER_EVENTS, SILVER_TABLES, Table
 from tillflow.session import concurrently
 from tillflow.sources.bronze import read_bronze
+from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
 from tillflow.sources.tables import Silver, scratch_store, table_path
 
@@ -36,13 +37,10 @@ class SilverRun:
     before: TableStore
     after: TableStore
 
-    @property
-    def silver(self) -> Silver:
-        return Silver(*(self.after.read(table) for table in SILVER_TABLES))
-
     def summary(self) -> DataFrame:
         """Return one row: what cleaning dropped, and what the tables now hold."""
-        return self.silver.pooled().agg(
+        stored = Silver.stored_in(self.after).pooled()
+        return stored.agg(
             F.lit(self.bronze.count()).cast("bigint").alias("bronze_rows"),
             F.lit(self.cleaned_rows).cast("bigint").alias("cleaned_rows"),
             F.expr("bronze_rows - cleaned_rows AS dropped_rows"),
@@ -85,41 +83,42 @@ class SilverRun:
         )
 
 
-def run_silver(
-    spark: SparkSession,
-    bronze: str,
-    silver: str,
-    routes: Sequence[Route] = ROUTES,
-    on_commit: OnCommit | None = None,
+def merge_into_silver(
+    events: DataFrame, silver: str, routes: Sequence[Route] = ROUTES, on_commit: OnCommit | None = None
 ) -> SilverRun:
-    """Merge one committed state of ``bronze`` into the tables at ``silver``, creating missing ones.
+    """Clean bronze ``events`` and merge them into the tables at ``silver``, creating missing ones.
 
     Rows match on ``event_id``, so a second run changes nothing but ``processed_at``. Each table is
     committed by itself, after which ``on_commit`` is told. A run that dies in between leaves every
     table either old or new, and is repaired by running again.
     """
-    events = read_bronze(spark, bronze)
-    before, store = TableStore(spark, silver), TableStore(spark, silver)
+    store = TableStore(events.sparkSession, silver)
+    before = store.preview()
     processed_at = datetime.now(UTC)
-    clean = clean_events(events).persist()
 
-    def merge(route: Route) -> Staged:
-        return store.stage_upsert(route.table, typed_rows(clean, route, processed_at), ["event_id"])
+    with cached(clean_events(events)) as clean:
+
+        def merge(route: Route) -> Staged:
+            return store.stage_upsert(route.table, typed_rows(clean, route, processed_at), ["event_id"])
 
-    try:
         cleaned_rows = clean.count()
-        merged = concurrently(spark, merge, routes)
-    finally:
-        clean.unpersist()
+        merged = concurrently(store.spark, merge, routes)
 
     for route, staged in zip(routes, merged):
         store.commit(staged)
-        log.info("Committed %s in %s", route.table.name, silver)
+        log.info("%s %s in %s", "Merged" if before.has(route.table) else "Created", route.table.name, silver)
         if on_commit:
             on_commit(route.table)
     return SilverRun(events, cleaned_rows, processed_at, before, store)
 
 
+def run_silver(
+    spark: SparkSession, bronze: str, silver: str, routes: Sequence[Route] = ROUTES, on_commit: OnCommit | None = None
+) -> SilverRun:
+    """Merge one committed state of the location ``bronze`` into the location ``silver``."""
+    return merge_into_silver(read_bronze(spark, bronze), silver, routes, on_commit)
+
+
 def query_silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze into new silver tables and summarise the run."""
     silver = scratch_store(spark, data_dir, "silver")
@@ -132,6 +131,13 @@ def query_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_silver(spark, table_path(data_dir, BRONZE_EVENTS), silver).merge_report()
 
 
+def query_silver_upsert_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load bronze twice and report the second merge, which must insert nothing and inflate no amount."""
+    bronze, silver = table_path(data_dir, BRONZE_EVENTS), scratch_store(spark, data_dir, "silver")
+    run_silver(spark, bronze, silver)
+    return run_silver(spark, bronze, silver).merge_report()
+
+
 def query_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into a copy of the order table and show what happened to each row."""
     silver = scratch_store(spark, data_dir, "silver", cloning=[ORDER_EVENTS])

@@ -1,4 +1,4 @@
-"""Audits of money: order totals against their parts, and the marts against the order fact."""
+"""Audits of money: order totals against their parts, repeated payments, and the marts against the order fact."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_finite, paid_revenue, to_cents
-from tillflow.functions.utc import utc_day
+from tillflow.functions.utc import MINUTE, SECOND, micros, utc_day
+from tillflow.operators.ordered import Running, ordered_by
 from tillflow.schemas import DIM_PRODUCT_PERFORMANCE, FCT_CONVERSION_FUNNEL, ORDER_EVENTS, PAGE_VIEWS, PRODUCT, Table
 from tillflow.sources.tables import read_table
 
@@ -28,6 +29,30 @@ def order_amount_audit(orders: DataFrame) -> DataFrame:
     )
 
 
+def double_charges(orders: DataFrame, within: int = MINUTE) -> DataFrame:
+    """Return the payments that repeat a shopper's previous one, for the same product and total, moments later.
+
+    Deduplication misses them, because each has its own event id. With ``same_order_id`` one payment was
+    reported twice and inflates revenue; without it, the shopper may really have been charged twice.
+    """
+    purchase = ["user_id", "product_id", "total_amount"]
+    paid = orders.where("NOT is_failed AND product_id IS NOT NULL").withColumn("at", micros())
+    return (
+        ordered_by(paid, purchase, ["at", "event_id"])
+        .scan(previous=Running("last", "struct(at, event_id, order_id)", before=True))
+        .result()
+        .where(f"at - previous.at <= {within}")
+        .selectExpr(
+            "event_id",
+            "order_id",
+            *purchase,
+            "previous.event_id AS repeats_event_id",
+            f"(at - previous.at) / {SECOND} AS seconds_apart",
+            "order_id = previous.order_id AS same_order_id",
+        )
+    )
+
+
 def mart_reconciliation(views: DataFrame, orders: DataFrame) -> DataFrame:
     """Return the days and products whose orders a mart shows never, or more than once."""
 
@@ -58,6 +83,11 @@ def query_order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_amount_audit(read_table(spark, data_dir, ORDER_EVENTS))
 
 
+def query_double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments repeated within a minute under another event id, to refund or to take out of revenue."""
+    return double_charges(read_table(spark, data_dir, ORDER_EVENTS))
+
+
 def query_mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the funnel and product marts do not add up to the order fact."""
     return mart_reconciliation(read_table(spark, data_dir, PAGE_VIEWS), read_table(spark, data_dir, ORDER_EVENTS))

@@ -33,6 +33,8 @@ def unique_violations(rows: DataFrame, column: str) -> DataFrame:
 
 
 class Check(NamedTuple):
+    """One data test, declared by the view and column that it reads and by its kind."""
+
     view: str
     column: str
     kind: Literal["not_null", "unique"]
@@ -59,16 +61,26 @@ STAGING_CHECKS = (
 )
 
 
-def verdict(violations: DataFrame) -> DataFrame:
-    """Return one row: the number of violations, and whether to warn and to fail because of them."""
-    return violations.selectExpr("count(*) AS failures", "failures > 0 AS should_warn", "failures > 0 AS should_error")
+def verdicts(violations: Mapping[str, DataFrame]) -> DataFrame:
+    """Return for each named set of violations their number, and whether to warn and to fail because of them."""
+    found = union_all(
+        rows.select(F.lit(name).alias("check_name"), F.lit(1).alias("failure")) for name, rows in violations.items()
+    )
+    declared = found.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(violations))), F.lit(0))
+    return (
+        found.union(declared)
+        .groupBy("check_name")
+        .agg(F.sum("failure").alias("failures"))
+        .selectExpr("*", "failures > 0 AS should_warn", "failures > 0 AS should_error")
+    )
 
 
 def run_checks(views: Mapping[str, DataFrame], checks: Sequence[Check] = STAGING_CHECKS) -> DataFrame:
-    """Return one verdict per check. All run in one query, so a failing one hides no other."""
-    return union_all(
-        verdict(check.violations(views)).select(F.lit(check.name).alias("check_name"), "*") for check in checks
-    )
+    """Return one verdict per check. All run in one query, so a failing one hides no other.
+
+    Each check reads a single column, and a null check skips every row group whose statistics show no null.
+    """
+    return verdicts({check.name: check.violations(views) for check in checks})
 
 
 def query_dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:

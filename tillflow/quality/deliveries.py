@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import count_where
 from tillflow.functions.utc import HOUR, SECOND, utc_day
-from tillflow.operators.keyed import join_on
+from tillflow.layers.silver import ROUTES
+from tillflow.operators.keyed import join_on, union_all
 from tillflow.operators.ordered import Ordered, Running
 from tillflow.operators.ranking import exact_percentiles
-from tillflow.operators.skew import hot_key_slices
+from tillflow.operators.skew import with_slices
 from tillflow.schemas import BRONZE_EVENTS, EVENT_FIELDS, POSITION
 from tillflow.sources.bronze import read_bronze
+from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import read_table, table_path
 
 # What copies of one event are compared on. The time is compared as an instant, not as it was written.
 COMPARED_FIELDS = sorted({*EVENT_FIELDS, "event_timestamp"} - {"event_id", "timestamp"})
 LAG_PERCENTILES = (50, 95, 99)
+# A topic has few partitions, so each is audited in ranges of this many offsets.
+OFFSETS_PER_SLICE = 2**14
+# A day is an outage below this percentage of the usual deliveries, if those are enough to tell.
+OUTAGE_PERCENT = 20
+MIN_USUAL_DELIVERIES = 10
 
 
 def bronze_readiness(spark: SparkSession, location: str) -> DataFrame:
@@ -34,10 +41,30 @@ def bronze_readiness(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def feed_outages(bronze: DataFrame, history_days: int = 7) -> DataFrame:
+    """Return each event type's deliveries on every day, beside their median on the days before.
+
+    A sender that goes silent leaves no bad row and no gap in the offsets, and bronze still looks fresh.
+    """
+    event_types = [route.event_type for route in ROUTES]
+    arrivals = bronze.select("event_type", utc_day("kafka_timestamp").alias("arrival_date"), F.lit(1).alias("row"))
+    calendar = arrivals.selectExpr("explode(sequence(min(arrival_date), max(arrival_date))) AS arrival_date")
+    quiet_days = calendar.withColumn("event_type", F.explode(F.lit(event_types)))
+    history = Window.partitionBy("event_type").orderBy("arrival_date").rowsBetween(-history_days, -1)
+    too_few = f"usual >= {MIN_USUAL_DELIVERIES} AND 100 * deliveries < {OUTAGE_PERCENT} * usual"
+    return (
+        union_all([arrivals.where(F.col("event_type").isin(event_types)), quiet_days])
+        .groupBy("event_type", "arrival_date")
+        .agg(F.count("row").alias("deliveries"))
+        .withColumn("usual", F.percentile("deliveries", 0.5).over(history))
+        .withColumn("outage", F.expr(f"({too_few}) IS TRUE"))
+    )
+
+
 def offset_gaps(bronze: DataFrame) -> DataFrame:
     """Return each run of offsets missing from a partition, and each offset stored more than once."""
     stored = bronze.groupBy(*POSITION).agg(F.count("*").alias("times"), F.min("kafka_timestamp").alias("noticed_at"))
-    by_offset = Ordered(stored, ["partition"], ["offset"], hot_key_slices(bronze, ["partition"], "offset"))
+    by_offset = Ordered(with_slices(stored, F.expr(f"`offset` div {OFFSETS_PER_SLICE}")), ["partition"], ["offset"])
     findings = """stack(2,
         previous + 1, `offset` - 1, 'gap', `offset` - previous - 1,
         `offset`, `offset`, 'repeat', times - 1
@@ -53,7 +80,7 @@ def offset_gaps(bronze: DataFrame) -> DataFrame:
 def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
     """Return the events whose copies disagree, with the fields in which they do."""
     identified = bronze.where("event_id IS NOT NULL")
-    resent = (
+    resent = materialize(
         identified.groupBy("event_id")
         .agg(
             F.count_distinct(*POSITION).alias("deliveries"),
@@ -108,6 +135,11 @@ def query_bronze_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_readiness(spark, table_path(data_dir, BRONZE_EVENTS))
 
 
+def query_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which one type of event all but stopped arriving."""
+    return feed_outages(read_table(spark, data_dir, BRONZE_EVENTS))
+
+
 def query_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets that bronze lacks or holds more than once."""
     return offset_gaps(read_table(spark, data_dir, BRONZE_EVENTS))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.payloads import json_entries, json_fields, json_type
-from tillflow.schemas import EVENT_FIELDS, TOPIC_MESSAGES
-from tillflow.sources.tables import read_table
+from tillflow.schemas import EVENT_FIELDS
+from tillflow.sources.topic import exported_topic
 
 # For each numeric field type, the condition under which a variant {0} can be read as it.
 _FITS = {
@@ -57,4 +57,4 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
 
 def query_payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types found in the topic's payloads."""
-    return payload_schema_drift(read_table(spark, data_dir, TOPIC_MESSAGES))
+    return payload_schema_drift(exported_topic(data_dir).read(spark))

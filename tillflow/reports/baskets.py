@@ -67,13 +67,14 @@ def product_families(orders: DataFrame, one_buyer_in: int = 20) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
     )
     families = products.groupBy("component").agg(F.min("node").alias("family_id"), F.count("*").alias("family_size"))
-    return join_on(products, families, ["component"]).selectExpr("node AS product_id", "family_id", "family_size", "links")
+    members = join_on(products, families, ["component"])
+    return members.selectExpr("node AS product_id", "family_id", "family_size", "links")
 
 
 def frequent_cart_sets(carts: DataFrame, max_size: int = 4, one_basket_in: int = 10_000) -> DataFrame:
     """Return the sets of products that many baskets hold, a basket being one user's carts of one day."""
     basket = F.concat_ws(" ", utc_day().cast("string"), "user_id").alias("group_id")
-    contents = materialize(carts.where("product_id IS NOT NULL").select(basket, F.expr("product_id AS item")).distinct())
+    contents = materialize(carts.select(basket, F.expr("product_id AS item")).where("item IS NOT NULL").distinct())
     (baskets,) = contents.select(F.count_distinct("group_id")).first()
     frequent = SharedItems(contents, max(MIN_SHARED, math.ceil(baskets / one_basket_in)))
     return frequent.sets(max_size).selectExpr(

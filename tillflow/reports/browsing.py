@@ -10,7 +10,7 @@ from tillflow.functions.utc import DAY, micros, utc_day
 from tillflow.operators.graphs import page_rank
 from tillflow.operators.keyed import join_on, top_per_key, union_all
 from tillflow.operators.markov import removal_effects
-from tillflow.operators.ordered import Running, timeline
+from tillflow.operators.ordered import Running, ordered_by
 from tillflow.operators.sessions import SESSION_GAP
 from tillflow.schemas import ORDER_EVENTS, PAGE_VIEWS
 from tillflow.sources.scratch import materialize
@@ -25,7 +25,7 @@ def product_arrivals(views: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     seen = views.where("product_id IS NOT NULL").select("user_id", micros().alias("at"), "event_id", "product_id")
     moved = f"at - previous.at <= {gap} AND product_id != previous.product_id"
     return (
-        timeline(seen, ["user_id"], "at", ["event_id"])
+        ordered_by(seen, ["user_id"], ["at", "event_id"])
         .scan(previous=Running("last", "struct(at, product_id)", before=True))
         .result()
         .selectExpr("user_id", f"if({moved}, previous.product_id, NULL) AS source", "product_id AS target")
@@ -81,14 +81,15 @@ def category_steps(views: DataFrame, orders: DataFrame) -> DataFrame:
     day = utc_day().alias("day")
     seen = views.where("category IS NOT NULL").select("user_id", day, micros().alias("at"), "event_id", "category")
     # A purchase is placed at the end of its day, after all of that day's views.
-    purchases = orders.where("NOT is_failed").select("user_id", day).selectExpr("*", f"(unix_date(day) + 1) * {DAY} AS at")
+    end_of_day = F.expr(f"(unix_date(day) + 1) * {DAY}")
+    purchases = orders.where("NOT is_failed").select("user_id", day, "event_id").withColumn("at", end_of_day)
     return (
-        timeline(union_all([seen, purchases]), ["user_id", "day"], "at", ["event_id"], descending=True)
+        ordered_by(union_all([seen, purchases]), ["user_id", "day"], ["at", "event_id"], descending=True)
         .scan(following=Running("last", "struct(category)", before=True))
         .result()
         .where("category IS NOT NULL")
-        .selectExpr("category AS source", "following.category AS target", "following IS NOT NULL AND target IS NULL AS won")
-        .groupBy("source", "target", "won")
+        .selectExpr("category AS source", "following.category AS target", "following")
+        .groupBy("source", "target", F.expr("following IS NOT NULL AND target IS NULL AS won"))
         .agg(F.count("*").alias("steps"))
     )
 

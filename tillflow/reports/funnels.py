@@ -9,7 +9,7 @@ from tillflow.functions.measures import count_where, money_sum, paid_revenue, pe
 from tillflow.functions.utc import DAY, SECOND, micros, utc_day, utc_month, utc_week
 from tillflow.operators.asof import match_within
 from tillflow.operators.keyed import union_all
-from tillflow.operators.ordered import Running, timeline
+from tillflow.operators.ordered import Running, ordered_by
 from tillflow.schemas import CART_EVENTS, ORDER_EVENTS, PAGE_VIEWS
 from tillflow.sources.tables import Silver, read_silver, read_table
 
@@ -22,13 +22,10 @@ def ordered_funnel(silver: Silver, journey_length: int = DAY) -> DataFrame:
     A journey begins with a user's first view of a product on a day. Reading each user's events for a
     product backwards tells every cart of the orders after it, and every view of the cart after it.
     """
-    events = silver.pooled().where("product_id IS NOT NULL").select(
-        *USER_AND_PRODUCT,
-        micros().alias("at"),
-        F.expr("CASE kind WHEN 'view' THEN 0 WHEN 'cart' THEN 1 ELSE if(is_failed, 2, 3) END AS step"),
-    )
+    step = F.expr("CASE kind WHEN 'view' THEN 0 WHEN 'cart' THEN 1 ELSE if(is_failed, 2, 3) END")
+    events = silver.pooled().where("product_id IS NOT NULL").withColumns({"at": micros(), "step": step})
     views = (
-        timeline(events, USER_AND_PRODUCT, "at", ["step"], descending=True)
+        ordered_by(events, USER_AND_PRODUCT, ["at", "step"], descending=True, spread="event_id")
         .scan(ordered=Running("last", "if(step >= 2, at, NULL)"), paid=Running("last", "if(step = 3, at, NULL)"))
         .scan(onward=Running("last", "if(step = 1, struct(at AS carted, ordered, paid), NULL)"))
         .result()
@@ -82,7 +79,7 @@ def cart_abandonment(carts: DataFrame, orders: DataFrame, time_to_buy: int = DAY
     """Return per product how many carts were bought in time, were abandoned, or can still be bought."""
     latest = union_all(events.select(micros().alias("at")) for events in (carts, orders)).select(F.max("at"))
     followed = match_within(
-        carts.select(*USER_AND_PRODUCT, "event_timestamp", "line_total"),
+        carts.select("event_id", *USER_AND_PRODUCT, "event_timestamp", "line_total"),
         orders.where("NOT is_failed"),
         USER_AND_PRODUCT,
         time_to_buy,

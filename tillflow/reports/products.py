@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import count_where, is_finite, money_sum, paid_revenue, percent, to_cents
 from tillflow.functions.utc import micros, utc_week
-from tillflow.operators.keyed import top_per_key
-from tillflow.operators.ordered import Running, timeline
+from tillflow.operators.keyed import top_per_key, union_all
+from tillflow.operators.ordered import Running, ordered_by
 from tillflow.operators.ranking import with_position
-from tillflow.schemas import CART_EVENTS, ORDER_EVENTS, PRODUCT
+from tillflow.schemas import CART_EVENTS, ORDER_EVENTS, PAGE_VIEWS, PRODUCT
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import Silver, read_silver, read_table
 
@@ -56,7 +56,7 @@ def product_price_history(carts: DataFrame) -> DataFrame:
         F.struct("product_name", "category", "price").alias("offer"),
     )
     numbered = (
-        timeline(offers, ["product_id"], "at", ["event_id"])
+        ordered_by(offers, ["product_id"], ["at", "event_id"])
         .scan(previous=Running("last", "offer", before=True))
         .scan(changes=Running("sum", "if(offer <=> previous, 0, 1)"))
         .result()
@@ -79,6 +79,37 @@ def product_price_history(carts: DataFrame) -> DataFrame:
     )
 
 
+def price_elasticity(views: DataFrame, carts: DataFrame, min_weeks: int = 3) -> DataFrame:
+    """Return by how many percent each product's cart adds per view change when its price rises by one percent.
+
+    It is the slope of a line through the logarithms of both, with a point for each week that has views and
+    carts. A week's price is its lowest positive one. Products whose price never changed have no row.
+    """
+    offers = carts.select("product_id", "event_timestamp", "price", F.lit(True).alias("is_cart"))
+    weeks = (
+        union_all([views.select("product_id", "event_timestamp"), offers])
+        .where("product_id IS NOT NULL")
+        .groupBy("product_id", utc_week())
+        .agg(
+            count_where("is_cart IS NULL").alias("views"),
+            F.count("is_cart").alias("carted"),
+            F.min(F.when(is_finite("price") & (F.col("price") > 0), F.col("price"))).alias("price"),
+        )
+    )
+    return (
+        weeks.where("views > 0 AND price IS NOT NULL")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("weeks"),
+            F.sum("carted").alias("cart_adds"),
+            F.min("price").alias("lowest_price"),
+            F.max("price").alias("highest_price"),
+            F.expr("round(regr_slope(ln(carted / views), ln(price)), 4) AS elasticity"),
+        )
+        .where(f"weeks >= {min_weeks} AND lowest_price < highest_price")
+    )
+
+
 def top_products_by_category(orders: DataFrame, places: int = 5) -> DataFrame:
     """Return each week's best sellers per category, with their share and their place the week before."""
     # Wrapped in a struct, a null category joins like any other.
@@ -112,6 +143,11 @@ def query_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame
     return product_price_history(read_table(spark, data_dir, CART_EVENTS))
 
 
+def query_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product's carting responds to its price, to choose what to discount."""
+    return price_elasticity(read_table(spark, data_dir, PAGE_VIEWS), read_table(spark, data_dir, CART_EVENTS))
+
+
 def query_top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers of each category and week."""
     return top_products_by_category(read_table(spark, data_dir, ORDER_EVENTS))

@@ -89,9 +89,8 @@ def payment_failure_rates(orders: DataFrame) -> DataFrame:
 def payment_recovery(orders: DataFrame, time_to_retry: int = DAY) -> DataFrame:
     """Return for each failed payment the same shopper's next successful one for that product, if in time."""
     purchase = ["user_id", "product_id"]
-    failures = orders.where("is_failed").select("event_id", *purchase, "total_amount", "payment_method", "event_timestamp")
     return match_within(
-        failures,
+        orders.where("is_failed").select("event_id", *purchase, "total_amount", "payment_method", "event_timestamp"),
         orders.where("NOT is_failed"),
         purchase,
         time_to_retry,

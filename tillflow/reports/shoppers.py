@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.measures import count_where, is_finite, money_sum, paid_revenue, percent, sum_or_zero, to_cents
 from tillflow.functions.utc import MINUTE, micros, utc_day, utc_week
 from tillflow.operators.keyed import union_all
-from tillflow.operators.ordered import Running, timeline
+from tillflow.operators.ordered import Running, ordered_by
 from tillflow.operators.ranking import exact_percentiles
 from tillflow.operators.sessions import SESSION_GAP, with_session_numbers
 from tillflow.schemas import ORDER_EVENTS, PAGE_VIEWS
@@ -21,9 +21,9 @@ QUINTILES = (20, 40, 60, 80)
 
 def user_sessions(silver: Silver, gap: int = SESSION_GAP) -> DataFrame:
     """Return each user's visits, told apart by pauses. The sent session id is new on every view."""
-    events = silver.pooled().select("user_id", micros().alias("at"), "kind", "product_id", "total_amount", "is_failed")
+    events = silver.pooled().withColumn("at", micros())
     return (
-        with_session_numbers(events, "user_id", "at", "at", gap)
+        with_session_numbers(events, "user_id", "at", "at", gap, spread="event_id")
         .groupBy("user_id", "session_number")
         .agg(
             F.expr("timestamp_micros(min(at)) AS started_at"),
@@ -88,23 +88,55 @@ def cohort_retention(silver: Silver) -> DataFrame:
     )
 
 
+def first_purchase_curve(silver: Silver) -> DataFrame:
+    """Return the share of shoppers who have paid for an order within each number of days of first being seen.
+
+    This is the Kaplan-Meier estimate: a recent arrival counts only for the days that they have been watched,
+    so growth does not make conversion look worse. Days without a first purchase have no row.
+    """
+    events = silver.pooled().select("user_id", utc_day().alias("day"), "is_failed")
+    users = events.groupBy("user_id").agg(
+        F.min("day").alias("first_seen"), F.expr("min(if(NOT is_failed, day, NULL)) AS first_paid")
+    )
+    waited = F.datediff(F.coalesce("first_paid", events.select(F.max("day")).scalar()), "first_seen")
+    # From here on there is one row per calendar day of waiting, however many shoppers there are.
+    waits = (
+        users.withColumn("days_since_first_seen", waited)
+        .groupBy("days_since_first_seen")
+        .agg(F.count("*").alias("leaving"), F.count("first_paid").alias("first_purchases"))
+    )
+    by_wait = Window.orderBy("days_since_first_seen")
+    still_waiting = F.sum("leaving").over(by_wait.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    return (
+        waits.select("days_since_first_seen", still_waiting.alias("still_waiting"), "first_purchases")
+        .withColumn("bought_share", 1 - F.product(F.expr("1 - first_purchases / still_waiting")).over(by_wait))
+        .where("first_purchases > 0")
+    )
+
+
 def view_bursts(views: DataFrame, span: int = MINUTE, burst_size: int = 20) -> DataFrame:
     """Return each user's greatest number of views within ``span``, and whether it looks like a crawler's.
 
     Every view adds 1 at its own time and takes it back a span later, so a running sum gives the pace
     in linear time however dense a burst is.
     """
-    changes = views.select("user_id", micros().alias("viewed"), F.expr("product_id AS product")).selectExpr(
-        "user_id", f"stack(2, viewed, 1, product, viewed + {span}, -1, string(NULL)) AS (at, change, product_id)"
-    )
-    paced = timeline(changes, ["user_id"], "at").scan(pace=Running("sum", "change")).result().where("change = 1")
-    return paced.groupBy("user_id").agg(
-        F.count("*").alias("views"),
-        F.count_distinct("product_id").alias("products"),
-        F.max("pace").alias("peak_views"),
-        F.expr("timestamp_micros(min(struct(-pace, at)).at) AS peak_at"),
-        count_where(f"pace >= {burst_size}").alias("burst_views"),
-        F.expr(f"max(pace) >= {burst_size} AS suspected_crawler"),
+    entries = f"stack(2, viewed, 1, string(NULL), viewed + {span}, -1, product_id) AS (at, change, product)"
+    changes = views.withColumn("viewed", micros()).selectExpr("user_id", "event_id", entries)
+    paced = ordered_by(changes, ["user_id"], ["at", "change"], spread="event_id").scan(pace=Running("sum", "change"))
+    # The rises reduce to one row per instant and the falls to one per product, in the same aggregation.
+    return (
+        paced.result()
+        .groupBy("user_id", F.expr("if(change = 1, at, NULL) AS viewed"), "product")
+        .agg(count_where("change = 1").alias("tied"), F.expr("max(if(change = 1, pace, 0)) AS pace"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("tied").alias("views"),
+            F.count("product").alias("products"),
+            F.max("pace").alias("peak_views"),
+            F.expr("timestamp_micros(min(struct(-pace, viewed)).viewed) AS peak_at"),
+            F.expr(f"sum(if(pace >= {burst_size}, tied, 0)) AS burst_views"),
+            F.expr(f"max(pace) >= {burst_size} AS suspected_crawler"),
+        )
     )
 
 
@@ -159,6 +191,11 @@ def query_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_retention(read_silver(spark, data_dir))
 
 
+def query_first_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long new shoppers take to pay for a first order, to time a welcome offer."""
+    return first_purchase_curve(read_silver(spark, data_dir))
+
+
 def query_view_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's fastest minute of viewing."""
     return view_bursts(read_table(spark, data_dir, PAGE_VIEWS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ class Table:
     ddl: str
     dated_by: str | None = None
 
-    @property
+    @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.ddl)
 
@@ -50,14 +51,10 @@ DELIVERY_ORDER = ("kafka_timestamp", *POSITION)
 
 _EVENT = ", ".join(f"`{name}` {kind}" for name, kind in EVENT_FIELDS.items())
 _PRODUCT = "product_id string, product_name string, category string"
-_PAYMENT = (
-    "quantity int, price double, total_amount double, payment_method string, status string, is_failed boolean"
-)
+_PAYMENT = "quantity int, price double, total_amount double, payment_method string, status string, is_failed boolean"
 _TIMES = "event_timestamp timestamp, kafka_timestamp timestamp, ingested_at timestamp, processed_at timestamp"
 
-TOPIC_MESSAGES = Table(
-    "topic_messages", "`offset` bigint, `partition` int, `timestamp` timestamp, `value` binary"
-)
+TOPIC_MESSAGES = Table("topic_messages", "`offset` bigint, `partition` int, `timestamp` timestamp, `value` binary")
 BRONZE_EVENTS = Table(
     "bronze_events",
     f"{_EVENT}, kafka_timestamp timestamp, `partition` int, `offset` bigint, "

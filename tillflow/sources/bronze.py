@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.schemas import BRONZE_EVENTS
 from tillflow.sources import files
+from tillflow.sources.tables import read_files
 
 # Bronze keeps one folder per UTC day of ingestion, named by this column.
 INGEST_DATE = "ingest_date"
@@ -23,7 +24,7 @@ def read_bronze(spark: SparkSession, location: str) -> DataFrame:
     """
     if not files.exists(spark, location):
         raise BronzeNotReady(f"The bronze location {location} does not exist; start the ingest first")
-    bronze = spark.read.schema(BRONZE_EVENTS.ddl).parquet(location)
+    bronze = read_files(spark, location, BRONZE_EVENTS)
     if not bronze.inputFiles():
         raise BronzeNotReady(f"The bronze location {location} holds no data files")
     return bronze
@@ -34,6 +35,8 @@ def read_whole_bronze(spark: SparkSession, location: str) -> DataFrame:
 
     This opens the footer of every file, so jobs that need only declared columns use ``read_bronze``.
     """
+    if files.is_delta(spark, location):
+        return spark.read.format("delta").load(location)
     declared = spark.read.schema(f"{BRONZE_EVENTS.ddl}, raw_json string").parquet(location)
     if not declared.inputFiles():
         return declared

@@ -24,6 +24,11 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def is_delta(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is a Delta table, whose Parquet files must not be read directly: some are superseded."""
+    return not is_file(spark, location) and exists(spark, f"{location}/_delta_log")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names in a folder; none if it is missing."""
     system, path = resolve(spark, folder)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,7 @@ from tillflow.functions.utc import utc_day
 from tillflow.operators.keyed import join_on, upsert
 from tillflow.schemas import Table
 from tillflow.sources import files
+from tillflow.sources.scratch import cached
 
 GRAINS = ("day", "week")
 # The period of rows that are not laid out by date.
@@ -135,10 +136,11 @@ class TableStore:
             return self.stage(table, upsert(self.read(table), rows, keys, withdrawn))
 
         outgoing = (rows if withdrawn is None else withdrawn).select(*keys)
-        if table.dated_by not in keys:
-            outgoing = join_on(self.read(table), outgoing, keys, "left_semi")
-        rewritten = self.periods_of(table, outgoing) | self._fragmented(table)
-        return self.stage(table, upsert(self.read(table, rewritten), rows, keys, withdrawn), rewritten)
+        if table.dated_by in keys:
+            return self._stage_without(table, outgoing, keys, rows)
+        # Usually few keys match. Once cached they have a known size, so Spark broadcasts them if they are few.
+        with cached(join_on(self.read(table).select(*keys, table.dated_by), outgoing, keys, "left_semi")) as matched:
+            return self._stage_without(table, matched, keys, rows)
 
     def stage_clone(self, table: Table, source: str) -> Staged:
         """Adopt existing Parquet data as a writable table. It is copied by the first merge, never changed."""
@@ -163,21 +165,30 @@ class TableStore:
         files.publish(self.spark, draft, f"{self._versions}/{version['number']:010d}.json")
         self._version = version
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """Return the table's writes of which no current table uses any part."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for periods in self._version["tables"].values()
-            for folders in periods.values()
-            for folder in folders
-        }
-        writes = [f"{table.name}/{name}" for name in files.children(self.spark, self._absolute(table.name))]
-        return [self._absolute(written) for written in writes if written not in used]
+    def unused_folders(self) -> list[str]:
+        """Return the folders that no current table uses: replaced ones, and those of runs that have not committed."""
+        tables = self._version["tables"]
+        used = {folder for periods in tables.values() for folders in periods.values() for folder in folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for name in files.children(self.spark, self._absolute(parent)):
+                folder = f"{parent}/{name}"
+                if folder in partly_used:
+                    yield from unused_in(folder)
+                elif folder not in used and not name.startswith("_"):
+                    yield self._absolute(folder)
+
+        return [folder for table in tables for folder in unused_in(table)]
 
     @property
     def _versions(self) -> str:
         return f"{self.location}/_versions"
 
+    def _stage_without(self, table: Table, leaving: DataFrame, keys: Sequence[str], added: DataFrame) -> Staged:
+        rewritten = self.periods_of(table, leaving) | self._fragmented(table)
+        return self.stage(table, upsert(self.read(table, rewritten), added, keys, leaving), rewritten)
+
     def _absolute(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 

@@ -1,7 +1,7 @@
 """Reading the shop's tables from a data folder.
 
-A data folder either holds plain Parquet as ``<table>.parquet``, or is a location written by this
-library's jobs. Every report works on both.
+A data folder holds plain Parquet as ``<table>.parquet`` or Delta tables as ``<table>``, or is a location
+written by this library's jobs. Every report works on all three.
 """
 
 from __future__ import annotations
@@ -28,6 +28,10 @@ class Silver(NamedTuple):
     carts: DataFrame
     orders: DataFrame
 
+    @classmethod
+    def stored_in(cls, store: TableStore) -> Silver:
+        return cls(*(store.read(table) for table in SILVER_TABLES))
+
     def pooled(self) -> DataFrame:
         """Return the rows of all three, told apart by ``kind``: 'view', 'cart' or 'order'."""
         kinds = ("view", "cart", "order")
@@ -38,11 +42,21 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
+def read_files(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """Read plain Parquet, or a Delta table if that connector is installed, with a table's declared schema."""
+    if not files.is_delta(spark, location):
+        return spark.read.schema(table.ddl).parquet(location)
+    declared = (F.col(field.name).cast(field.dataType) for field in table.schema)
+    return spark.read.format("delta").load(location).select(*declared)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Return a table's current rows, with its declared schema."""
-    path = table_path(data_dir, table)
-    if files.exists(spark, path):
-        return spark.read.schema(table.ddl).parquet(path)
+    plain, folder = table_path(data_dir, table), f"{data_dir.rstrip('/')}/{table.name}"
+    if files.exists(spark, plain):
+        return read_files(spark, plain, table)
+    if files.is_delta(spark, folder):
+        return read_files(spark, folder, table)
     store = TableStore(spark, data_dir)
     if not store.has(table):
         raise FileNotFoundError(f"There is no table {table.name} in {data_dir}")
@@ -50,7 +64,11 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> Silver:
-    return Silver(*(read_table(spark, data_dir, table) for table in SILVER_TABLES))
+    """Return the three event tables. Those written by this library's jobs all come from one version."""
+    store = TableStore(spark, data_dir)
+    return Silver(
+        *(store.read(table) if store.has(table) else read_table(spark, data_dir, table) for table in SILVER_TABLES)
+    )
 
 
 def scratch_store(spark: SparkSession, data_dir: str, label: str, cloning: Iterable[Table] = ()) -> str:

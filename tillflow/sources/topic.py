@@ -10,12 +10,16 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.schemas import TOPIC_MESSAGES, Table
+from tillflow.schemas import POSITION, TOPIC_MESSAGES, Table
 from tillflow.sources import files
+from tillflow.sources.tables import table_path
 
 # Where a job without saved progress begins. Saved progress always takes precedence.
 Starting = Literal["earliest", "latest"]
 
+# Fewer compressed bytes of messages than this are not worth a task of their own.
+_MIN_TASK_BYTES = 2**18
+
 
 def stream_files(
     spark: SparkSession, location: str, table: Table, options: Mapping[str, str] | None = None
@@ -36,21 +40,23 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def reader_options(self, starting: Starting) -> dict[str, str]:
+    def reader_options(self, spark: SparkSession, starting: Starting) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting,
+            # Without this, one task reads all of a partition, however busy it is.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the messages that the brokers hold now, as a batch."""
-        return spark.read.format("kafka").options(**self.reader_options("earliest")).load()
+        return spark.read.format("kafka").options(**self.reader_options(spark, "earliest")).load()
 
     def stream(self, spark: SparkSession, progress: str, starting: Starting = "earliest") -> DataFrame:
         """Return the messages. The connector saves its first position in ``progress`` by itself."""
-        return spark.readStream.format("kafka").options(**self.reader_options(starting)).load()
+        return spark.readStream.format("kafka").options(**self.reader_options(spark, starting)).load()
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,7 @@ class FileTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the messages that are there now, as a batch."""
-        return spark.read.schema(TOPIC_MESSAGES.ddl).parquet(self.location, recursiveFileLookup=True)
+        return self._spread(spark.read.schema(TOPIC_MESSAGES.ddl).parquet(self.location, recursiveFileLookup=True))
 
     def stream(self, spark: SparkSession, progress: str, starting: Starting = "earliest") -> DataFrame:
         """Return the messages that lie after the position saved in ``progress`` at the first start."""
@@ -71,7 +77,7 @@ class FileTopic:
         if first_start and starting == "latest":
             self._save_end_offsets(spark, saved)
 
-        messages = stream_files(spark, self.location, TOPIC_MESSAGES, self.options)
+        messages = self._spread(stream_files(spark, self.location, TOPIC_MESSAGES, self.options))
         if not files.exists(spark, saved):
             return messages
         return (
@@ -80,6 +86,14 @@ class FileTopic:
             .drop("backlog_end")
         )
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Deal a single file out to the cores. Spark splits by bytes, and JSON is far slower to parse than to read."""
+        spark = messages.sparkSession
+        if not files.is_file(spark, self.location):
+            return messages
+        tasks = min(files.size_in_bytes(spark, self.location) // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
+        return messages.repartition(tasks, *POSITION) if tasks > 1 else messages
+
     def _save_end_offsets(self, spark: SparkSession, location: str) -> None:
         draft = f"{location}-{uuid.uuid4().hex}.draft"
         self.read(spark).groupBy("partition").agg(F.max("offset").alias("backlog_end")).write.parquet(draft)
@@ -87,3 +101,8 @@ class FileTopic:
 
 
 Topic = KafkaTopic | FileTopic
+
+
+def exported_topic(data_dir: str) -> FileTopic:
+    """Return the topic that a data folder holds."""
+    return FileTopic(table_path(data_dir, TOPIC_MESSAGES))

@@ -14,7 +14,7 @@ from tillflow.functions.measures import count_where, paid_revenue
 from tillflow.functions.utc import HOUR, utc_day, utc_hour
 from tillflow.layers.marts import with_funnel_rates
 from tillflow.layers.silver import REQUIRED_FIELDS, ROUTING_FAULT, all_present
-from tillflow.operators.keyed import top_per_key, union_all
+from tillflow.operators.keyed import drop_nearby_copies, top_per_key, union_all
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL, ORDER_EVENTS, PAGE_VIEWS, SILVER_TABLES, Table
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
@@ -86,7 +86,8 @@ def running_funnel(events: Silver) -> DataFrame:
     those rows. State is keyed by user, which spreads even the busiest day over all partitions.
     """
     day = utc_day().alias("event_date")
-    visits = events.pooled().select(day, "kind", "user_id").dropDuplicates()
+    activity = events.pooled().select(day, "kind", "user_id")
+    visits = drop_nearby_copies(activity, activity.columns).dropDuplicates()
     sales = events.orders.select(day, F.lit("sale").alias("kind"), "total_amount", "is_failed")
     days = (
         union_all([visits, sales])

@@ -20,15 +20,19 @@ from tillflow.streaming.live import UNTIL_DRAINED
 # Takes one stream per input table, then the output location and the trigger.
 StartJob = Callable[..., StreamingQuery]
 
+# A step is cut into at least one file per core, unless the files would be smaller than this.
+_MIN_FILE_ROWS = 10_000
+
 
 class Feed:
     """Stored rows, released into the folder ``inbox`` one numbered step at a time."""
 
-    def __init__(self, rows: DataFrame, step: Column, folder: str) -> None:
+    def __init__(self, rows: DataFrame, step: Column, folder: str, rows_per_file: int = 0) -> None:
         self.inbox = f"{folder}/inbox"
         self._spark = rows.sparkSession
         self._waiting = f"{folder}/waiting"
-        rows.withColumn("step", step).write.partitionBy("step").parquet(self._waiting)
+        writer = rows.withColumn("step", step).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("step").parquet(self._waiting)
         files.make_folder(self._spark, self.inbox)
 
     def release(self, step: int) -> None:
@@ -47,13 +51,14 @@ def backfill(
     history = {table: read_table(spark, data_dir, table) for table in tables}
     arrival = {table: F.unix_micros("timestamp" if table == TOPIC_MESSAGES else "kafka_timestamp") for table in tables}
     shares = [(step + 1) / steps for step in range(steps)]
-    (ends,) = history[tables[0]].select(F.percentile_approx(arrival[tables[0]], shares, 100)).first()
+    ends, size = history[tables[0]].select(F.percentile_approx(arrival[tables[0]], shares, 100), F.count("*")).first()
+    rows_per_file = max(size // (steps * spark.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
 
     with temporary_folder(spark, "backfill") as folder:
 
         def prepare(table: Table) -> Feed:
             step = sum(((arrival[table] > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-            return Feed(history[table], step, f"{folder}/{table.name}")
+            return Feed(history[table], step, f"{folder}/{table.name}", rows_per_file)
 
         feeds = concurrently(spark, prepare, tables)
         streams = [stream_files(spark, feed.inbox, table) for feed, table in zip(feeds, tables)]

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.utc import HOUR
+from tillflow.functions.utc import HOUR, shifted
 from tillflow.operators.asof import match_within
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import CART_EVENTS, ORDER_EVENTS, Table
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
 from tillflow.streaming.backfill import backfilled
-from tillflow.streaming.live import UNTIL_STOPPED, Tail, Trigger, keep_current
+from tillflow.streaming.live import UNTIL_STOPPED, Trigger, affected_by, keep_current
 
 TIME_TO_PAY = HOUR
 
@@ -25,29 +24,31 @@ ABANDONED_CARTS = Table(
 )
 # Orders wait here for carts that arrive after them. ``due_at`` is that of the last cart an order can pay.
 PAYMENT_ATTEMPTS = Table(
-    "payment_attempts", "user_id string, product_id string, is_failed boolean, due_at timestamp", dated_by="due_at"
+    "payment_attempts",
+    "event_id string, user_id string, product_id string, is_failed boolean, due_at timestamp",
+    dated_by="due_at",
 )
 
 
 def match_payments(store: TableStore, batch: DataFrame) -> list[Staged]:
     """Check new and stored unpaid carts against new and stored orders. A paid cart never comes back."""
-    with cached(batch) as events:
-        tail = Tail(store, events)
-        # Shifting carts and orders alike by the time to pay keeps the distances between them.
-        events = events.withColumn("due_at", F.expr(f"timestamp_micros(unix_micros(event_timestamp) + {TIME_TO_PAY})"))
+    item = ["user_id", "product_id"]
+    # Shifting carts and orders alike by the time to pay keeps the distances between them.
+    batch = batch.withColumn("due_at", shifted("event_timestamp", TIME_TO_PAY))
+    with cached(batch) as events, affected_by(events, store, ABANDONED_CARTS, item) as stored:
         new_orders = events.where("NOT is_cart").select(*PAYMENT_ATTEMPTS.schema.names)
-        waiting = tail.read(ABANDONED_CARTS).drop("failed_attempts")
+        waiting = stored.read(ABANDONED_CARTS).drop("failed_attempts")
         carts = match_within(
             waiting.unionByName(events.where("is_cart").select(*waiting.columns)),
-            tail.read(PAYMENT_ATTEMPTS).unionByName(new_orders),
-            ["user_id", "product_id"],
+            stored.read(PAYMENT_ATTEMPTS).unionByName(new_orders),
+            item,
             TIME_TO_PAY,
             "ahead",
             counts={"payments": "NOT is_failed", "failed_attempts": "is_failed"},
             time="due_at",
         )
-        unpaid = tail.stage({ABANDONED_CARTS: carts.where("payments = 0")})
-        return [*unpaid, store.stage_append(PAYMENT_ATTEMPTS, new_orders)]
+        unpaid = stored.stage(ABANDONED_CARTS, carts.where("payments = 0"))
+        return [unpaid, store.stage_append(PAYMENT_ATTEMPTS, new_orders)]
 
 
 def start_abandoned_carts(
@@ -58,10 +59,10 @@ def start_abandoned_carts(
     A reminder is in order once a row's ``due_at`` has passed. A late payment withdraws the row, which a
     join of two streams could not do.
     """
-    shared = ("user_id", "product_id", "event_timestamp")
+    shared = ("event_id", "user_id", "product_id", "event_timestamp")
     events = union_all(
         [
-            carts.selectExpr(*shared, "true AS is_cart", "event_id", "line_total"),
+            carts.selectExpr(*shared, "true AS is_cart", "line_total"),
             orders.selectExpr(*shared, "false AS is_cart", "is_failed"),
         ]
     )

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.layers.silver import require_fields
+from tillflow.operators.keyed import drop_nearby_copies
 from tillflow.schemas import BRONZE_EVENTS
 from tillflow.sources.scratch import new_folder
 from tillflow.sources.tables import read_table
 from tillflow.streaming.backfill import backfill
-from tillflow.streaming.live import UNTIL_STOPPED, Trigger, start
+from tillflow.streaming.live import UNTIL_STOPPED, Trigger, progress_in, start
 
 
 def start_bounded_dedup(
@@ -24,10 +25,12 @@ def start_bounded_dedup(
     source must deliver in record-time order to within ``memory``: Spark discards older records.
     """
     first_copies = (
-        require_fields(bronze).withWatermark("kafka_timestamp", memory).dropDuplicatesWithinWatermark(["event_id"])
+        drop_nearby_copies(require_fields(bronze), ["event_id"])
+        .withWatermark("kafka_timestamp", memory)
+        .dropDuplicatesWithinWatermark(["event_id"])
     )
     writer = first_copies.writeStream.format("parquet").option("path", location)
-    return start(bronze.sparkSession, writer, f"{location}/_progress", trigger)
+    return start(bronze.sparkSession, writer, progress_in(location), trigger)
 
 
 def query_stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

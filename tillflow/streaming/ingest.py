@@ -9,11 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.utc import utc_day
 from tillflow.layers.bronze import bronze_rows
-from tillflow.schemas import EVENT_FIELDS, TOPIC_MESSAGES
+from tillflow.schemas import EVENT_FIELDS
 from tillflow.sources.bronze import INGEST_DATE, read_whole_bronze
 from tillflow.sources.scratch import new_folder
-from tillflow.sources.tables import table_path
-from tillflow.sources.topic import FileTopic, Starting, Topic
+from tillflow.sources.topic import Starting, Topic, exported_topic
 from tillflow.streaming.live import UNTIL_DRAINED, UNTIL_STOPPED, Trigger, start
 
 
@@ -60,5 +59,5 @@ def drain_topic(
 def query_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a new bronze table and return its rows, less the time of this run."""
     bronze = new_folder(spark, "bronze")
-    drain_topic(spark, FileTopic(table_path(data_dir, TOPIC_MESSAGES)), bronze, new_folder(spark, "progress"))
+    drain_topic(spark, exported_topic(data_dir), bronze, new_folder(spark, "progress"))
     return read_whole_bronze(spark, bronze).drop("ingested_at")

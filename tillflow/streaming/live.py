@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.functions.utc import utc_day
+from tillflow.operators.keyed import join_on
 from tillflow.schemas import Table
 from tillflow.session import concurrently
 from tillflow.sources.scratch import cached
@@ -21,12 +24,16 @@ UNTIL_DRAINED: Trigger = {"availableNow": True}
 
 Update = Callable[[TableStore, DataFrame], Sequence[Staged]]
 
-# Keeps streaming state on disk instead of on the heap, and uploads only its changes with each batch.
+# A batch with at least this share of the stored rows that it can affect is treated as a bulk load.
+BULK_SHARE = 0.2
+
+# Keep state on disk instead of on the heap, upload only its changes, and do not read a key just to count it.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -43,6 +50,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, progress: str, trigger:
             spark.conf.unset(key)
 
 
+def progress_in(location: str) -> str:
+    """Where a live job saves its progress: inside its output, so that it cannot be paired with another by mistake."""
+    return f"{location.rstrip('/')}/_progress"
+
+
 def apply_once(store: TableStore, batch: DataFrame, batch_id: int, update: Update) -> None:
     """Commit a batch's changes together with its id, so that a batch delivered again changes nothing."""
     if batch_id > store.notes.get("batch_id", -1):
@@ -53,16 +65,13 @@ def apply_once(store: TableStore, batch: DataFrame, batch_id: int, update: Updat
 
 
 def keep_current(stream: DataFrame, location: str, update: Update, trigger: Trigger) -> StreamingQuery:
-    """Apply ``update`` to the tables at ``location`` for each batch of new or changed rows.
-
-    Progress is saved inside the location, so that it cannot be paired with other tables by mistake.
-    """
+    """Apply ``update`` to the tables at ``location`` for each batch of new or changed rows."""
     spark = stream.sparkSession
     store = TableStore(spark, location)
     writer = stream.writeStream.outputMode("update").foreachBatch(
         lambda batch, batch_id: apply_once(store, batch, batch_id, update)
     )
-    return start(spark, writer, f"{store.location}/_progress", trigger)
+    return start(spark, writer, progress_in(location), trigger)
 
 
 def mirror(aggregate: DataFrame, location: str, table: Table, keys: Sequence[str], trigger: Trigger) -> StreamingQuery:
@@ -76,27 +85,68 @@ def mirror(aggregate: DataFrame, location: str, table: Table, keys: Sequence[str
 
 
 class Tail:
-    """The periods of a store that a batch can affect, from that of its ``earliest`` instant onwards.
+    """The periods of a store that a batch can affect: those from its earliest event onwards.
 
-    Jobs that accept events of any age keep their state in tables, dated by the latest event time that
-    can still change a row. A batch then reads and rewrites only this tail, so its cost follows how
-    late its events are and not how long the history is.
+    Jobs that accept events of any age keep their state in tables, dated by the latest event time that can
+    still change a row. They read rows, recompute them together with the batch, and stage the outcome.
     """
 
-    def __init__(self, store: TableStore, batch: DataFrame, earliest: str = "min(event_timestamp)") -> None:
+    def __init__(self, store: TableStore, first_period: str) -> None:
         self._store = store
-        (self._first_period,) = batch.select(store.period(utc_day(earliest))).first()
+        self._first_period = first_period
 
     def read(self, table: Table) -> DataFrame:
         return self._store.read(table, self._periods(table))
 
-    def stage(self, replacements: Mapping[Table, DataFrame]) -> list[Staged]:
-        """Write new rows for the tail of each table."""
-
-        def replace(table: Table) -> Staged:
-            return self._store.stage(table, replacements[table], self._periods(table))
+    def stage(self, table: Table, recomputed: DataFrame) -> Staged:
+        """Write ``recomputed`` to take the place of the rows that ``read`` returns."""
+        return self._store.stage(table, recomputed, self._periods(table))
 
-        return concurrently(self._store.spark, replace, replacements)
+    def stage_all(self, recomputed: Mapping[Table, DataFrame]) -> list[Staged]:
+        return concurrently(self._store.spark, lambda table: self.stage(table, recomputed[table]), recomputed)
 
     def _periods(self, table: Table) -> set[str]:
         return {period for period in self._store.folders(table) if period >= self._first_period}
+
+
+class TailOfKeys(Tail):
+    """Only the ``touched`` keys of a tail. A period is rewritten only if one of its rows comes out differently."""
+
+    def __init__(self, store: TableStore, first_period: str, touched: DataFrame, caches: ExitStack) -> None:
+        super().__init__(store, first_period)
+        self._touched = touched
+        self._caches = caches
+        self._rows: dict[Table, DataFrame] = {}
+
+    def read(self, table: Table) -> DataFrame:
+        if table not in self._rows:
+            rows = join_on(super().read(table), self._touched, self._touched.columns, "left_semi")
+            self._rows[table] = self._caches.enter_context(cached(rows))
+        return self._rows[table]
+
+    def stage(self, table: Table, recomputed: DataFrame) -> Staged:
+        columns = table.schema.names
+        before = self.read(table).withColumn("change", F.lit(-1))
+        after = recomputed.select(*columns, F.lit(1).alias("change"))
+        net = before.unionByName(after).groupBy(*columns).agg(F.sum("change").alias("change"))
+        with cached(net.where("change != 0")) as changes:
+            return self._store.stage_upsert(table, changes.where("change > 0"), columns, changes.where("change < 0"))
+
+
+@contextmanager
+def affected_by(
+    batch: DataFrame, store: TableStore, state: Table, keys: Sequence[str], margin: int = 0
+) -> Iterator[Tail]:
+    """Open the part of a store that a batch can change, looking ``margin`` microseconds back from its events.
+
+    A batch that is large beside the tail of the table ``state`` touches most keys, and rewrites that tail
+    whole. Otherwise the work follows the batch: one very late event does not cost a rewrite of history.
+    """
+    earliest = f"timestamp_micros(unix_micros(min(event_timestamp)) - {margin})"
+    first_period, size = batch.select(store.period(utc_day(earliest)), F.count("*")).first()
+    tail = Tail(store, first_period)
+    if not store.has(state) or size >= BULK_SHARE * tail.read(state).count():
+        yield tail
+    else:
+        with ExitStack() as caches:
+            yield TailOfKeys(store, first_period, batch.select(*keys).distinct(), caches)

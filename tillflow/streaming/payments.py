@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.measures import money_sum
 from tillflow.functions.utc import micros
-from tillflow.operators.ordered import Running, timeline
+from tillflow.operators.ordered import Running, ordered_by
 from tillflow.schemas import ORDER_EVENTS, Table
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
 from tillflow.streaming.backfill import backfilled
-from tillflow.streaming.live import UNTIL_STOPPED, Tail, Trigger, keep_current
+from tillflow.streaming.live import UNTIL_STOPPED, Trigger, affected_by, keep_current
 
 MIN_FAILURES = 3
 
@@ -35,7 +35,7 @@ PAYMENTS = Table(
 def with_closing_payment(orders: DataFrame) -> DataFrame:
     """Add the time and id of each user's first successful payment at or after each order."""
     success = Running("last", "if(is_failed, NULL, struct(event_timestamp AS closed_at, event_id AS closed_by))")
-    newest_first = timeline(orders.withColumn("at", micros()), ["user_id"], "at", ["event_id"], descending=True)
+    newest_first = ordered_by(orders.withColumn("at", micros()), ["user_id"], ["at", "event_id"], descending=True)
     return newest_first.scan(closing=success).result().select(*orders.columns, "closing.*")
 
 
@@ -58,10 +58,12 @@ def failure_streaks(payments: DataFrame) -> DataFrame:
 
 def merge_payments(store: TableStore, batch: DataFrame) -> list[Staged]:
     """Place new orders among the stored ones. A late success splits a streak, and a late failure extends one."""
-    with cached(batch) as orders:
-        tail = Tail(store, orders)
-        with cached(with_closing_payment(tail.read(PAYMENTS).drop("closed_at").unionByName(orders))) as payments:
-            return tail.stage({PAYMENTS: payments, PAYMENT_ALERTS: failure_streaks(payments)})
+    with (
+        cached(batch) as orders,
+        affected_by(orders, store, PAYMENTS, ["user_id"]) as stored,
+        cached(with_closing_payment(stored.read(PAYMENTS).drop("closed_at").unionByName(orders))) as payments,
+    ):
+        return stored.stage_all({PAYMENTS: payments, PAYMENT_ALERTS: failure_streaks(payments)})
 
 
 def start_payment_alerts(orders: DataFrame, location: str, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.utc import micros
-from tillflow.operators.keyed import join_on
+from tillflow.operators.keyed import join_on, union_all
 from tillflow.operators.sessions import SESSION_GAP, with_session_numbers
 from tillflow.schemas import PAGE_VIEWS, Table
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
 from tillflow.streaming.backfill import backfilled
-from tillflow.streaming.live import UNTIL_STOPPED, Tail, Trigger, keep_current
+from tillflow.streaming.live import UNTIL_STOPPED, Trigger, affected_by, keep_current
 
 SESSIONS = Table(
     "sessions",
@@ -27,34 +27,37 @@ SESSION_PRODUCTS = Table(
     dated_by="ended_at",
 )
 
+_SESSION = ["user_id", "session_number"]
+
 
 def merge_views(store: TableStore, batch: DataFrame) -> list[Staged]:
     """Treat each new view as a session of no length, and merge it with the stored sessions in reach."""
-    with cached(batch) as views:
-        tail = Tail(store, views, f"timestamp_micros(unix_micros(min(event_timestamp)) - {SESSION_GAP})")
-        instants = views.selectExpr(
-            "user_id", "event_timestamp AS started_at", "event_timestamp AS ended_at", "product_id", "1L AS views"
-        )
-        spans = tail.read(SESSION_PRODUCTS).unionByName(instants)
-        spans = spans.withColumns({"started_at": micros("started_at"), "ended_at": micros("ended_at")})
-
-        session = ["user_id", "session_number"]
-        extent = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-        numbered = with_session_numbers(spans, "user_id", "started_at", "ended_at")
-        with cached(numbered.groupBy(*session, "product_id").agg(*extent, F.sum("views").alias("views"))) as viewed:
-            sessions = viewed.groupBy(*session).agg(
-                F.expr("timestamp_micros(min(started_at)) AS started_at"),
-                F.expr("timestamp_micros(max(ended_at)) AS ended_at"),
+    with cached(batch) as views, affected_by(views, store, SESSION_PRODUCTS, ["user_id"], SESSION_GAP) as stored:
+        instants = views.selectExpr("*", "event_timestamp AS started_at", "event_timestamp AS ended_at", "1L AS views")
+        with cached(_products_by_session(union_all([stored.read(SESSION_PRODUCTS), instants]))) as viewed:
+            sessions = viewed.groupBy(*_SESSION).agg(
+                F.expr("timestamp_micros(min(first_at)) AS started_at"),
+                F.expr("timestamp_micros(max(last_at)) AS ended_at"),
                 F.sum("views").alias("views"),
                 F.count("product_id").alias("products"),
             )
-            products = join_on(viewed.drop("started_at", "ended_at"), sessions.drop("views"), session)
-            return tail.stage({SESSIONS: sessions, SESSION_PRODUCTS: products})
+            products = join_on(viewed, sessions.drop("views"), _SESSION)
+            return stored.stage_all({SESSIONS: sessions, SESSION_PRODUCTS: products})
+
+
+def _products_by_session(spans: DataFrame) -> DataFrame:
+    timed = spans.withColumns({"first_at": micros("started_at"), "last_at": micros("ended_at")})
+    return (
+        with_session_numbers(timed, "user_id", "first_at", "last_at", spread="event_hash")
+        .groupBy(*_SESSION, "product_id")
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("views").alias("views"))
+    )
 
 
 def start_sessions(views: DataFrame, location: str, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
     """Keep ``sessions``: one row per visit, those still open included."""
-    return keep_current(views.select("user_id", "event_timestamp", "product_id"), location, merge_views, trigger)
+    needed = views.select("user_id", "event_timestamp", "product_id", F.hash("event_id").alias("event_hash"))
+    return keep_current(needed, location, merge_views, trigger)
 
 
 def query_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
