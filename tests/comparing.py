@@ -45,6 +45,12 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def sql_rows(data_dir: str, sql: str) -> list[tuple]:
+    """Return the rows that DuckDB gives for ``sql`` on a data folder."""
+    with connect(data_dir) as connection:
+        return tuples(connection.sql(sql).to_arrow_table())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]

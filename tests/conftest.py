@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_shop import awkward_tables
-from tests.shop import write_tables
+from tests.shop import Places, write_tables
 from tillflow.operators import cooccurrence, skew
 from tillflow.quality import deliveries
 from tillflow.session import build_session
@@ -51,6 +51,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["large_sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Realistic tables, and then tables that are dense in edge cases."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def places(tmp_path: Path) -> Places:
+    return Places(*(str(tmp_path / name) for name in Places._fields))
+
+
 @pytest.fixture(scope="class")
 def split_small_groups() -> Iterator[None]:
     """Treat groups of a few rows as large, so that small tables take the paths meant for large ones."""

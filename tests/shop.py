@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -31,6 +31,17 @@ _ARROW_TYPES = {
 }
 
 
+class Places(NamedTuple):
+    """Unused locations for everything that a job reads or writes."""
+
+    topic: str
+    bronze: str
+    progress: str
+    silver: str
+    gold: str
+    output: str
+
+
 def at(**since_start: float) -> datetime:
     return START + timedelta(**since_start)
 
@@ -88,8 +99,9 @@ def silver_of(spark: SparkSession, views: Sequence = (), carts: Sequence = (), o
     return Silver(*(frame(spark, table, rows) for table, rows in zip(SILVER_TABLES, (views, carts, orders))))
 
 
-def add_file(folder: Path, table: Table, rows: Sequence[Record]) -> str:
+def add_file(location: str | Path, table: Table, rows: Sequence[Record]) -> str:
     """Add one Parquet file to a folder, and return the folder."""
+    folder = Path(location)
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow(table, rows), folder / ".draft")
     (folder / ".draft").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
@@ -101,3 +113,9 @@ def write_tables(folder: Path, tables: Mapping[Table, Sequence[Record]]) -> str:
     for table in (TOPIC_MESSAGES, BRONZE_EVENTS, *SILVER_TABLES):
         pq.write_table(arrow(table, tables.get(table, [])), folder / f"{table.name}.parquet")
     return str(folder)
+
+
+def data_files(location: str | Path) -> dict[Path, int]:
+    """Return the Parquet files at or below a location, with the time at which each was written."""
+    found = [Path(location), *Path(location).rglob("*.parquet")]
+    return {path: path.stat().st_mtime_ns for path in found if path.is_file()}

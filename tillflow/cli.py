@@ -193,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
 
     for options in (merge, hourly):
-        options.add_argument("--incremental", action="store_true", help="read only what has changed since the last run")
+        options.add_argument("--incremental", action="store_true", help="merge only the newly ingested rows")
     for options in (sql, query):
         options.add_argument("--output", metavar="LOCATION", help="write all rows here in place of showing the first")
     for options in (ingest, whole_run, dead_letters, live_silver):

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Mapping
+from datetime import date
+from decimal import Decimal
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.utc import utc_day
 from tillflow.schemas import BRONZE_EVENTS, POSITION
-from tillflow.session import concurrently
 from tillflow.sources import files
 from tillflow.sources.bronze import INGEST_DATE, read_whole_bronze
 from tillflow.sources.scratch import new_folder
@@ -23,6 +27,11 @@ class CopyMismatch(RuntimeError):
     """The compacted copy does not hold the rows of its source."""
 
 
+class Fingerprint(NamedTuple):
+    rows: int
+    checksum: Decimal
+
+
 def compact_bronze(spark: SparkSession, bronze: str, target: str, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
     """Copy ``bronze`` to the new location ``target``, in files of about ``file_bytes`` or less.
 
@@ -31,33 +40,37 @@ def compact_bronze(spark: SparkSession, bronze: str, target: str, file_bytes: in
     """
     if files.exists(spark, target):
         raise FileExistsError(f"{target} already exists")
-    source = read_whole_bronze(spark, bronze)
-    draft = f"{target.rstrip('/')}-{uuid.uuid4().hex}.draft"
-    tasks = max(math.ceil(files.size_in_bytes(spark, bronze) / file_bytes), spark.sparkContext.defaultParallelism)
-    # Equal ranges of rows give equal files however uneven the days are. The row index splits identical rows.
-    layout = [INGEST_DATE, *POSITION]
-    (
-        source.select("*", utc_day("ingested_at").alias(INGEST_DATE), "_metadata.row_index")
-        .repartitionByRange(tasks, *layout, "row_index")
-        .drop("row_index")
-        .sortWithinPartitions(*layout)
-        .write.partitionBy(INGEST_DATE)
-        .parquet(draft)
-    )
+    source = read_whole_bronze(spark, bronze).withColumn(INGEST_DATE, utc_day("ingested_at"))
+    expected = daily_fingerprints(source)
+    bytes_per_row = files.size_in_bytes(spark, bronze) / max(sum(day.rows for day in expected.values()), 1)
+    file_counts = {day: math.ceil(found.rows * bytes_per_row / file_bytes) for day, found in expected.items()}
 
-    copy = spark.read.schema(source.schema).parquet(draft).select(*source.columns)
-    expected, found = concurrently(spark, fingerprint, (source, copy))
-    if found != expected:
-        raise CopyMismatch(f"{draft} holds {found}, but {bronze} holds {expected}")
+    draft = f"{target.rstrip('/')}-{uuid.uuid4().hex}.draft"
+    laid_out = _one_task_per_file(source, file_counts).sortWithinPartitions(INGEST_DATE, *POSITION)
+    laid_out.write.partitionBy(INGEST_DATE).parquet(draft)
+    if daily_fingerprints(spark.read.schema(source.schema).parquet(draft)) != expected:
+        raise CopyMismatch(f"{draft} does not hold the rows of {bronze}")
     files.publish(spark, draft, target)
 
 
-def fingerprint(rows: DataFrame) -> Row:
-    """Return the number of rows and a checksum of all their values that ignores row order."""
+def daily_fingerprints(rows: DataFrame) -> dict[date, Fingerprint]:
+    """Return each ingestion day's number of rows and a checksum of all their values that ignores row order."""
     # The hash skips nulls, so which columns are null is hashed as well.
     values = ", ".join(f"`{column}`, `{column}` IS NULL" for column in rows.columns)
-    checksum = f"sum(cast(xxhash64({values}) AS decimal(28, 0)))"
-    return rows.selectExpr("count(*) AS row_count", f"{checksum} AS checksum").first()
+    days = rows.groupBy(INGEST_DATE).agg(F.count("*"), F.expr(f"sum(cast(xxhash64({values}) AS decimal(28, 0)))"))
+    return {day: Fingerprint(count, checksum) for day, count, checksum in days.collect()}
+
+
+def _one_task_per_file(rows: DataFrame, file_counts: Mapping[date, int]) -> DataFrame:
+    """Deal each day's rows evenly to as many tasks of its own as it is to have files, however uneven the days are."""
+    if not file_counts:
+        return rows
+    firsts = accumulate(file_counts.values(), initial=0)
+    entries = (f"DATE '{day}', array({first}, {count})" for first, (day, count) in zip(firsts, file_counts.items()))
+    tasks = f"map({', '.join(entries)})[{INGEST_DATE}]"
+    # The row index separates even identical rows.
+    task = F.expr(f"{tasks}[0] + pmod(hash(`offset`, _metadata.row_index), {tasks}[1])")
+    return rows.withColumn("_task", task).repartitionById(sum(file_counts.values()), "_task").drop("_task")
 
 
 def layout_report(spark: SparkSession, bronze: str) -> DataFrame:

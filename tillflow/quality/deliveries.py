@@ -13,6 +13,7 @@ from tillflow.operators.ordered import Ordered, Running
 from tillflow.operators.ranking import exact_percentiles
 from tillflow.operators.skew import with_slices
 from tillflow.schemas import BRONZE_EVENTS, EVENT_FIELDS, POSITION
+from tillflow.sources import files
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import read_table, table_path
@@ -35,7 +36,7 @@ def bronze_readiness(spark: SparkSession, location: str) -> DataFrame:
     bronze = read_bronze(spark, location)
     return bronze.selectExpr(
         "true AS ready",
-        f"{len(bronze.inputFiles())}L AS data_files",
+        f"{files.count_behind(bronze)}L AS data_files",
         "count(*) AS row_count",
         *(f"max({time}) AS latest_{time}" for time in ("event_timestamp", "kafka_timestamp", "ingested_at")),
     )

@@ -25,7 +25,7 @@ def read_bronze(spark: SparkSession, location: str) -> DataFrame:
     if not files.exists(spark, location):
         raise BronzeNotReady(f"The bronze location {location} does not exist; start the ingest first")
     bronze = read_files(spark, location, BRONZE_EVENTS)
-    if not bronze.inputFiles():
+    if not files.count_behind(bronze):
         raise BronzeNotReady(f"The bronze location {location} holds no data files")
     return bronze
 
@@ -38,6 +38,6 @@ def read_whole_bronze(spark: SparkSession, location: str) -> DataFrame:
     if files.is_delta(spark, location):
         return spark.read.format("delta").load(location)
     declared = spark.read.schema(f"{BRONZE_EVENTS.ddl}, raw_json string").parquet(location)
-    if not declared.inputFiles():
+    if not files.count_behind(declared):
         return declared
     return spark.read.option("mergeSchema", True).parquet(location).drop(INGEST_DATE)

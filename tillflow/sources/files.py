@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -42,6 +42,11 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     return system.getContentSummary(path).getLength()
 
 
+def count_behind(rows: DataFrame) -> int:
+    """Return how many files a DataFrame reads, without copying their names into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = resolve(spark, folder)
     system.mkdirs(path)
