@@ -33,6 +33,7 @@ def named_queries() -> dict[str, Query]:
 
 
 def has_definition(name: str) -> bool:
+    """Whether there is SQL that defines the query's result."""
     return name in _SQL_FILES
 
 

@@ -154,6 +154,7 @@ def named_query_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """Return the parser of all commands. Each sets ``run`` to its function."""
     parser = argparse.ArgumentParser(prog="tillflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -207,6 +208,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillflow").setLevel(logging.INFO)

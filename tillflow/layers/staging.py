@@ -13,6 +13,8 @@ from tillflow.sources.tables import Silver, read_silver, read_table
 
 
 class StagingView(NamedTuple):
+    """A view's name, its silver table, and what it calls the event time and its day."""
+
     name: str
     source: Table
     time_column: str

@@ -28,6 +28,8 @@ class CopyMismatch(RuntimeError):
 
 
 class Fingerprint(NamedTuple):
+    """What two sets of rows are compared by."""
+
     rows: int
     checksum: Decimal
 

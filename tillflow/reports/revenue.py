@@ -35,7 +35,7 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
 
 
 def revenue_anomalies(orders: DataFrame, history_days: int = 14, spreads: float = 2.0) -> DataFrame:
-    """Judge each category's revenue on every calendar day against its mean and spread on the days before."""
+    """Compare each category's revenue on every calendar day with its mean and spread on the days before."""
     sales = orders.select("category", utc_day().alias("order_date"), "total_amount", "is_failed")
     calendar = sales.selectExpr("sequence(min(order_date), max(order_date))").scalar()
     quiet_days = (

@@ -39,6 +39,7 @@ class Silver(NamedTuple):
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a data folder keeps a table as plain Parquet."""
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 

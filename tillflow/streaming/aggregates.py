@@ -45,6 +45,7 @@ TRENDING_PLACES = 10
 
 
 def hourly_revenue(orders: DataFrame) -> DataFrame:
+    """Orders, failed orders and revenue per event hour and category."""
     return orders.groupBy(utc_hour().alias("hour_start"), "category").agg(
         F.count("*").alias("total_orders"),
         count_where("is_failed").alias("failed_orders"),
@@ -58,6 +59,7 @@ def start_hourly_revenue(orders: DataFrame, location: str, trigger: Trigger = UN
 
 
 def feed_health(bronze: DataFrame) -> DataFrame:
+    """Deliveries and their faults per hour of arrival, by the same rules as the silver job."""
     deliveries = bronze.select(
         utc_hour("kafka_timestamp").alias("hour_start"),
         F.expr(f"{all_present(REQUIRED_FIELDS)} AS valid"),
@@ -121,6 +123,7 @@ def window_views(views: DataFrame) -> DataFrame:
 
 
 def most_viewed(counts: DataFrame) -> DataFrame:
+    """Each window's leading products; ties go to the smaller id."""
     return top_per_key(counts, ["window_start"], [F.desc("views"), "product_id"], TRENDING_PLACES)
 
 
