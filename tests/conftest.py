@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_shop import awkward_tables
 from tests.shop import Places, write_tables
-from tillflow.operators import cooccurrence, skew
+from tillflow.operators import bloom, cooccurrence, skew
 from tillflow.quality import deliveries
 from tillflow.session import build_session
 from tillflow.streaming import live
@@ -70,6 +70,7 @@ def split_small_groups() -> Iterator[None]:
         patch.setattr(skew, "HOT_PARTITION_SHARE", 0.001)
         patch.setattr(skew, "MIN_HOT_ROWS", 6)
         patch.setattr(skew, "MIN_SLICES", 2)
+        patch.setattr(bloom, "MIN_KEYS", 0)
         patch.setattr(cooccurrence, "ITEMS_PER_TILE", 2)
         patch.setattr(deliveries, "OFFSETS_PER_SLICE", 4)
         patch.setattr(live, "BULK_SHARE", 1000)

@@ -8,7 +8,8 @@ from tests.comparing import tuples
 from tests.shop import add_file, at, cart, message, order, payload, view
 from tillflow import cli
 from tillflow.catalog import named_queries
-from tillflow.schemas import DAILY_FUNNEL, ORDER_EVENTS, TOPIC_MESSAGES
+from tillflow.learning.scoring import PREDICTORS
+from tillflow.schemas import DAILY_FUNNEL, ORDER_EVENTS, SILVER_TABLES, TOPIC_MESSAGES
 from tillflow.sources.tables import read_table
 
 # The last payload is cut off on purpose.
@@ -82,6 +83,31 @@ def test_maintenance_commands_work_on_what_the_ingest_wrote(spark, run, places,
     assert replaced.startswith(f"{places.output}/dead_letters/")
 
 
+def test_queries_and_rehearsals_read_the_lake_that_the_jobs_wrote(spark, run, places, capsys):
+    bronze = f"--bronze={places.silver}/bronze_events"
+    run("ingest", "topic progress", bronze, "--drain")
+    run("silver", "silver", bronze)
+    assert run("query", "output", "silver_upsert", "--data", places.silver) == cli.SUCCESS
+    assert tuples(spark.read.parquet(places.output).select("event_id", "merge_action")) == [("o1", "updated")]
+
+    assert run("backfill", "", "daily-funnel", "--data", places.silver, "--output", places.gold) == cli.SUCCESS
+    capsys.readouterr()
+    assert run("restate", "silver", bronze, "--output", places.gold) == cli.SUCCESS
+    assert "2025-03-03" in capsys.readouterr().out
+    assert tuples(read_table(spark, places.gold, DAILY_FUNNEL)) == [(at().date(), 1, 1, 1, 1, 10.0, 100.0, 100.0)]
+
+
+@pytest.mark.parametrize("name", PREDICTORS)
+def test_a_model_trained_on_one_shop_scores_the_latest_data_of_another(spark, run, places, awkward_dir, name):
+    model = f"--model={places.gold}"
+    assert run("train", "", name, model, "--silver", awkward_dir) == cli.SUCCESS
+    for table, event in zip(SILVER_TABLES, (view("v"), cart("c", product_id="P2"), order("o"))):
+        add_file(f"{places.silver}/{table.name}.parquet", table, [event])
+    assert run("score", "silver output", name, model) == cli.SUCCESS
+    (scored,) = tuples(spark.read.parquet(places.output))
+    assert scored[-1] in range(5) if name == "segments" else 0 < scored[-1] < 1
+
+
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])

@@ -12,7 +12,7 @@ from tillflow.plans import compaction
 from tillflow.plans.compaction import CopyMismatch, compact_bronze, daily_fingerprints, layout_report
 from tillflow.schemas import BRONZE_EVENTS
 from tillflow.sources.bronze import read_whole_bronze
-from tillflow.sources.tables import table_path
+from tillflow.sources.tables import locate
 
 DAYS_SQL = """
     SELECT ingested_at::DATE AS ingest_date, count(*) AS row_count,
@@ -24,7 +24,7 @@ DAYS_SQL = """
 
 
 def test_the_copy_holds_the_same_rows_in_one_folder_per_day(spark, awkward_dir, places):
-    source = table_path(awkward_dir, BRONZE_EVENTS)
+    source = locate(spark, awkward_dir, BRONZE_EVENTS)
     source_files = data_files(source)
     compact_bronze(spark, source, places.output)
 
@@ -48,13 +48,13 @@ def test_many_small_files_become_few_and_the_target_size_decides_how_few(spark,
 def test_a_copy_that_differs_is_not_published(spark, awkward_dir, places, monkeypatch):
     monkeypatch.setattr(compaction, "_one_task_per_file", lambda rows, _counts: rows.distinct())
     with pytest.raises(CopyMismatch):
-        compact_bronze(spark, table_path(awkward_dir, BRONZE_EVENTS), places.output)
+        compact_bronze(spark, locate(spark, awkward_dir, BRONZE_EVENTS), places.output)
     assert not Path(places.output).exists()
 
 
 def test_an_existing_target_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(FileExistsError):
-        compact_bronze(spark, table_path(awkward_dir, BRONZE_EVENTS), str(tmp_path))
+        compact_bronze(spark, locate(spark, awkward_dir, BRONZE_EVENTS), str(tmp_path))
 
 
 def test_the_fingerprint_ignores_order_but_notices_a_value_in_the_wrong_column(spark):

@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import assert_same_rows, sql_rows, tuples
+from tests.awkward_shop import awkward_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows, tuples
 from tests.shop import add_file, at, cart, delivery, message, order, payload, view
+from tillflow.catalog import definition, named_queries
 from tillflow.schemas import BRONZE_EVENTS, CART_EVENTS, DAILY_FUNNEL, ORDER_EVENTS, PAGE_VIEWS, TOPIC_MESSAGES
 from tillflow.sources.store import TableStore
 from tillflow.sources.topic import stream_files
@@ -109,6 +111,16 @@ def test_an_earlier_copy_that_arrives_later_takes_an_event_out_of_its_table(feed
     assert (stored.read(ORDER_EVENTS).count(), stored.read(PAGE_VIEWS).count()) == (0, 1)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_sessions", "stream_abandoned_carts", "stream_payment_alerts", "stream_silver_upsert"]
+)
+def test_files_in_any_order_give_the_same_table(spark, tmp_path, name):
+    for table, rows in awkward_tables(seed=2).items():
+        for part in range(3):
+            add_file(tmp_path / f"{table.name}.parquet", table, rows[part::3])
+    assert_matches_sql(named_queries()[name](spark, str(tmp_path)), definition(name), str(tmp_path))
+
+
 def test_an_id_is_remembered_for_an_hour_and_then_forgotten(spark, feeding, places):
     feed = feeding(dedup.start_bounded_dedup, BRONZE_EVENTS)
     arrivals = [("a", 0), ("a", 59), ("b", 180), ("a", 181)]

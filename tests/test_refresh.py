@@ -21,7 +21,7 @@ from tillflow.quality.deliveries import query_bronze_readiness
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL, FCT_CONVERSION_FUNNEL, MARTS, PAGE_VIEWS, SILVER_TABLES
 from tillflow.sources.bronze import BronzeNotReady, read_bronze
 from tillflow.sources.store import TableStore
-from tillflow.sources.tables import read_silver, read_table, scratch_store, table_path
+from tillflow.sources.tables import locate, read_silver, read_table, scratch_store
 from tillflow.sources.topic import exported_topic
 
 
@@ -152,13 +152,19 @@ def test_incremental_runs_end_where_one_full_run_does(spark, places):
     assert_same_rows(silver_rows(spark, places.silver), silver_rows(spark, places.output))
 
 
+def test_a_full_run_between_incremental_ones_leads_to_no_row_being_stored_twice(spark, places):
+    for number, merge in enumerate([merge_unread, merge_into_silver, merge_unread]):
+        merge(read_bronze(spark, add_file(places.bronze, BRONZE_EVENTS, journey(number))), places.silver)
+    assert sizes(spark, places.silver, SILVER_TABLES) == [3, 3, 3]
+
+
 def test_a_restated_funnel_equals_a_rebuilt_one(spark, awkward_dir, places):
     stored = read_silver(spark, awkward_dir)
     store_funnel(stored, places.output)
     restate_funnel(stored, read_table(spark, awkward_dir, BRONZE_EVENTS), places.output)
 
     silver = scratch_store(spark, awkward_dir, "silver", cloning=SILVER_TABLES)
-    rebuilt = refresh(spark, table_path(awkward_dir, BRONZE_EVENTS), silver, places.gold).gold.built
+    rebuilt = refresh(spark, locate(spark, awkward_dir, BRONZE_EVENTS), silver, places.gold).gold.built
     assert_same_rows(read_table(spark, places.output, DAILY_FUNNEL), rebuilt.read(FCT_CONVERSION_FUNNEL))
 
 
@@ -184,6 +190,6 @@ def test_the_quarantine_holds_whole_rows_and_does_not_grow_on_a_rerun(spark, awk
 
 
 def test_dead_letters_keep_their_original_bytes(spark, awkward_dir, places):
-    messages = exported_topic(awkward_dir).read(spark)
+    messages = exported_topic(spark, awkward_dir).read(spark)
     letters = tuples(dead_letter_malformed(messages, places.output).select(*messages.columns))
     assert letters and set(letters) < set(tuples(messages))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
 from tillflow.catalog import named_queries
+from tillflow.operators import bloom
 from tillflow.operators.cooccurrence import SharedItems
 from tillflow.operators.ordered import Ordered, Running, ordered_by
 from tillflow.operators.skew import SLICE, with_hot_key_slices
@@ -70,6 +71,14 @@ def test_a_buyer_of_the_whole_catalogue_is_counted_without_listing_their_pairs(s
     assert_same_rows(SharedItems(members, 2).pairs().select("item_1", "item_2", "groups"), [(0, 1, 2)])
 
 
+def test_looking_up_many_keys_keeps_all_matches_and_little_else_of_the_history(spark):
+    history = spark.range(2_000_000).selectExpr("if(id = 0, NULL, string(id)) AS key", "id % 10 = 0 AS is_wanted")
+    wanted = history.where("is_wanted").select("key")
+    kept = dict(bloom.possible_matches(history, wanted, ["key"], 200_000).groupBy("is_wanted").count().collect())
+    assert kept[True] == 200_000 and kept[False] < 18_000
+    assert bloom.possible_matches(history, wanted, ["key"], bloom.MAX_KEYS + 1) is history
+
+
 def test_cleaning_filters_in_the_scan_and_drops_copies_before_its_only_shuffle(spark, sample_dir):
     _after_shuffle, before_shuffle = plan_of(spark, "silver_page_views", sample_dir).split("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)

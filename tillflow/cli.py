@@ -6,20 +6,24 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.catalog import named_queries
 from tillflow.layers.silver import CARTS, ORDERS, ROUTES, VIEWS, require_fields, typed_rows
 from tillflow.layers.staging import publish_staging, staging_frames
+from tillflow.learning.recommendations import store_recommendations
+from tillflow.learning.scoring import PREDICTORS
 from tillflow.plans.compaction import DEFAULT_FILE_BYTES, compact_bronze, layout_report
 from tillflow.plans.gold import register_marts, run_gold
 from tillflow.plans.incremental import merge_unread
 from tillflow.plans.quarantine import dead_letter_malformed, quarantine_rejected
 from tillflow.plans.refresh import Refresh, refresh, replay, topic_to_gold
+from tillflow.plans.restatement import restate_funnel, store_funnel
 from tillflow.plans.silver import run_silver
 from tillflow.quality.checks import STAGING_CHECKS, run_checks
 from tillflow.quality.deliveries import bronze_readiness
-from tillflow.schemas import BRONZE_EVENTS, EVENT_FIELDS
+from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL, EVENT_FIELDS
 from tillflow.session import build_session
 from tillflow.sources.bronze import BronzeNotReady, read_bronze, read_whole_bronze
 from tillflow.sources.scratch import cached
@@ -27,6 +31,7 @@ from tillflow.sources.store import TableStore
 from tillflow.sources.tables import read_silver
 from tillflow.sources.topic import FileTopic, KafkaTopic, Topic, stream_files
 from tillflow.streaming import aggregates, carts, dedup, payments, sessions
+from tillflow.streaming.backfill import backfill
 from tillflow.streaming.ingest import start_ingest
 from tillflow.streaming.live import UNTIL_DRAINED, Trigger, progress_in
 from tillflow.streaming.silver import start_silver_upsert
@@ -103,6 +108,14 @@ def run_command(spark: SparkSession, args: argparse.Namespace) -> int:
     return _reported(topic_to_gold(spark, _topic(args), args.bronze, args.progress, args.silver, args.gold))
 
 
+def restate_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Before a merge, update the days of a stored funnel that bronze changes, and show them."""
+    silver = read_silver(spark, args.silver)
+    if not TableStore(spark, args.output).has(DAILY_FUNNEL):
+        store_funnel(silver, args.output)
+    _show(restate_funnel(silver, read_bronze(spark, args.bronze), args.output))
+
+
 def compact_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy bronze into a few large files per ingestion day."""
     compact_bronze(spark, args.bronze, args.output, args.file_bytes)
@@ -127,12 +140,34 @@ def live_command(spark: SparkSession, args: argparse.Namespace) -> None:
     job(*streams, args.output, _trigger(args)).awaitTermination()
 
 
+def backfill_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a live job over the stored tables of a data folder."""
+    job, routes = LIVE_JOBS[args.job]
+    tables = [route.table for route in routes] or [BRONZE_EVENTS]
+    backfill(spark, args.data, tables, job, args.output, batches=args.batches, in_arrival_order=args.job == "dedup")
+
+
 def live_silver_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the silver tables current straight from the topic."""
     messages = _topic(args).stream(spark, progress_in(args.silver))
     start_silver_upsert(messages, args.silver, _trigger(args)).awaitTermination()
 
 
+def train_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a model, save it, and show its results."""
+    _deliver(PREDICTORS[args.name].train(read_silver(spark, args.silver), args.model), args.output)
+
+
+def score_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a saved model to the latest data."""
+    _deliver(PREDICTORS[args.name].score(read_silver(spark, args.silver), PipelineModel.load(args.model)), args.output)
+
+
+def recommend_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace every shopper's recommendations with ones learned from all events so far."""
+    store_recommendations(read_silver(spark, args.silver), args.output)
+
+
 def unused_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a location that its current tables no longer use."""
     for folder in TableStore(spark, args.location).unused_folders():
@@ -176,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     hourly = command("refresh", refresh_command, "bronze", "silver", "gold")
     command("replay", replay_command, "bronze", "silver", "gold")
     whole_run = command("run", run_command, "bronze", "progress", "silver", "gold")
+    command("restate", restate_command, "bronze", "silver", "output")
     compact = command("compact", compact_command, "bronze", "output")
     compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="target size of a file")
     command("quarantine", quarantine_command, "bronze", "output")
@@ -183,6 +219,12 @@ def build_parser() -> argparse.ArgumentParser:
     live = command("live", live_command, "events", "output")
     live.add_argument("job", choices=LIVE_JOBS, help="dedup and feed-health read bronze; the rest, the output of dedup")
     live_silver = command("live-silver", live_silver_command, "silver")
+    history = command("backfill", backfill_command, "data", "output")
+    history.add_argument("job", choices=LIVE_JOBS)
+    history.add_argument("--batches", type=int, default=3)
+    train = command("train", train_command, "silver", "model")
+    score = command("score", score_command, "silver", "model")
+    command("recommend", recommend_command, "silver", "output")
     command("unused", unused_command, "location")
     sql = command("sql", sql_command)
     sql.add_argument("statement")
@@ -195,7 +237,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for options in (merge, hourly):
         options.add_argument("--incremental", action="store_true", help="merge only the newly ingested rows")
-    for options in (sql, query):
+    for options in (train, score):
+        options.add_argument("name", choices=PREDICTORS)
+    for options in (train, score, sql, query):
         options.add_argument("--output", metavar="LOCATION", help="write all rows here in place of showing the first")
     for options in (ingest, whole_run, dead_letters, live_silver):
         options.add_argument("--topic", required=True, help="a folder of message files, or a name with --brokers")

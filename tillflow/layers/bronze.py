@@ -47,7 +47,7 @@ def bronze_rows(messages: DataFrame, fields: Mapping[str, str] = EVENT_FIELDS) -
 
 def query_envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as text, with its record time and position."""
-    return decode_envelope(exported_topic(data_dir).read(spark))
+    return decode_envelope(exported_topic(spark, data_dir).read(spark))
 
 
 def query_parse_events(spark: SparkSession, data_dir: str) -> DataFrame:

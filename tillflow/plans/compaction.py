@@ -18,7 +18,7 @@ from tillflow.schemas import BRONZE_EVENTS, POSITION
 from tillflow.sources import files
 from tillflow.sources.bronze import INGEST_DATE, read_whole_bronze
 from tillflow.sources.scratch import new_folder
-from tillflow.sources.tables import table_path
+from tillflow.sources.tables import locate
 
 DEFAULT_FILE_BYTES = 256 * 2**20
 
@@ -92,5 +92,5 @@ def layout_report(spark: SparkSession, bronze: str) -> DataFrame:
 def query_bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact bronze into a new location and describe each day of the copy."""
     target = new_folder(spark, "bronze")
-    compact_bronze(spark, table_path(data_dir, BRONZE_EVENTS), target)
+    compact_bronze(spark, locate(spark, data_dir, BRONZE_EVENTS), target)
     return layout_report(spark, target)

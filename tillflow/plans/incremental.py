@@ -7,23 +7,25 @@ is earlier than that, which also makes it harmless to merge the same rows twice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.utc import utc_day, utc_midnight
 from tillflow.layers.silver import ROUTES, Route, clean_events, typed_rows
+from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, DELIVERY_ORDER, SILVER_TABLES, Table
 from tillflow.session import concurrently
 from tillflow.sources.bronze import INGEST_DATE, read_bronze
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
-from tillflow.sources.tables import scratch_store, table_path
+from tillflow.sources.tables import locate, scratch_store
 
 EVENT_LEDGER = Table(
     "event_ledger",
@@ -31,6 +33,8 @@ EVENT_LEDGER = Table(
     dated_by="kafka_timestamp",
 )
 
+_KEY = ["event_id"]
+
 
 def stage_new_events(store: TableStore, bronze_rows: DataFrame, routes: Sequence[Route] = ROUTES) -> list[Staged]:
     """Stage the effect of further bronze rows on the ledger and the tables. Commit it as a whole.
@@ -38,29 +42,33 @@ def stage_new_events(store: TableStore, bronze_rows: DataFrame, routes: Sequence
     An earlier copy that turns up late displaces the stored one. If that copy belongs in no table or in
     another, the table gets back the row that it had before the ledger began, if it had one.
     """
-    first_merge = not store.has(EVENT_LEDGER)
+    baselines = []
+    if not store.has(EVENT_LEDGER):
+        baselines = [Staged(_baseline(route.table).name, store.folders(route.table)) for route in routes]
+    store = store.preview(*baselines)
     processed_at = datetime.now(UTC)
 
-    def merge(route: Route | None) -> Staged:
-        if route is None:
-            return store.stage_upsert(EVENT_LEDGER, winners, ["event_id"], withdrawn=winners.where("displaces"))
-        vacated = winners.where(f"displaces AND NOT {route.accepts}")
-        restored = store.read(_baseline(route.table)).join(vacated, "event_id", "left_semi")
-        rows = typed_rows(winners, route, processed_at).unionByName(restored)
-        return store.stage_upsert(route.table, rows, ["event_id"], winners.where(f"displaces OR {route.accepts}"))
+    with _winners(store, bronze_rows) as winners:
+        found, displacing = winners.selectExpr("count(*)", "count_if(displaces)").first()
+
+        def record() -> Staged:
+            if not displacing:
+                return store.stage_append(EVENT_LEDGER, winners)
+            return store.stage_upsert(EVENT_LEDGER, winners, _KEY, winners.where("displaces"), displacing)
 
-    with ExitStack() as caches:
-        winners = caches.enter_context(cached(clean_events(bronze_rows).withColumn("displaces", F.lit(False))))
-        # A counted cache has a known size, so a small batch is broadcast and the ledger is not shuffled.
-        found = winners.count()
-        if found and not first_merge:
-            winners = caches.enter_context(cached(_earlier_than_recorded(winners, store.read(EVENT_LEDGER))))
-            found = winners.count()
-        staged = concurrently(store.spark, merge, [None, *routes]) if found or first_merge else []
+        def merge(route: Route) -> Staged:
+            rows, baseline = typed_rows(winners, route, processed_at), _baseline(route.table)
+            ledger_knows_every_row = not (store.folders(baseline) or store.notes.get("merged_in_full"))
+            if ledger_knows_every_row and not displacing:
+                return store.stage_append(route.table, rows)
+            if displacing:
+                vacated = winners.where(f"displaces AND NOT {route.accepts}")
+                candidates = possible_matches(store.read(baseline), vacated, _KEY, displacing)
+                rows = rows.unionByName(candidates.join(vacated, _KEY, "left_semi"))
+            return store.stage_upsert(route.table, rows, _KEY, winners.where(f"displaces OR {route.accepts}"), found)
 
-    if first_merge:
-        staged += [Staged(_baseline(route.table).name, store.folders(route.table)) for route in routes]
-    return staged
+        writes = [record, *(partial(merge, route) for route in routes)] if found or baselines else []
+        return baselines + concurrently(store.spark, lambda write: write(), writes)
 
 
 def merge_unread(bronze: DataFrame, silver: str, before: datetime | None = None) -> TableStore:
@@ -84,17 +92,19 @@ def merge_unread(bronze: DataFrame, silver: str, before: datetime | None = None)
     return store
 
 
-def _earlier_than_recorded(arrivals: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Keep the arrivals that are new or earlier than the recorded delivery, which ``displaces`` marks."""
-    recorded = ledger.join(arrivals, "event_id", "left_semi").select(
-        "event_id", F.struct(*DELIVERY_ORDER).alias("recorded")
-    )
-    return (
-        arrivals.join(recorded, "event_id", "left")
-        .withColumn("displaces", F.struct(*DELIVERY_ORDER) < F.col("recorded"))
-        .where("recorded IS NULL OR displaces")
-        .drop("recorded")
-    )
+@contextmanager
+def _winners(store: TableStore, bronze_rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache the cleaned rows that are new, or earlier than the recorded delivery, which ``displaces`` marks."""
+    with cached(clean_events(bronze_rows)) as arrivals:
+        if not store.folders(EVENT_LEDGER):
+            yield arrivals.withColumn("displaces", F.lit(False))
+            return
+        candidates = possible_matches(store.read(EVENT_LEDGER), arrivals, _KEY, arrivals.count())
+        delivery = F.struct(*DELIVERY_ORDER)
+        recorded = candidates.join(arrivals, _KEY, "left_semi").select(*_KEY, delivery.alias("recorded"))
+        compared = arrivals.join(recorded, _KEY, "left").withColumn("displaces", delivery < F.col("recorded"))
+        with cached(compared.where("recorded IS NULL OR displaces").drop("recorded")) as winners:
+            yield winners
 
 
 def _baseline(table: Table) -> Table:
@@ -104,7 +114,8 @@ def _baseline(table: Table) -> Table:
 
 def query_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver in three runs, the last two a week of ingestion each, and list the final rows."""
-    bronze, silver = read_bronze(spark, table_path(data_dir, BRONZE_EVENTS)), scratch_store(spark, data_dir, "silver")
+    bronze = read_bronze(spark, locate(spark, data_dir, BRONZE_EVENTS))
+    silver = scratch_store(spark, data_dir, "silver")
     (midnight,) = bronze.select(F.unix_seconds(utc_midnight("max(ingested_at)"))).first()
     last_day = datetime.fromtimestamp(midnight or 0, UTC)
     for before in (last_day - timedelta(days=14), last_day - timedelta(days=7), None):

@@ -40,5 +40,5 @@ def query_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the malformed topic messages aside, and list them with their faults."""
-    stored = dead_letter_malformed(exported_topic(data_dir).read(spark), new_folder(spark, "dead-letters"))
+    stored = dead_letter_malformed(exported_topic(spark, data_dir).read(spark), new_folder(spark, "dead-letters"))
     return stored.select(*POSITION, "reason", "bad_fields", "payload_bytes")

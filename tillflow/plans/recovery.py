@@ -10,7 +10,7 @@ from tillflow.functions.measures import count_where, paid_revenue
 from tillflow.functions.utc import utc_day
 from tillflow.plans.silver import SilverRun, run_silver
 from tillflow.schemas import BRONZE_EVENTS, PAGE_VIEWS, SILVER_TABLES, Table
-from tillflow.sources.tables import Silver, read_silver, scratch_store, table_path
+from tillflow.sources.tables import Silver, locate, read_silver, scratch_store
 
 
 class Interrupted(Exception):
@@ -49,5 +49,5 @@ def control_totals(silver: Silver) -> DataFrame:
 def query_refresh_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a retry on copies of the silver tables, and return their control totals."""
     silver = scratch_store(spark, data_dir, "silver", cloning=SILVER_TABLES)
-    rehearse_retry(spark, table_path(data_dir, BRONZE_EVENTS), silver)
+    rehearse_retry(spark, locate(spark, data_dir, BRONZE_EVENTS), silver)
     return control_totals(read_silver(spark, silver))

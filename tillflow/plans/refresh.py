@@ -15,7 +15,7 @@ from tillflow.schemas import BRONZE_EVENTS, DIM_PRODUCT_PERFORMANCE, FCT_CONVERS
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.scratch import new_folder
 from tillflow.sources.store import TableStore
-from tillflow.sources.tables import Silver, scratch_store, table_path
+from tillflow.sources.tables import Silver, locate, scratch_store
 from tillflow.sources.topic import Topic, exported_topic
 from tillflow.streaming.ingest import drain_topic
 
@@ -90,13 +90,13 @@ def topic_to_gold(spark: SparkSession, topic: Topic, bronze: str, progress: str,
 def query_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly refresh on copies of the silver tables, and return its report."""
     silver = scratch_store(spark, data_dir, "silver", cloning=SILVER_TABLES)
-    return refresh(spark, table_path(data_dir, BRONZE_EVENTS), silver, new_folder(spark, "gold")).report()
+    return refresh(spark, locate(spark, data_dir, BRONZE_EVENTS), silver, new_folder(spark, "gold")).report()
 
 
 def query_replay_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay bronze into new locations, and return the product mart that it builds."""
     silver = scratch_store(spark, data_dir, "silver")
-    run = replay(spark, table_path(data_dir, BRONZE_EVENTS), silver, new_folder(spark, "gold"))
+    run = replay(spark, locate(spark, data_dir, BRONZE_EVENTS), silver, new_folder(spark, "gold"))
     return run.gold.built.read(DIM_PRODUCT_PERFORMANCE)
 
 
@@ -104,5 +104,5 @@ def query_topic_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the topic through all layers, and return the daily funnel that it builds."""
     silver = scratch_store(spark, data_dir, "silver")
     bronze, progress, gold = (new_folder(spark, label) for label in ("bronze", "progress", "gold"))
-    run = topic_to_gold(spark, exported_topic(data_dir), bronze, progress, silver, gold)
+    run = topic_to_gold(spark, exported_topic(spark, data_dir), bronze, progress, silver, gold)
     return run.gold.built.read(FCT_CONVERSION_FUNNEL)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import count_where
 from tillflow.functions.utc import utc_day
 from tillflow.layers.marts import conversion_funnel, funnel_counts, mart_inputs, with_funnel_rates
 from tillflow.layers.silver import ORDERS, ROUTES, clean_events
+from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import upsert
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL
 from tillflow.sources.scratch import materialize, new_folder
@@ -33,18 +33,17 @@ def restate_funnel(silver: Silver, bronze: DataFrame, location: str) -> DataFram
     """
     store = TableStore(bronze.sparkSession, location)
     stored = _funnel_events(silver.pooled())
-    replaced = stored.select(*_KEY, F.expr("event_date AS replaced_date"))
-    merged = materialize(_funnel_events(_routed(bronze)).join(replaced, _KEY, "left"))
-    touched = (
-        merged.selectExpr("stack(2, event_date, replaced_date IS NULL, replaced_date, false) AS (event_date, is_new)")
-        .where("event_date IS NOT NULL")
-        .groupBy("event_date")
-        .agg(count_where("is_new").alias("late_rows"))
+    merged = materialize(_funnel_events(_routed(bronze)))
+    candidates = possible_matches(stored, merged, _KEY, merged.count())
+    replacing = materialize(merged.join(candidates.selectExpr(*_KEY, "event_date AS replaced_date"), _KEY))
+    # A merged row is a late one unless it replaces a stored row, whose own day is then touched as well.
+    effects = merged.selectExpr("event_date", "1 AS late_rows").union(
+        replacing.selectExpr("stack(2, event_date, -1, replaced_date, 0)")
     )
-    touched = materialize(touched)
+    touched = materialize(effects.groupBy("event_date").agg(F.sum("late_rows").alias("late_rows")))
 
     before = stored.join(touched, "event_date", "left_semi")
-    after = materialize(funnel_counts(upsert(before, merged, _KEY, merged.where("replaced_date IS NOT NULL"))))
+    after = materialize(funnel_counts(upsert(before, merged, _KEY, withdrawn=replacing)))
     restated = with_funnel_rates(after.where("users_who_viewed > 0"))
     store.commit(store.stage_upsert(DAILY_FUNNEL, restated, ["event_date"], withdrawn=touched))
 

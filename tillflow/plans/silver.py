@@ -18,7 +18,7 @@ from tillflow.session import concurrently
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
-from tillflow.sources.tables import Silver, scratch_store, table_path
+from tillflow.sources.tables import Silver, locate, scratch_store
 
 log = logging.getLogger(__name__)
 
@@ -97,15 +97,16 @@ def merge_into_silver(
     processed_at = datetime.now(UTC)
 
     with cached(clean_events(events)) as clean:
+        cleaned_rows = clean.count()
 
         def merge(route: Route) -> Staged:
-            return store.stage_upsert(route.table, typed_rows(clean, route, processed_at), ["event_id"])
+            rows = typed_rows(clean, route, processed_at)
+            return store.stage_upsert(route.table, rows, ["event_id"], key_count=cleaned_rows)
 
-        cleaned_rows = clean.count()
         merged = concurrently(store.spark, merge, routes)
 
     for route, staged in zip(routes, merged):
-        store.commit(staged)
+        store.commit(staged, merged_in_full=True)
         log.info("%s %s in %s", "Merged" if before.has(route.table) else "Created", route.table.name, silver)
         if on_commit:
             on_commit(route.table)
@@ -122,18 +123,18 @@ def run_silver(
 def query_silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze into new silver tables and summarise the run."""
     silver = scratch_store(spark, data_dir, "silver")
-    return run_silver(spark, table_path(data_dir, BRONZE_EVENTS), silver).summary()
+    return run_silver(spark, locate(spark, data_dir, BRONZE_EVENTS), silver).summary()
 
 
 def query_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into copies of the silver tables and report what changed in each."""
     silver = scratch_store(spark, data_dir, "silver", cloning=SILVER_TABLES)
-    return run_silver(spark, table_path(data_dir, BRONZE_EVENTS), silver).merge_report()
+    return run_silver(spark, locate(spark, data_dir, BRONZE_EVENTS), silver).merge_report()
 
 
 def query_silver_upsert_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze twice and report the second merge, which must insert nothing and inflate no amount."""
-    bronze, silver = table_path(data_dir, BRONZE_EVENTS), scratch_store(spark, data_dir, "silver")
+    bronze, silver = locate(spark, data_dir, BRONZE_EVENTS), scratch_store(spark, data_dir, "silver")
     run_silver(spark, bronze, silver)
     return run_silver(spark, bronze, silver).merge_report()
 
@@ -141,5 +142,5 @@ def query_silver_upsert_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge bronze into a copy of the order table and show what happened to each row."""
     silver = scratch_store(spark, data_dir, "silver", cloning=[ORDER_EVENTS])
-    run = run_silver(spark, table_path(data_dir, BRONZE_EVENTS), silver, routes=[ORDERS])
+    run = run_silver(spark, locate(spark, data_dir, BRONZE_EVENTS), silver, routes=[ORDERS])
     return run.rows_with_action(ORDER_EVENTS).drop("processed_at")

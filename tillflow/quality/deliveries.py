@@ -16,7 +16,7 @@ from tillflow.schemas import BRONZE_EVENTS, EVENT_FIELDS, POSITION
 from tillflow.sources import files
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.scratch import materialize
-from tillflow.sources.tables import read_table, table_path
+from tillflow.sources.tables import locate, read_table
 
 # What copies of one event are compared on. The time is compared as an instant, not as it was written.
 COMPARED_FIELDS = sorted({*EVENT_FIELDS, "event_timestamp"} - {"event_id", "timestamp"})
@@ -133,7 +133,7 @@ def arrival_lag(bronze: DataFrame) -> DataFrame:
 
 def query_bronze_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether bronze holds data, and how fresh it is."""
-    return bronze_readiness(spark, table_path(data_dir, BRONZE_EVENTS))
+    return bronze_readiness(spark, locate(spark, data_dir, BRONZE_EVENTS))
 
 
 def query_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,4 +57,4 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
 
 def query_payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and types found in the topic's payloads."""
-    return payload_schema_drift(exported_topic(data_dir).read(spark))
+    return payload_schema_drift(exported_topic(spark, data_dir).read(spark))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -37,6 +38,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def last_match(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Return the location in a folder whose name sorts last among those that match a glob pattern."""
+    system, path = resolve(spark, f"{glob_literal(folder)}/{pattern}")
+    matches = system.globStatus(path)
+    return matches[len(matches) - 1].getPath().toString() if matches else None
+
+
+def glob_literal(location: str) -> str:
+    """Return a glob pattern that matches only ``location``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     system, path = resolve(spark, location)
     return system.getContentSummary(path).getLength()

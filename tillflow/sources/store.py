@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillflow.functions.utc import utc_day
+from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import join_on, upsert
 from tillflow.schemas import Table
 from tillflow.sources import files
@@ -55,9 +56,8 @@ class TableStore:
         self.spark = spark
         self.location = location.rstrip("/")
         self._version = {"number": 0, "grain": grain, "tables": {}, "notes": {}}
-        names = [name for name in files.children(spark, self._versions) if name.endswith(".json")]
-        if names:
-            self._version = json.loads(files.read_text(spark, f"{self._versions}/{names[-1]}"))
+        if latest := files.last_match(spark, self._versions, "*.json"):
+            self._version = json.loads(files.read_text(spark, latest))
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -89,9 +89,9 @@ class TableStore:
         day = F.greatest(F.least(day, F.expr("DATE '9999-12-31'")), F.expr("DATE '0001-01-01'"))
         return (day if self._version["grain"] == "day" else F.trunc(day, "week")).cast("string")
 
-    def periods_of(self, table: Table, rows: DataFrame) -> set[str]:
-        """Return the periods of ``table`` into which ``rows`` fall."""
-        return {period for (period,) in rows.select(self._period_in(table)).distinct().collect()}
+    def periods_of(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """Return the periods of ``table`` into which ``rows`` fall, with the number of rows in each."""
+        return dict(rows.groupBy(self._period_in(table)).count().collect())
 
     def stage(self, table: Table, rows: DataFrame, replacing: Collection[str] | None = None) -> Staged:
         """Write ``rows`` to take the place of the periods ``replacing``, or of the whole table.
@@ -123,11 +123,18 @@ class TableStore:
         return self.stage(table, self.read(table, rewritten).unionByName(rows.to(table.schema)), rewritten)
 
     def stage_upsert(
-        self, table: Table, rows: DataFrame, keys: Sequence[str], withdrawn: DataFrame | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        keys: Sequence[str],
+        withdrawn: DataFrame | None = None,
+        key_count: int | None = None,
     ) -> Staged:
         """Write the effect of ``operators.keyed.upsert``, creating the table if it is missing.
 
-        Only the periods that lose a row are rewritten; all others are at most appended to.
+        Only the periods that lose some of their rows are read whole and rewritten. Those that lose all are
+        dropped, and the rest are at most appended to. Given a ``key_count``, at least the number of keys to
+        look up, the table's keys are scanned for them without being shuffled.
         """
         current = self.folders(table)
         if not current:
@@ -135,12 +142,21 @@ class TableStore:
         if UNDATED in current:
             return self.stage(table, upsert(self.read(table), rows, keys, withdrawn))
 
+        def stage_without(leaving: DataFrame, hit: Collection[str], emptied: Collection[str] = ()) -> Staged:
+            rewritten = self._fragmented(table).union(hit)
+            remaining = self.read(table, rewritten.difference(emptied))
+            return self.stage(table, upsert(remaining, rows, keys, leaving), rewritten)
+
         outgoing = (rows if withdrawn is None else withdrawn).select(*keys)
         if table.dated_by in keys:
-            return self._stage_without(table, outgoing, keys, rows)
-        # Usually few keys match. Once cached they have a known size, so Spark broadcasts them if they are few.
-        with cached(join_on(self.read(table).select(*keys, table.dated_by), outgoing, keys, "left_semi")) as matched:
-            return self._stage_without(table, matched, keys, rows)
+            return stage_without(outgoing, self.periods_of(table, outgoing))
+
+        candidates = possible_matches(self.read(table).select(*keys, table.dated_by), outgoing, keys, key_count)
+        # Once cached, the matches have a known size, so Spark broadcasts them if they are few.
+        with cached(join_on(candidates, outgoing, keys, "left_semi")) as matched:
+            losses = self.periods_of(table, matched)
+            sizes = self.periods_of(table, self.read(table, losses))
+            return stage_without(matched, losses, [period for period in losses if losses[period] == sizes[period]])
 
     def stage_clone(self, table: Table, source: str) -> Staged:
         """Adopt existing Parquet data as a writable table. It is copied by the first merge, never changed."""
@@ -185,10 +201,6 @@ class TableStore:
     def _versions(self) -> str:
         return f"{self.location}/_versions"
 
-    def _stage_without(self, table: Table, leaving: DataFrame, keys: Sequence[str], added: DataFrame) -> Staged:
-        rewritten = self.periods_of(table, leaving) | self._fragmented(table)
-        return self.stage(table, upsert(self.read(table, rewritten), added, keys, leaving), rewritten)
-
     def _absolute(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 

@@ -1,7 +1,7 @@
 """Reading the shop's tables from a data folder.
 
-A data folder holds plain Parquet as ``<table>.parquet`` or Delta tables as ``<table>``, or is a location
-written by this library's jobs. Every report works on all three.
+A data folder may hold a table as plain Parquet named ``<table>.parquet``, as a Delta table or the ingest's
+output named ``<table>``, or as written by the silver and gold jobs. Every report works on all of these.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.keyed import union_all
-from tillflow.schemas import SILVER_TABLES, Table
+from tillflow.schemas import BRONZE_EVENTS, SILVER_TABLES, TOPIC_MESSAGES, Table
 from tillflow.sources import files, scratch
-from tillflow.sources.store import TableStore
+from tillflow.sources.store import Staged, TableStore
 
 # With less data than this, one folder per day would mostly hold undersized files.
 DAILY_FOLDERS_FROM_BYTES = 50 * 2**30
@@ -38,11 +38,17 @@ class Silver(NamedTuple):
         return union_all(table.withColumn("kind", F.lit(kind)) for kind, table in zip(kinds, self))
 
 
-def table_path(data_dir: str, table: Table) -> str:
+def plain_path(data_dir: str, table: Table) -> str:
     """Where a data folder keeps a table as plain Parquet."""
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
+def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """Return a table's ``plain_path`` if that exists, and otherwise the folder of its name."""
+    plain = plain_path(data_dir, table)
+    return plain if files.exists(spark, plain) else plain.removesuffix(".parquet")
+
+
 def read_files(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read plain Parquet, or a Delta table if that connector is installed, with a table's declared schema."""
     if not files.is_delta(spark, location):
@@ -53,11 +59,11 @@ def read_files(spark: SparkSession, location: str, table: Table) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Return a table's current rows, with its declared schema."""
-    plain, folder = table_path(data_dir, table), f"{data_dir.rstrip('/')}/{table.name}"
-    if files.exists(spark, plain):
-        return read_files(spark, plain, table)
-    if files.is_delta(spark, folder):
-        return read_files(spark, folder, table)
+    location = locate(spark, data_dir, table)
+    # Any other folder may hold writes that were never committed.
+    is_plain = location == plain_path(data_dir, table) or table in (TOPIC_MESSAGES, BRONZE_EVENTS)
+    if is_plain or files.is_delta(spark, location):
+        return read_files(spark, location, table)
     store = TableStore(spark, data_dir)
     if not store.has(table):
         raise FileNotFoundError(f"There is no table {table.name} in {data_dir}")
@@ -76,5 +82,11 @@ def scratch_store(spark: SparkSession, data_dir: str, label: str, cloning: Itera
     """Return a new location for tables derived from ``data_dir``, with writable clones of ``cloning``."""
     grain = "day" if files.size_in_bytes(spark, data_dir) >= DAILY_FOLDERS_FROM_BYTES else "week"
     store = TableStore(spark, scratch.new_folder(spark, label), grain)
-    store.commit(*(store.stage_clone(table, table_path(data_dir, table)) for table in cloning))
+
+    def writable(table: Table) -> Staged:
+        if files.exists(spark, plain_path(data_dir, table)):
+            return store.stage_clone(table, plain_path(data_dir, table))
+        return store.stage(table, read_table(spark, data_dir, table))
+
+    store.commit(*map(writable, cloning))
     return store.location

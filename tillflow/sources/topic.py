@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillflow.schemas import POSITION, TOPIC_MESSAGES, Table
 from tillflow.sources import files
-from tillflow.sources.tables import table_path
+from tillflow.sources.tables import locate
 
 # Where a job without saved progress begins. Saved progress always takes precedence.
 Starting = Literal["earliest", "latest"]
@@ -27,7 +27,7 @@ def stream_files(
     """Stream one Parquet file, or the files that appear anywhere below a folder."""
     if files.is_file(spark, location):
         # A file stream takes a folder or a pattern, so a single file is written as a pattern.
-        location = f"{location[:-1]}[{location[-1]}]"
+        location = f"{files.glob_literal(location[:-1])}[{location[-1]}]"
     reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **(options or {}))
     return reader.parquet(location)
 
@@ -103,6 +103,6 @@ class FileTopic:
 Topic = KafkaTopic | FileTopic
 
 
-def exported_topic(data_dir: str) -> FileTopic:
+def exported_topic(spark: SparkSession, data_dir: str) -> FileTopic:
     """Return the topic that a data folder holds."""
-    return FileTopic(table_path(data_dir, TOPIC_MESSAGES))
+    return FileTopic(locate(spark, data_dir, TOPIC_MESSAGES))

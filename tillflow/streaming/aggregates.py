@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.measures import count_where, paid_revenue
 from tillflow.functions.utc import HOUR, utc_day, utc_hour
 from tillflow.layers.marts import with_funnel_rates
-from tillflow.layers.silver import REQUIRED_FIELDS, ROUTING_FAULT, all_present
+from tillflow.layers.silver import CARTS, ORDERS, REQUIRED_FIELDS, ROUTING_FAULT, all_present
 from tillflow.operators.keyed import drop_nearby_copies, top_per_key, union_all
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL, ORDER_EVENTS, PAGE_VIEWS, SILVER_TABLES, Table
 from tillflow.sources.scratch import cached
@@ -146,19 +146,23 @@ def start_trending_products(views: DataFrame, location: str, trigger: Trigger =
 
 def query_stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders, and return the live revenue table."""
-    return backfilled(spark, data_dir, [ORDER_EVENTS], start_hourly_revenue, HOURLY_REVENUE)
+    columns = ("event_timestamp", "category", "is_failed", "total_amount")
+    return backfilled(spark, data_dir, [ORDER_EVENTS], columns, start_hourly_revenue, HOURLY_REVENUE)
 
 
 def query_stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze, and return the live health table."""
-    return backfilled(spark, data_dir, [BRONZE_EVENTS], start_feed_health, FEED_HEALTH)
+    columns = ("kafka_timestamp", *REQUIRED_FIELDS, *CARTS.needs, *ORDERS.needs)
+    return backfilled(spark, data_dir, [BRONZE_EVENTS], columns, start_feed_health, FEED_HEALTH)
 
 
 def query_stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the three silver tables, and return the live funnel."""
-    return backfilled(spark, data_dir, SILVER_TABLES, start_daily_funnel, DAILY_FUNNEL)
+    columns = ("event_timestamp", "user_id", "is_failed", "total_amount")
+    return backfilled(spark, data_dir, SILVER_TABLES, columns, start_daily_funnel, DAILY_FUNNEL)
 
 
 def query_stream_trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the views, and return the live top lists."""
-    return backfilled(spark, data_dir, [PAGE_VIEWS], start_trending_products, TRENDING_PRODUCTS)
+    columns = ("event_timestamp", "product_id")
+    return backfilled(spark, data_dir, [PAGE_VIEWS], columns, start_trending_products, TRENDING_PRODUCTS)

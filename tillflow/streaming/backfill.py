@@ -1,27 +1,30 @@
-"""Catching a streaming job up on stored history, in steps of limited size and in arrival order."""
+"""Running a streaming job over stored tables, to rebuild its output or to try a change on real history."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import TOPIC_MESSAGES, Table
-from tillflow.session import concurrently
+from tillflow.session import concurrently, overriding, shuffle_partitions
 from tillflow.sources import files
 from tillflow.sources.scratch import temporary_folder
 from tillflow.sources.store import TableStore
-from tillflow.sources.tables import read_table, scratch_store
+from tillflow.sources.tables import plain_path, read_table, scratch_store
 from tillflow.sources.topic import stream_files
 from tillflow.streaming.live import UNTIL_DRAINED
 
 # Takes one stream per input table, then the output location and the trigger.
 StartJob = Callable[..., StreamingQuery]
 
-# A step is cut into at least one file per core, unless the files would be smaller than this.
+# A batch is cut into at least one file per core, unless the files would be smaller than this.
 _MIN_FILE_ROWS = 10_000
+# Adaptive execution cannot merge partitions of state, so a short history gets no more than it can fill.
+_MIN_STATE_PARTITION_ROWS = 100_000
 
 
 class Feed:
@@ -42,34 +45,77 @@ class Feed:
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, tables: Sequence[Table], job: StartJob, location: str, steps: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    tables: Sequence[Table],
+    job: StartJob,
+    location: str,
+    *,
+    batches: int = 3,
+    columns: Collection[str] | None = None,
+    in_arrival_order: bool = False,
 ) -> None:
-    """Stream ``tables`` through ``job`` in ``steps`` batches of about equal size.
+    """Stream the ``tables`` of a data folder through ``job`` into ``location``, in batches of about equal size.
 
-    The job stops after each batch and resumes from its saved progress for the next.
+    Plain Parquet of many files is streamed where it lies. Otherwise, or if the job needs its rows
+    ``in_arrival_order``, the ``columns`` that it reads are first copied into one folder per batch.
     """
     history = {table: read_table(spark, data_dir, table) for table in tables}
-    arrival = {table: F.unix_micros("timestamp" if table == TOPIC_MESSAGES else "kafka_timestamp") for table in tables}
-    shares = [(step + 1) / steps for step in range(steps)]
-    ends, size = history[tables[0]].select(F.percentile_approx(arrival[tables[0]], shares, 100), F.count("*")).first()
-    rows_per_file = max(size // (steps * spark.sparkContext.defaultParallelism), _MIN_FILE_ROWS)
+    file_counts = {
+        table: files.count_behind(rows) if files.exists(spark, plain_path(data_dir, table)) else 0
+        for table, rows in history.items()
+    }
+    if in_arrival_order or min(file_counts.values()) < batches:
+        _replay_by_arrival(spark, history, job, location, batches, columns)
+        return
+    streams = [
+        stream_files(spark, plain_path(data_dir, table), table, {"maxFilesPerTrigger": str(math.ceil(count / batches))})
+        for table, count in file_counts.items()
+    ]
+    job(*streams, location, UNTIL_DRAINED).awaitTermination()
+
+
+def backfilled(
+    spark: SparkSession, data_dir: str, tables: Sequence[Table], columns: Collection[str], job: StartJob, result: Table
+) -> DataFrame:
+    """Backfill ``job`` into a new location, and return its table ``result`` as stored."""
+    location = scratch_store(spark, data_dir, result.name)
+    backfill(spark, data_dir, tables, job, location, columns=columns)
+    return TableStore(spark, location).read(result)
 
-    with temporary_folder(spark, "backfill") as folder:
 
-        def prepare(table: Table) -> Feed:
-            step = sum(((arrival[table] > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-            return Feed(history[table], step, f"{folder}/{table.name}", rows_per_file)
+def _replay_by_arrival(
+    spark: SparkSession,
+    history: Mapping[Table, DataFrame],
+    job: StartJob,
+    location: str,
+    batches: int,
+    columns: Collection[str] | None,
+) -> None:
+    """Cut the tables by record time. The job stops after each batch and resumes from its saved progress."""
 
-        feeds = concurrently(spark, prepare, tables)
-        streams = [stream_files(spark, feed.inbox, table) for feed, table in zip(feeds, tables)]
-        for step in range(steps):
-            for feed in feeds:
-                feed.release(step)
-            job(*streams, location, UNTIL_DRAINED).awaitTermination()
+    def arrival(table: Table) -> Column:
+        return F.unix_micros("timestamp" if table == TOPIC_MESSAGES else "kafka_timestamp")
 
+    leading = next(iter(history))
+    shares = [(batch + 1) / batches for batch in range(batches)]
+    ends, size = history[leading].select(F.percentile_approx(arrival(leading), shares, 100), F.count("*")).first()
+    cores = spark.sparkContext.defaultParallelism
+    state_partitions = min(shuffle_partitions(spark), max(cores, size // _MIN_STATE_PARTITION_ROWS))
 
-def backfilled(spark: SparkSession, data_dir: str, tables: Sequence[Table], job: StartJob, result: Table) -> DataFrame:
-    """Backfill ``job`` into a new location, and return its table ``result`` as stored."""
-    location = scratch_store(spark, data_dir, result.name)
-    backfill(spark, data_dir, tables, job, location)
-    return TableStore(spark, location).read(result)
+    with temporary_folder(spark, "backfill") as folder:
+
+        def prepare(table: Table) -> Feed:
+            step = sum(((arrival(table) > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+            needed = [name for name in table.schema.names if columns is None or name in columns]
+            rows = history[table].select(*needed, step.alias("step"))
+            return Feed(rows, F.col("step"), f"{folder}/{table.name}", max(size // (batches * cores), _MIN_FILE_ROWS))
+
+        feeds = concurrently(spark, prepare, history)
+        streams = [stream_files(spark, feed.inbox, table) for feed, table in zip(feeds, history)]
+        for batch in range(batches):
+            for feed in feeds:
+                feed.release(batch)
+            with overriding(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
+                running = job(*streams, location, UNTIL_DRAINED)
+            running.awaitTermination()

@@ -29,6 +29,8 @@ PAYMENT_ATTEMPTS = Table(
     dated_by="due_at",
 )
 
+_SHARED = ("event_id", "user_id", "product_id", "event_timestamp")
+
 
 def match_payments(store: TableStore, batch: DataFrame) -> list[Staged]:
     """Check new and stored unpaid carts against new and stored orders. A paid cart never comes back."""
@@ -59,11 +61,10 @@ def start_abandoned_carts(
     A reminder is in order once a row's ``due_at`` has passed. A late payment withdraws the row, which a
     join of two streams could not do.
     """
-    shared = ("event_id", "user_id", "product_id", "event_timestamp")
     events = union_all(
         [
-            carts.selectExpr(*shared, "true AS is_cart", "line_total"),
-            orders.selectExpr(*shared, "false AS is_cart", "is_failed"),
+            carts.selectExpr(*_SHARED, "true AS is_cart", "line_total"),
+            orders.selectExpr(*_SHARED, "false AS is_cart", "is_failed"),
         ]
     )
     return keep_current(events, location, match_payments, trigger)
@@ -71,4 +72,5 @@ def start_abandoned_carts(
 
 def query_stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream carts and orders, and return the carts left unpaid."""
-    return backfilled(spark, data_dir, [CART_EVENTS, ORDER_EVENTS], start_abandoned_carts, ABANDONED_CARTS)
+    columns = (*_SHARED, "line_total", "is_failed")
+    return backfilled(spark, data_dir, [CART_EVENTS, ORDER_EVENTS], columns, start_abandoned_carts, ABANDONED_CARTS)

@@ -36,7 +36,7 @@ def start_bounded_dedup(
 def query_stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze through the bounded deduplication, and count each event's copies in and out."""
     location = new_folder(spark, "deduplicated")
-    backfill(spark, data_dir, [BRONZE_EVENTS], start_bounded_dedup, location)
+    backfill(spark, data_dir, [BRONZE_EVENTS], start_bounded_dedup, location, in_arrival_order=True)
     received = require_fields(read_table(spark, data_dir, BRONZE_EVENTS)).selectExpr("event_id", "false AS passed")
     passed = spark.read.schema(BRONZE_EVENTS.ddl).parquet(location).selectExpr("event_id", "true AS passed")
     return (

@@ -59,5 +59,5 @@ def drain_topic(
 def query_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into a new bronze table and return its rows, less the time of this run."""
     bronze = new_folder(spark, "bronze")
-    drain_topic(spark, exported_topic(data_dir), bronze, new_folder(spark, "progress"))
+    drain_topic(spark, exported_topic(spark, data_dir), bronze, new_folder(spark, "progress"))
     return read_whole_bronze(spark, bronze).drop("ingested_at")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.functions.utc import utc_day
+from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import join_on
 from tillflow.schemas import Table
-from tillflow.session import concurrently
+from tillflow.session import concurrently, overriding
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
 
@@ -39,15 +40,9 @@ _STATE_SETTINGS = {
 
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, trigger: Trigger) -> StreamingQuery:
     """Start a stream that saves its progress and state in ``progress`` and resumes from there."""
-    # A query copies the session's settings as it starts, so they are needed only for that moment.
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
+    defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with overriding(spark, defaults):
         return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def progress_in(location: str) -> str:
@@ -112,15 +107,18 @@ class Tail:
 class TailOfKeys(Tail):
     """Only the ``touched`` keys of a tail. A period is rewritten only if one of its rows comes out differently."""
 
-    def __init__(self, store: TableStore, first_period: str, touched: DataFrame, caches: ExitStack) -> None:
+    def __init__(self, store: TableStore, first_period: str, touched: DataFrame, count: int, caches: ExitStack) -> None:
         super().__init__(store, first_period)
         self._touched = touched
+        self._count = count
         self._caches = caches
         self._rows: dict[Table, DataFrame] = {}
 
     def read(self, table: Table) -> DataFrame:
         if table not in self._rows:
-            rows = join_on(super().read(table), self._touched, self._touched.columns, "left_semi")
+            keys = self._touched.columns
+            candidates = possible_matches(super().read(table), self._touched, keys, self._count)
+            rows = join_on(candidates, self._touched, keys, "left_semi")
             self._rows[table] = self._caches.enter_context(cached(rows))
         return self._rows[table]
 
@@ -149,4 +147,4 @@ def affected_by(
         yield tail
     else:
         with ExitStack() as caches:
-            yield TailOfKeys(store, first_period, batch.select(*keys).distinct(), caches)
+            yield TailOfKeys(store, first_period, batch.select(*keys).distinct(), size, caches)

@@ -31,6 +31,8 @@ PAYMENTS = Table(
     dated_by="closed_at",
 )
 
+_READS = ("user_id", "event_id", "event_timestamp", "is_failed", "total_amount")
+
 
 def with_closing_payment(orders: DataFrame) -> DataFrame:
     """Add the time and id of each user's first successful payment at or after each order."""
@@ -68,10 +70,9 @@ def merge_payments(store: TableStore, batch: DataFrame) -> list[Staged]:
 
 def start_payment_alerts(orders: DataFrame, location: str, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
     """Keep ``payment_alerts``: one row per run of three or more failed payments of a user."""
-    needed = orders.select("user_id", "event_id", "event_timestamp", "is_failed", "total_amount")
-    return keep_current(needed, location, merge_payments, trigger)
+    return keep_current(orders.select(*_READS), location, merge_payments, trigger)
 
 
 def query_stream_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders, and return the alert table."""
-    return backfilled(spark, data_dir, [ORDER_EVENTS], start_payment_alerts, PAYMENT_ALERTS).drop("closed_at")
+    return backfilled(spark, data_dir, [ORDER_EVENTS], _READS, start_payment_alerts, PAYMENT_ALERTS).drop("closed_at")

@@ -27,6 +27,7 @@ SESSION_PRODUCTS = Table(
     dated_by="ended_at",
 )
 
+_READS = ("event_id", "user_id", "event_timestamp", "product_id")
 _SESSION = ["user_id", "session_number"]
 
 
@@ -56,10 +57,10 @@ def _products_by_session(spans: DataFrame) -> DataFrame:
 
 def start_sessions(views: DataFrame, location: str, trigger: Trigger = UNTIL_STOPPED) -> StreamingQuery:
     """Keep ``sessions``: one row per visit, those still open included."""
-    needed = views.select("user_id", "event_timestamp", "product_id", F.hash("event_id").alias("event_hash"))
+    needed = views.select(*_READS, F.hash("event_id").alias("event_hash")).drop("event_id")
     return keep_current(needed, location, merge_views, trigger)
 
 
 def query_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the views, and return the live session table."""
-    return backfilled(spark, data_dir, [PAGE_VIEWS], start_sessions, SESSIONS)
+    return backfilled(spark, data_dir, [PAGE_VIEWS], _READS, start_sessions, SESSIONS)
