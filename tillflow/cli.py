@@ -236,7 +236,7 @@ def build_parser() -> argparse.ArgumentParser:
     query.formatter_class = argparse.RawDescriptionHelpFormatter
 
     for options in (merge, hourly):
-        options.add_argument("--incremental", action="store_true", help="merge only the newly ingested rows")
+        options.add_argument("--incremental", action="store_true", help="work only from the newly ingested rows")
     for options in (train, score):
         options.add_argument("name", choices=PREDICTORS)
     for options in (train, score, sql, query):

@@ -117,22 +117,25 @@ def product_orders(fact: DataFrame) -> DataFrame:
     )
 
 
-def product_measures(stg_views: DataFrame, stg_carts: DataFrame, fact: DataFrame) -> DataFrame:
-    """Return traffic and sales for each viewed combination of product id, name and category.
+def with_sales(traffic: DataFrame, stg_carts: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add carts, orders and the conversion rate to the rows of ``product_views``.
 
     Sales match on the id alone: a renamed product shows its full sales under each name, and a product
     that nobody viewed has no row. ``reports.products.product_dimension`` counts each sale once.
     """
-    products = _left_join_or_zero(
-        product_views(stg_views), "product_id", product_carts(stg_carts), product_orders(fact)
-    )
+    products = _left_join_or_zero(traffic, "product_id", product_carts(stg_carts), product_orders(fact))
     rated = products.withColumn("product_conversion_rate", percent("total_orders", "total_views"))
     return rated.select(*DIM_PRODUCT_PERFORMANCE.schema.names)
 
 
+def best_selling_first(products: DataFrame) -> DataFrame:
+    """Sort products by falling revenue."""
+    return products.orderBy(F.desc("total_revenue"), *PRODUCT)
+
+
 def product_performance(stg_views: DataFrame, stg_carts: DataFrame, fact: DataFrame) -> DataFrame:
-    """Return the product mart: ``product_measures``, highest revenue first."""
-    return product_measures(stg_views, stg_carts, fact).orderBy(F.desc("total_revenue"), *PRODUCT)
+    """Return the product mart: traffic and sales for each viewed id, name and category, highest revenue first."""
+    return best_selling_first(with_sales(product_views(stg_views), stg_carts, fact))
 
 
 def mart_inputs(silver: Silver) -> tuple[DataFrame, DataFrame, DataFrame]:

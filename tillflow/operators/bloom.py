@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.keyed import join_on
+
 # With fewer keys than this, Spark broadcasts the keys themselves.
 MIN_KEYS = 100_000
 # The filter never has more 64-bit words than this, whatever the data. Beyond 16 keys a word it is too full to help.
@@ -30,3 +32,8 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], co
     bits = " | ".join(f"(1L << int(({hashed} >> {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
     words = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     return rows.join(F.broadcast(words), (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0"), "left_semi")
+
+
+def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:
+    """Keep exactly the rows whose key is among the ``count`` or fewer rows of ``wanted``. Null matches null."""
+    return join_on(possible_matches(rows, wanted, keys, count), wanted.select(*keys), keys, "left_semi")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +13,11 @@ from tillflow.functions.measures import money_sum, sum_or_zero
 from tillflow.layers.marts import all_marts
 from tillflow.layers.staging import STAGING_VIEWS, publish_staging
 from tillflow.operators.keyed import union_all
-from tillflow.quality.checks import STAGING_CHECKS, Check, run_checks
+from tillflow.quality.checks import STAGING_CHECKS, Check, verdicts
 from tillflow.schemas import FCT_ORDERS, MARTS, Table
 from tillflow.session import concurrently
 from tillflow.sources.scratch import new_folder
-from tillflow.sources.store import TableStore
+from tillflow.sources.store import Folders, Staged, TableStore
 from tillflow.sources.tables import Silver, read_silver, read_table
 
 log = logging.getLogger(__name__)
@@ -47,31 +47,39 @@ class GoldRun:
 
 
 def build_gold(silver: Silver, gold: str, checks: Sequence[Check] = STAGING_CHECKS) -> GoldRun:
-    """Write all three marts out of readers' sight, run ``checks``, and publish all or none.
+    """Publish the staging views, write all three marts in full out of readers' sight, and put them to ``checks``."""
+    store = TableStore(silver.orders.sparkSession, gold)
+    views = publish_staging(silver)
+    marts = concurrently(store.spark, lambda mart: store.stage(*mart), all_marts(silver).items())
+    return publish_if_valid(store, marts, {check.name: check.violations(views) for check in checks})
+
+
+def publish_if_valid(
+    store: TableStore,
+    marts: Sequence[Staged],
+    violations: Mapping[str, DataFrame],
+    source: Mapping[str, Folders] | None = None,
+) -> GoldRun:
+    """Publish all ``marts`` if no check has violations. Otherwise readers keep the last marts that passed.
 
-    The verdicts are added to ``check_results`` either way. If a check fails, readers keep the last
-    marts that passed.
+    The verdicts are added to ``check_results`` either way. ``source`` names the silver files behind the
+    marts, for a later update to start from.
     """
-    spark = silver.orders.sparkSession
-    store = TableStore(spark, gold)
     attempt = store.notes.get("attempt", 0) + 1
-    views = publish_staging(silver)
-    marts = concurrently(spark, lambda mart: store.stage(*mart), all_marts(silver).items())
-
-    verdicts, failed = [], ()
-    if checks:
-        stamped = run_checks(views, checks).selectExpr("*", f"{attempt} AS attempt", "now() AS checked_at")
-        verdicts = [store.stage_upsert(CHECK_RESULTS, stamped, ["attempt"])]
-        errors = store.preview(*verdicts).read(CHECK_RESULTS).where(f"attempt = {attempt} AND should_error")
+    results, failed = [], ()
+    if violations:
+        stamped = verdicts(violations).selectExpr("*", f"{attempt} AS attempt", "now() AS checked_at")
+        results = [store.stage_append(CHECK_RESULTS, stamped)]
+        errors = store.preview(*results).read(CHECK_RESULTS).where(f"attempt = {attempt} AND should_error")
         failed = tuple(sorted(row.check_name for row in errors.collect()))
 
-    run = GoldRun(attempt, failed, store.preview(*verdicts, *marts))
+    run = GoldRun(attempt, failed, store.preview(*results, *marts))
     if run.published:
-        store.commit(*verdicts, *marts, attempt=attempt, published_attempt=attempt, failed_checks=failed)
-        log.info("Published the marts in %s", gold)
+        store.commit(*results, *marts, attempt=attempt, passed_checks=list(violations), source=source)
+        log.info("Published the marts in %s", store.location)
     else:
-        store.commit(*verdicts, attempt=attempt, failed_checks=failed)
-        log.warning("Kept the earlier marts in %s, because these checks failed: %s", gold, ", ".join(failed))
+        store.commit(*results, attempt=attempt)
+        log.warning("Kept the earlier marts in %s, because these checks failed: %s", store.location, ", ".join(failed))
     return run
 
 

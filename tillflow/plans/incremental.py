@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.utc import utc_day, utc_midnight
 from tillflow.layers.silver import ROUTES, Route, clean_events, typed_rows
-from tillflow.operators.bloom import possible_matches
+from tillflow.operators.bloom import rows_matching
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, DELIVERY_ORDER, SILVER_TABLES, Table
 from tillflow.session import concurrently
@@ -63,8 +63,7 @@ def stage_new_events(store: TableStore, bronze_rows: DataFrame, routes: Sequence
                 return store.stage_append(route.table, rows)
             if displacing:
                 vacated = winners.where(f"displaces AND NOT {route.accepts}")
-                candidates = possible_matches(store.read(baseline), vacated, _KEY, displacing)
-                rows = rows.unionByName(candidates.join(vacated, _KEY, "left_semi"))
+                rows = rows.unionByName(rows_matching(store.read(baseline), vacated, _KEY, displacing))
             return store.stage_upsert(route.table, rows, _KEY, winners.where(f"displaces OR {route.accepts}"), found)
 
         writes = [record, *(partial(merge, route) for route in routes)] if found or baselines else []
@@ -92,6 +91,12 @@ def merge_unread(bronze: DataFrame, silver: str, before: datetime | None = None)
     return store
 
 
+def last_ingestion_midnight(bronze: DataFrame) -> datetime:
+    """Return the start of the latest UTC day on which a row was ingested."""
+    (midnight,) = bronze.select(F.unix_seconds(utc_midnight("max(ingested_at)"))).first()
+    return datetime.fromtimestamp(midnight or 0, UTC)
+
+
 @contextmanager
 def _winners(store: TableStore, bronze_rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the cleaned rows that are new, or earlier than the recorded delivery, which ``displaces`` marks."""
@@ -99,9 +104,9 @@ def _winners(store: TableStore, bronze_rows: DataFrame) -> Iterator[DataFrame]:
         if not store.folders(EVENT_LEDGER):
             yield arrivals.withColumn("displaces", F.lit(False))
             return
-        candidates = possible_matches(store.read(EVENT_LEDGER), arrivals, _KEY, arrivals.count())
+        known = rows_matching(store.read(EVENT_LEDGER), arrivals, _KEY, arrivals.count())
         delivery = F.struct(*DELIVERY_ORDER)
-        recorded = candidates.join(arrivals, _KEY, "left_semi").select(*_KEY, delivery.alias("recorded"))
+        recorded = known.select(*_KEY, delivery.alias("recorded"))
         compared = arrivals.join(recorded, _KEY, "left").withColumn("displaces", delivery < F.col("recorded"))
         with cached(compared.where("recorded IS NULL OR displaces").drop("recorded")) as winners:
             yield winners
@@ -116,8 +121,7 @@ def query_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver in three runs, the last two a week of ingestion each, and list the final rows."""
     bronze = read_bronze(spark, locate(spark, data_dir, BRONZE_EVENTS))
     silver = scratch_store(spark, data_dir, "silver")
-    (midnight,) = bronze.select(F.unix_seconds(utc_midnight("max(ingested_at)"))).first()
-    last_day = datetime.fromtimestamp(midnight or 0, UTC)
+    last_day = last_ingestion_midnight(bronze)
     for before in (last_day - timedelta(days=14), last_day - timedelta(days=7), None):
         merge_unread(bronze, silver, before)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.layers.silver import table_counts
 from tillflow.operators.keyed import union_all
 from tillflow.plans.gold import GoldRun, build_gold
+from tillflow.plans.gold_update import update_gold
 from tillflow.plans.incremental import merge_unread
 from tillflow.plans.silver import OnCommit, merge_into_silver
 from tillflow.schemas import BRONZE_EVENTS, DIM_PRODUCT_PERFORMANCE, FCT_CONVERSION_FUNNEL, MARTS, SILVER_TABLES
@@ -60,15 +61,15 @@ def refresh(
     """The hourly run: check bronze, merge silver, rebuild gold, and test before publishing.
 
     Without bronze data it raises ``BronzeNotReady`` before it writes anything. The ingest may keep
-    running: all tables come from the state that bronze had when the run began. An ``incremental`` run
-    merges only what was ingested since the last one, in a single commit. A full run merges all of
-    bronze, and tells ``on_commit`` of each table.
+    running: all tables come from the state that bronze had when the run began. A full run merges all of
+    bronze, tells ``on_commit`` of each table, and rebuilds the marts. An ``incremental`` run gives the
+    same tables from only what was ingested since the last one.
     """
     events = read_bronze(spark, bronze)
     if incremental:
         merged = merge_unread(events, silver)
-    else:
-        merged = merge_into_silver(events, silver, on_commit=on_commit).after
+        return Refresh(events, merged, update_gold(merged, gold))
+    merged = merge_into_silver(events, silver, on_commit=on_commit).after
     return Refresh(events, merged, build_gold(Silver.stored_in(merged), gold))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import count_where, money_sum, percent, sum_or_zero, to_cents
-from tillflow.layers.marts import mart_inputs, product_measures, query_conversion_funnel, query_fct_orders
+from tillflow.layers.marts import mart_inputs, product_views, query_conversion_funnel, query_fct_orders, with_sales
 from tillflow.operators.ranking import with_rank
 from tillflow.schemas import PRODUCT
 from tillflow.sources.tables import read_silver
@@ -92,4 +92,5 @@ def query_funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def query_product_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every viewed product, ranked by revenue."""
-    return product_ranking(product_measures(*mart_inputs(read_silver(spark, data_dir))))
+    views, carts, fact = mart_inputs(read_silver(spark, data_dir))
+    return product_ranking(with_sales(product_views(views), carts, fact))

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillflow.functions.utc import utc_day
-from tillflow.operators.bloom import possible_matches
-from tillflow.operators.keyed import join_on, upsert
+from tillflow.operators.bloom import rows_matching
+from tillflow.operators.keyed import upsert
 from tillflow.schemas import Table
 from tillflow.sources import files
 from tillflow.sources.scratch import cached
@@ -36,12 +36,15 @@ UNDATED = "undated"
 # A period that has been appended to this often is rewritten in one piece by the next change.
 MAX_APPENDS = 24
 
+# A table's folders by period, a period being named by its first day.
+Folders = dict[str, list[str]]
+
 
 class Staged(NamedTuple):
-    """A table's next state, written but not yet visible: its folders by period."""
+    """A table's next state, written but not yet visible."""
 
     name: str
-    folders: dict[str, list[str]]
+    folders: Folders
 
 
 class TableStore:
@@ -59,6 +62,10 @@ class TableStore:
         if latest := files.last_match(spark, self._versions, "*.json"):
             self._version = json.loads(files.read_text(spark, latest))
 
+    @property
+    def grain(self) -> str:
+        return self._version["grain"]
+
     @property
     def notes(self) -> dict[str, Any]:
         """What jobs have recorded with their commits, such as how far they have read."""
@@ -67,10 +74,15 @@ class TableStore:
     def has(self, table: Table) -> bool:
         return table.name in self._version["tables"]
 
-    def folders(self, table: Table) -> dict[str, list[str]]:
-        """Return a table's current folders by period, a period being named by its first day."""
+    def folders(self, table: Table) -> Folders:
         return self._version["tables"].get(table.name, {})
 
+    def is_readable_by_period(self, table: Table) -> bool:
+        """Whether a table is laid out by date, and none of its folders has been removed."""
+        folders = self.folders(table)
+        paths = (self._absolute(folder) for period in folders.values() for folder in period)
+        return UNDATED not in folders and all(files.exists(self.spark, path) for path in paths)
+
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
         """Return a table's current rows, or those of some periods. A missing table has none."""
         paths = [
@@ -87,7 +99,7 @@ class TableStore:
     def period(self, day: Column) -> Column:
         """The name of the period that holds a day. Names sort by time, and a null day comes last."""
         day = F.greatest(F.least(day, F.expr("DATE '9999-12-31'")), F.expr("DATE '0001-01-01'"))
-        return (day if self._version["grain"] == "day" else F.trunc(day, "week")).cast("string")
+        return (day if self.grain == "day" else F.trunc(day, "week")).cast("string")
 
     def periods_of(self, table: Table, rows: DataFrame) -> dict[str, int]:
         """Return the periods of ``table`` into which ``rows`` fall, with the number of rows in each."""
@@ -151,9 +163,9 @@ class TableStore:
         if table.dated_by in keys:
             return stage_without(outgoing, self.periods_of(table, outgoing))
 
-        candidates = possible_matches(self.read(table).select(*keys, table.dated_by), outgoing, keys, key_count)
+        stored_keys = self.read(table).select(*keys, table.dated_by)
         # Once cached, the matches have a known size, so Spark broadcasts them if they are few.
-        with cached(join_on(candidates, outgoing, keys, "left_semi")) as matched:
+        with cached(rows_matching(stored_keys, outgoing, keys, key_count)) as matched:
             losses = self.periods_of(table, matched)
             sizes = self.periods_of(table, self.read(table, losses))
             return stage_without(matched, losses, [period for period in losses if losses[period] == sizes[period]])

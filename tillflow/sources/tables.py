@@ -6,7 +6,7 @@ output named ``<table>``, or as written by the silver and gold jobs. Every repor
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +29,9 @@ class Silver(NamedTuple):
     orders: DataFrame
 
     @classmethod
-    def stored_in(cls, store: TableStore) -> Silver:
-        return cls(*(store.read(table) for table in SILVER_TABLES))
+    def stored_in(cls, store: TableStore, periods: Collection[str] | None = None) -> Silver:
+        """Read the three tables of a store, or some of their periods."""
+        return cls(*(store.read(table, periods) for table in SILVER_TABLES))
 
     def pooled(self) -> DataFrame:
         """Return the rows of all three, told apart by ``kind``: 'view', 'cart' or 'order'."""

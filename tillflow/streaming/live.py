@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.functions.utc import utc_day
-from tillflow.operators.bloom import possible_matches
-from tillflow.operators.keyed import join_on
+from tillflow.operators.bloom import rows_matching
 from tillflow.schemas import Table
 from tillflow.session import concurrently, overriding
 from tillflow.sources.scratch import cached
@@ -116,9 +115,7 @@ class TailOfKeys(Tail):
 
     def read(self, table: Table) -> DataFrame:
         if table not in self._rows:
-            keys = self._touched.columns
-            candidates = possible_matches(super().read(table), self._touched, keys, self._count)
-            rows = join_on(candidates, self._touched, keys, "left_semi")
+            rows = rows_matching(super().read(table), self._touched, self._touched.columns, self._count)
             self._rows[table] = self._caches.enter_context(cached(rows))
         return self._rows[table]
 
