@@ -37,7 +37,7 @@ def assert_as_if_rebuilt(silver: TableStore, gold: str) -> None:
 
 
 def test_updates_follow_added_replaced_and_moved_events(spark, awkward_dir, places, monkeypatch):
-    monkeypatch.setattr(bloom, "MIN_KEYS", 0)
+    monkeypatch.setattr(bloom, "MAX_HASHES", 0)
     location = scratch_store(spark, awkward_dir, "silver", cloning=SILVER_TABLES)
     update_gold(TableStore(spark, location), places.gold, checks=())
     for seed, size in ((3, 600), (4, 40)):

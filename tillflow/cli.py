@@ -1,4 +1,4 @@
-"""The command line. Exit code 0 is success, 1 a failed data test, and 3 a bronze table that is not ready."""
+"""The command line. Exit code 0 is success, 3 a bronze table that is not ready, and 4 a failed data test."""
 
 from __future__ import annotations
 
@@ -38,7 +38,8 @@ from tillflow.streaming.silver import start_silver_upsert
 
 log = logging.getLogger(__name__)
 
-SUCCESS, CHECKS_FAILED, NOT_READY = 0, 1, 3
+# Python itself exits with 1 on an error and with 2 on wrong arguments.
+SUCCESS, NOT_READY, CHECKS_FAILED = 0, 3, 4
 
 # Each live job with the types of event that it takes, one stream each. Without any, it takes all rows as they are.
 LIVE_JOBS = {

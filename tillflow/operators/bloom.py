@@ -1,4 +1,8 @@
-"""Looking a batch of keys up in a long history without shuffling the history."""
+"""Looking a batch of keys up in a long history without shuffling the history.
+
+Only hashes of the keys are broadcast, and only after they are counted, so the size has a fixed bound
+however long the keys are. Beyond that bound, both sides are shuffled as in any join.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.keyed import join_on
 
-# With fewer keys than this, Spark broadcasts the keys themselves.
-MIN_KEYS = 100_000
-# The filter never has more 64-bit words than this, whatever the data. Beyond 16 keys a word it is too full to help.
+# Up to this many keys are broadcast as one hash each, and more as a Bloom filter.
+MAX_HASHES = 100_000
+# The filter has at most this many 64-bit words. Beyond 16 keys a word it is too full to help.
 MAX_WORDS = 2**22
 MAX_KEYS = 16 * MAX_WORDS
 
@@ -22,16 +26,20 @@ _BITS_PER_KEY = 4
 def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:
     """Drop, in the scan, nearly all rows whose key is not among the ``count`` or fewer rows of ``wanted``.
 
-    This is a Bloom filter: it keeps every match and about one in two hundred of the rest, so an exact join
-    must follow. If the keys are too few or too many to gain by it, or are not counted, all rows are kept.
+    Every match is kept, and so is about one in two hundred of the rest: an exact join must follow. If the
+    keys are too many, or are not counted, all rows are kept.
     """
-    if count is None or not MIN_KEYS <= count <= MAX_KEYS:
+    if count is None or count > MAX_KEYS:
         return rows
     hashed = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-    word = F.expr(f"pmod({hashed} >> {6 * _BITS_PER_KEY}, {min(count // _KEYS_PER_WORD + 1, MAX_WORDS)})")
+    if count <= MAX_HASHES:
+        hashes = wanted.selectExpr(f"{hashed} AS _hash")
+        return rows.join(F.broadcast(hashes), F.expr(f"{hashed} = _hash"), "left_semi")
+
+    word = f"pmod({hashed} >> {6 * _BITS_PER_KEY}, {min(count // _KEYS_PER_WORD + 1, MAX_WORDS)})"
     bits = " | ".join(f"(1L << int(({hashed} >> {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
-    words = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & F.expr(f"(({bits}) & ~_bits) = 0"), "left_semi")
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:

@@ -89,9 +89,10 @@ def run_gold(spark: SparkSession, silver: str, gold: str, checks: Sequence[Check
 
 
 def register_marts(spark: SparkSession, gold: str) -> None:
-    """Make the published marts available to SQL in this session under their names."""
-    for mart in MARTS:
-        read_table(spark, gold, mart).createOrReplaceTempView(mart.name)
+    """Make one version of the published marts, and ``check_results``, available to SQL in this session."""
+    store = TableStore(spark, gold)
+    for table in filter(store.has, (*MARTS, CHECK_RESULTS)):
+        store.read(table).createOrReplaceTempView(table.name)
 
 
 def query_gold_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
