@@ -151,6 +151,14 @@ def test_segments_are_tighter_than_spend_quintiles_and_the_saved_model_assigns_t
     assert ((points - means[assigned]) ** 2).sum() <= by_spend
 
 
+@pytest.mark.parametrize("amounts", [[10.0], [10.0, 10.0], [-5.0, 0.0, 10.0, 99.0]])
+def test_with_fewer_distinct_customers_than_segments_each_gets_its_own(spark, places, amounts):
+    orders = [order(f"o{number}", user_id=f"u{number}", total_amount=amount) for number, amount in enumerate(amounts)]
+    assigned = segments.customer_segments(frame(spark, ORDER_EVENTS, orders), places.output).collect()
+    assert len(assigned) == len(amounts)
+    assert len({row.segment for row in assigned}) == len({max(amount, 0) for amount in amounts})
+
+
 def test_recommendations_are_full_lists_of_unseen_products_that_beat_the_best_sellers(spark, data_dir):
     viewed = pd.DataFrame(sql_rows(data_dir, VIEWED_SQL), columns=["user", "item", "is_past"])
     past, later = viewed[viewed.is_past], set(viewed[~viewed.is_past][["user", "item"]].itertuples(index=False))

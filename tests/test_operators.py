@@ -117,7 +117,10 @@ def test_percentiles_are_exact(spark):
     assert_same_rows(exact_percentiles(rows, ["name"], "x", percents), expected)
 
 
-def test_components_follow_a_long_chain_a_ring_and_a_star(spark):
+@pytest.mark.parametrize("links_per_batch", [1, 10_000])
+def test_components_follow_a_long_chain_a_ring_and_a_star(spark, links_per_batch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     shapes = {
         "chain": [(node, node + 1) for node in range(150)],
         "ring": [(node, (node + 1) % 7) for node in range(7)],

@@ -22,7 +22,8 @@ def fit_segments(customers: DataFrame, location: str, segments: int = 5) -> Pipe
     stages = [
         *feature_stages({measure: log_size(measure) for measure in MEASURES}, output="measures"),
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=0),
+        # The default solver fails when there are fewer distinct customers than segments.
+        KMeans(k=segments, predictionCol="segment", maxIter=100, tol=0.01, seed=0, solver="row"),
     ]
     model = Pipeline(stages=stages).fit(customers)
     model.save(location)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +18,20 @@ _STEPS_PER_PASS = 8
 def connected_components(links: DataFrame) -> DataFrame:
     """Return ``node`` and ``component`` for every node of the undirected ``links`` (``source``, ``target``).
 
-    A component is named by one of its nodes. In each pass every node merges into whichever of itself
-    and its neighbours has the least hash. That shrinks even a long chain by a constant factor, so the
-    passes grow with the logarithm of a component's size (Bögeholz, Brand and Todor, 2020).
+    A component is named by one of its nodes. In each pass, every node merges into the node of least hash
+    that it is seen to be linked with. That shrinks even a long chain by a constant factor, so the passes
+    grow with the logarithm of a component's size (Bögeholz, Brand and Todor, 2020).
     """
     with temporary_folder(links.sparkSession, "components") as folder:
         merges = []
         while not links.isEmpty():
-            ends = links.selectExpr("stack(2, source, target, target, source) AS (node, other)")
-            own, other = (f"struct(xxhash64({end}, {len(merges)}) AS hash, {end} AS id)" for end in ("node", "other"))
-            merge = ends.groupBy("node").agg(F.expr(f"min(least({own}, {other})).id AS component"))
+            leaders = materialize(_local_leaders(links, seed=len(merges)), folder)
+            merge = leaders.groupBy("node").agg(F.expr("min(struct(hash, leader)).leader AS component"))
             merges.append(merge)
+            links = leaders.selectExpr("node AS source", "leader AS target")
             for end in ("source", "target"):
                 links = join_on(links, merge.toDF(end, "merged"), [end]).withColumn(end, F.col("merged")).drop("merged")
-            remaining = links.where("source != target").selectExpr(
-                "least(source, target) AS source", "greatest(source, target) AS target"
-            )
-            links = materialize(remaining.distinct(), folder)
+            links = materialize(links.where("source != target").distinct(), folder)
 
         components = links.select("source", "target").toDF("node", "component")
         for merge in reversed(merges):
@@ -39,6 +40,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         return materialize(components)
 
 
+def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Give each ``node`` of an Arrow batch the ``leader`` of least ``hash`` that the batch's links lead to."""
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["source"], batch["target"]]).dictionary_encode()
+            hashes = np.empty(len(ends.dictionary), dtype=np.int64)
+            hashes[ends.indices] = np.concatenate([batch["source_hash"], batch["target_hash"]])
+            by_hash = np.argsort(hashes)
+            ranks = np.argsort(by_hash)[ends.indices].reshape(2, -1)
+
+            leaders = np.arange(len(hashes))
+            while (leaders[ranks[0]] != leaders[ranks[1]]).any():
+                np.minimum.at(leaders, leaders[ranks].max(axis=0), leaders[ranks].min(axis=0))
+                while (leaders != leaders[leaders]).any():
+                    leaders = leaders[leaders]
+            nodes = ends.dictionary.take(by_hash)
+            yield pa.record_batch({"node": nodes, "leader": nodes.take(leaders), "hash": hashes[by_hash][leaders]})
+
+    node_type = links.schema["source"].dataType.simpleString()
+    hashed = links.selectExpr("*", *(f"xxhash64({end}, {seed}) AS {end}_hash" for end in ("source", "target")))
+    return hashed.mapInArrow(lead, f"node {node_type}, leader {node_type}, hash bigint")
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Return for each ``node`` the long-run share of time, ``score``, that a random walk spends on it.
 
