@@ -83,6 +83,22 @@ def test_maintenance_commands_work_on_what_the_ingest_wrote(spark, run, places,
     assert replaced.startswith(f"{places.output}/dead_letters/")
 
 
+def test_existing_tables_are_merged_into_only_once_they_are_adopted(spark, run, places):
+    existing = [
+        f"--{kind}={add_file(f'{places.output}/{table.name}.parquet', table, [order('old')])}"
+        for kind, table in zip(("views", "carts", "orders"), SILVER_TABLES)
+    ]
+    run("ingest", "topic bronze progress", "--drain")
+    with pytest.raises(FileExistsError, match="adopt"):
+        run("silver", "bronze", "--silver", places.output)
+
+    assert run("adopt", "silver", *existing) == cli.SUCCESS
+    assert run("silver", "bronze silver", "--incremental") == cli.SUCCESS
+    assert {row.event_id for row in read_table(spark, places.silver, ORDER_EVENTS).collect()} == {"old", "o1"}
+    with pytest.raises(FileExistsError, match="already holds"):
+        run("adopt", "silver", *existing)
+
+
 def test_queries_and_rehearsals_read_the_lake_that_the_jobs_wrote(spark, run, places, capsys):
     bronze = f"--bronze={places.silver}/bronze_events"
     run("ingest", "topic progress", bronze, "--drain")

@@ -9,7 +9,8 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.shop import add_file, at, data_files, frame, view
 from tillflow.schemas import PAGE_VIEWS
-from tillflow.sources import store as store_module
+from tillflow.sources import merging
+from tillflow.sources.merging import stage_append, stage_upsert
 from tillflow.sources.store import TableStore
 from tillflow.sources.tables import read_table
 
@@ -24,7 +25,7 @@ def store(spark, places):
 
 
 def upserting(store, *views):
-    return store.stage_upsert(PAGE_VIEWS, frame(store.spark, PAGE_VIEWS, views), ["event_id"])
+    return stage_upsert(store, PAGE_VIEWS, frame(store.spark, PAGE_VIEWS, views), ["event_id"])
 
 
 def visible(store):
@@ -64,9 +65,9 @@ def test_replaced_and_abandoned_folders_are_listed_but_never_removed(store):
 
 
 def test_a_day_that_is_often_appended_to_is_gathered_again(store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_APPENDS", 2)
+    monkeypatch.setattr(merging, "MAX_APPENDS", 2)
     for name in "xy":
-        store.commit(store.stage_append(PAGE_VIEWS, frame(store.spark, PAGE_VIEWS, [view(name)])))
+        store.commit(stage_append(store, PAGE_VIEWS, frame(store.spark, PAGE_VIEWS, [view(name)])))
     assert len(store.folders(PAGE_VIEWS)["2025-03-03"]) == 1
     assert visible(store).count() == 5
 
@@ -90,6 +91,18 @@ def test_merging_into_a_clone_leaves_its_source_alone(spark, places):
     assert data_files(source) == source_files
 
 
+def test_a_reader_opens_the_latest_of_many_versions(store):
+    for number in range(12):
+        store.commit(number=number)
+    assert TableStore(store.spark, store.location).notes == {"number": 11}
+
+
+def test_a_first_write_that_was_never_committed_is_no_table(spark, places):
+    TableStore(spark, places.silver).stage(PAGE_VIEWS, frame(spark, PAGE_VIEWS, THREE_DAYS))
+    with pytest.raises(FileNotFoundError, match="page_views"):
+        read_table(spark, places.silver, PAGE_VIEWS)
+
+
 def test_a_missing_table_is_an_error(spark, places):
     with pytest.raises(FileNotFoundError, match="page_views"):
         read_table(spark, places.silver, PAGE_VIEWS)

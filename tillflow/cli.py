@@ -20,7 +20,7 @@ from tillflow.plans.incremental import merge_unread
 from tillflow.plans.quarantine import dead_letter_malformed, quarantine_rejected
 from tillflow.plans.refresh import Refresh, refresh, replay, topic_to_gold
 from tillflow.plans.restatement import restate_funnel, store_funnel
-from tillflow.plans.silver import run_silver
+from tillflow.plans.silver import adopt_silver, run_silver
 from tillflow.quality.checks import STAGING_CHECKS, run_checks
 from tillflow.quality.deliveries import bronze_readiness
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL, EVENT_FIELDS
@@ -80,6 +80,11 @@ def silver_command(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(run.merge_report())
 
 
+def adopt_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Start a new silver location from existing Parquet or Delta tables."""
+    adopt_silver(spark, args.views, args.carts, args.orders, args.silver)
+
+
 def gold_command(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the marts, and publish them if the data tests pass."""
     run = run_gold(spark, args.silver, args.gold, () if args.skip_tests else STAGING_CHECKS)
@@ -206,6 +211,7 @@ def build_parser() -> argparse.ArgumentParser:
     ingest.add_argument("--field", type=_pair, action="append", default=[], metavar="NAME=TYPE", help="added field")
     command("readiness", readiness_command, "bronze")
     merge = command("silver", silver_command, "bronze", "silver")
+    command("adopt", adopt_command, "views", "carts", "orders", "silver")
     gold = command("gold", gold_command, "silver", "gold")
     gold.add_argument("--skip-tests", action="store_true", help="publish without the data tests")
     command("check", check_command, "silver")

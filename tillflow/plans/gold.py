@@ -16,6 +16,7 @@ from tillflow.operators.keyed import union_all
 from tillflow.quality.checks import STAGING_CHECKS, Check, verdicts
 from tillflow.schemas import FCT_ORDERS, MARTS, Table
 from tillflow.session import concurrently
+from tillflow.sources.merging import stage_append
 from tillflow.sources.scratch import new_folder
 from tillflow.sources.store import Folders, Staged, TableStore
 from tillflow.sources.tables import Silver, read_silver, read_table
@@ -69,7 +70,7 @@ def publish_if_valid(
     results, failed = [], ()
     if violations:
         stamped = verdicts(violations).selectExpr("*", f"{attempt} AS attempt", "now() AS checked_at")
-        results = [store.stage_append(CHECK_RESULTS, stamped)]
+        results = [stage_append(store, CHECK_RESULTS, stamped)]
         errors = store.preview(*results).read(CHECK_RESULTS).where(f"attempt = {attempt} AND should_error")
         failed = tuple(sorted(row.check_name for row in errors.collect()))
 

@@ -23,9 +23,10 @@ from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, DELIVERY_ORDER, SILVER_TABLES, Table
 from tillflow.session import concurrently
 from tillflow.sources.bronze import INGEST_DATE, read_bronze
+from tillflow.sources.merging import stage_append, stage_upsert
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
-from tillflow.sources.tables import locate, scratch_store
+from tillflow.sources.tables import locate, open_silver, scratch_store
 
 EVENT_LEDGER = Table(
     "event_ledger",
@@ -53,18 +54,18 @@ def stage_new_events(store: TableStore, bronze_rows: DataFrame, routes: Sequence
 
         def record() -> Staged:
             if not displacing:
-                return store.stage_append(EVENT_LEDGER, winners)
-            return store.stage_upsert(EVENT_LEDGER, winners, _KEY, winners.where("displaces"), displacing)
+                return stage_append(store, EVENT_LEDGER, winners)
+            return stage_upsert(store, EVENT_LEDGER, winners, _KEY, winners.where("displaces"), displacing)
 
         def merge(route: Route) -> Staged:
             rows, baseline = typed_rows(winners, route, processed_at), _baseline(route.table)
             ledger_knows_every_row = not (store.folders(baseline) or store.notes.get("merged_in_full"))
             if ledger_knows_every_row and not displacing:
-                return store.stage_append(route.table, rows)
+                return stage_append(store, route.table, rows)
             if displacing:
                 vacated = winners.where(f"displaces AND NOT {route.accepts}")
                 rows = rows.unionByName(rows_matching(store.read(baseline), vacated, _KEY, displacing))
-            return store.stage_upsert(route.table, rows, _KEY, winners.where(f"displaces OR {route.accepts}"), found)
+            return stage_upsert(store, route.table, rows, _KEY, winners.where(f"displaces OR {route.accepts}"), found)
 
         writes = [record, *(partial(merge, route) for route in routes)] if found or baselines else []
         return baselines + concurrently(store.spark, lambda write: write(), writes)
@@ -76,7 +77,7 @@ def merge_unread(bronze: DataFrame, silver: str, before: datetime | None = None)
     The tables and the point reached are one commit. This relies on later batches of the ingest having
     a later ``ingested_at``.
     """
-    store, unread = TableStore(bronze.sparkSession, silver), bronze
+    store, unread = open_silver(bronze.sparkSession, silver), bronze
     if "ingested_through" in store.notes:
         reached = f"timestamp_micros({store.notes['ingested_through']})"
         unread = unread.where(f"ingested_at > {reached}")

@@ -11,6 +11,7 @@ from tillflow.layers.silver import ORDERS, ROUTES, clean_events
 from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import upsert
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL
+from tillflow.sources.merging import stage_upsert
 from tillflow.sources.scratch import materialize, new_folder
 from tillflow.sources.store import TableStore
 from tillflow.sources.tables import Silver, read_silver, read_table
@@ -45,7 +46,7 @@ def restate_funnel(silver: Silver, bronze: DataFrame, location: str) -> DataFram
     before = stored.join(touched, "event_date", "left_semi")
     after = materialize(funnel_counts(upsert(before, merged, _KEY, withdrawn=replacing)))
     restated = with_funnel_rates(after.where("users_who_viewed > 0"))
-    store.commit(store.stage_upsert(DAILY_FUNNEL, restated, ["event_date"], withdrawn=touched))
+    store.commit(stage_upsert(store, DAILY_FUNNEL, restated, ["event_date"], withdrawn=touched))
 
     figures = {"viewers": "users_who_viewed", "orders": "total_orders", "revenue": "total_revenue"}
     last_reported = silver.views.select(F.max(utc_day())).scalar()

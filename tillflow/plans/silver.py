@@ -16,9 +16,10 @@ from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, CART_EVENTS, ORDER_EVENTS, SILVER_TABLES, Table
 from tillflow.session import concurrently
 from tillflow.sources.bronze import read_bronze
+from tillflow.sources.merging import stage_upsert
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
-from tillflow.sources.tables import Silver, locate, scratch_store
+from tillflow.sources.tables import Silver, locate, open_silver, scratch_store, stage_adoption
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +93,7 @@ def merge_into_silver(
     committed by itself, after which ``on_commit`` is told. A run that dies in between leaves every
     table either old or new, and is repaired by running again.
     """
-    store = TableStore(events.sparkSession, silver)
+    store = open_silver(events.sparkSession, silver)
     before = store.preview()
     processed_at = datetime.now(UTC)
 
@@ -101,7 +102,7 @@ def merge_into_silver(
 
         def merge(route: Route) -> Staged:
             rows = typed_rows(clean, route, processed_at)
-            return store.stage_upsert(route.table, rows, ["event_id"], key_count=cleaned_rows)
+            return stage_upsert(store, route.table, rows, ["event_id"], key_count=cleaned_rows)
 
         merged = concurrently(store.spark, merge, routes)
 
@@ -120,6 +121,12 @@ def run_silver(
     return merge_into_silver(read_bronze(spark, bronze), silver, routes, on_commit)
 
 
+def adopt_silver(spark: SparkSession, views: str, carts: str, orders: str, silver: str) -> None:
+    """Start the new location ``silver`` from three existing Parquet or Delta tables, which stay as they are."""
+    store = open_silver(spark, silver)
+    store.commit(*(stage_adoption(store, *source) for source in zip(SILVER_TABLES, (views, carts, orders))))
+
+
 def query_silver_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load bronze into new silver tables and summarise the run."""
     silver = scratch_store(spark, data_dir, "silver")

@@ -12,6 +12,7 @@ from tillflow.functions.utc import utc_day, utc_month
 from tillflow.layers.marts import with_funnel_rates
 from tillflow.operators.cooccurrence import tiled_pairs
 from tillflow.schemas import BRONZE_EVENTS, ORDER_EVENTS, PAGE_VIEWS, Table
+from tillflow.sources.merging import stage_upsert
 from tillflow.sources.scratch import materialize
 from tillflow.sources.store import TableStore
 from tillflow.sources.tables import Silver, read_silver, read_table, scratch_store
@@ -57,7 +58,7 @@ def store_daily_reach(views: DataFrame, location: str) -> None:
     )
     store = TableStore(views.sparkSession, location)
     days = views.select(utc_day().alias("view_date")).distinct()
-    store.commit(store.stage_upsert(DAILY_REACH, summaries, ["view_date"], withdrawn=days))
+    store.commit(stage_upsert(store, DAILY_REACH, summaries, ["view_date"], withdrawn=days))
 
 
 def approx_product_reach(daily_reach: DataFrame) -> DataFrame:

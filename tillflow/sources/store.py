@@ -16,7 +16,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,17 +24,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillflow.functions.utc import utc_day
-from tillflow.operators.bloom import rows_matching
-from tillflow.operators.keyed import upsert
 from tillflow.schemas import Table
 from tillflow.sources import files
-from tillflow.sources.scratch import cached
 
 GRAINS = ("day", "week")
 # The period of rows that are not laid out by date.
 UNDATED = "undated"
-# A period that has been appended to this often is rewritten in one piece by the next change.
-MAX_APPENDS = 24
 
 # A table's folders by period, a period being named by its first day.
 Folders = dict[str, list[str]]
@@ -129,47 +124,6 @@ class TableStore:
             folders.setdefault(period, []).append(folder)
         return Staged(table.name, folders)
 
-    def stage_append(self, table: Table, rows: DataFrame) -> Staged:
-        """Write ``rows`` as an addition to the table."""
-        rewritten = self._fragmented(table)
-        return self.stage(table, self.read(table, rewritten).unionByName(rows.to(table.schema)), rewritten)
-
-    def stage_upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        keys: Sequence[str],
-        withdrawn: DataFrame | None = None,
-        key_count: int | None = None,
-    ) -> Staged:
-        """Write the effect of ``operators.keyed.upsert``, creating the table if it is missing.
-
-        Only the periods that lose some of their rows are read whole and rewritten. Those that lose all are
-        dropped, and the rest are at most appended to. Given a ``key_count``, at least the number of keys to
-        look up, the table's keys are scanned for them without being shuffled.
-        """
-        current = self.folders(table)
-        if not current:
-            return self.stage(table, rows)
-        if UNDATED in current:
-            return self.stage(table, upsert(self.read(table), rows, keys, withdrawn))
-
-        def stage_without(leaving: DataFrame, hit: Collection[str], emptied: Collection[str] = ()) -> Staged:
-            rewritten = self._fragmented(table).union(hit)
-            remaining = self.read(table, rewritten.difference(emptied))
-            return self.stage(table, upsert(remaining, rows, keys, leaving), rewritten)
-
-        outgoing = (rows if withdrawn is None else withdrawn).select(*keys)
-        if table.dated_by in keys:
-            return stage_without(outgoing, self.periods_of(table, outgoing))
-
-        stored_keys = self.read(table).select(*keys, table.dated_by)
-        # Once cached, the matches have a known size, so Spark broadcasts them if they are few.
-        with cached(rows_matching(stored_keys, outgoing, keys, key_count)) as matched:
-            losses = self.periods_of(table, matched)
-            sizes = self.periods_of(table, self.read(table, losses))
-            return stage_without(matched, losses, [period for period in losses if losses[period] == sizes[period]])
-
     def stage_clone(self, table: Table, source: str) -> Staged:
         """Adopt existing Parquet data as a writable table. It is copied by the first merge, never changed."""
         system, path = files.resolve(self.spark, source)
@@ -216,9 +170,6 @@ class TableStore:
     def _absolute(self, folder: str) -> str:
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
-    def _fragmented(self, table: Table) -> set[str]:
-        return {period for period, folders in self.folders(table).items() if len(folders) >= MAX_APPENDS}
-
     def _period_in(self, table: Table) -> Column:
         is_date = table.schema[table.dated_by].dataType == DateType()
         return self.period(F.col(table.dated_by) if is_date else utc_day(table.dated_by))

@@ -60,34 +60,58 @@ def read_files(spark: SparkSession, location: str, table: Table) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Return a table's current rows, with its declared schema."""
-    location = locate(spark, data_dir, table)
-    # Any other folder may hold writes that were never committed.
-    is_plain = location == plain_path(data_dir, table) or table in (TOPIC_MESSAGES, BRONZE_EVENTS)
-    if is_plain or files.is_delta(spark, location):
-        return read_files(spark, location, table)
-    store = TableStore(spark, data_dir)
-    if not store.has(table):
-        raise FileNotFoundError(f"There is no table {table.name} in {data_dir}")
-    return store.read(table)
+    return _current_rows(TableStore(spark, data_dir), table)
 
 
 def read_silver(spark: SparkSession, data_dir: str) -> Silver:
     """Return the three event tables. Those written by this library's jobs all come from one version."""
     store = TableStore(spark, data_dir)
-    return Silver(
-        *(store.read(table) if store.has(table) else read_table(spark, data_dir, table) for table in SILVER_TABLES)
-    )
+    return Silver(*(_current_rows(store, table) for table in SILVER_TABLES))
+
+
+def open_silver(spark: SparkSession, location: str) -> TableStore:
+    """Open a location for merging. Tables that other tools left there must not be hidden by new, empty ones."""
+    store = TableStore(spark, location)
+    for table in SILVER_TABLES:
+        if not store.has(table) and (found := _foreign_files(store, table)):
+            raise FileExistsError(f"{found} was not written by this library; adopt it into a new location first")
+    return store
+
+
+def stage_adoption(store: TableStore, table: Table, source: str) -> Staged:
+    """Start a writable table from the Parquet or Delta table at ``source``, which is never changed."""
+    if store.has(table):
+        raise FileExistsError(f"{store.location} already holds {table.name}")
+    rows = read_files(store.spark, source, table)
+    return store.stage(table, rows) if files.is_delta(store.spark, source) else store.stage_clone(table, source)
 
 
 def scratch_store(spark: SparkSession, data_dir: str, label: str, cloning: Iterable[Table] = ()) -> str:
     """Return a new location for tables derived from ``data_dir``, with writable clones of ``cloning``."""
     grain = "day" if files.size_in_bytes(spark, data_dir) >= DAILY_FOLDERS_FROM_BYTES else "week"
-    store = TableStore(spark, scratch.new_folder(spark, label), grain)
+    original, store = TableStore(spark, data_dir), TableStore(spark, scratch.new_folder(spark, label), grain)
 
     def writable(table: Table) -> Staged:
-        if files.exists(spark, plain_path(data_dir, table)):
-            return store.stage_clone(table, plain_path(data_dir, table))
-        return store.stage(table, read_table(spark, data_dir, table))
+        if original.has(table):
+            return store.stage(table, original.read(table))
+        return stage_adoption(store, table, _files_or_error(original, table))
 
     store.commit(*map(writable, cloning))
     return store.location
+
+
+def _current_rows(store: TableStore, table: Table) -> DataFrame:
+    return store.read(table) if store.has(table) else read_files(store.spark, _files_or_error(store, table), table)
+
+
+def _files_or_error(store: TableStore, table: Table) -> str:
+    if location := _foreign_files(store, table):
+        return location
+    raise FileNotFoundError(f"There is no table {table.name} in {store.location}")
+
+
+def _foreign_files(store: TableStore, table: Table) -> str | None:
+    """Where a table lies outside the store's versions. Any other folder of its name holds uncommitted writes."""
+    location = locate(store.spark, store.location, table)
+    is_plain = location == plain_path(store.location, table) or table in (TOPIC_MESSAGES, BRONZE_EVENTS)
+    return location if is_plain or files.is_delta(store.spark, location) else None

@@ -9,6 +9,7 @@ from tillflow.functions.utc import HOUR, shifted
 from tillflow.operators.asof import match_within
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import CART_EVENTS, ORDER_EVENTS, Table
+from tillflow.sources.merging import stage_append
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
 from tillflow.streaming.backfill import backfilled
@@ -50,7 +51,7 @@ def match_payments(store: TableStore, batch: DataFrame) -> list[Staged]:
             time="due_at",
         )
         unpaid = stored.stage(ABANDONED_CARTS, carts.where("payments = 0"))
-        return [unpaid, store.stage_append(PAYMENT_ATTEMPTS, new_orders)]
+        return [unpaid, stage_append(store, PAYMENT_ATTEMPTS, new_orders)]
 
 
 def start_abandoned_carts(

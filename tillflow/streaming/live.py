@@ -14,6 +14,7 @@ from tillflow.functions.utc import utc_day
 from tillflow.operators.bloom import rows_matching
 from tillflow.schemas import Table
 from tillflow.session import concurrently, overriding
+from tillflow.sources.merging import stage_upsert
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
 
@@ -73,7 +74,7 @@ def mirror(aggregate: DataFrame, location: str, table: Table, keys: Sequence[str
 
     def update(store: TableStore, batch: DataFrame) -> list[Staged]:
         with cached(batch) as changed:
-            return [store.stage_upsert(table, changed, keys)]
+            return [stage_upsert(store, table, changed, keys)]
 
     return keep_current(aggregate, location, update, trigger)
 
@@ -125,7 +126,7 @@ class TailOfKeys(Tail):
         after = recomputed.select(*columns, F.lit(1).alias("change"))
         net = before.unionByName(after).groupBy(*columns).agg(F.sum("change").alias("change"))
         with cached(net.where("change != 0")) as changes:
-            return self._store.stage_upsert(table, changes.where("change > 0"), columns, changes.where("change < 0"))
+            return stage_upsert(self._store, table, changes.where("change > 0"), columns, changes.where("change < 0"))
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from tillflow.layers.bronze import bronze_rows
 from tillflow.layers.silver import ORDERS, ROUTES, Route
 from tillflow.plans.incremental import stage_new_events
 from tillflow.schemas import ORDER_EVENTS, TOPIC_MESSAGES
-from tillflow.sources.tables import read_table, scratch_store
+from tillflow.sources.tables import open_silver, read_table, scratch_store
 from tillflow.streaming.backfill import backfill
 from tillflow.streaming.live import UNTIL_STOPPED, Trigger, keep_current
 
@@ -26,7 +26,8 @@ def start_silver_upsert(
     The tables end as if the whole stream had been cleaned at once, whatever the order of arrival.
     """
     events = bronze_rows(messages).drop("raw_json", "timestamp")
-    return keep_current(events, silver, partial(stage_new_events, routes=routes), trigger)
+    store = open_silver(messages.sparkSession, silver)
+    return keep_current(events, store.location, partial(stage_new_events, routes=routes), trigger)
 
 
 def query_stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
