@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparing import tuples
@@ -129,3 +131,8 @@ def test_the_help_describes_every_query(capsys):
         cli.main(["query", "--help"])
     shown = capsys.readouterr().out
     assert all(name in shown and query.__doc__ in shown for name, query in named_queries().items())
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in guide] == []
