@@ -71,6 +71,7 @@ def split_small_groups() -> Iterator[None]:
         patch.setattr(skew, "MIN_HOT_ROWS", 6)
         patch.setattr(skew, "MIN_SLICES", 2)
         patch.setattr(bloom, "MAX_HASHES", 0)
+        patch.setattr(cooccurrence, "MIN_ANCHOR_ITEMS", 3)
         patch.setattr(cooccurrence, "ITEMS_PER_TILE", 2)
         patch.setattr(deliveries, "OFFSETS_PER_SLICE", 4)
         patch.setattr(live, "BULK_SHARE", 1000)

@@ -64,7 +64,7 @@ class TestWithHotKeysSplit:
             expected.append((probe, len(found), closest(found)[1] if found else None))
         assert_same_rows(matched.select("event_id", "n", "nearest.event_id"), expected)
 
-    @pytest.mark.parametrize("min_groups", [2, 4])
+    @pytest.mark.parametrize("min_groups", [2, 4, 6])
     def test_shared_sets_are_those_found_by_listing_every_subset(self, spark, min_groups):
         pick = random.Random(3)
         groups = [sorted(pick.sample("abcdefghijkl", size)) for size in (12, 9, 9, *pick.choices(range(1, 6), k=25))]

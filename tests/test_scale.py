@@ -65,10 +65,12 @@ def test_rows_without_a_hot_key_are_left_as_they_are(spark):
     assert with_hot_key_slices(rows, ["key"], ["at"]) is rows
 
 
-def test_a_buyer_of_the_whole_catalogue_is_counted_without_listing_their_pairs(spark):
-    reseller = spark.range(200_000).selectExpr("'reseller' AS group_id", "id AS item")
-    members = reseller.union(spark.range(2).selectExpr("'customer'", "id"))
-    assert_same_rows(SharedItems(members, 2).pairs().select("item_1", "item_2", "groups"), [(0, 1, 2)])
+@pytest.mark.parametrize("resellers", [1, 5])
+def test_buyers_of_the_whole_catalogue_are_counted_without_listing_their_pairs(spark, resellers):
+    everything = spark.range(resellers * 200_000).selectExpr("string(id div 200000) AS group_id", "id % 200000 AS item")
+    members = everything.union(spark.range(2).selectExpr("'customer'", "id"))
+    pairs = SharedItems(members, resellers + 1).pairs()
+    assert_same_rows(pairs.select("item_1", "item_2", "groups"), [(0, 1, resellers + 1)])
 
 
 def test_looking_up_many_keys_keeps_all_matches_and_little_else_of_the_history(spark):

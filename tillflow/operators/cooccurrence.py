@@ -1,14 +1,14 @@
 """Exact counts of the item sets that several groups share, such as products with common buyers.
 
-Pairing up everything in a group is quadratic, and one reseller may buy the whole catalogue. So the
-largest group that holds an item, its *anchor*, lists no pairs for that item. Nothing is lost by this:
+Pairing up everything in a group is quadratic, and one reseller may buy the whole catalogue. If a pair must be
+in n groups to count, the n - 1 largest groups of an item, its *anchors*, therefore list no pairs for it.
+Nothing is lost by this:
 
-- Of the groups that share a pair, only the largest can be the anchor of either item. A pair in two or
-  more groups is therefore listed by at least one of them.
-- That one missing group can only be the smaller of the two anchors, so one lookup settles the count.
+- The smallest group that holds such a pair has n - 1 larger ones that hold both items. It is an anchor of
+  neither, so it lists the pair.
+- For each listed pair, the anchors of either item are looked up, which completes its count.
 
-The largest group thus lists nothing, and the second largest only pairs that both have. What remains of
-a large group is cut into tiles, which different tasks pair up.
+Only large groups are worth these lookups. What remains of one is cut into tiles, which different tasks pair up.
 """
 
 from __future__ import annotations
@@ -16,12 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.keyed import join_on, union_all
+from tillflow.operators.keyed import join_on, top_per_key, union_all
 from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize
 
+MIN_ANCHOR_ITEMS = 64
 ITEMS_PER_TILE = 256
 
+_PAIR = ["item_1", "item_2"]
+
 
 def tiled_pairs(rows: DataFrame, group: list[str], item: str, size: str, condition: str) -> DataFrame:
     """Join each group's rows, as the structs ``a`` and ``b``, wherever ``condition`` holds.
@@ -48,38 +51,26 @@ class SharedItems:
         self._members = members
         self._min_groups = min_groups
         sized = join_on(members, members.groupBy("group_id").agg(F.count("*").alias("size")), ["group_id"])
+        large = sized.where(f"size >= {MIN_ANCHOR_ITEMS}")
+        largest = top_per_key(large, ["item"], [F.desc("size"), "group_id"], min_groups - 1)
+        self._anchors = materialize(largest.select("group_id", "item"))
         self._items = materialize(
-            sized.groupBy("item")
-            .agg(F.count("*").alias("groups"), F.max(F.struct("size", "group_id")).alias("anchor"))
+            union_all([members, self._anchors.selectExpr("item", "group_id AS anchor_id")])
+            .groupBy("item")
+            .agg(F.count("group_id").alias("groups"), F.count("anchor_id").alias("anchors"))
             .where(f"groups >= {min_groups}")
         )
-        self._listed = join_on(sized, self._items, ["item"]).where("group_id != anchor.group_id").drop("anchor")
+        listing = sized.join(self._anchors, ["group_id", "item"], "left_anti")
+        self._listing = materialize(join_on(listing.where("size > 1"), self._items, ["item"]))
 
     def pairs(self, max_ratio: int | None = None) -> DataFrame:
-        """Return the shared pairs: ``item_1``, the rarer, ``item_2``, ``groups``, ``groups_1``, ``groups_2``.
+        """Return the shared pairs: ``item_1``, the rarer, ``item_2``, ``groups``, ``groups_1`` and ``groups_2``.
 
         With ``max_ratio``, a pair is left out if one item is in more than that many times as many
-        groups as the other. ``anchor_id`` is the group that holds the pair without listing it, if any.
+        groups as the other.
         """
-        candidates = (
-            self._listed_pairs(max_ratio)
-            .groupBy("item_1", "item_2")
-            .agg(F.count("*").alias("listed"))
-            .where(f"listed >= {self._min_groups - 1}")
-        )
-        for side in (1, 2):
-            described = self._items.toDF(f"item_{side}", f"groups_{side}", f"anchor_{side}")
-            candidates = candidates.join(described, f"item_{side}")
-        questions = candidates.selectExpr(
-            "*", "least(anchor_1, anchor_2).group_id AS group_id", "if(anchor_1 < anchor_2, item_2, item_1) AS item"
-        )
-        answers = self._members.selectExpr("group_id", "item", "group_id AS anchor_id")
-        return (
-            questions.join(answers, ["group_id", "item"], "left")
-            .withColumn("groups", F.expr("listed + nvl2(anchor_id, 1, 0)"))
-            .select("item_1", "item_2", "groups", "groups_1", "groups_2", "anchor_id")
-            .where(f"groups >= {self._min_groups}")
-        )
+        candidates = self._candidates(max_ratio)
+        return self._completed(candidates, self._unlisted_pairs(candidates))
 
     def sets(self, max_size: int) -> DataFrame:
         """Return every shared set of up to ``max_size`` items, as sorted ``items`` with its ``groups``.
@@ -91,10 +82,10 @@ class SharedItems:
         if max_size < 2:
             return found[0]
 
-        names = ["item_1", "item_2"]
-        shared = materialize(self.pairs())
-        anchored = shared.where("anchor_id IS NOT NULL").selectExpr("anchor_id AS group_id", *names)
-        held = self._listed_pairs().unionByName(anchored)
+        names, candidates = _PAIR, self._candidates()
+        unlisted = self._unlisted_pairs(candidates)
+        shared = materialize(self._completed(candidates, unlisted))
+        held = self._listed_pairs().select("group_id", *names).unionByName(unlisted)
         found.append(shared.select(F.array_sort(F.array(*names)).alias("items"), "groups"))
         for size in range(3, max_size + 1):
             held = materialize(held.join(shared, names, "left_semi"))
@@ -112,5 +103,32 @@ class SharedItems:
         condition = "(a.groups < b.groups OR a.groups = b.groups AND a.item < b.item)"
         if max_ratio:
             condition += f" AND b.groups <= {max_ratio} * a.groups"
-        pairs = tiled_pairs(self._listed, ["group_id"], "item", "size", condition)
-        return pairs.selectExpr("group_id", "a.item AS item_1", "b.item AS item_2")
+        return tiled_pairs(self._listing, ["group_id"], "item", "size", condition).selectExpr(
+            "group_id",
+            "a.item AS item_1",
+            "b.item AS item_2",
+            "a.groups AS groups_1",
+            "b.groups AS groups_2",
+            # The groups that hold a pair without listing it are all anchors of the same one of its items.
+            "greatest(a.anchors, b.anchors) AS most_unlisted",
+        )
+
+    def _candidates(self, max_ratio: int | None = None) -> DataFrame:
+        """The pairs that may be shared, with the number of ``groups`` that list them."""
+        listed = self._listed_pairs(max_ratio).drop("group_id")
+        counted = listed.groupBy(*listed.columns).agg(F.count("*").alias("groups"))
+        return materialize(counted.where(f"groups + most_unlisted >= {self._min_groups}"))
+
+    def _unlisted_pairs(self, candidates: DataFrame) -> DataFrame:
+        """One row for each candidate and anchor that holds it."""
+        ends = candidates.selectExpr(*_PAIR, "stack(2, item_1, item_2, item_2, item_1) AS (item, other)")
+        questions = join_on(ends, self._anchors, ["item"]).selectExpr("group_id", *_PAIR, "other AS item")
+        return questions.join(self._members, ["group_id", "item"], "left_semi").drop("item").distinct()
+
+    def _completed(self, candidates: DataFrame, unlisted: DataFrame) -> DataFrame:
+        return (
+            union_all([candidates, unlisted.selectExpr(*_PAIR, "1L AS groups")])
+            .groupBy(*_PAIR)
+            .agg(F.sum("groups").alias("groups"), *(F.max(side).alias(side) for side in ("groups_1", "groups_2")))
+            .where(f"groups >= {self._min_groups}")
+        )

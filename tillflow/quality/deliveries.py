@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.measures import count_where
 from tillflow.functions.utc import HOUR, SECOND, utc_day
 from tillflow.layers.silver import ROUTES
+from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import join_on, union_all
 from tillflow.operators.ordered import Ordered, Running
 from tillflow.operators.ranking import exact_percentiles
@@ -90,7 +91,8 @@ def duplicate_conflicts(bronze: DataFrame) -> DataFrame:
         )
         .where("deliveries > 1")
     )
-    versions = join_on(identified.select("event_id", *COMPARED_FIELDS), resent, ["event_id"]).distinct()
+    copies = possible_matches(identified.select("event_id", *COMPARED_FIELDS), resent, ["event_id"], resent.count())
+    versions = join_on(copies.distinct(), resent, ["event_id"])
     differing = (
         F.expr(f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)")
         for name in COMPARED_FIELDS
