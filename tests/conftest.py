@@ -70,6 +70,7 @@ def split_small_groups() -> Iterator[None]:
         patch.setattr(skew, "HOT_PARTITION_SHARE", 0.001)
         patch.setattr(skew, "MIN_HOT_ROWS", 6)
         patch.setattr(skew, "MIN_SLICES", 2)
+        patch.setattr(skew, "DRAWS_PER_SLICE", 2)
         patch.setattr(bloom, "MAX_HASHES", 0)
         patch.setattr(cooccurrence, "MIN_ANCHOR_ITEMS", 3)
         patch.setattr(cooccurrence, "ITEMS_PER_TILE", 2)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,10 @@ HOT_PARTITION_SHARE = 0.5
 MIN_HOT_ROWS = 2000
 # The smallest hot key gets about this many slices, and larger ones more in proportion.
 MIN_SLICES = 8
+# Drawing this many rows for each slice makes slices equal to within about a third.
+DRAWS_PER_SLICE = 10
+
+_SEED = 1
 
 
 def with_slices(rows: DataFrame, number: Column) -> DataFrame:
@@ -48,19 +53,26 @@ def with_hot_key_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[st
 
     # The first column of the order is much cheaper to compare than all, and will do unless it ties a lot.
     for place in (F.col(order[0]), F.struct(*order)):
-        cuts = marked.where(IS_SLICED).select(place.alias("cut")).sample(min(1.0, MIN_SLICES / hot_rows), seed=0)
-        as_json, drawn = cuts.selectExpr("to_json(collect_set(cut))", "count(*)").first()
-        different = len(json.loads(as_json))
-        if drawn - different < MIN_SLICES:
+        places = marked.where(IS_SLICED).select(place.alias("place"))
+        cuts = _even_cuts(places, rows_per_slice=hot_rows / MIN_SLICES)
+        if sum(cut == following for cut, following in pairwise(cuts)) < MIN_SLICES:
             break
-    ascending = F.sort_array(F.from_json(F.lit(as_json), ArrayType(cuts.schema["cut"].dataType)))
-    return _with_cuts_passed(marked, F.when(F.col(IS_SLICED), place), ascending, different)
+    as_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType))
+    return _with_cuts_passed(marked, F.when(F.col(IS_SLICED), place), F.sort_array(as_array), len(cuts))
+
+
+def _even_cuts(places: DataFrame, rows_per_slice: float) -> list:
+    """Return ascending values of ``place``, about ``rows_per_slice`` rows apart, in their JSON form."""
+    drawn = places.sample(fraction=min(1.0, DRAWS_PER_SLICE / rows_per_slice), seed=_SEED)
+    spaced = f"filter(sort_array(collect_list(place)), (value, index) -> (index + 1) % {DRAWS_PER_SLICE} = 0)"
+    return json.loads(drawn.selectExpr(f"to_json({spaced})").first()[0])
 
 
 def _hot_keys(rows: DataFrame) -> tuple[list[int], float]:
     """Return the hot values of ``key``, and the number of rows from which a value counts as hot."""
     most_hot_keys = math.ceil(shuffle_partitions(rows.sparkSession) / HOT_PARTITION_SHARE)
-    sizes = rows.sample(PROBE_FRACTION, seed=0).rollup("key").agg((F.count("*") / PROBE_FRACTION).alias("size"))
+    probe = rows.sample(fraction=PROBE_FRACTION, seed=_SEED)
+    sizes = probe.rollup("key").agg((F.count("*") / PROBE_FRACTION).alias("size"))
     largest = dict(sizes.orderBy(F.desc("size"), F.asc_nulls_first("key")).take(1 + most_hot_keys))
     hot_rows = max(largest.pop(None, 0) / most_hot_keys, MIN_HOT_ROWS)
     return [key for key, size in largest.items() if size >= hot_rows], hot_rows
