@@ -1,3 +1,10 @@
 """Online-shop event analytics on Apache Spark: from a JSON topic to marts, reports and models."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the Python code that they run, so executors need the third-party libraries but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,15 +20,18 @@ import tillflow
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PREFIX = "query_"
-_SQL_FILES = {path.stem: path for path in Path(tillflow.__file__).parent.glob("*/sql/*.sql")}
+_PACKAGES = ("layers", "learning", "plans", "quality", "reports", "streaming")
+_ROOT = Path(tillflow.__file__).parent
+_SQL_FILES = {path.stem: path for package in _PACKAGES for path in _ROOT.glob(f"{package}/sql/*.sql")}
 
 
 def named_queries() -> dict[str, Query]:
-    """Return every query by name."""
+    """Return every query on the shop's tables by name."""
     found = {}
-    for module in pkgutil.walk_packages(tillflow.__path__, f"{tillflow.__name__}."):
-        members = vars(importlib.import_module(module.name))
-        found |= {name.removeprefix(_PREFIX): query for name, query in members.items() if name.startswith(_PREFIX)}
+    for package in _PACKAGES:
+        for module in pkgutil.iter_modules([str(_ROOT / package)], f"{tillflow.__name__}.{package}."):
+            members = vars(importlib.import_module(module.name))
+            found |= {name.removeprefix(_PREFIX): query for name, query in members.items() if name.startswith(_PREFIX)}
     return dict(sorted(found.items()))
 
 

@@ -29,19 +29,26 @@ def possible_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], co
     Every match is kept, and so is about one in two hundred of the rest: an exact join must follow. If the
     keys are too many, or are not counted, all rows are kept.
     """
-    if count is None or count > MAX_KEYS:
-        return rows
-    hashed = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
-    if count <= MAX_HASHES:
-        hashes = wanted.selectExpr(f"{hashed} AS _hash")
-        return rows.join(F.broadcast(hashes), F.expr(f"{hashed} = _hash"), "left_semi")
+    return rows if count is None or count > MAX_KEYS else _sieve(rows, wanted, keys, count, "left_semi")
 
-    word = f"pmod({hashed} >> {6 * _BITS_PER_KEY}, {min(count // _KEYS_PER_WORD + 1, MAX_WORDS)})"
-    bits = " | ".join(f"(1L << int(({hashed} >> {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+def certain_misses(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:
+    """Return the rows that ``possible_matches`` drops, which can then go around a join and its shuffle."""
+    return rows.limit(0) if count is None or count > MAX_KEYS else _sieve(rows, wanted, keys, count, "left_anti")
 
 
 def rows_matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int | None) -> DataFrame:
     """Keep exactly the rows whose key is among the ``count`` or fewer rows of ``wanted``. Null matches null."""
     return join_on(possible_matches(rows, wanted, keys, count), wanted.select(*keys), keys, "left_semi")
+
+
+def _sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], count: int, how: str) -> DataFrame:
+    hashed = "xxhash64({})".format(", ".join(f"`{key}`" for key in keys))
+    if count <= MAX_HASHES:
+        hashes = wanted.selectExpr(f"{hashed} AS _hash")
+        return rows.join(F.broadcast(hashes), F.expr(hashed) == hashes["_hash"], how)
+
+    word = F.expr(f"pmod({hashed} >> {6 * _BITS_PER_KEY}, {min(count // _KEYS_PER_WORD + 1, MAX_WORDS)})")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {6 * bit}) & 63))" for bit in range(_BITS_PER_KEY)))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits), how)

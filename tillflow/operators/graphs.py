@@ -15,12 +15,13 @@ from tillflow.sources.scratch import materialize, temporary_folder
 _STEPS_PER_PASS = 8
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, inside: str | None = None) -> DataFrame:
     """Return ``node`` and ``component`` for every node of the undirected ``links`` (``source``, ``target``).
 
     A component is named by one of its nodes. In each pass, every node merges into the node of least hash
     that it is seen to be linked with. That shrinks even a long chain by a constant factor, so the passes
-    grow with the logarithm of a component's size (Bögeholz, Brand and Todor, 2020).
+    grow with the logarithm of a component's size (Bögeholz, Brand and Todor, 2020). The result is stored in
+    the shared folder, or in a folder ``inside`` it.
     """
     with temporary_folder(links.sparkSession, "components") as folder:
         merges = []
@@ -37,7 +38,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         for merge in reversed(merges):
             followed = join_on(merge, components.toDF("component", "final"), ["component"], "left")
             components = followed.selectExpr("node", "coalesce(final, component) AS component")
-        return materialize(components)
+        return materialize(components, inside)
+
+
+def least_linked(links: np.ndarray, count: int) -> np.ndarray:
+    """Return for each of ``count`` nodes the least one that it is connected with. ``links`` has a row per end."""
+    leaders = np.arange(count)
+    while (leaders[links[0]] != leaders[links[1]]).any():
+        np.minimum.at(leaders, leaders[links].max(axis=0), leaders[links].min(axis=0))
+        while (leaders != leaders[leaders]).any():
+            leaders = leaders[leaders]
+    return leaders
 
 
 def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -51,11 +62,7 @@ def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
             by_hash = np.argsort(hashes)
             ranks = np.argsort(by_hash)[ends.indices].reshape(2, -1)
 
-            leaders = np.arange(len(hashes))
-            while (leaders[ranks[0]] != leaders[ranks[1]]).any():
-                np.minimum.at(leaders, leaders[ranks].max(axis=0), leaders[ranks].min(axis=0))
-                while (leaders != leaders[leaders]).any():
-                    leaders = leaders[leaders]
+            leaders = least_linked(ranks, len(hashes))
             nodes = ends.dictionary.take(by_hash)
             yield pa.record_batch({"node": nodes, "leader": nodes.take(leaders), "hash": hashes[by_hash][leaders]})
 
