@@ -79,3 +79,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         columns = [(name, str(kind)) for name, kind in zip(expected.columns, expected.types)]
         assert [(name, DUCKDB_TYPES[kind]) for name, kind in result.dtypes] == columns, f"{result.dtypes} {columns}"
         assert_same_rows(result, tuples(expected.to_arrow_table()))
+
+
+def assert_reads_one_day(rows: DataFrame) -> None:
+    """Assert that a query gives one row, and prunes its only table to one file by a partition filter."""
+    assert len(rows.collect()) == 1
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "period" in scan.metadata().apply("PartitionFilters")
+    assert scan.metrics().apply("numFiles").value() == 1

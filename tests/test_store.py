@@ -5,10 +5,13 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
-from tests.shop import add_file, at, data_files, frame, view
-from tillflow.schemas import PAGE_VIEWS
+from tests.comparing import assert_reads_one_day, assert_same_rows
+from tests.shop import add_file, at, data_files, frame, order, view
+from tillflow.layers.staging import STAGING_VIEWS, STG_PAGE_VIEWS
+from tillflow.plans.gold import register_marts, run_gold
+from tillflow.schemas import FCT_ORDERS, PAGE_VIEWS, SILVER_TABLES
 from tillflow.sources import merging
 from tillflow.sources.merging import stage_append, stage_upsert
 from tillflow.sources.store import TableStore
@@ -113,3 +116,23 @@ def test_the_files_of_a_delta_table_are_never_read_past_its_log(spark, tmp_path)
     (tmp_path / "page_views" / "_delta_log").mkdir()
     with pytest.raises(Exception, match="(?i)delta"):
         read_table(spark, str(tmp_path), PAGE_VIEWS)
+
+
+@pytest.mark.parametrize(
+    "relation, day",
+    [*((staged.name, staged.day_column) for staged in STAGING_VIEWS), (FCT_ORDERS.name, FCT_ORDERS.dated_by)],
+)
+def test_a_filter_on_the_day_reads_only_the_files_of_that_day(spark, places, relation, day):
+    silver = TableStore(spark, places.silver)
+    events = [order(name, at(days=number)) for number, name in enumerate("abc")]
+    silver.commit(*(silver.stage(table, frame(spark, table, events)) for table in SILVER_TABLES))
+    run_gold(spark, places.silver, places.gold, checks=())
+    register_marts(spark, places.gold)
+    assert_reads_one_day(spark.sql(f"SELECT user_id FROM {relation} WHERE {day} = DATE '2025-03-04'"))
+
+
+def test_a_day_beyond_the_year_9999_is_stored_as_it_is(spark, places):
+    late = frame(spark, PAGE_VIEWS, [view("v")]).withColumn("event_timestamp", F.timestamp_seconds(F.lit(253402300800)))
+    store = TableStore(spark, places.silver)
+    store.commit(store.stage(PAGE_VIEWS, late))
+    assert_same_rows(STG_PAGE_VIEWS.read(spark, places.silver).selectExpr("year(view_date)"), [(10000,)])

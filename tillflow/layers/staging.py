@@ -5,11 +5,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.functions.utc import utc_day
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import CART_EVENTS, ORDER_EVENTS, PAGE_VIEWS, Table
-from tillflow.sources.tables import Silver, read_silver, read_table
+from tillflow.sources.store import STORED_DAY
+from tillflow.sources.tables import Silver, read_dated_table, read_silver
+
+DELIVERY_TIMES = ("kafka_timestamp", "ingested_at", "processed_at")
 
 
 class StagingView(NamedTuple):
@@ -21,15 +25,19 @@ class StagingView(NamedTuple):
     day_column: str
 
     def over(self, silver_rows: DataFrame) -> DataFrame:
-        """Keep every row and business column, and drop the times that only describe delivery."""
+        """Keep every row and business column, and drop the times that only describe delivery.
+
+        The day of a stored table is its partition column, so a filter on it reads only that day's files.
+        """
+        day = F.col(STORED_DAY) if STORED_DAY in silver_rows.columns else utc_day()
         return (
-            silver_rows.drop("kafka_timestamp", "ingested_at", "processed_at")
-            .withColumn(self.day_column, utc_day())
+            silver_rows.withColumn(self.day_column, day)
+            .drop(*DELIVERY_TIMES, STORED_DAY)
             .withColumnRenamed("event_timestamp", self.time_column)
         )
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return self.over(read_table(spark, data_dir, self.source))
+        return self.over(read_dated_table(spark, data_dir, self.source))
 
 
 STG_PAGE_VIEWS = StagingView("stg_page_views", PAGE_VIEWS, "viewed_at", "view_date")

@@ -11,7 +11,7 @@ update rewrites the changed days, and for the rest only scans a few columns:
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +38,9 @@ from tillflow.schemas import (
 from tillflow.session import concurrently
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.scratch import materialize, new_folder, temporary_folder
-from tillflow.sources.store import Folders, Staged, TableStore
+from tillflow.sources.store import Folders, Staged, TableStore, period_name
 from tillflow.sources.tables import Silver, locate, scratch_store
 
-_DATED_FACT = replace(FCT_ORDERS, dated_by="order_date")
-
 
 class Write(NamedTuple):
     """New rows for the periods ``replacing`` of a mart, or for all of it."""
@@ -87,7 +85,7 @@ def update_gold(silver: TableStore, gold: str, checks: Sequence[Check] = STAGING
     All is computed afresh the first time, after a ``build_gold``, and if silver files that the published
     marts were built from have since been removed.
     """
-    store = TableStore(silver.spark, gold, silver.grain)
+    store = TableStore(silver.spark, gold)
     views = publish_staging(Silver.stored_in(silver))
     violations = {check.name: check.violations(views) for check in checks}
     with temporary_folder(silver.spark, "gold-update") as scratch:
@@ -105,7 +103,7 @@ def update_gold(silver: TableStore, gold: str, checks: Sequence[Check] = STAGING
 
 def _last_source(gold: TableStore, silver: TableStore) -> TableStore | None:
     """Silver as it was when the published marts were built, if that can still be compared with silver now."""
-    if not gold.notes.get("source") or gold.grain != silver.grain:
+    if not gold.notes.get("source"):
         return None
     before = silver.preview(*(Staged(*table) for table in gold.notes["source"].items()))
     is_comparable = all(state.is_readable_by_period(table) for state in (before, silver) for table in SILVER_TABLES)
@@ -114,14 +112,14 @@ def _last_source(gold: TableStore, silver: TableStore) -> TableStore | None:
 
 def _whole_marts(silver: TableStore) -> list[Write]:
     marts = all_marts(Silver.stored_in(silver))
-    return [Write(_DATED_FACT if mart == FCT_ORDERS else mart, rows) for mart, rows in marts.items()]
+    return [Write(mart, rows) for mart, rows in marts.items()]
 
 
 def _changed_marts(gold: TableStore, change: SilverChange) -> list[Write]:
     order_periods, periods = change.periods([ORDER_EVENTS]), change.periods(SILVER_TABLES)
     *_, changed_fact = mart_inputs(Silver.stored_in(change.after, order_periods))
     changed_days = conversion_funnel(*mart_inputs(Silver.stored_in(change.after, periods)))
-    other_days = gold.read(FCT_CONVERSION_FUNNEL).where(~gold.period(F.col("event_date")).isin(periods))
+    other_days = gold.read(FCT_CONVERSION_FUNNEL).where(~period_name(F.col("event_date")).isin(periods))
 
     views, carts, fact = mart_inputs(Silver.stored_in(change.after))
     known_viewers = gold.read(DIM_PRODUCT_PERFORMANCE).select(*PRODUCT, "unique_viewers")
@@ -132,7 +130,7 @@ def _changed_marts(gold: TableStore, change: SilverChange) -> list[Write]:
         .where("total_views > 0")
     )
     return [
-        Write(_DATED_FACT, changed_fact, order_periods),
+        Write(FCT_ORDERS, changed_fact, order_periods),
         Write(FCT_CONVERSION_FUNNEL, other_days.unionByName(changed_days).orderBy(F.desc("event_date"))),
         Write(DIM_PRODUCT_PERFORMANCE, best_selling_first(with_sales(traffic, carts, fact))),
     ]

@@ -82,6 +82,7 @@ FCT_ORDERS = Table(
     "fct_orders",
     f"order_id string, user_id string, {_PRODUCT}, {_PAYMENT}, revenue double, "
     "successful_order_flag int, ordered_at timestamp, order_date date",
+    dated_by="order_date",
 )
 FCT_CONVERSION_FUNNEL = Table(
     "fct_conversion_funnel",

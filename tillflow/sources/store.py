@@ -5,10 +5,10 @@ table. Jobs write to new folders instead, and then publish a small version file
 folders make up each table::
 
     <location>/_versions/0000000002.json
-    <location>/page_views/<write id>/period=2025-03-01/part-….parquet
+    <location>/page_views/write=<id>/period=2025-03-01/part-….parquet
 
-Only the periods that change are written. A location has one writer at a time. Replaced folders stay
-on disk for the readers that still use them; ``unused_folders`` lists them for a retention job.
+A period is a UTC day, and only those that change are written. A location has one writer at a time. Replaced
+folders stay on disk for the readers that still use them; ``unused_folders`` lists them for a retention job.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +27,12 @@ from tillflow.functions.utc import utc_day
 from tillflow.schemas import Table
 from tillflow.sources import files
 
-GRAINS = ("day", "week")
 # The period of rows that are not laid out by date.
 UNDATED = "undated"
+# The column in which ``read_dated`` gives the day of each row.
+STORED_DAY = "stored_day"
 
-# A table's folders by period, a period being named by its first day.
+# A table's folders by period, a period being named by its ISO date.
 Folders = dict[str, list[str]]
 
 
@@ -42,25 +43,27 @@ class Staged(NamedTuple):
     folders: Folders
 
 
-class TableStore:
-    """The tables at one location, as they were when it was opened plus this object's own commits.
+def period_name(day: Column) -> Column:
+    """The name of a day's period. A null day counts as the end of time."""
+    return F.coalesce(day, F.expr("DATE '9999-12-31'")).cast("string")
+
+
+def period_order(name: str) -> tuple[int, str]:
+    """A key that sorts periods by time, also in years with a sign."""
+    return int(name[:-6]), name[-5:]
 
-    ``grain`` is the length of a period. It is fixed by a location's first commit.
-    """
 
-    def __init__(self, spark: SparkSession, location: str, grain: str = "day") -> None:
-        if grain not in GRAINS:
-            raise ValueError(f"grain must be one of {GRAINS}, not {grain!r}")
+class TableStore:
+    """The tables at one location, as they were when it was opened plus this object's own commits."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self._version = {"number": 0, "grain": grain, "tables": {}, "notes": {}}
+        self._scans: dict[tuple, DataFrame] = {}
+        self._version = {"number": 0, "tables": {}, "notes": {}}
         if latest := files.last_match(spark, self._versions, "*.json"):
             self._version = json.loads(files.read_text(spark, latest))
 
-    @property
-    def grain(self) -> str:
-        return self._version["grain"]
-
     @property
     def notes(self) -> dict[str, Any]:
         """What jobs have recorded with their commits, such as how far they have read."""
@@ -75,26 +78,28 @@ class TableStore:
     def is_readable_by_period(self, table: Table) -> bool:
         """Whether a table is laid out by date, and none of its folders has been removed."""
         folders = self.folders(table)
-        paths = (self._absolute(folder) for period in folders.values() for folder in period)
+        paths = (self.path(folder) for period in folders.values() for folder in period)
         return UNDATED not in folders and all(files.exists(self.spark, path) for path in paths)
 
     def read(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
-        """Return a table's current rows, or those of some periods. A missing table has none."""
-        paths = [
-            self._absolute(folder)
-            for period, folders in self.folders(table).items()
-            if periods is None or period in periods
-            for folder in folders
-        ]
-        if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-            return self.spark.range(0).select(*nulls).where("false")
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        """Return a table's current rows, or those of some periods. A missing table has none.
 
-    def period(self, day: Column) -> Column:
-        """The name of the period that holds a day. Names sort by time, and a null day comes last."""
-        day = F.greatest(F.least(day, F.expr("DATE '9999-12-31'")), F.expr("DATE '0001-01-01'"))
-        return (day if self.grain == "day" else F.trunc(day, "week")).cast("string")
+        If the table is dated by a date column, a filter on it reads only the folders of the matching days.
+        """
+        return self.read_dated(table, periods).drop(STORED_DAY)
+
+    def read_dated(self, table: Table, periods: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, but a table that is laid out by day has its partition column too, as ``stored_day``."""
+        chosen = {period: own for period, own in self.folders(table).items() if periods is None or period in periods}
+        paths = tuple(self.path(folder) for folders in chosen.values() for folder in folders)
+        # Written folders never change, so they are listed only once.
+        if (table, paths) not in self._scans:
+            self._scans[table, paths] = self._scan(table, paths, is_dated=UNDATED not in chosen)
+        return self._scans[table, paths]
+
+    def path(self, folder: str) -> str:
+        """Where one of a table's ``folders`` is."""
+        return folder if ":/" in folder else f"{self.location}/{folder}"
 
     def periods_of(self, table: Table, rows: DataFrame) -> dict[str, int]:
         """Return the periods of ``table`` into which ``rows`` fall, with the number of rows in each."""
@@ -105,8 +110,8 @@ class TableStore:
 
         Rows that fall in any other period are added to it.
         """
-        written = f"{table.name}/{uuid.uuid4().hex}"
-        path = self._absolute(written)
+        written = f"{table.name}/write=w{uuid.uuid4().hex}"
+        path = self.path(written)
         rows = rows.to(table.schema)
         if table.dated_by:
             # Rebalancing gathers each period into few files, and still spreads a busy one over many tasks.
@@ -145,7 +150,7 @@ class TableStore:
         draft = f"{self._versions}/{uuid.uuid4().hex}.draft"
         files.write_text(self.spark, draft, json.dumps(version))
         files.publish(self.spark, draft, f"{self._versions}/{version['number']:010d}.json")
-        self._version = version
+        self._version, self._scans = version, {}
 
     def unused_folders(self) -> list[str]:
         """Return the folders that no current table uses: replaced ones, and those of runs that have not committed."""
@@ -154,12 +159,12 @@ class TableStore:
         partly_used = {folder.rpartition("/")[0] for folder in used}
 
         def unused_in(parent: str) -> Iterator[str]:
-            for name in files.children(self.spark, self._absolute(parent)):
+            for name in files.children(self.spark, self.path(parent)):
                 folder = f"{parent}/{name}"
                 if folder in partly_used:
                     yield from unused_in(folder)
                 elif folder not in used and not name.startswith("_"):
-                    yield self._absolute(folder)
+                    yield self.path(folder)
 
         return [folder for table in tables for folder in unused_in(table)]
 
@@ -167,9 +172,21 @@ class TableStore:
     def _versions(self) -> str:
         return f"{self.location}/_versions"
 
-    def _absolute(self, folder: str) -> str:
-        return folder if ":/" in folder else f"{self.location}/{folder}"
+    def _scan(self, table: Table, paths: Sequence[str], is_dated: bool) -> DataFrame:
+        if not paths:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+            return self.spark.range(0).select(*nulls).where("false")
+        if not is_dated:
+            return self.spark.read.schema(table.ddl).parquet(*paths)
+        reader = self.spark.read.schema(f"{table.ddl}, write string, period date")
+        rows = reader.option("basePath", paths[0].rsplit("/", 2)[0]).parquet(*paths)
+        day_column = table.dated_by if _is_dated_by_day(table) else None
+        columns = (f"period AS `{name}`" if name == day_column else f"`{name}`" for name in table.schema.names)
+        return rows.selectExpr(*columns, f"period AS {STORED_DAY}")
 
     def _period_in(self, table: Table) -> Column:
-        is_date = table.schema[table.dated_by].dataType == DateType()
-        return self.period(F.col(table.dated_by) if is_date else utc_day(table.dated_by))
+        return period_name(F.col(table.dated_by) if _is_dated_by_day(table) else utc_day(table.dated_by))
+
+
+def _is_dated_by_day(table: Table) -> bool:
+    return table.schema[table.dated_by].dataType == DateType()

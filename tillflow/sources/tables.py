@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, SILVER_TABLES, TOPIC_MESSAGES, Table
 from tillflow.sources import files, scratch
-from tillflow.sources.store import Staged, TableStore
-
-# With less data than this, one folder per day would mostly hold undersized files.
-DAILY_FOLDERS_FROM_BYTES = 50 * 2**30
+from tillflow.sources.store import STORED_DAY, Staged, TableStore
 
 
 class Silver(NamedTuple):
-    """The three typed event tables."""
+    """The three typed event tables. Those that are stored by day also have the column ``stored_day``."""
 
     views: DataFrame
     carts: DataFrame
@@ -31,7 +28,7 @@ class Silver(NamedTuple):
     @classmethod
     def stored_in(cls, store: TableStore, periods: Collection[str] | None = None) -> Silver:
         """Read the three tables of a store, or some of their periods."""
-        return cls(*(store.read(table, periods) for table in SILVER_TABLES))
+        return cls(*(store.read_dated(table, periods) for table in SILVER_TABLES))
 
     def pooled(self) -> DataFrame:
         """Return the rows of all three, told apart by ``kind``: 'view', 'cart' or 'order'."""
@@ -60,6 +57,11 @@ def read_files(spark: SparkSession, location: str, table: Table) -> DataFrame:
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Return a table's current rows, with its declared schema."""
+    return read_dated_table(spark, data_dir, table).drop(STORED_DAY)
+
+
+def read_dated_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Like ``read_table``, but with the partition column ``stored_day`` if the table is stored by day."""
     return _current_rows(TableStore(spark, data_dir), table)
 
 
@@ -88,8 +90,7 @@ def stage_adoption(store: TableStore, table: Table, source: str) -> Staged:
 
 def scratch_store(spark: SparkSession, data_dir: str, label: str, cloning: Iterable[Table] = ()) -> str:
     """Return a new location for tables derived from ``data_dir``, with writable clones of ``cloning``."""
-    grain = "day" if files.size_in_bytes(spark, data_dir) >= DAILY_FOLDERS_FROM_BYTES else "week"
-    original, store = TableStore(spark, data_dir), TableStore(spark, scratch.new_folder(spark, label), grain)
+    original, store = TableStore(spark, data_dir), TableStore(spark, scratch.new_folder(spark, label))
 
     def writable(table: Table) -> Staged:
         if original.has(table):
@@ -101,7 +102,9 @@ def scratch_store(spark: SparkSession, data_dir: str, label: str, cloning: Itera
 
 
 def _current_rows(store: TableStore, table: Table) -> DataFrame:
-    return store.read(table) if store.has(table) else read_files(store.spark, _files_or_error(store, table), table)
+    if store.has(table):
+        return store.read_dated(table)
+    return read_files(store.spark, _files_or_error(store, table), table)
 
 
 def _files_or_error(store: TableStore, table: Table) -> str:

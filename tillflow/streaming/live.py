@@ -16,7 +16,7 @@ from tillflow.schemas import Table
 from tillflow.session import concurrently, overriding
 from tillflow.sources.merging import stage_upsert
 from tillflow.sources.scratch import cached
-from tillflow.sources.store import Staged, TableStore
+from tillflow.sources.store import Staged, TableStore, period_name, period_order
 
 # Arguments for ``DataStreamWriter.trigger``: run until stopped, or until the backlog is done.
 Trigger = Mapping[str, Any]
@@ -101,7 +101,8 @@ class Tail:
         return concurrently(self._store.spark, lambda table: self.stage(table, recomputed[table]), recomputed)
 
     def _periods(self, table: Table) -> set[str]:
-        return {period for period in self._store.folders(table) if period >= self._first_period}
+        first = period_order(self._first_period)
+        return {period for period in self._store.folders(table) if period_order(period) >= first}
 
 
 class TailOfKeys(Tail):
@@ -139,7 +140,7 @@ def affected_by(
     whole. Otherwise the work follows the batch: one very late event does not cost a rewrite of history.
     """
     earliest = f"timestamp_micros(unix_micros(min(event_timestamp)) - {margin})"
-    first_period, size = batch.select(store.period(utc_day(earliest)), F.count("*")).first()
+    first_period, size = batch.select(period_name(utc_day(earliest)), F.count("*")).first()
     tail = Tail(store, first_period)
     if not store.has(state) or size >= BULK_SHARE * tail.read(state).count():
         yield tail
