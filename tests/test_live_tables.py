@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+import shutil
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.awkward_shop import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows, tuples
@@ -132,6 +134,40 @@ def test_an_id_is_remembered_for_an_hour_and_then_forgotten(spark, feeding, plac
     assert_same_rows(passed.select("offset"), [(0,), (2,), (3,)])
 
 
+def test_no_record_time_costs_an_event_and_old_ids_leave_the_state(spark, feeding, places, monkeypatch):
+    monkeypatch.setattr(dedup, "BATCHES_PER_SWEEP", 1)
+    feed = feeding(dedup.start_bounded_dedup, BRONZE_EVENTS)
+    batches = [
+        {"future": at(days=900), "epoch": datetime.fromtimestamp(0, UTC), "earlier": datetime.fromtimestamp(-1, UTC)},
+        {"normal": at(hours=3)},
+        {"lagging": at(hours=1)},
+        {"next day": at(days=1)},
+    ]
+    for times in batches:
+        feed([delivery(0, "page_view", view(name), kafka_timestamp=time) for name, time in times.items()])
+
+    assert_same_rows(spark.read.parquet(places.output).select("event_id"), [(name,) for own in batches for name in own])
+    remembered = TableStore(spark, dedup.state_in(places.output)).read(dedup.RECENT_IDS)
+    assert_same_rows(remembered.select("known_id"), [("future",), ("next day",)])
+
+
+def test_a_batch_that_is_deduplicated_again_is_not_passed_on_twice(spark, feeding, places):
+    feed = feeding(dedup.start_bounded_dedup, BRONZE_EVENTS)
+    feed([delivery(0, "page_view", view("a"))])
+    forget_that_batches_finished(places)
+    feed([delivery(1, "page_view", view("a")), delivery(2, "page_view", view("b"))])
+    assert_same_rows(spark.read.parquet(places.output).select("offset"), [(0,), (2,)])
+
+
+def test_a_restart_without_the_saved_progress_is_refused_every_time(feeding, places):
+    feed = feeding(silver.start_silver_upsert, TOPIC_MESSAGES)
+    feed([message(0, payload("order_placed", order("first")))])
+    shutil.rmtree(progress_in(places.output))
+    for offset in (1, 2):
+        with pytest.raises(StreamingQueryException, match="Restore the progress"):
+            feed([message(offset, payload("order_placed", order(f"later {offset}")))])
+
+
 def test_bounded_deduplication_loses_no_event_and_passes_no_early_copy(spark, data_dir):
     limits = """
         SELECT event_id, count(*), 1 + count(*) FILTER (kafka_timestamp >= earliest + INTERVAL 1 HOUR)

@@ -17,9 +17,6 @@ from tillflow.sources.tables import locate
 # Where a job without saved progress begins. Saved progress always takes precedence.
 Starting = Literal["earliest", "latest"]
 
-# Fewer compressed bytes of messages than this are not worth a task of their own.
-_MIN_TASK_BYTES = 2**18
-
 
 def stream_files(
     spark: SparkSession, location: str, table: Table, options: Mapping[str, str] | None = None
@@ -61,10 +58,15 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic exported as Parquet files of messages."""
+    """A topic exported as Parquet files of messages.
+
+    JSON is far slower to parse than to read. If the files are too few to occupy the cluster, give a number of
+    ``tasks`` to deal their messages out to.
+    """
 
     location: str
     options: Mapping[str, str] = field(default_factory=dict)
+    tasks: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Return the messages that are there now, as a batch."""
@@ -87,12 +89,7 @@ class FileTopic:
         )
 
     def _spread(self, messages: DataFrame) -> DataFrame:
-        """Deal a single file out to the cores. Spark splits by bytes, and JSON is far slower to parse than to read."""
-        spark = messages.sparkSession
-        if not files.is_file(spark, self.location):
-            return messages
-        tasks = min(files.size_in_bytes(spark, self.location) // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism)
-        return messages.repartition(tasks, *POSITION) if tasks > 1 else messages
+        return messages.repartition(self.tasks, *POSITION) if self.tasks else messages
 
     def _save_end_offsets(self, spark: SparkSession, location: str) -> None:
         draft = f"{location}-{uuid.uuid4().hex}.draft"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.schemas import TOPIC_MESSAGES, Table
-from tillflow.session import concurrently, overriding, shuffle_partitions
+from tillflow.session import concurrently, overriding
 from tillflow.sources import files
 from tillflow.sources.scratch import temporary_folder
 from tillflow.sources.store import TableStore
@@ -23,8 +23,6 @@ StartJob = Callable[..., StreamingQuery]
 
 # A batch is cut into at least one file per core, unless the files would be smaller than this.
 _MIN_FILE_ROWS = 10_000
-# Adaptive execution cannot merge partitions of state, so a short history gets no more than it can fill.
-_MIN_STATE_PARTITION_ROWS = 100_000
 
 
 class Feed:
@@ -54,25 +52,34 @@ def backfill(
     batches: int = 3,
     columns: Collection[str] | None = None,
     in_arrival_order: bool = False,
+    state_partitions: int | None = None,
 ) -> None:
     """Stream the ``tables`` of a data folder through ``job`` into ``location``, in batches of about equal size.
 
     Plain Parquet of many files is streamed where it lies. Otherwise, or if the job needs its rows
-    ``in_arrival_order``, the ``columns`` that it reads are first copied into one folder per batch.
+    ``in_arrival_order``, the ``columns`` that it reads are first copied into one folder per batch. Adaptive
+    execution cannot merge ``state_partitions``, so by default there is one for each core.
     """
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+
+    def drain(streams: Sequence[DataFrame]) -> None:
+        with overriding(spark, settings):
+            running = job(*streams, location, UNTIL_DRAINED)
+        running.awaitTermination()
+
     history = {table: read_table(spark, data_dir, table) for table in tables}
     file_counts = {
         table: files.count_behind(rows) if files.exists(spark, plain_path(data_dir, table)) else 0
         for table, rows in history.items()
     }
     if in_arrival_order or min(file_counts.values()) < batches:
-        _replay_by_arrival(spark, history, job, location, batches, columns)
+        _replay_by_arrival(spark, history, drain, batches, columns)
         return
     streams = [
         stream_files(spark, plain_path(data_dir, table), table, {"maxFilesPerTrigger": str(math.ceil(count / batches))})
         for table, count in file_counts.items()
     ]
-    job(*streams, location, UNTIL_DRAINED).awaitTermination()
+    drain(streams)
 
 
 def backfilled(
@@ -87,8 +94,7 @@ def backfilled(
 def _replay_by_arrival(
     spark: SparkSession,
     history: Mapping[Table, DataFrame],
-    job: StartJob,
-    location: str,
+    drain: Callable[[Sequence[DataFrame]], None],
     batches: int,
     columns: Collection[str] | None,
 ) -> None:
@@ -101,7 +107,6 @@ def _replay_by_arrival(
     shares = [(batch + 1) / batches for batch in range(batches)]
     ends, size = history[leading].select(F.percentile_approx(arrival(leading), shares, 100), F.count("*")).first()
     cores = spark.sparkContext.defaultParallelism
-    state_partitions = min(shuffle_partitions(spark), max(cores, size // _MIN_STATE_PARTITION_ROWS))
 
     with temporary_folder(spark, "backfill") as folder:
 
@@ -116,6 +121,4 @@ def _replay_by_arrival(
         for batch in range(batches):
             for feed in feeds:
                 feed.release(batch)
-            with overriding(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}):
-                running = job(*streams, location, UNTIL_DRAINED)
-            running.awaitTermination()
+            drain(streams)

@@ -2,35 +2,74 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.utc import HOUR, micros
 from tillflow.layers.silver import require_fields
-from tillflow.operators.keyed import drop_nearby_copies
-from tillflow.schemas import BRONZE_EVENTS
-from tillflow.sources.scratch import new_folder
+from tillflow.operators.bloom import possible_matches
+from tillflow.operators.keyed import deduplicate
+from tillflow.schemas import BRONZE_EVENTS, DELIVERY_ORDER, Table
+from tillflow.sources import files
+from tillflow.sources.scratch import cached, new_folder
+from tillflow.sources.store import UNDATED, Staged, TableStore
 from tillflow.sources.tables import read_table
 from tillflow.streaming.backfill import backfill
-from tillflow.streaming.live import UNTIL_STOPPED, Trigger, progress_in, start
+from tillflow.streaming.live import UNTIL_STOPPED, Trigger, apply_once, progress_in, start
+
+RECENT_IDS = Table("recent_ids", "known_id string, passed_at bigint")
+# Ids are appended batch by batch, and after this many batches are written anew without the expired ones.
+BATCHES_PER_SWEEP = 8
 
 
 def start_bounded_dedup(
-    bronze: DataFrame, location: str, trigger: Trigger = UNTIL_STOPPED, memory: str = "1 hour"
+    bronze: DataFrame, location: str, trigger: Trigger = UNTIL_STOPPED, memory: int = HOUR
 ) -> StreamingQuery:
-    """Append each valid event to the Parquet table at ``location``, but not copies within ``memory``.
+    """Append each valid event to the Parquet folder ``location``, but not copies within ``memory`` microseconds.
 
-    Ids expire by record time, so state follows the rate of the feed and not its history, and an old
-    event time never costs an event. A copy that comes after its id has expired passes again. The
-    source must deliver in record-time order to within ``memory``: Spark discards older records.
+    A row is dropped only if a copy of it has passed, so no record time, however early or late, costs an event.
+    A watermark would discard whatever lags behind it. Ids expire by record time, so the state follows the rate
+    of the feed and not its history, and a copy that comes after its id has expired passes again.
     """
-    first_copies = (
-        drop_nearby_copies(require_fields(bronze), ["event_id"])
-        .withWatermark("kafka_timestamp", memory)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    writer = first_copies.writeStream.format("parquet").option("path", location)
-    return start(bronze.sparkSession, writer, progress_in(location), trigger)
+    spark, progress = bronze.sparkSession, progress_in(location)
+    state, outbox = TableStore(spark, state_in(location)), Table("outbox", bronze.schema.toDDL())
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        apply_once(state, batch, batch_id, progress, partial(_stage_first_copies, outbox=outbox, memory=memory))
+        # Only committed files are moved into view. After a crash the batch comes again, and the rest follow.
+        folder = state.path(*state.folders(outbox)[UNDATED])
+        for name in files.children(spark, folder):
+            if name.startswith("part-"):
+                files.publish(spark, f"{folder}/{name}", f"{location}/{name}")
+
+    return start(spark, require_fields(bronze).writeStream.foreachBatch(pass_on), progress, trigger)
+
+
+def state_in(location: str) -> str:
+    """Where the remembered ids are stored: inside the output, under a name that its readers skip."""
+    return f"{location.rstrip('/')}/_state"
+
+
+def _stage_first_copies(state: TableStore, batch: DataFrame, outbox: Table, memory: int) -> list[Staged]:
+    firsts = deduplicate(batch, ["event_id"], DELIVERY_ORDER).withColumn("_at", micros("kafka_timestamp"))
+    with cached(firsts) as arrivals:
+        # The median is a clock that a few wrong record times cannot move.
+        count, earliest, now = arrivals.selectExpr("count(*)", "min(_at)", "approx_percentile(_at, 0.5)").first()
+        if not count:
+            return [state.stage(outbox, arrivals)]
+        known = state.read(RECENT_IDS)
+        recent = known.where(F.col("passed_at") > earliest - memory)
+        nearby = possible_matches(recent, arrivals.selectExpr("event_id AS known_id"), ["known_id"], count)
+        is_copy = F.expr(f"event_id = known_id AND abs(_at - passed_at) < {memory}")
+        passed = state.stage(outbox, arrivals.join(nearby, is_copy, "left_anti"))
+
+    added = state.preview(passed).read(outbox).select("event_id", micros("kafka_timestamp")).toDF(*known.columns)
+    if len(state.folders(RECENT_IDS).get(UNDATED, ())) < BATCHES_PER_SWEEP:
+        return [passed, state.stage(RECENT_IDS, added, replacing=())]
+    return [passed, state.stage(RECENT_IDS, added.union(known.where(F.col("passed_at") > now - memory)))]
 
 
 def query_stream_bounded_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

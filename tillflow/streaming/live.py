@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from typing import Any
@@ -14,6 +15,7 @@ from tillflow.functions.utc import utc_day
 from tillflow.operators.bloom import rows_matching
 from tillflow.schemas import Table
 from tillflow.session import concurrently, overriding
+from tillflow.sources import files
 from tillflow.sources.merging import stage_upsert
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore, period_name, period_order
@@ -38,6 +40,10 @@ _STATE_SETTINGS = {
 }
 
 
+class ProgressMismatch(RuntimeError):
+    """A stream's saved progress does not belong to the tables that it is to continue."""
+
+
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, trigger: Trigger) -> StreamingQuery:
     """Start a stream that saves its progress and state in ``progress`` and resumes from there."""
     defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
@@ -50,10 +56,21 @@ def progress_in(location: str) -> str:
     return f"{location.rstrip('/')}/_progress"
 
 
-def apply_once(store: TableStore, batch: DataFrame, batch_id: int, update: Update) -> None:
-    """Commit a batch's changes together with its id, so that a batch delivered again changes nothing."""
-    if batch_id > store.notes.get("batch_id", -1):
-        store.commit(*update(store, batch), batch_id=batch_id)
+def apply_once(store: TableStore, batch: DataFrame, batch_id: int, progress: str, update: Update) -> None:
+    """Commit a batch's changes together with its number and stream, so that delivering it again changes nothing.
+
+    Batch numbers mean something only within one saved ``progress``. If that was lost, replaced or set back, or the
+    tables were, the batch is refused before anything is written or marked as read.
+    """
+    stream_id = json.loads(files.read_text(store.spark, f"{progress}/metadata"))["id"]
+    applied = store.notes.get("batch_id", -1)
+    if store.notes.get("stream_id", stream_id) != stream_id or batch_id not in (applied, applied + 1):
+        raise ProgressMismatch(
+            f"{store.location} holds batch {applied} of stream {store.notes.get('stream_id')}, but {progress} is at "
+            f"batch {batch_id} of stream {stream_id}. Restore the progress, or start the job with a new output."
+        )
+    if batch_id > applied:
+        store.commit(*update(store, batch), batch_id=batch_id, stream_id=stream_id)
     else:
         # Stateful operators save their state only when the batch is read to its end.
         batch.write.format("noop").mode("append").save()
@@ -61,12 +78,12 @@ def apply_once(store: TableStore, batch: DataFrame, batch_id: int, update: Updat
 
 def keep_current(stream: DataFrame, location: str, update: Update, trigger: Trigger) -> StreamingQuery:
     """Apply ``update`` to the tables at ``location`` for each batch of new or changed rows."""
-    spark = stream.sparkSession
+    spark, progress = stream.sparkSession, progress_in(location)
     store = TableStore(spark, location)
     writer = stream.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: apply_once(store, batch, batch_id, update)
+        lambda batch, batch_id: apply_once(store, batch, batch_id, progress, update)
     )
-    return start(spark, writer, progress_in(location), trigger)
+    return start(spark, writer, progress, trigger)
 
 
 def mirror(aggregate: DataFrame, location: str, table: Table, keys: Sequence[str], trigger: Trigger) -> StreamingQuery:
