@@ -7,12 +7,15 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.shop import add_file, data_files, delivery, view
+from tests.shop import add_file, data_files, delivery, message, payload, view
 from tillflow.plans import compaction
 from tillflow.plans.compaction import CopyMismatch, compact_bronze, daily_fingerprints, layout_report
-from tillflow.schemas import BRONZE_EVENTS
-from tillflow.sources.bronze import read_whole_bronze
+from tillflow.plans.refresh import refresh
+from tillflow.schemas import BRONZE_EVENTS, PAGE_VIEWS, TOPIC_MESSAGES
+from tillflow.sources.bronze import BronzeFiles, read_whole_bronze
 from tillflow.sources.tables import locate
+from tillflow.sources.topic import FileTopic
+from tillflow.streaming.ingest import drain_topic
 
 DAYS_SQL = """
     SELECT ingested_at::DATE AS ingest_date, count(*) AS row_count,
@@ -45,6 +48,31 @@ def test_many_small_files_become_few_and_the_target_size_decides_how_few(spark,
     assert len(data_files(places.silver)) > 10
 
 
+@pytest.mark.parametrize("sink_format", ["parquet", "json"])
+def test_the_ingest_and_the_refresh_go_on_after_a_compaction_in_service(spark, places, sink_format):
+    def ingest(offsets: range) -> None:
+        for offset in offsets:
+            add_file(places.topic, TOPIC_MESSAGES, [message(offset, payload("page_view", view(f"v{offset}")))])
+        drain_topic(spark, FileTopic(places.topic), places.bronze, places.progress, sink_format=sink_format)
+
+    def refreshed_views() -> int:
+        run = refresh(spark, places.bronze, places.silver, places.gold, incremental=True, sink_format=sink_format)
+        return run.silver.read(PAGE_VIEWS).count()
+
+    ingest(range(4))
+    assert refreshed_views() == 4
+    compaction.compact_in_service(spark, places.bronze, sink_format=sink_format)
+    replaced = BronzeFiles.at(spark, places.bronze, sink_format).unused()
+    for path in replaced:
+        Path(path.removeprefix("file:")).unlink()
+    ingest(range(4, 5))
+
+    stored = read_whole_bronze(spark, places.bronze, sink_format)
+    assert (len(replaced), len(stored.inputFiles())) == (4, 2)
+    assert_same_rows(stored.where("raw_json IS NOT NULL").select("offset"), [(offset,) for offset in range(5)])
+    assert refreshed_views() == 5
+
+
 def test_a_copy_that_differs_is_not_published(spark, awkward_dir, places, monkeypatch):
     monkeypatch.setattr(compaction, "_one_task_per_file", lambda rows, _counts: rows.distinct())
     with pytest.raises(CopyMismatch):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, tuples
-from tests.shop import add_file, at, cart, data_files, delivery, order, silver_of, view
+from tests.shop import add_file, at, cart, data_files, delivery, order, silver_of, view, write_tables
 from tillflow.layers.staging import staging_frames
 from tillflow.plans.gold import CHECK_RESULTS, build_gold
 from tillflow.plans.incremental import merge_unread
@@ -152,6 +152,21 @@ def test_incremental_runs_end_where_one_full_run_does(spark, places):
     assert_same_rows(silver_rows(spark, places.silver), silver_rows(spark, places.output))
 
 
+def test_rows_committed_later_with_an_equal_or_older_stamp_reach_silver_and_gold(spark, places):
+    for number, stamp in enumerate([at(days=9), at(days=9), at(days=1)]):
+        add_file(places.bronze, BRONZE_EVENTS, journey(number, ingested_at=stamp))
+        assert run(spark, places, incremental=True).ok
+    assert sizes(spark, places.silver, SILVER_TABLES) == [3, 3, 3]
+    assert sizes(spark, places.gold, MARTS) == [3, 3, 1]
+
+
+def test_a_bronze_file_that_is_replaced_under_its_name_is_read_again(spark, places, tmp_path):
+    for rows in (journey(0), journey(0) + journey(1)):
+        bronze = locate(spark, write_tables(tmp_path, {BRONZE_EVENTS: rows}), BRONZE_EVENTS)
+        merge_unread(read_bronze(spark, bronze), places.silver)
+    assert sizes(spark, places.silver, SILVER_TABLES) == [2, 2, 2]
+
+
 def test_a_full_run_between_incremental_ones_leads_to_no_row_being_stored_twice(spark, places):
     for number, merge in enumerate([merge_unread, merge_into_silver, merge_unread]):
         merge(read_bronze(spark, add_file(places.bronze, BRONZE_EVENTS, journey(number))), places.silver)

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from tillflow.functions.utc import utc_day
 from tillflow.schemas import BRONZE_EVENTS, POSITION
 from tillflow.sources import files
-from tillflow.sources.bronze import INGEST_DATE, read_whole_bronze
+from tillflow.sources.bronze import (
+    INGEST_DATE,
+    BronzeFiles,
+    bronze_reader,
+    declared_columns,
+    read_whole_bronze,
+    write_days,
+)
 from tillflow.sources.scratch import new_folder
 from tillflow.sources.tables import locate
 
@@ -34,25 +41,47 @@ class Fingerprint(NamedTuple):
     checksum: Decimal
 
 
-def compact_bronze(spark: SparkSession, bronze: str, target: str, file_bytes: int = DEFAULT_FILE_BYTES) -> None:
+def compact_bronze(
+    spark: SparkSession, bronze: str, target: str, file_bytes: int = DEFAULT_FILE_BYTES, sink_format: str = "parquet"
+) -> None:
     """Copy ``bronze`` to the new location ``target``, in files of about ``file_bytes`` or less.
 
     The copy gets its name only after it is verified, so readers that switch to ``target`` find either
-    nothing or all rows. The source is left as it is.
+    nothing or all rows. The source is left as it is, and whatever it receives later is not in the copy.
     """
     if files.exists(spark, target):
         raise FileExistsError(f"{target} already exists")
-    source = read_whole_bronze(spark, bronze).withColumn(INGEST_DATE, utc_day("ingested_at"))
+    draft = f"{target.rstrip('/')}-{uuid.uuid4().hex}.draft"
+    _write_verified(read_whole_bronze(spark, bronze, sink_format), draft, file_bytes, sink_format)
+    files.publish(spark, draft, target)
+
+
+def compact_in_service(
+    spark: SparkSession, bronze: str, file_bytes: int = DEFAULT_FILE_BYTES, sink_format: str = "parquet"
+) -> None:
+    """Put a few large files in the place of all that the ingest has committed since the last compaction.
+
+    The ingest may keep running. Readers of ``bronze`` get the verified copies together with any later files, and the
+    small files stay on disk until retention removes them.
+    """
+    stored = BronzeFiles.at(spark, bronze, sink_format)
+    if small := stored.ingested():
+        with stored.replacing(small) as folder:
+            _write_verified(stored.whole_rows(small), folder, file_bytes, sink_format)
+
+
+def _write_verified(rows: DataFrame, folder: str, file_bytes: int, sink_format: str) -> None:
+    source = rows.withColumn(INGEST_DATE, utc_day("ingested_at"))
     expected = daily_fingerprints(source)
-    bytes_per_row = files.size_in_bytes(spark, bronze) / max(sum(day.rows for day in expected.values()), 1)
-    file_counts = {day: math.ceil(found.rows * bytes_per_row / file_bytes) for day, found in expected.items()}
+    (size,) = rows.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()
+    all_rows = sum(day.rows for day in expected.values())
+    file_counts = {day: math.ceil(found.rows / all_rows * size / file_bytes) for day, found in expected.items()}
 
-    draft = f"{target.rstrip('/')}-{uuid.uuid4().hex}.draft"
     laid_out = _one_task_per_file(source, file_counts).sortWithinPartitions(INGEST_DATE, *POSITION)
-    laid_out.write.partitionBy(INGEST_DATE).parquet(draft)
-    if daily_fingerprints(spark.read.schema(source.schema).parquet(draft)) != expected:
-        raise CopyMismatch(f"{draft} does not hold the rows of {bronze}")
-    files.publish(spark, draft, target)
+    write_days(laid_out, folder, sink_format)
+    copy = bronze_reader(rows.sparkSession, sink_format).schema(source.schema).load(folder)
+    if daily_fingerprints(copy) != expected:
+        raise CopyMismatch(f"{folder} does not hold the rows that were to be compacted")
 
 
 def daily_fingerprints(rows: DataFrame) -> dict[date, Fingerprint]:
@@ -75,9 +104,9 @@ def _one_task_per_file(rows: DataFrame, file_counts: Mapping[date, int]) -> Data
     return rows.withColumn("_task", task).repartitionById(sum(file_counts.values()), "_task").drop("_task")
 
 
-def layout_report(spark: SparkSession, bronze: str) -> DataFrame:
-    """Return the rows, distinct positions and files of each ingestion day's folder."""
-    stored = spark.read.schema(f"{BRONZE_EVENTS.ddl}, {INGEST_DATE} date").parquet(bronze)
+def layout_report(spark: SparkSession, bronze: str, sink_format: str = "parquet") -> DataFrame:
+    """Return the rows, distinct positions and files of each ingestion day."""
+    stored = declared_columns(spark, bronze, sink_format).withColumn(INGEST_DATE, utc_day("ingested_at"))
     rows = stored.groupBy(INGEST_DATE).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(*POSITION).alias("positions"),

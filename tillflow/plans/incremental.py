@@ -16,14 +16,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.utc import utc_day, utc_midnight
+from tillflow.functions.utc import utc_midnight
 from tillflow.layers.silver import ROUTES, Route, clean_events, typed_rows
 from tillflow.operators.bloom import rows_matching
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, DELIVERY_ORDER, SILVER_TABLES, Table
 from tillflow.session import concurrently
-from tillflow.sources.bronze import INGEST_DATE, read_bronze
+from tillflow.sources.bronze import read_bronze
 from tillflow.sources.merging import stage_append, stage_upsert
+from tillflow.sources.progress import unread_rows
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
 from tillflow.sources.tables import locate, open_silver, scratch_store
@@ -71,24 +72,17 @@ def stage_new_events(store: TableStore, bronze_rows: DataFrame, routes: Sequence
         return baselines + concurrently(store.spark, lambda write: write(), writes)
 
 
-def merge_unread(bronze: DataFrame, silver: str, before: datetime | None = None) -> TableStore:
-    """Merge the bronze rows ingested since the last run, or only those ingested ``before`` a time.
+def merge_unread(
+    bronze: DataFrame, silver: str, before: datetime | None = None, sink_format: str = "parquet"
+) -> TableStore:
+    """Merge the files behind ``bronze`` that no earlier run has read, or only their rows ingested ``before`` a time.
 
-    The tables and the point reached are one commit. This relies on later batches of the ingest having
-    a later ``ingested_at``.
+    The tables and the list of the files read are one commit. A file that compaction wrote is read once more,
+    which changes nothing.
     """
-    store, unread = open_silver(bronze.sparkSession, silver), bronze
-    if "ingested_through" in store.notes:
-        reached = f"timestamp_micros({store.notes['ingested_through']})"
-        unread = unread.where(f"ingested_at > {reached}")
-        if INGEST_DATE in unread.columns:
-            unread = unread.where(F.col(INGEST_DATE) >= utc_day(reached))
-    if before:
-        unread = unread.where(F.col("ingested_at") < before)
-
-    (newest,) = unread.selectExpr("unix_micros(max(ingested_at))").first()
-    if newest is not None:
-        store.commit(*stage_new_events(store, unread), ingested_through=newest)
+    store = open_silver(bronze.sparkSession, silver)
+    if unread := unread_rows(store, bronze, sink_format, before):
+        store.commit(*stage_new_events(store, unread.rows), unread.progress)
     return store
 
 

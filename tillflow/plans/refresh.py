@@ -56,6 +56,7 @@ def refresh(
     gold: str,
     *,
     incremental: bool = False,
+    sink_format: str = "parquet",
     on_commit: OnCommit | None = None,
 ) -> Refresh:
     """The hourly run: check bronze, merge silver, rebuild gold, and test before publishing.
@@ -65,9 +66,9 @@ def refresh(
     bronze, tells ``on_commit`` of each table, and rebuilds the marts. An ``incremental`` run gives the
     same tables from only what was ingested since the last one.
     """
-    events = read_bronze(spark, bronze)
+    events = read_bronze(spark, bronze, sink_format)
     if incremental:
-        merged = merge_unread(events, silver)
+        merged = merge_unread(events, silver, sink_format=sink_format)
         return Refresh(events, merged, update_gold(merged, gold))
     merged = merge_into_silver(events, silver, on_commit=on_commit).after
     return Refresh(events, merged, build_gold(Silver.stored_in(merged), gold))

@@ -29,12 +29,12 @@ OUTAGE_PERCENT = 20
 MIN_USUAL_DELIVERIES = 10
 
 
-def bronze_readiness(spark: SparkSession, location: str) -> DataFrame:
+def bronze_readiness(spark: SparkSession, location: str, sink_format: str = "parquet") -> DataFrame:
     """Raise ``BronzeNotReady`` if bronze has no files; otherwise return its size and its latest times.
 
     Old data still counts as ready, so watch the times to notice an ingest that has stopped.
     """
-    bronze = read_bronze(spark, location)
+    bronze = read_bronze(spark, location, sink_format)
     return bronze.selectExpr(
         "true AS ready",
         f"{files.count_behind(bronze)}L AS data_files",

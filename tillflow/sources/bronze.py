@@ -1,22 +1,107 @@
-"""Reading a bronze location, and checking that there is something to read."""
+"""Reading a bronze location, and checking that there is something to read.
+
+The ingest owns the files that it wrote and its log of them, so other jobs never touch either. To compact or erase
+rows, they add a folder below ``_rewritten`` with new files and a list of the files that those stand in for.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 from tillflow.schemas import BRONZE_EVENTS
 from tillflow.sources import files
-from tillflow.sources.tables import read_files
 
 # Bronze keeps one folder per UTC day of ingestion, named by this column.
 INGEST_DATE = "ingest_date"
 
+# The formats that bronze can have, with the options under which every value survives writing and reading.
+SINK_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    "delta": {"mergeSchema": "true"},
+}
+
+_WHOLE_ROW = f"{BRONZE_EVENTS.ddl}, raw_json string"
+
 
 class BronzeNotReady(RuntimeError):
     """The bronze location is missing or holds no data."""
 
 
-def read_bronze(spark: SparkSession, location: str) -> DataFrame:
+@dataclass(frozen=True)
+class BronzeFiles:
+    """The files of a bronze location at one moment: the ``current`` ones, and those that have been ``replaced``."""
+
+    spark: SparkSession
+    location: str
+    sink_format: str
+    current: list[str]
+    replaced: list[str]
+    rewrites: int
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str, sink_format: str = "parquet") -> BronzeFiles:
+        location = files.qualified(spark, location)
+        rewrites = _rewrites(spark, location)
+        lists = (files.read_text(spark, f"{folder}/_replaces") for folder in rewrites)
+        replaced = {f"{location}/{name}" for text in lists for name in text.splitlines()}
+        reader = bronze_reader(spark, sink_format).schema(BRONZE_EVENTS.ddl)
+        listed = {path for folder in (location, *rewrites) for path in files.paths_behind(reader.load(folder))}
+        return cls(spark, location, sink_format, sorted(listed - replaced), sorted(replaced), len(rewrites))
+
+    def ingested(self) -> list[str]:
+        """Return the current files that are still as the ingest wrote them."""
+        return [path for path in self.current if not path.startswith(f"{self.location}/_rewritten/")]
+
+    def whole_rows(self, paths: Collection[str]) -> DataFrame:
+        """Return every column of some files; rows from before a column read it as null."""
+        return _with_all_columns(self.spark, list(map(files.glob_literal, paths)), self.sink_format)
+
+    @contextmanager
+    def replacing(self, paths: Collection[str]) -> Iterator[str]:
+        """Yield a new folder to write to. When the block ends, its files take the place of ``paths`` all at once.
+
+        That fails if another job has replaced any files since these were listed.
+        """
+        if files.is_file(self.spark, self.location) or files.is_delta(self.spark, self.location):
+            raise ValueError(f"{self.location} is no folder of plain files, so its files cannot be replaced")
+        draft = f"{self.location}/_rewritten/{uuid.uuid4().hex}.draft"
+        yield draft
+        names = (path.removeprefix(f"{self.location}/") for path in paths)
+        files.write_text(self.spark, f"{draft}/_replaces", "\n".join(names))
+        files.publish(self.spark, draft, f"{self.location}/_rewritten/{self.rewrites + 1:010d}")
+
+    def unused(self) -> list[str]:
+        """Return the replaced files that are still there, and the folders of unfinished rewrites."""
+        folders = {path.rpartition("/")[0] for path in self.replaced} | {f"{self.location}/_rewritten"}
+        present = {f"{folder}/{name}" for folder in folders for name in files.children(self.spark, folder)}
+        return sorted(present.intersection(self.replaced) | {path for path in present if path.endswith(".draft")})
+
+
+def bronze_reader(spark: SparkSession, sink_format: str) -> DataFrameReader:
+    return spark.read.format(sink_format).options(**format_options(sink_format))
+
+
+def format_options(sink_format: str) -> dict[str, str]:
+    if sink_format not in SINK_FORMATS:
+        raise ValueError(f"The bronze format must be one of {', '.join(SINK_FORMATS)}, not {sink_format!r}")
+    return SINK_FORMATS[sink_format]
+
+
+def write_days(rows: DataFrame, folder: str, sink_format: str) -> None:
+    """Write rows that have an ``ingest_date`` into a new folder, laid out as the ingest does."""
+    rows.write.format(sink_format).options(**format_options(sink_format)).partitionBy(INGEST_DATE).save(folder)
+
+
+def read_bronze(spark: SparkSession, location: str, sink_format: str = "parquet") -> DataFrame:
     """Return the declared columns of bronze, as committed at this moment.
 
     The list of files is fixed now, so every use of the result sees the same rows while the ingest
@@ -24,20 +109,47 @@ def read_bronze(spark: SparkSession, location: str) -> DataFrame:
     """
     if not files.exists(spark, location):
         raise BronzeNotReady(f"The bronze location {location} does not exist; start the ingest first")
-    bronze = read_files(spark, location, BRONZE_EVENTS)
+    bronze = declared_columns(spark, location, sink_format)
     if not files.count_behind(bronze):
         raise BronzeNotReady(f"The bronze location {location} holds no data files")
     return bronze
 
 
-def read_whole_bronze(spark: SparkSession, location: str) -> DataFrame:
+def declared_columns(spark: SparkSession, location: str, sink_format: str = "parquet") -> DataFrame:
+    """Like ``read_bronze``, but a location without files has no rows."""
+    if files.is_delta(spark, location):
+        return spark.read.format("delta").load(location).to(BRONZE_EVENTS.schema)
+    return bronze_reader(spark, sink_format).schema(BRONZE_EVENTS.ddl).load(_sources(spark, location, sink_format))
+
+
+def read_whole_bronze(spark: SparkSession, location: str, sink_format: str = "parquet") -> DataFrame:
     """Return every column that was ever written to bronze; rows from before a column read it as null.
 
-    This opens the footer of every file, so jobs that need only declared columns use ``read_bronze``.
+    This opens every file, so jobs that need only declared columns use ``read_bronze``.
     """
     if files.is_delta(spark, location):
         return spark.read.format("delta").load(location)
-    declared = spark.read.schema(f"{BRONZE_EVENTS.ddl}, raw_json string").parquet(location)
+    return _with_all_columns(spark, _sources(spark, location, sink_format), sink_format)
+
+
+def _with_all_columns(spark: SparkSession, sources: list[str], sink_format: str) -> DataFrame:
+    declared = bronze_reader(spark, sink_format).schema(_WHOLE_ROW).load(sources)
     if not files.count_behind(declared):
         return declared
-    return spark.read.option("mergeSchema", True).parquet(location).drop(INGEST_DATE)
+    found = bronze_reader(spark, sink_format).option("mergeSchema", True).load(sources)
+    if sink_format == "json":
+        # JSON states no types, so only those of added columns are left to be inferred.
+        added = found.drop(*declared.columns).schema
+        found = bronze_reader(spark, sink_format).schema(StructType([*declared.schema, *added])).load(sources)
+    return found.drop(INGEST_DATE)
+
+
+def _sources(spark: SparkSession, location: str, sink_format: str) -> list[str]:
+    if not _rewrites(spark, location):
+        return [location]
+    return list(map(files.glob_literal, BronzeFiles.at(spark, location, sink_format).current))
+
+
+def _rewrites(spark: SparkSession, location: str) -> list[str]:
+    names = [] if files.is_file(spark, location) else files.children(spark, f"{location}/_rewritten")
+    return [f"{location}/_rewritten/{name}" for name in names if re.fullmatch(r"\d+", name)]

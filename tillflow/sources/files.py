@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,12 @@ def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """Return a location as an absolute path with its scheme."""
+    system, path = resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = resolve(spark, location)
     return system.exists(path)
@@ -60,6 +67,17 @@ def count_behind(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def paths_behind(rows: DataFrame) -> list[str]:
+    """Return the files that a DataFrame reads, in the form of ``qualified``."""
+    listed = rows.sparkSession._jvm.java.util.Arrays.toString(rows._jdf.inputFiles())[1:-1]
+    return [path_of(uri) for uri in listed.split(", ") if uri]
+
+
+def path_of(uri: str) -> str:
+    """Turn a URI, as Spark reports files, into the form of ``qualified``."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, path = resolve(spark, folder)
     system.mkdirs(path)

@@ -131,8 +131,7 @@ class TableStore:
 
     def stage_clone(self, table: Table, source: str) -> Staged:
         """Adopt existing Parquet data as a writable table. It is copied by the first merge, never changed."""
-        system, path = files.resolve(self.spark, source)
-        return Staged(table.name, {UNDATED: [system.makeQualified(path).toString()]})
+        return Staged(table.name, {UNDATED: [files.qualified(self.spark, source)]})
 
     def preview(self, *staged: Staged) -> TableStore:
         """Return the store as it would be after a commit, in order to read what is staged."""

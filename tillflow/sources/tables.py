@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, SILVER_TABLES, TOPIC_MESSAGES, Table
 from tillflow.sources import files, scratch
+from tillflow.sources.bronze import declared_columns
 from tillflow.sources.store import STORED_DAY, Staged, TableStore
 
 
@@ -104,7 +105,10 @@ def scratch_store(spark: SparkSession, data_dir: str, label: str, cloning: Itera
 def _current_rows(store: TableStore, table: Table) -> DataFrame:
     if store.has(table):
         return store.read_dated(table)
-    return read_files(store.spark, _files_or_error(store, table), table)
+    location = _files_or_error(store, table)
+    if table == BRONZE_EVENTS:
+        return declared_columns(store.spark, location)
+    return read_files(store.spark, location, table)
 
 
 def _files_or_error(store: TableStore, table: Table) -> str:

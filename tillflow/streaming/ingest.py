@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.utc import utc_day
 from tillflow.layers.bronze import bronze_rows
 from tillflow.schemas import EVENT_FIELDS
-from tillflow.sources.bronze import INGEST_DATE, read_whole_bronze
+from tillflow.sources.bronze import INGEST_DATE, format_options, read_whole_bronze
 from tillflow.sources.scratch import new_folder
 from tillflow.sources.topic import Starting, Topic, exported_topic
 from tillflow.streaming.live import UNTIL_DRAINED, UNTIL_STOPPED, Trigger, start
@@ -25,17 +25,20 @@ def start_ingest(
     fields: Mapping[str, str] = EVENT_FIELDS,
     starting: Starting = "earliest",
     trigger: Trigger = UNTIL_STOPPED,
+    sink_format: str = "parquet",
 ) -> StreamingQuery:
     """Parse the topic's messages and append them all to ``bronze``, resent and unreadable ones included.
 
     A restart resumes from ``progress``. Spark's file sink logs the files of each finished batch, so
     readers never see a batch that was interrupted, and it is written again. To add columns, restart
-    with more ``fields``; rows that are already stored stay as they are.
+    with more ``fields``; rows that are already stored stay as they are. Readers must be given the
+    same ``sink_format``.
     """
     rows = bronze_rows(topic.stream(spark, progress, starting), fields)
     writer = (
         rows.withColumn(INGEST_DATE, utc_day("ingested_at"))
-        .writeStream.format("parquet")
+        .writeStream.format(sink_format)
+        .options(**format_options(sink_format))
         .partitionBy(INGEST_DATE)
         .option("path", bronze)
     )
@@ -50,10 +53,11 @@ def drain_topic(
     *,
     fields: Mapping[str, str] = EVENT_FIELDS,
     starting: Starting = "earliest",
+    sink_format: str = "parquet",
 ) -> None:
     """Run the ingest until it has stored what the topic holds now."""
-    query = start_ingest(spark, topic, bronze, progress, fields=fields, starting=starting, trigger=UNTIL_DRAINED)
-    query.awaitTermination()
+    options = {"fields": fields, "starting": starting, "sink_format": sink_format}
+    start_ingest(spark, topic, bronze, progress, trigger=UNTIL_DRAINED, **options).awaitTermination()
 
 
 def query_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
