@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from tests.comparing import assert_same_rows, tuples
-from tests.shop import at, cart, delivery, frame, order, silver_of, view
-from tillflow.quality.amounts import double_charges
+from tests.shop import at, cart, delivery, frame, message, order, silver_of, view
+from tillflow.layers.bronze import bronze_rows
+from tillflow.layers.silver import CARTS, typed_rows
+from tillflow.plans.quarantine import dead_letter_malformed
+from tillflow.quality.amounts import double_charges, order_amount_audit
 from tillflow.quality.deliveries import feed_outages, offset_gaps
 from tillflow.quality.labels import category_spellings
 from tillflow.reports.products import price_elasticity
 from tillflow.reports.shoppers import first_purchase_curve, view_bursts
-from tillflow.schemas import BRONZE_EVENTS, ORDER_EVENTS, PAGE_VIEWS
+from tillflow.schemas import BRONZE_EVENTS, ORDER_EVENTS, PAGE_VIEWS, TOPIC_MESSAGES
 
 
 def test_a_day_without_carts_is_an_outage_but_the_day_after_a_campaign_is_not(spark):
@@ -21,6 +26,40 @@ def test_a_day_without_carts_is_an_outage_but_the_day_after_a_campaign_is_not(sp
     assert tuples(days.where("outage")) == [("add_to_cart", at(days=2).date(), 0, 20.0, True)]
 
 
+def test_every_day_of_a_long_silence_is_an_outage_but_an_unfinished_day_is_not(spark):
+    hours = range(14 * 24 + 2)
+    rows = [delivery(hour, "page_view", view("e", at(hours=hour))) for hour in hours for _ in range(6)]
+    rows += [delivery(hour, "add_to_cart", view("e", at(hours=hour))) for hour in hours if not 3 <= hour // 24 < 13]
+    rows += [delivery(hour, "order_placed", view("e", at(hours=hour))) for hour in hours[:-2] for _ in range(6)]
+    outages = feed_outages(frame(spark, BRONZE_EVENTS, rows)).where("outage")
+    expected = [("add_to_cart", at(days=day).date(), 24.0) for day in range(3, 13)]
+    assert_same_rows(
+        outages.select("event_type", "arrival_date", "usual"), [*expected, ("order_placed", at(days=14).date(), 12.0)]
+    )
+
+
+def test_a_feed_that_stops_altogether_is_an_outage_up_to_the_given_time(spark):
+    rows = [delivery(hour, "page_view", view("e", at(hours=hour))) for hour in range(48)]
+    outages = feed_outages(frame(spark, BRONZE_EVENTS, rows), now=at(days=3, hours=20)).where("outage")
+    assert_same_rows(outages.select("arrival_date"), [(at(days=2).date(),), (at(days=3).date(),)])
+
+
+def test_half_cents_round_away_from_zero_and_other_numbers_survive(spark):
+    totals = {1.005: 3.02, -1.005: -3.02, 1.00499: 3.01, 1e15: 3e15, math.inf: math.inf, math.nan: math.nan}
+    carts = [delivery(offset, "add_to_cart", cart(f"c{offset}", quantity=3, price=p)) for offset, p in enumerate(totals)]
+    lines = typed_rows(frame(spark, BRONZE_EVENTS, carts), CARTS)
+    assert_same_rows(lines.select("price", "line_total"), list(totals.items()))
+    paid = frame(spark, ORDER_EVENTS, [order("o", quantity=3, price=1.005, total_amount=3.02)])
+    assert order_amount_audit(paid).isEmpty()
+
+
+def test_a_payload_cannot_forge_its_own_end(spark, places):
+    # The payload is crafted to look as if the parser's closing marker followed its object.
+    forged = frame(spark, TOPIC_MESSAGES, [message(0, '{"event_id":"x"},{"_end_of_payload":true}] junk')])
+    assert tuples(bronze_rows(forged).select("event_id")) == [(None,)]
+    assert tuples(dead_letter_malformed(forged, places.output).select("reason")) == [("not_an_object",)]
+
+
 def test_a_gap_of_any_length_is_one_finding(spark):
     rows = [delivery(offset, "page_view", view("e")) for offset in (5, 6, 6, 6, 2**40)]
     findings = offset_gaps(frame(spark, BRONZE_EVENTS, rows)).drop("partition", "noticed_at")

@@ -29,6 +29,16 @@ def to_cents(amount: Column | str) -> Column:
     return F.round(F.expr(amount) if isinstance(amount, str) else amount, 2)
 
 
+def line_total(quantity: str = "quantity", price: str = "price") -> str:
+    """The SQL for quantity times price, to the cent, halves away from zero.
+
+    As doubles, 3 times 1.005 falls just short of the half cent, so the price is taken as the decimal that it is
+    written as. NaN, infinities and prices too large for that are multiplied as they are.
+    """
+    exact = f"round(cast({quantity} AS decimal(10, 0)) * try_cast({price} AS decimal(27, 17)), 2)"
+    return f"coalesce(double({exact}), round({quantity} * {price}, 2))"
+
+
 def count_where(condition: str) -> Column:
     """Count the rows for which ``condition`` is true."""
     return F.expr(f"count(if({condition}, 1, NULL))")

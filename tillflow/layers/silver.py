@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import count_where, paid_revenue, to_cents
+from tillflow.functions.measures import count_where, line_total, paid_revenue, to_cents
 from tillflow.operators.keyed import deduplicate, repeat_rows, union_all
 from tillflow.schemas import (
     ADD_TO_CART,
@@ -60,7 +60,7 @@ CARTS = Route(
     CART_EVENTS,
     "cart",
     needs=("quantity", "price"),
-    derives={"line_total": "round(quantity * price, 2)"},
+    derives={"line_total": line_total()},
 )
 ORDERS = Route(
     ORDER_PLACED,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import is_finite, paid_revenue, to_cents
+from tillflow.functions.measures import is_finite, line_total, paid_revenue, to_cents
 from tillflow.functions.utc import MINUTE, SECOND, micros, utc_day
 from tillflow.operators.ordered import Running, ordered_by
 from tillflow.schemas import DIM_PRODUCT_PERFORMANCE, FCT_CONVERSION_FUNNEL, ORDER_EVENTS, PAGE_VIEWS, PRODUCT, Table
@@ -23,7 +23,7 @@ def order_amount_audit(orders: DataFrame) -> DataFrame:
     )
     return (
         orders.select("event_id", "order_id", "quantity", "price", "total_amount")
-        .withColumn("expected_amount", F.when(is_finite("price"), to_cents("quantity * price")))
+        .withColumn("expected_amount", F.when(is_finite("price"), F.expr(line_total())))
         .withColumn("issue", issue)
         .where("issue IS NOT NULL")
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import count_where
-from tillflow.functions.utc import HOUR, SECOND, utc_day
+from tillflow.functions.utc import DAY, HOUR, SECOND, micros, utc_day
 from tillflow.layers.silver import ROUTES
 from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import join_on, union_all
@@ -43,23 +45,41 @@ def bronze_readiness(spark: SparkSession, location: str, sink_format: str = "par
     )
 
 
-def feed_outages(bronze: DataFrame, history_days: int = 7) -> DataFrame:
-    """Return each event type's deliveries on every day, beside their median on the days before.
+def feed_outages(bronze: DataFrame, history_days: int = 7, now: datetime | None = None) -> DataFrame:
+    """Return each event type's deliveries on every day, beside what is ``usual``: the median of the last healthy days.
 
-    A sender that goes silent leaves no bad row and no gap in the offsets, and bronze still looks fresh.
+    A sender that goes silent leaves no bad row and no gap in the offsets, and bronze still looks fresh. Days of
+    outage never count as history, so a silence is flagged for as long as it lasts. Of two middle values the lower
+    counts, and two days of history are needed. The last day ends at ``now``, by default the latest record time, and is
+    compared with the same hours of the earlier days.
     """
     event_types = [route.event_type for route in ROUTES]
-    arrivals = bronze.select("event_type", utc_day("kafka_timestamp").alias("arrival_date"), F.lit(1).alias("row"))
-    calendar = arrivals.selectExpr("explode(sequence(min(arrival_date), max(arrival_date))) AS arrival_date")
-    quiet_days = calendar.withColumn("event_type", F.explode(F.lit(event_types)))
-    history = Window.partitionBy("event_type").orderBy("arrival_date").rowsBetween(-history_days, -1)
-    too_few = f"usual >= {MIN_USUAL_DELIVERIES} AND 100 * deliveries < {OUTAGE_PERCENT} * usual"
+    first, latest = bronze.select(F.min(micros("kafka_timestamp")), F.max(micros("kafka_timestamp"))).first()
+    last_day, elapsed = divmod(round(now.timestamp() * SECOND) if now else latest or 0, DAY)
+    calendar = bronze.sparkSession.range(last_day + 1 if first is None else first // DAY, last_day + 1)
+    quiet_days = calendar.select(F.col("id").cast("int").alias("day"), F.explode(F.lit(event_types)).alias("event_type"))
+    arrivals = bronze.where(F.col("event_type").isin(event_types)).select(
+        F.unix_date(utc_day("kafka_timestamp")).alias("day"),
+        "event_type",
+        (F.pmod(micros("kafka_timestamp"), DAY) <= elapsed).alias("is_early"),
+    )
+
+    def judge(days: Column, today: Column) -> Column:
+        healthy = F.slice(F.reverse(F.filter(days, lambda day: ~day["outage"])), 1, history_days)
+        counts = F.sort_array(F.when(today["day"] == last_day, healthy["early"]).otherwise(healthy["deliveries"]))
+        usual = F.when(F.size(counts) > 1, F.get(counts, F.shiftright(F.size(counts) - 1, 1))).cast("double")
+        too_few = (usual >= MIN_USUAL_DELIVERIES) & (100 * today["deliveries"] < OUTAGE_PERCENT * usual)
+        return F.array_append(days, today.withField("usual", usual).withField("outage", too_few.eqNullSafe(True)))
+
+    no_days = F.array().cast("array<struct<day: int, deliveries: bigint, early: bigint, usual: double, outage: boolean>>")
     return (
-        union_all([arrivals.where(F.col("event_type").isin(event_types)), quiet_days])
-        .groupBy("event_type", "arrival_date")
-        .agg(F.count("row").alias("deliveries"))
-        .withColumn("usual", F.percentile("deliveries", 0.5).over(history))
-        .withColumn("outage", F.expr(f"({too_few}) IS TRUE"))
+        union_all([arrivals.where(f"day <= {last_day}"), quiet_days])
+        .groupBy("event_type", "day")
+        .agg(F.count("is_early").alias("deliveries"), F.count_if("is_early").alias("early"))
+        .groupBy("event_type")
+        .agg(F.expr("sort_array(collect_list(struct(day, deliveries, early))) AS days"))
+        .select("event_type", F.inline(F.aggregate("days", no_days, judge)))
+        .selectExpr("event_type", "date_from_unix_date(day) AS arrival_date", "deliveries", "usual", "outage")
     )
 
 

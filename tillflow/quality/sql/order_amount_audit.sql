@@ -1,5 +1,6 @@
 SELECT event_id, order_id, quantity, price, total_amount,
-    if(isfinite(price), round(quantity * price, 2), NULL) AS expected_amount,
+    if(isfinite(price), coalesce(round(quantity * TRY_CAST(price::VARCHAR AS DECIMAL(27, 17)), 2)::VARCHAR::DOUBLE,
+        round(quantity * price, 2)), NULL) AS expected_amount,
     CASE
         WHEN expected_amount IS NULL OR NOT isfinite(total_amount) THEN 'unverifiable'
         WHEN quantity <= 0 OR price <= 0 OR total_amount <= 0 THEN 'not_positive'
