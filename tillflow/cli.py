@@ -5,27 +5,41 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
+from typing import Any
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.catalog import named_queries
+from tillflow.layers.marts import all_marts
 from tillflow.layers.silver import CARTS, ORDERS, ROUTES, VIEWS, require_fields, typed_rows
 from tillflow.layers.staging import publish_staging, staging_frames
 from tillflow.learning.recommendations import store_recommendations
 from tillflow.learning.scoring import PREDICTORS
-from tillflow.plans.compaction import DEFAULT_FILE_BYTES, compact_bronze, layout_report
+from tillflow.plans.compaction import DEFAULT_FILE_BYTES, compact_bronze, compact_in_service, layout_report
+from tillflow.plans.erasure import Lake, erase_shoppers
 from tillflow.plans.gold import register_marts, run_gold
 from tillflow.plans.incremental import merge_unread
 from tillflow.plans.quarantine import dead_letter_malformed, quarantine_rejected
 from tillflow.plans.refresh import Refresh, refresh, replay, topic_to_gold
+from tillflow.plans.refunds import merge_refunds
+from tillflow.plans.repair import replay_repairs
 from tillflow.plans.restatement import restate_funnel, store_funnel
 from tillflow.plans.silver import adopt_silver, run_silver
-from tillflow.quality.checks import STAGING_CHECKS, run_checks
+from tillflow.quality.checks import STAGING_CHECKS, Check, run_checks
+from tillflow.quality.declared import read_checks
 from tillflow.quality.deliveries import bronze_readiness
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL, EVENT_FIELDS
 from tillflow.session import build_session
-from tillflow.sources.bronze import BronzeNotReady, read_bronze, read_whole_bronze
+from tillflow.sources.bronze import (
+    SINK_FORMATS,
+    BronzeFiles,
+    BronzeNotReady,
+    format_options,
+    read_bronze,
+    read_whole_bronze,
+)
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import TableStore
 from tillflow.sources.tables import read_silver
@@ -58,24 +72,21 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
 def ingest_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the topic's messages to bronze."""
-    fields = EVENT_FIELDS | dict(args.field)
-    query = start_ingest(
-        spark, _topic(args), args.bronze, args.progress, fields=fields, starting=args.starting, trigger=_trigger(args)
-    )
-    query.awaitTermination()
+    options = {"fields": EVENT_FIELDS | dict(args.field), "starting": args.starting, "sink_format": args.format}
+    start_ingest(spark, _topic(args), args.bronze, args.progress, trigger=_trigger(args), **options).awaitTermination()
 
 
 def readiness_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check that bronze holds data, and show how fresh it is."""
-    _show(bronze_readiness(spark, args.bronze))
+    _show(bronze_readiness(spark, args.bronze, args.format))
 
 
 def silver_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean bronze and merge it into the silver tables."""
     if args.incremental:
-        merge_unread(read_bronze(spark, args.bronze), args.silver)
+        merge_unread(read_bronze(spark, args.bronze, args.format), args.silver, sink_format=args.format)
     else:
-        run = run_silver(spark, args.bronze, args.silver)
+        run = run_silver(spark, args.bronze, args.silver, sink_format=args.format)
         _show(run.summary())
         _show(run.merge_report())
 
@@ -87,31 +98,52 @@ def adopt_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def gold_command(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild the marts, and publish them if the data tests pass."""
-    run = run_gold(spark, args.silver, args.gold, () if args.skip_tests else STAGING_CHECKS)
+    run = run_gold(spark, args.silver, args.gold, () if args.skip_tests else _checks(spark, args), args.namespace)
     _show(run.verdicts)
     return SUCCESS if run.published else CHECKS_FAILED
 
 
 def check_command(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run the data tests on the silver tables."""
-    with cached(run_checks(staging_frames(read_silver(spark, args.silver)))) as verdicts:
+    """Run the data tests on the silver tables, and on the marts that they would give."""
+    silver = read_silver(spark, args.silver)
+    relations = staging_frames(silver) | {mart.name: rows for mart, rows in all_marts(silver).items()}
+    with cached(run_checks(relations, _checks(spark, args))) as verdicts:
         _show(verdicts)
         return SUCCESS if verdicts.where("should_error").isEmpty() else CHECKS_FAILED
 
 
 def refresh_command(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check bronze, merge silver, rebuild gold and test it."""
-    return _reported(refresh(spark, args.bronze, args.silver, args.gold, incremental=args.incremental))
+    options = _refresh_options(spark, args)
+    return _reported(refresh(spark, args.bronze, args.silver, args.gold, incremental=args.incremental, **options))
 
 
 def replay_command(spark: SparkSession, args: argparse.Namespace) -> int:
     """Rebuild silver and gold from bronze alone, into empty locations."""
-    return _reported(replay(spark, args.bronze, args.silver, args.gold))
+    return _reported(replay(spark, args.bronze, args.silver, args.gold, **_refresh_options(spark, args)))
 
 
 def run_command(spark: SparkSession, args: argparse.Namespace) -> int:
     """Ingest the topic's backlog, then refresh."""
-    return _reported(topic_to_gold(spark, _topic(args), args.bronze, args.progress, args.silver, args.gold))
+    locations = args.bronze, args.progress, args.silver, args.gold
+    return _reported(topic_to_gold(spark, _topic(args), *locations, **_refresh_options(spark, args)))
+
+
+def repair_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair the messages that senders got wrong in known ways, and merge them into silver."""
+    replay_repairs(spark, args.bronze, args.silver, sink_format=args.format)
+
+
+def refunds_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge orders and refunds into silver, and report daily revenue net of refunds."""
+    _deliver(merge_refunds(spark, args.bronze, args.silver, args.format), args.output)
+
+
+def erase_command(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase shoppers from all layers, and list the superseded paths that must then be removed."""
+    who = spark.read.parquet(args.users) if args.users else timedelta(days=args.inactive_days)
+    for path in erase_shoppers(Lake(spark, args.bronze, args.silver, args.gold, args.format, args.namespace), who):
+        print(path)
 
 
 def restate_command(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,18 +151,22 @@ def restate_command(spark: SparkSession, args: argparse.Namespace) -> None:
     silver = read_silver(spark, args.silver)
     if not TableStore(spark, args.output).has(DAILY_FUNNEL):
         store_funnel(silver, args.output)
-    _show(restate_funnel(silver, read_bronze(spark, args.bronze), args.output))
+    _show(restate_funnel(silver, read_bronze(spark, args.bronze, args.format), args.output))
 
 
 def compact_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy bronze into a few large files per ingestion day."""
-    compact_bronze(spark, args.bronze, args.output, args.file_bytes)
-    _show(layout_report(spark, args.output))
+    """Rewrite bronze as a few large files per ingestion day, beside the running ingest or as a copy."""
+    if args.output:
+        compact_bronze(spark, args.bronze, args.output, args.file_bytes, args.format)
+    else:
+        compact_in_service(spark, args.bronze, args.file_bytes, args.format)
+    _show(layout_report(spark, args.output or args.bronze, args.format))
 
 
 def quarantine_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the bronze rows that reach no silver table."""
-    _show(quarantine_rejected(read_whole_bronze(spark, args.bronze), args.output).groupBy("reason").count())
+    rejected = quarantine_rejected(read_whole_bronze(spark, args.bronze, args.format), args.output)
+    _show(rejected.groupBy("reason").count())
 
 
 def dead_letters_command(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,7 +177,7 @@ def dead_letters_command(spark: SparkSession, args: argparse.Namespace) -> None:
 def live_command(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a live table current from a stream of events."""
     job, routes = LIVE_JOBS[args.job]
-    events = stream_files(spark, args.events, BRONZE_EVENTS)
+    events = stream_files(spark, args.events, BRONZE_EVENTS, format_options(args.format), args.format)
     streams = [typed_rows(require_fields(events), route) for route in routes] or [events]
     job(*streams, args.output, _trigger(args)).awaitTermination()
 
@@ -175,9 +211,13 @@ def recommend_command(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def unused_command(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of a location that its current tables no longer use."""
-    for folder in TableStore(spark, args.location).unused_folders():
-        print(folder)
+    """List the folders that a location's current tables no longer use, or the replaced files of bronze."""
+    if args.bronze:
+        paths = BronzeFiles.at(spark, args.bronze, args.format).unused()
+    else:
+        paths = TableStore(spark, args.location).unused_folders()
+    for path in paths:
+        print(path)
 
 
 def sql_command(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -204,6 +244,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for location in locations:
             options.add_argument(f"--{location}", required=True, metavar="LOCATION")
+        if {"bronze", "events"} & {*locations} or run is unused_command:
+            options.add_argument("--format", choices=SINK_FORMATS, default="parquet", help="how bronze is stored")
         return options
 
     ingest = command("ingest", ingest_command, "bronze", "progress")
@@ -214,12 +256,19 @@ def build_parser() -> argparse.ArgumentParser:
     command("adopt", adopt_command, "views", "carts", "orders", "silver")
     gold = command("gold", gold_command, "silver", "gold")
     gold.add_argument("--skip-tests", action="store_true", help="publish without the data tests")
-    command("check", check_command, "silver")
+    check = command("check", check_command, "silver")
     hourly = command("refresh", refresh_command, "bronze", "silver", "gold")
-    command("replay", replay_command, "bronze", "silver", "gold")
+    rebuild = command("replay", replay_command, "bronze", "silver", "gold")
     whole_run = command("run", run_command, "bronze", "progress", "silver", "gold")
     command("restate", restate_command, "bronze", "silver", "output")
-    compact = command("compact", compact_command, "bronze", "output")
+    command("repair", repair_command, "bronze", "silver")
+    refunds = command("refunds", refunds_command, "bronze", "silver")
+    erase = command("erase", erase_command, "bronze", "silver", "gold")
+    whom = erase.add_mutually_exclusive_group(required=True)
+    whom.add_argument("--users", metavar="LOCATION", help="a Parquet table with the column user_id")
+    whom.add_argument("--inactive-days", type=int, metavar="DAYS", help="erase all who were not seen for longer")
+    compact = command("compact", compact_command, "bronze")
+    compact.add_argument("--output", metavar="LOCATION", help="write a copy here and leave bronze as it is")
     compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="target size of a file")
     command("quarantine", quarantine_command, "bronze", "output")
     dead_letters = command("dead-letters", dead_letters_command, "output")
@@ -232,7 +281,9 @@ def build_parser() -> argparse.ArgumentParser:
     train = command("train", train_command, "silver", "model")
     score = command("score", score_command, "silver", "model")
     command("recommend", recommend_command, "silver", "output")
-    command("unused", unused_command, "location")
+    unused = command("unused", unused_command).add_mutually_exclusive_group(required=True)
+    unused.add_argument("--location", help="a silver, gold or live location")
+    unused.add_argument("--bronze", metavar="LOCATION")
     sql = command("sql", sql_command)
     sql.add_argument("statement")
     sql.add_argument("--silver", metavar="LOCATION", help="where the staging views read")
@@ -244,9 +295,13 @@ def build_parser() -> argparse.ArgumentParser:
 
     for options in (merge, hourly):
         options.add_argument("--incremental", action="store_true", help="work only from the newly ingested rows")
+    for options in (gold, check, hourly, rebuild, whole_run):
+        options.add_argument("--checks", metavar="FILE", help="a TOML file of data tests, in place of the usual eight")
+    for options in (gold, hourly, rebuild, whole_run, erase):
+        options.add_argument("--namespace", help="give the staging views and marts lasting names here")
     for options in (train, score):
         options.add_argument("name", choices=PREDICTORS)
-    for options in (train, score, sql, query):
+    for options in (train, score, sql, query, refunds):
         options.add_argument("--output", metavar="LOCATION", help="write all rows here in place of showing the first")
     for options in (ingest, whole_run, dead_letters, live_silver):
         options.add_argument("--topic", required=True, help="a folder of message files, or a name with --brokers")
@@ -284,6 +339,14 @@ def _trigger(args: argparse.Namespace) -> Trigger:
     return UNTIL_DRAINED if args.drain else {"processingTime": args.every}
 
 
+def _checks(spark: SparkSession, args: argparse.Namespace) -> Sequence[Check]:
+    return read_checks(spark, args.checks) if args.checks else STAGING_CHECKS
+
+
+def _refresh_options(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
+    return {"sink_format": args.format, "checks": _checks(spark, args), "namespace": args.namespace}
+
+
 def _reported(run: Refresh) -> int:
     _show(run.report())
     return SUCCESS if run.ok else CHECKS_FAILED

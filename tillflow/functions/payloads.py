@@ -53,7 +53,7 @@ def _sole_object(text: str, object_type: str) -> Column:
     return F.transform(F.array(parsed), if_closed)[0]
 
 
-def json_type(variant: str) -> Column:
+def json_type(variant: Column | str) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
     return F.coalesce(names[F.substring_index(F.schema_of_variant(variant), "<", 1)], F.lit("number"))

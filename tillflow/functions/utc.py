@@ -24,7 +24,12 @@ def shifted(instant: str, by: int) -> Column:
 
 def utc_day(instant: str = "event_timestamp") -> Column:
     """The UTC calendar day of an instant."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")
+    return F.expr(utc_day_sql(instant))
+
+
+def utc_day_sql(instant: str) -> str:
+    """The SQL for ``utc_day``."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))"
 
 
 def utc_week(instant: str = "event_timestamp") -> Column:

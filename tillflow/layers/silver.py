@@ -25,6 +25,8 @@ from tillflow.schemas import (
     PAGE_VIEW,
     PAGE_VIEWS,
     POSITION,
+    REFUND_EVENTS,
+    REFUND_ISSUED,
     Table,
 )
 from tillflow.sources.tables import read_table
@@ -47,11 +49,12 @@ class Route:
     noun: str
     needs: tuple[str, ...] = ()
     derives: Mapping[str, str] = field(default_factory=dict)
+    condition: str = "true"
 
     @property
     def accepts(self) -> str:
         """The SQL condition under which a cleaned event belongs in the table."""
-        return f"(event_type = '{self.event_type}' AND {all_present(self.needs)})"
+        return f"(event_type = '{self.event_type}' AND {all_present(self.needs)} AND {self.condition})"
 
 
 VIEWS = Route(PAGE_VIEW, PAGE_VIEWS, "view")
@@ -70,6 +73,13 @@ ORDERS = Route(
     derives={"is_failed": "status <=> 'failed'"},
 )
 ROUTES = (VIEWS, CARTS, ORDERS)
+REFUNDS = Route(
+    REFUND_ISSUED,
+    REFUND_EVENTS,
+    "refund",
+    needs=("order_id", "total_amount"),
+    condition="abs(total_amount) < double('Infinity')",
+)
 
 # Why a row fails validation, and why a valid event fits no table. Each is null if nothing is wrong.
 MISSING_FIELD = "CASE {} END".format(
@@ -88,9 +98,16 @@ def require_fields(events: DataFrame, columns: Sequence[str] = REQUIRED_FIELDS)
     return events.where(all_present(columns))
 
 
-def clean_events(bronze: DataFrame) -> DataFrame:
-    """Return the earliest valid delivery of every event, however far apart its copies arrived."""
-    return deduplicate(require_fields(bronze).drop("timestamp", "raw_json"), ["event_id"], DELIVERY_ORDER)
+def clean_events(bronze: DataFrame, repairs: DataFrame | None = None) -> DataFrame:
+    """Return the earliest valid delivery of every event, however far apart its copies arrived.
+
+    A row of ``repairs`` counts in place of the bronze row of the same delivery.
+    """
+    rows, order = bronze, list(DELIVERY_ORDER)
+    if repairs is not None:
+        rows = union_all([bronze, repairs.withColumn("is_repaired", F.lit(True))])
+        order.append(F.desc("is_repaired"))
+    return deduplicate(require_fields(rows).drop("timestamp", "raw_json"), ["event_id"], order).drop("is_repaired")
 
 
 def typed_rows(clean: DataFrame, route: Route, processed_at: datetime | None = None) -> DataFrame:

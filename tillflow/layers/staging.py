@@ -24,6 +24,12 @@ class StagingView(NamedTuple):
     time_column: str
     day_column: str
 
+    @property
+    def columns(self) -> list[str]:
+        """The business columns, then the time and the day."""
+        business = [name for name in self.source.schema.names if name not in ("event_timestamp", *DELIVERY_TIMES)]
+        return [*business, self.time_column, self.day_column]
+
     def over(self, silver_rows: DataFrame) -> DataFrame:
         """Keep every row and business column, and drop the times that only describe delivery.
 

@@ -13,13 +13,15 @@ from tillflow.functions.measures import money_sum, sum_or_zero
 from tillflow.layers.marts import all_marts
 from tillflow.layers.staging import STAGING_VIEWS, publish_staging
 from tillflow.operators.keyed import union_all
+from tillflow.plans.names import publish_names
 from tillflow.quality.checks import STAGING_CHECKS, Check, verdicts
+from tillflow.quality.declared import shop_checks
 from tillflow.schemas import FCT_ORDERS, MARTS, Table
 from tillflow.session import concurrently
 from tillflow.sources.merging import stage_append
 from tillflow.sources.scratch import new_folder
 from tillflow.sources.store import Folders, Staged, TableStore
-from tillflow.sources.tables import Silver, read_silver, read_table
+from tillflow.sources.tables import Silver, read_silver
 
 log = logging.getLogger(__name__)
 
@@ -52,31 +54,39 @@ def build_gold(silver: Silver, gold: str, checks: Sequence[Check] = STAGING_CHEC
     store = TableStore(silver.orders.sparkSession, gold)
     views = publish_staging(silver)
     marts = concurrently(store.spark, lambda mart: store.stage(*mart), all_marts(silver).items())
-    return publish_if_valid(store, marts, {check.name: check.violations(views) for check in checks})
+    relations = views | staged_marts(store, marts, checks)
+    return publish_if_valid(store, marts, {check: check.violations(relations) for check in checks})
+
+
+def staged_marts(store: TableStore, marts: Sequence[Staged], checks: Sequence[Check]) -> dict[str, DataFrame]:
+    """Return, by name, those of the newly written marts that some check reads."""
+    tested = {name for check in checks for name in (check.view, *(check.target or ()))}
+    return {mart.name: store.preview(*marts).read(mart) for mart in MARTS if mart.name in tested}
 
 
 def publish_if_valid(
     store: TableStore,
     marts: Sequence[Staged],
-    violations: Mapping[str, DataFrame],
+    violations: Mapping[Check, DataFrame],
     source: Mapping[str, Folders] | None = None,
 ) -> GoldRun:
-    """Publish all ``marts`` if no check has violations. Otherwise readers keep the last marts that passed.
+    """Publish all ``marts`` unless a check of severity 'error' fails. Then readers keep the last good marts.
 
     The verdicts are added to ``check_results`` either way. ``source`` names the silver files behind the
     marts, for a later update to start from.
     """
     attempt = store.notes.get("attempt", 0) + 1
-    results, failed = [], ()
+    results, found = [], []
     if violations:
         stamped = verdicts(violations).selectExpr("*", f"{attempt} AS attempt", "now() AS checked_at")
         results = [stage_append(store, CHECK_RESULTS, stamped)]
-        errors = store.preview(*results).read(CHECK_RESULTS).where(f"attempt = {attempt} AND should_error")
-        failed = tuple(sorted(row.check_name for row in errors.collect()))
+        found = store.preview(*results).read(CHECK_RESULTS).where(f"attempt = {attempt}").collect()
 
+    failed = tuple(sorted(verdict.check_name for verdict in found if verdict.should_error))
+    passed = [verdict.check_name for verdict in found if not verdict.failures]
     run = GoldRun(attempt, failed, store.preview(*results, *marts))
     if run.published:
-        store.commit(*results, *marts, attempt=attempt, passed_checks=list(violations), source=source)
+        store.commit(*results, *marts, attempt=attempt, passed_checks=passed, source=source)
         log.info("Published the marts in %s", store.location)
     else:
         store.commit(*results, attempt=attempt)
@@ -84,9 +94,14 @@ def publish_if_valid(
     return run
 
 
-def run_gold(spark: SparkSession, silver: str, gold: str, checks: Sequence[Check] = STAGING_CHECKS) -> GoldRun:
-    """Build the location ``gold`` from the current rows at the location ``silver``."""
-    return build_gold(read_silver(spark, silver), gold, checks)
+def run_gold(
+    spark: SparkSession, silver: str, gold: str, checks: Sequence[Check] = STAGING_CHECKS, namespace: str | None = None
+) -> GoldRun:
+    """Build the location ``gold`` from the current rows at the location ``silver``, and name both in ``namespace``."""
+    run = build_gold(read_silver(spark, silver), gold, checks)
+    if namespace:
+        publish_names(spark, namespace, silver, gold)
+    return run
 
 
 def register_marts(spark: SparkSession, gold: str) -> None:
@@ -96,17 +111,32 @@ def register_marts(spark: SparkSession, gold: str) -> None:
         store.read(table).createOrReplaceTempView(table.name)
 
 
+def mart_totals(mart: Table, rows: DataFrame) -> DataFrame:
+    """Return one row with a mart's name as ``relation``, its rows, and the orders and revenue that they carry."""
+    orders, revenue = ("1", "revenue") if mart == FCT_ORDERS else ("total_orders", "total_revenue")
+    return rows.agg(
+        F.lit(mart.name).alias("relation"),
+        F.count("*").alias("row_count"),
+        sum_or_zero(orders).alias("orders"),
+        money_sum(revenue).alias("revenue"),
+    )
+
+
 def query_gold_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold without the test gate, and list each relation with the orders and revenue in it."""
-    gold = new_folder(spark, "gold")
-    run_gold(spark, data_dir, gold, checks=())
-
-    def described(name: str, kind: str) -> list:
-        return [F.expr(f"'{name}' AS relation"), F.expr(f"'{kind}' AS kind"), F.expr("count(*) AS row_count")]
-
-    relations = [spark.table(view.name).agg(*described(view.name, "view")) for view in STAGING_VIEWS]
-    for mart in MARTS:
-        orders, revenue = ("1", "revenue") if mart == FCT_ORDERS else ("total_orders", "total_revenue")
-        totals = [sum_or_zero(orders).alias("orders"), money_sum(revenue).alias("revenue")]
-        relations.append(read_table(spark, gold, mart).agg(*described(mart.name, "table"), *totals))
-    return union_all(relations)
+    built = run_gold(spark, data_dir, new_folder(spark, "gold"), checks=()).built
+    views = [
+        spark.table(view.name).selectExpr(f"'{view.name}' AS relation", "'view' AS kind", "count(*) AS row_count")
+        for view in STAGING_VIEWS
+    ]
+    marts = [mart_totals(mart, built.read(mart)).withColumn("kind", F.lit("table")) for mart in MARTS]
+    return union_all(views + marts)
+
+
+def query_dq_declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold behind the twelve tests that the library's own file declares, and return their verdicts."""
+    checks = shop_checks()
+    run = run_gold(spark, data_dir, new_folder(spark, "gold"), checks)
+    severities = F.create_map(*(F.lit(text) for check in checks for text in (check.name, check.severity)))
+    severity = severities[F.col("check_name")].alias("severity")
+    return run.verdicts.select("check_name", severity, "failures", "should_warn", "should_error")

@@ -3,7 +3,7 @@
 A rebuild rewrites every order, and shuffles all history for its distinct counts and uniqueness tests. An
 update rewrites the changed days, and for the rest only scans a few columns:
 
-- The fact and the funnel are recomputed for the periods whose files changed.
+- The fact, the funnel and each product's daily totals are recomputed for the days whose files changed.
 - A product's viewers change only through users whose views of it changed, so only those are looked up.
 - A column that was unique can only repeat a value whose rows changed, so only those are tested.
 """
@@ -17,11 +17,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.measures import count_where, money_sum, paid_revenue, sum_or_zero
+from tillflow.functions.utc import utc_day
 from tillflow.layers.marts import all_marts, best_selling_first, conversion_funnel, mart_inputs, with_sales
 from tillflow.layers.staging import STAGING_VIEWS, publish_staging
 from tillflow.operators.bloom import rows_matching
 from tillflow.operators.keyed import union_all
-from tillflow.plans.gold import GoldRun, publish_if_valid
+from tillflow.plans.gold import GoldRun, publish_if_valid, staged_marts
 from tillflow.plans.incremental import last_ingestion_midnight, merge_unread
 from tillflow.quality.checks import STAGING_CHECKS, Check
 from tillflow.schemas import (
@@ -41,6 +43,13 @@ from tillflow.sources.scratch import materialize, new_folder, temporary_folder
 from tillflow.sources.store import Folders, Staged, TableStore, period_name
 from tillflow.sources.tables import Silver, locate, scratch_store
 
+PRODUCT_DAYS = Table(
+    "product_days",
+    "day date, product_id string, product_name string, category string, views bigint, cart_adds bigint, "
+    "orders bigint, units bigint, revenue double, amount double",
+    dated_by="day",
+)
+
 
 class Write(NamedTuple):
     """New rows for the periods ``replacing`` of a mart, or for all of it."""
@@ -87,23 +96,26 @@ def update_gold(silver: TableStore, gold: str, checks: Sequence[Check] = STAGING
     """
     store = TableStore(silver.spark, gold)
     views = publish_staging(Silver.stored_in(silver))
-    violations = {check.name: check.violations(views) for check in checks}
+    narrowed = {}
     with temporary_folder(silver.spark, "gold-update") as scratch:
         if before := _last_source(store, silver):
             change = SilverChange(before, silver, scratch)
             writes = _changed_marts(store, change)
             passed = [check for check in checks if check.name in store.notes["passed_checks"]]
-            violations |= {check.name: _new_repeats(check, views, change) for check in passed if check.kind == "unique"}
+            unique = [check for check in passed if check.kind == "unique" and check.view in views]
+            narrowed = {check: _new_repeats(check, views, change) for check in unique}
         else:
             writes = _whole_marts(silver)
         marts = concurrently(silver.spark, lambda write: store.stage(*write), writes)
+        relations = views | staged_marts(store, marts, checks)
+        violations = {check: check.violations(relations) for check in checks} | narrowed
         source = {table.name: silver.folders(table) for table in SILVER_TABLES}
         return publish_if_valid(store, marts, violations, source)
 
 
 def _last_source(gold: TableStore, silver: TableStore) -> TableStore | None:
     """Silver as it was when the published marts were built, if that can still be compared with silver now."""
-    if not gold.notes.get("source"):
+    if not (gold.notes.get("source") and gold.has(PRODUCT_DAYS)):
         return None
     before = silver.preview(*(Staged(*table) for table in gold.notes["source"].items()))
     is_comparable = all(state.is_readable_by_period(table) for state in (before, silver) for table in SILVER_TABLES)
@@ -111,31 +123,57 @@ def _last_source(gold: TableStore, silver: TableStore) -> TableStore | None:
 
 
 def _whole_marts(silver: TableStore) -> list[Write]:
-    marts = all_marts(Silver.stored_in(silver))
-    return [Write(mart, rows) for mart, rows in marts.items()]
+    events = Silver.stored_in(silver)
+    return [*(Write(mart, rows) for mart, rows in all_marts(events).items()), Write(PRODUCT_DAYS, _product_days(events))]
 
 
 def _changed_marts(gold: TableStore, change: SilverChange) -> list[Write]:
     order_periods, periods = change.periods([ORDER_EVENTS]), change.periods(SILVER_TABLES)
     *_, changed_fact = mart_inputs(Silver.stored_in(change.after, order_periods))
-    changed_days = conversion_funnel(*mart_inputs(Silver.stored_in(change.after, periods)))
+    events = Silver.stored_in(change.after, periods)
     other_days = gold.read(FCT_CONVERSION_FUNNEL).where(~period_name(F.col("event_date")).isin(periods))
+    funnel = other_days.unionByName(conversion_funnel(*mart_inputs(events)))
 
-    views, carts, fact = mart_inputs(Silver.stored_in(change.after))
+    changed_totals = materialize(_product_days(events), change.scratch)
+    totals = gold.read(PRODUCT_DAYS, gold.folders(PRODUCT_DAYS).keys() - periods).unionByName(changed_totals)
     known_viewers = gold.read(DIM_PRODUCT_PERFORMANCE).select(*PRODUCT, "unique_viewers")
     traffic = (
-        union_all([views.select(*PRODUCT, F.lit(1).alias("view")), known_viewers, _viewers_gained(change)])
+        union_all([totals, known_viewers, _viewers_gained(change)])
         .groupBy(*PRODUCT)
-        .agg(F.count("view").alias("total_views"), F.sum("unique_viewers").alias("unique_viewers"))
+        .agg(F.sum("views").alias("total_views"), F.sum("unique_viewers").alias("unique_viewers"))
         .where("total_views > 0")
     )
+    sales = totals.groupBy("product_id").agg(
+        F.sum("cart_adds").alias("total_cart_adds"),
+        F.sum("orders").alias("total_orders"),
+        F.sum("units").alias("total_units_sold"),
+        money_sum("revenue").alias("total_revenue"),
+        F.try_divide(money_sum("amount"), F.sum("orders")).alias("avg_order_value"),
+    )
     return [
         Write(FCT_ORDERS, changed_fact, order_periods),
-        Write(FCT_CONVERSION_FUNNEL, other_days.unionByName(changed_days).orderBy(F.desc("event_date"))),
-        Write(DIM_PRODUCT_PERFORMANCE, best_selling_first(with_sales(traffic, carts, fact))),
+        Write(FCT_CONVERSION_FUNNEL, funnel.orderBy(F.desc("event_date"))),
+        Write(DIM_PRODUCT_PERFORMANCE, best_selling_first(with_sales(traffic, sales))),
+        Write(PRODUCT_DAYS, changed_totals, periods),
     ]
 
 
+def _product_days(events: Silver) -> DataFrame:
+    """The measures of the product mart that add up over days. Unlike a running total, they can lose a NaN again."""
+    return (
+        events.pooled()
+        .groupBy(utc_day().alias("day"), *PRODUCT)
+        .agg(
+            count_where("kind = 'view'").alias("views"),
+            count_where("kind = 'cart'").alias("cart_adds"),
+            count_where("kind = 'order'").alias("orders"),
+            sum_or_zero("if(kind = 'order', quantity, NULL)").alias("units"),
+            paid_revenue().alias("revenue"),
+            money_sum("total_amount").alias("amount"),
+        )
+    )
+
+
 def _viewers_gained(change: SilverChange) -> DataFrame:
     """For each product and user whose views changed: 1 for a new viewer, -1 for a former one, and else 0."""
     pair = [*PRODUCT, "user_id"]

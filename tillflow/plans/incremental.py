@@ -19,15 +19,14 @@ from pyspark.sql import functions as F
 from tillflow.functions.utc import utc_midnight
 from tillflow.layers.silver import ROUTES, Route, clean_events, typed_rows
 from tillflow.operators.bloom import rows_matching
-from tillflow.operators.keyed import union_all
-from tillflow.schemas import BRONZE_EVENTS, DELIVERY_ORDER, SILVER_TABLES, Table
+from tillflow.schemas import BRONZE_EVENTS, DELIVERY_ORDER, Table
 from tillflow.session import concurrently
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.merging import stage_append, stage_upsert
 from tillflow.sources.progress import unread_rows
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
-from tillflow.sources.tables import locate, open_silver, scratch_store
+from tillflow.sources.tables import locate, named_rows, open_silver, scratch_store, stored_repairs
 
 EVENT_LEDGER = Table(
     "event_ledger",
@@ -46,7 +45,7 @@ def stage_new_events(store: TableStore, bronze_rows: DataFrame, routes: Sequence
     """
     baselines = []
     if not store.has(EVENT_LEDGER):
-        baselines = [Staged(_baseline(route.table).name, store.folders(route.table)) for route in routes]
+        baselines = [Staged(baseline_of(route.table).name, store.folders(route.table)) for route in routes]
     store = store.preview(*baselines)
     processed_at = datetime.now(UTC)
 
@@ -59,7 +58,7 @@ def stage_new_events(store: TableStore, bronze_rows: DataFrame, routes: Sequence
             return stage_upsert(store, EVENT_LEDGER, winners, _KEY, winners.where("displaces"), displacing)
 
         def merge(route: Route) -> Staged:
-            rows, baseline = typed_rows(winners, route, processed_at), _baseline(route.table)
+            rows, baseline = typed_rows(winners, route, processed_at), baseline_of(route.table)
             ledger_knows_every_row = not (store.folders(baseline) or store.notes.get("merged_in_full"))
             if ledger_knows_every_row and not displacing:
                 return stage_append(store, route.table, rows)
@@ -95,7 +94,9 @@ def last_ingestion_midnight(bronze: DataFrame) -> datetime:
 @contextmanager
 def _winners(store: TableStore, bronze_rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the cleaned rows that are new, or earlier than the recorded delivery, which ``displaces`` marks."""
-    with cached(clean_events(bronze_rows)) as arrivals:
+    if (repairs := stored_repairs(store)) is not None:
+        repairs = repairs.where(F.col("kafka_timestamp") >= bronze_rows.select(F.min("kafka_timestamp")).scalar())
+    with cached(clean_events(bronze_rows, repairs)) as arrivals:
         if not store.folders(EVENT_LEDGER):
             yield arrivals.withColumn("displaces", F.lit(False))
             return
@@ -107,7 +108,7 @@ def _winners(store: TableStore, bronze_rows: DataFrame) -> Iterator[DataFrame]:
             yield winners
 
 
-def _baseline(table: Table) -> Table:
+def baseline_of(table: Table) -> Table:
     """The table as it was before the first incremental merge. It shares that version's files."""
     return replace(table, name=f"{table.name}_baseline")
 
@@ -120,7 +121,6 @@ def query_silver_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     for before in (last_day - timedelta(days=14), last_day - timedelta(days=7), None):
         merge_unread(bronze, silver, before)
 
-    store = TableStore(spark, silver)
-    rows = union_all(store.read(table).withColumn("table_name", F.lit(table.name)) for table in SILVER_TABLES)
+    rows = named_rows(TableStore(spark, silver))
     about = ("user_id", "product_id", "quantity", "total_amount", "event_timestamp", "kafka_timestamp")
     return rows.select("table_name", "event_id", *about)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,9 @@ from tillflow.operators.keyed import union_all
 from tillflow.plans.gold import GoldRun, build_gold
 from tillflow.plans.gold_update import update_gold
 from tillflow.plans.incremental import merge_unread
+from tillflow.plans.names import publish_names
 from tillflow.plans.silver import OnCommit, merge_into_silver
+from tillflow.quality.checks import STAGING_CHECKS, Check
 from tillflow.schemas import BRONZE_EVENTS, DIM_PRODUCT_PERFORMANCE, FCT_CONVERSION_FUNNEL, MARTS, SILVER_TABLES
 from tillflow.sources.bronze import read_bronze
 from tillflow.sources.scratch import new_folder
@@ -57,6 +61,8 @@ def refresh(
     *,
     incremental: bool = False,
     sink_format: str = "parquet",
+    checks: Sequence[Check] = STAGING_CHECKS,
+    namespace: str | None = None,
     on_commit: OnCommit | None = None,
 ) -> Refresh:
     """The hourly run: check bronze, merge silver, rebuild gold, and test before publishing.
@@ -64,29 +70,36 @@ def refresh(
     Without bronze data it raises ``BronzeNotReady`` before it writes anything. The ingest may keep
     running: all tables come from the state that bronze had when the run began. A full run merges all of
     bronze, tells ``on_commit`` of each table, and rebuilds the marts. An ``incremental`` run gives the
-    same tables from only what was ingested since the last one.
+    same tables from only what was ingested since the last one. With a ``namespace``, the staging views and
+    the last good marts get lasting names in it.
     """
     events = read_bronze(spark, bronze, sink_format)
     if incremental:
         merged = merge_unread(events, silver, sink_format=sink_format)
-        return Refresh(events, merged, update_gold(merged, gold))
-    merged = merge_into_silver(events, silver, on_commit=on_commit).after
-    return Refresh(events, merged, build_gold(Silver.stored_in(merged), gold))
+        built = update_gold(merged, gold, checks)
+    else:
+        merged = merge_into_silver(events, silver, on_commit=on_commit).after
+        built = build_gold(Silver.stored_in(merged), gold, checks)
+    if namespace:
+        publish_names(spark, namespace, silver, gold)
+    return Refresh(events, merged, built)
 
 
-def replay(spark: SparkSession, bronze: str, silver: str, gold: str) -> Refresh:
+def replay(spark: SparkSession, bronze: str, silver: str, gold: str, **options: Any) -> Refresh:
     """Rebuild silver and gold from bronze alone. Both locations must be empty, so nothing old survives."""
     for location, tables in ((silver, SILVER_TABLES), (gold, MARTS)):
         store = TableStore(spark, location)
         if any(store.has(table) for table in tables):
             raise FileExistsError(f"A replay needs an empty location, but {location} holds tables")
-    return refresh(spark, bronze, silver, gold)
+    return refresh(spark, bronze, silver, gold, **options)
 
 
-def topic_to_gold(spark: SparkSession, topic: Topic, bronze: str, progress: str, silver: str, gold: str) -> Refresh:
-    """Ingest whatever the topic holds beyond the saved ``progress``, then refresh."""
-    drain_topic(spark, topic, bronze, progress)
-    return refresh(spark, bronze, silver, gold)
+def topic_to_gold(
+    spark: SparkSession, topic: Topic, bronze: str, progress: str, silver: str, gold: str, **options: Any
+) -> Refresh:
+    """Ingest whatever the topic holds beyond the saved ``progress``, then ``refresh`` with the given options."""
+    drain_topic(spark, topic, bronze, progress, sink_format=options.get("sink_format", "parquet"))
+    return refresh(spark, bronze, silver, gold, **options)
 
 
 def query_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

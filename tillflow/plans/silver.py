@@ -97,12 +97,13 @@ def merge_into_silver(
     before = store.preview()
     processed_at = datetime.now(UTC)
 
-    with cached(clean_events(events)) as clean:
-        cleaned_rows = clean.count()
+    with cached(clean_events(events, stored_repairs(store))) as clean:
+        per_route = (f"count_if({route.accepts}) AS `{route.noun}`" for route in routes)
+        sizes = clean.selectExpr("count(*) AS cleaned", *per_route).first()
 
         def merge(route: Route) -> Staged:
             rows = typed_rows(clean, route, processed_at)
-            return stage_upsert(store, route.table, rows, ["event_id"], key_count=cleaned_rows)
+            return stage_upsert(store, route.table, rows, ["event_id"], key_count=sizes[route.noun])
 
         merged = concurrently(store.spark, merge, routes)
 
@@ -111,14 +112,19 @@ def merge_into_silver(
         log.info("%s %s in %s", "Merged" if before.has(route.table) else "Created", route.table.name, silver)
         if on_commit:
             on_commit(route.table)
-    return SilverRun(events, cleaned_rows, processed_at, before, store)
+    return SilverRun(events, sizes.cleaned, processed_at, before, store)
 
 
 def run_silver(
-    spark: SparkSession, bronze: str, silver: str, routes: Sequence[Route] = ROUTES, on_commit: OnCommit | None = None
+    spark: SparkSession,
+    bronze: str,
+    silver: str,
+    routes: Sequence[Route] = ROUTES,
+    on_commit: OnCommit | None = None,
+    sink_format: str = "parquet",
 ) -> SilverRun:
     """Merge one committed state of the location ``bronze`` into the location ``silver``."""
-    return merge_into_silver(read_bronze(spark, bronze), silver, routes, on_commit)
+    return merge_into_silver(read_bronze(spark, bronze, sink_format), silver, routes, on_commit)
 
 
 def adopt_silver(spark: SparkSession, views: str, carts: str, orders: str, silver: str) -> None:

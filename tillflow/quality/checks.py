@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.layers.silver import REQUIRED_FIELDS
 from tillflow.layers.staging import staging_frames
-from tillflow.operators.keyed import union_all
+from tillflow.operators.keyed import join_on, union_all
 from tillflow.schemas import BRONZE_EVENTS, ORDER_EVENTS, POSITION
 from tillflow.sources.tables import read_silver, read_table
 
@@ -33,19 +33,34 @@ def unique_violations(rows: DataFrame, column: str) -> DataFrame:
 
 
 class Check(NamedTuple):
-    """One data test, declared by the view and column that it reads and by its kind."""
+    """One data test, declared by the view or mart and the column that it reads, and by its kind.
+
+    An 'accepted_values' test has ``values``, and a 'relationships' test a ``target`` relation and column.
+    """
 
     view: str
     column: str
-    kind: Literal["not_null", "unique"]
+    kind: Literal["not_null", "unique", "accepted_values", "relationships"]
+    severity: Literal["error", "warn"] = "error"
+    values: tuple = ()
+    target: tuple[str, str] | None = None
 
     @property
     def name(self) -> str:
         return f"{self.kind}_{self.view}_{self.column}"
 
-    def violations(self, views: Mapping[str, DataFrame]) -> DataFrame:
-        find = {"not_null": null_violations, "unique": unique_violations}[self.kind]
-        return find(views[self.view], self.column)
+    def violations(self, relations: Mapping[str, DataFrame]) -> DataFrame:
+        """Return the rows that are null or lack their target, or the values that repeat or are not accepted."""
+        rows = relations[self.view]
+        if self.kind == "not_null":
+            return null_violations(rows, self.column)
+        if self.kind == "unique":
+            return unique_violations(rows, self.column)
+        values = rows.select(F.col(self.column).alias("value")).where("value IS NOT NULL")
+        if self.kind == "accepted_values":
+            return values.where(~F.col("value").isin(*self.values)).distinct()
+        relation, column = self.target
+        return join_on(values, relations[relation].select(column).distinct().toDF("value"), ["value"], "left_anti")
 
 
 # The tests that the staging views must pass before gold is published.
@@ -61,17 +76,19 @@ STAGING_CHECKS = (
 )
 
 
-def verdicts(violations: Mapping[str, DataFrame]) -> DataFrame:
-    """Return for each named set of violations their number, and whether to warn and to fail because of them."""
+def verdicts(violations: Mapping[Check, DataFrame]) -> DataFrame:
+    """Return for each check the number of its violations, and whether to warn and to fail because of them."""
     found = union_all(
-        rows.select(F.lit(name).alias("check_name"), F.lit(1).alias("failure")) for name, rows in violations.items()
+        rows.select(F.lit(check.name).alias("check_name"), F.lit(1).alias("failure"))
+        for check, rows in violations.items()
     )
-    declared = found.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(violations))), F.lit(0))
+    names = F.explode(F.lit([check.name for check in violations]))
+    is_error = F.col("check_name").isin([check.name for check in violations if check.severity == "error"])
     return (
-        found.union(declared)
+        found.union(found.sparkSession.range(1, numPartitions=1).select(names, F.lit(0)))
         .groupBy("check_name")
         .agg(F.sum("failure").alias("failures"))
-        .selectExpr("*", "failures > 0 AS should_warn", "failures > 0 AS should_error")
+        .withColumns({"should_warn": F.col("failures") > 0, "should_error": (F.col("failures") > 0) & is_error})
     )
 
 
@@ -80,7 +97,7 @@ def run_checks(views: Mapping[str, DataFrame], checks: Sequence[Check] = STAGING
 
     Each check reads a single column, and a null check skips every row group whose statistics show no null.
     """
-    return verdicts({check.name: check.violations(views) for check in checks})
+    return verdicts({check: check.violations(views) for check in checks})
 
 
 def query_dq_suite(spark: SparkSession, data_dir: str) -> DataFrame:

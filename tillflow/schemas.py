@@ -25,6 +25,7 @@ class Table:
 PAGE_VIEW = "page_view"
 ADD_TO_CART = "add_to_cart"
 ORDER_PLACED = "order_placed"
+REFUND_ISSUED = "refund_issued"
 
 # The keys of an event's JSON payload. Each type of event fills only some of them.
 EVENT_FIELDS = {
@@ -78,6 +79,14 @@ ORDER_EVENTS = Table(
 )
 SILVER_TABLES = (PAGE_VIEWS, CART_EVENTS, ORDER_EVENTS)
 
+# A silver location has these two only once refunds have been merged, or messages repaired.
+REFUND_EVENTS = Table(
+    "refund_events",
+    f"event_id string, order_id string, user_id string, {_PRODUCT}, total_amount double, status string, {_TIMES}",
+    dated_by="event_timestamp",
+)
+REPAIRED_EVENTS = Table("repaired_events", BRONZE_EVENTS.ddl, dated_by="kafka_timestamp")
+
 FCT_ORDERS = Table(
     "fct_orders",
     f"order_id string, user_id string, {_PRODUCT}, {_PAYMENT}, revenue double, "

@@ -57,11 +57,6 @@ def glob_literal(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    system, path = resolve(spark, location)
-    return system.getContentSummary(path).getLength()
-
-
 def count_behind(rows: DataFrame) -> int:
     """Return how many files a DataFrame reads, without copying their names into Python."""
     return len(rows._jdf.inputFiles())

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.operators.bloom import rows_matching
-from tillflow.operators.keyed import upsert
+from tillflow.operators.keyed import union_all, upsert
 from tillflow.schemas import Table
 from tillflow.sources.scratch import cached
-from tillflow.sources.store import UNDATED, Staged, TableStore
+from tillflow.sources.store import STORED_DAY, UNDATED, Staged, TableStore, period_name
 
 # A period that has been appended to this often is rewritten in one piece by the next change.
 MAX_APPENDS = 24
@@ -42,21 +43,24 @@ def stage_upsert(
     if UNDATED in current:
         return store.stage(table, upsert(store.read(table), rows, keys, withdrawn))
 
-    def stage_without(leaving: DataFrame, hit: Collection[str], emptied: Collection[str] = ()) -> Staged:
-        rewritten = _fragmented(store, table).union(hit)
-        remaining = store.read(table, rewritten.difference(emptied))
-        return store.stage(table, upsert(remaining, rows, keys, leaving), rewritten)
-
     outgoing = (rows if withdrawn is None else withdrawn).select(*keys)
     if table.dated_by in keys:
-        return stage_without(outgoing, store.periods_of(table, outgoing))
+        rewritten = _fragmented(store, table).union(store.periods_of(table, outgoing))
+        return store.stage(table, upsert(store.read(table, rewritten), rows, keys, outgoing), rewritten)
 
-    stored_keys = store.read(table).select(*keys, table.dated_by)
+    stored = store.read_dated(table).select(*keys, STORED_DAY)
     # Once cached, the matches have a known size, so Spark broadcasts them if they are few.
-    with cached(rows_matching(stored_keys, outgoing, keys, key_count)) as matched:
-        losses = store.periods_of(table, matched)
-        sizes = store.periods_of(table, store.read(table, losses))
-        return stage_without(matched, losses, [period for period in losses if losses[period] == sizes[period]])
+    with cached(rows_matching(stored, outgoing, keys, key_count)) as matched:
+        tally = union_all([stored.select(STORED_DAY), matched.selectExpr(STORED_DAY, "true AS lost")])
+        periods = (
+            tally.groupBy(period_name(F.col(STORED_DAY)).alias("name"))
+            .agg(F.expr("count(lost) AS lost"), F.expr("count_if(lost IS NULL) AS size"))
+            .where("lost > 0")
+            .collect()
+        )
+        rewritten = _fragmented(store, table).union(period.name for period in periods)
+        remaining = store.read(table, rewritten - {period.name for period in periods if period.lost == period.size})
+        return store.stage(table, upsert(remaining, rows, keys, matched), rewritten)
 
 
 def _fragmented(store: TableStore, table: Table) -> set[str]:

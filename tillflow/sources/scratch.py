@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.sources.files import resolve
+from tillflow.sources.files import qualified, resolve
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,6 +41,21 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         system.delete(path, True)
 
 
+class OwnFolder:
+    """A new folder in the shared space. Only because it is new may parts of it be removed again."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self.location = qualified(spark, new_folder(spark, label))
+
+    def remove(self, locations: Iterable[str]) -> None:
+        for location in locations:
+            if not qualified(self._spark, location).startswith(f"{self.location}/"):
+                raise ValueError(f"{location} is not inside {self.location}")
+            system, path = resolve(self._spark, location)
+            system.delete(path, True)
+
+
 def materialize(rows: DataFrame, inside: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, or to a folder ``inside`` it, and read them back.
 

@@ -17,6 +17,7 @@ import copy
 import json
 import uuid
 from collections.abc import Collection, Iterator, Sequence
+from itertools import groupby
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillflow.functions.utc import utc_day
+from tillflow.operators.keyed import union_all
 from tillflow.schemas import Table
 from tillflow.sources import files
 
@@ -178,7 +180,9 @@ class TableStore:
         if not is_dated:
             return self.spark.read.schema(table.ddl).parquet(*paths)
         reader = self.spark.read.schema(f"{table.ddl}, write string, period date")
-        rows = reader.option("basePath", paths[0].rsplit("/", 2)[0]).parquet(*paths)
+        # A table may share folders with another one, below which they then lie.
+        roots = groupby(sorted(paths), lambda path: path.rsplit("/", 2)[0])
+        rows = union_all(reader.option("basePath", root).parquet(*own) for root, own in roots)
         day_column = table.dated_by if _is_dated_by_day(table) else None
         columns = (f"period AS `{name}`" if name == day_column else f"`{name}`" for name in table.schema.names)
         return rows.selectExpr(*columns, f"period AS {STORED_DAY}")

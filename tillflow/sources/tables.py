@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.keyed import union_all
-from tillflow.schemas import BRONZE_EVENTS, SILVER_TABLES, TOPIC_MESSAGES, Table
+from tillflow.schemas import BRONZE_EVENTS, REPAIRED_EVENTS, SILVER_TABLES, TOPIC_MESSAGES, Table
 from tillflow.sources import files, scratch
 from tillflow.sources.bronze import declared_columns
 from tillflow.sources.store import STORED_DAY, Staged, TableStore
@@ -81,6 +81,16 @@ def open_silver(spark: SparkSession, location: str) -> TableStore:
     return store
 
 
+def named_rows(store: TableStore) -> DataFrame:
+    """Return the rows of a store's three event tables, told apart by ``table_name``."""
+    return union_all(store.read(table).withColumn("table_name", F.lit(table.name)) for table in SILVER_TABLES)
+
+
+def stored_repairs(store: TableStore) -> DataFrame | None:
+    """Return the repaired bronze rows that a silver location holds, if it holds any."""
+    return store.read(REPAIRED_EVENTS) if store.has(REPAIRED_EVENTS) else None
+
+
 def stage_adoption(store: TableStore, table: Table, source: str) -> Staged:
     """Start a writable table from the Parquet or Delta table at ``source``, which is never changed."""
     if store.has(table):

@@ -19,14 +19,18 @@ Starting = Literal["earliest", "latest"]
 
 
 def stream_files(
-    spark: SparkSession, location: str, table: Table, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    location: str,
+    table: Table,
+    options: Mapping[str, str] | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Stream one Parquet file, or the files that appear anywhere below a folder."""
+    """Stream one file, or the files that appear anywhere below a folder."""
     if files.is_file(spark, location):
         # A file stream takes a folder or a pattern, so a single file is written as a pattern.
         location = f"{files.glob_literal(location[:-1])}[{location[-1]}]"
     reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, **(options or {}))
-    return reader.parquet(location)
+    return reader.load(location, file_format)
 
 
 @dataclass(frozen=True)
