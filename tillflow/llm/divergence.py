@@ -24,7 +24,8 @@ from tillflow.llm.languages import MAX_LANGUAGES, UNDETERMINED
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 from tillflow.operators.keyed import top_per_key
 
-COMMON_WORDS = 20
+# The commonest words are counted in bins that end at these ranks, and all other words in one more.
+RANK_BINS = (4, 16, 64, 256, 500)
 CHARACTER_CLASSES = ("lower", "upper", "digit", "space", "punctuation", "symbol", "other")
 
 _COUNTED_SYMBOLS = "#*$%&|<>"
@@ -42,7 +43,7 @@ _FIELDS = (
 
 @dataclass(frozen=True)
 class Profile:
-    """A language's ``class_shares`` of characters, and the ``word_shares`` of its common ``words`` and of all others."""
+    """A language's ``class_shares`` of characters, and the ``word_shares`` of the bins of its ranked ``words``."""
 
     language: str
     class_shares: np.ndarray
@@ -60,7 +61,7 @@ class Limits:
 
     min_words: int = 20
     max_repeat_percent: int = 30
-    min_histogram_words: int = 50
+    min_histogram_words: int = 40
     max_char_distance: float = 0.2
     max_word_distance: float = 0.3
 
@@ -80,7 +81,7 @@ def learn_profiles(docs: DataFrame) -> list[Profile]:
         .agg(F.sum("count").alias("count"))
     )
     ranked = top_per_key(counts, ["lang", "kind"], [F.desc("count"), "item"], _SHARE_STEPS + 1)
-    tallies = ranked.where(f"kind != 'word' OR position <= {COMMON_WORDS}").toArrow().to_pandas()
+    tallies = ranked.where(f"kind != 'word' OR position <= {RANK_BINS[-1]}").toArrow().to_pandas()
     return [_profile(language, tally) for language, tally in tallies.groupby("lang")]
 
 
@@ -101,7 +102,7 @@ def with_quality(docs: DataFrame, profiles: list[Profile], limits: Limits = Limi
         n_words = counts["n_words"]
         char_distance, word_distance = _nearest_distances(words, classes, profiles)
         char_limit = _with_chance(limits.max_char_distance, len(CHARACTER_CLASSES), n_words)
-        word_limit = _with_chance(limits.max_word_distance, COMMON_WORDS + 1, n_words)
+        word_limit = _with_chance(limits.max_word_distance, len(RANK_BINS) + 1, n_words)
         faults = {
             "too_short": n_words < limits.min_words,
             "repetitive": 100 * counts["n_repeat_words"] > limits.max_repeat_percent * n_words,
@@ -138,16 +139,17 @@ def _with_chance(distance: float, bins: int, n_words: np.ndarray) -> np.ndarray:
 def _nearest_distances(words: Words, classes: np.ndarray, profiles: list[Profile]) -> np.ndarray:
     """Return a row of character distances and a row of word distances, with NaN where there is none."""
     nearest = np.full((2, words.n_texts), np.nan)
-    common = sorted({word for profile in profiles for word in profile.words})
-    places = pc.index_in(_bare(words), pa.array(common, pa.string())).fill_null(len(common)).to_numpy()
-    found, columns = np.unique(np.append(places, len(common)), return_inverse=True)
-    histograms = _table(words.rows, columns[words.codes], words.n_texts, len(found) + 1)
-    n_words = words.per_text()
+    bare = _bare(words)
     for profile in profiles:
-        own = histograms[:, pd.Index(found).get_indexer(pd.Index(common).get_indexer(profile.words))]
-        word_distance = jensen_shannon_distance(np.column_stack([own, n_words - own.sum(axis=1)]), profile.word_shares)
+        ranks = pc.index_in(bare, pa.array(profile.words, pa.string())).fill_null(RANK_BINS[-1])
+        histograms = _table(words.rows, _bins(ranks.to_numpy())[words.codes], words.n_texts, len(RANK_BINS) + 1)
+        word_distance = jensen_shannon_distance(histograms, profile.word_shares)
         nearest = np.fmin(nearest, [jensen_shannon_distance(classes, profile.class_shares), word_distance])
-    return np.where(n_words > 0, nearest, np.nan)
+    return np.where(words.per_text() > 0, nearest, np.nan)
+
+
+def _bins(ranks: np.ndarray) -> np.ndarray:
+    return np.searchsorted(RANK_BINS, ranks, side="right")
 
 
 def _plain_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
@@ -228,7 +230,8 @@ def _profile(language: str, tally: pd.DataFrame) -> Profile:
     shares = np.array([median(name) for name in CHARACTER_CLASSES]) + 0.5
     common = tally[tally["kind"] == "word"].sort_values("position")
     total = tally.loc[tally["kind"] == "total", "count"].sum()
-    counts = np.append(common["count"], total - common["count"].sum())
+    counts = np.bincount(_bins(np.arange(len(common))), common["count"], len(RANK_BINS) + 1)
+    counts[-1] = total - counts.sum()
     return Profile(language, shares / shares.sum(), tuple(common["item"]), counts / total)
 
 

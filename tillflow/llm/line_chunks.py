@@ -85,7 +85,7 @@ def _spans_of_repeated_hashes(texts: DataFrame, chunking: Chunking, folder: str)
     hashed = (
         texts.select("key", F.inline(chunks))
         .where(F.octet_length("content") >= chunking.min_bytes)
-        .select("key", "span", F.xxhash64("content").alias("hash"))
+        .select("key", "span", _content_hash().alias("hash"))
     )
     hashed = materialize(hashed, folder)
     repeated = hashed.groupBy("hash").count().where("count > 1")
@@ -141,6 +141,10 @@ def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _content_hash() -> Column:
+    return F.xxhash64("content")
+
+
 def _span(first: Column, end: Column) -> Column:
     return F.struct(first.alias("first"), end.alias("end"))
 
