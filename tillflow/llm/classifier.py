@@ -31,8 +31,8 @@ SHARD_FEATURES = 2**22
 
 # Every text has this feature, whose weight is the bias.
 _BIAS = 0
-# A text on the margin gets the score 0.95, or 0.05.
-_SCORE_SLOPE = math.log(19)
+# Unseen texts fall well inside the margin, so one at 0.3 of it already scores 0.95.
+_SCORE_SLOPE = 10
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Training:
     """
 
     max_examples: int = 20_000
-    smoothing: float = 1.0
+    smoothing: float = 5.0
     cost: float = 0.1
     tolerance: float = 0.05
     max_passes: int = 100
