@@ -8,15 +8,17 @@ and not once per band. Tasks compare the members of a cell exactly and return a
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.bags import Bags, band_keys, overlaps
-from tillflow.llm.batches import Measures, measured
+from tillflow.llm.batches import Measures, measured, mix
 from tillflow.llm.columns import by_seniority, document_key, free_name, with_fields
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 from tillflow.operators.bloom import possible_matches
@@ -29,7 +31,10 @@ from tillflow.sources.scratch import materialize, temporary_folder
 BLOCK_SHINGLES = 2**20
 _LEAST_SHINGLES = 1024
 # While there are idle partitions, a cell is cut further, down to blocks of this many texts.
-SMALL_BLOCK_TEXTS = 64
+SMALL_BLOCK_TEXTS = 32
+# The holders of shingles are counted in shards of about this many.
+SHARD_SHINGLES = 2**18
+_SEVERAL = -1
 # A bucket joins the cell of the most crowded node within this many steps.
 _CELL_RADIUS = 2
 
@@ -129,7 +134,7 @@ def _cell_members(nodes: DataFrame, folder: str) -> DataFrame:
     )
     blocks = _block_count(F.lit(True), shuffle_partitions(nodes.sparkSession))
     cells = members.groupBy("cell").agg(blocks.alias("blocks"), F.max("crowd")["node"].alias("anchor"))
-    return join_on(members.drop("crowd"), cells, ["cell"])
+    return join_on(members.drop("crowd"), cells, ["cell"]).withColumn("member", F.monotonically_increasing_id())
 
 
 def _block_count(counted: Column, wanted: int) -> Column:
@@ -163,18 +168,10 @@ def _leaders_across_blocks(members: DataFrame, leaders: DataFrame, likeness: Lik
     that merely share a passage are never compared, however many they are.
     """
     members = members.where("blocks > 1")
-    unshared = (
-        members.select("cell", "node", F.explode("elements").alias("element"))
-        .groupBy("cell", "element")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
-        .where("holders = 1")
-        .groupBy("cell", "node")
-        .agg(F.count("*").alias("unshared"))
-    )
     settled = leaders.groupBy("cell", "node").agg(F.expr("bool_or(leader = anchor) AS settled"))
     hopeful = (
         members.join(settled, ["cell", "node"])
-        .join(unshared, ["cell", "node"], "left")
+        .join(_unshared(members), "member", "left")
         .where(F.col("settled") | (F.expr("(size - coalesce(unshared, 0)) / size") >= likeness.threshold))
     )
     hopeful = materialize(hopeful, folder)
@@ -193,6 +190,40 @@ def _leaders_across_blocks(members: DataFrame, leaders: DataFrame, likeness: Lik
     return _leaders(tiles, likeness).where("node != leader")
 
 
+def _unshared(members: DataFrame) -> DataFrame:
+    """Count for each ``member`` the elements, ``unshared``, that no other member of its cell has.
+
+    Each batch first reduces its elements to one entry apiece, so those that a whole cell shares hardly travel.
+    """
+    shards = math.ceil(members.select(F.sum("size")).first()[0] / SHARD_SHINGLES)
+
+    def sole_holders(elements: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, firsts, counts = np.unique(elements, return_index=True, return_counts=True)
+        return distinct, np.where(counts == 1, holders[firsts], _SEVERAL)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, salts = batch["size"].to_numpy(), mix(batch["cell"].to_numpy()).view(np.int64)
+            in_cell = batch["elements"].flatten().to_numpy() ^ np.repeat(salts, sizes)
+            elements, holders = sole_holders(in_cell, np.repeat(batch["member"].to_numpy(), sizes))
+            entries = pa.table({"shard": elements % shards, "element": elements, "holder": holders})
+            lists = entries.group_by("shard", use_threads=False).aggregate([("element", "list"), ("holder", "list")])
+            yield from lists.to_batches()
+
+    def count(shard: pa.Table) -> pa.Table:
+        _, holders = sole_holders(*(pc.list_flatten(lists).to_numpy() for lists in shard.columns[1:]))
+        return pa.table(list(np.unique(holders[holders != _SEVERAL], return_counts=True)), ["member", "unshared"])
+
+    return (
+        members.select("cell", "member", "size", "elements")
+        .mapInArrow(deal, "shard bigint, element_list array<bigint>, holder_list array<bigint>")
+        .groupBy("shard")
+        .applyInArrow(count, "member bigint, unshared bigint")
+        .groupBy("member")
+        .agg(F.sum("unshared").alias("unshared"))
+    )
+
+
 def _leaders(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     """Link each tile's ``probes`` to its alike texts, and name a ``leader`` per group: the anchor, if it is in it."""
 
