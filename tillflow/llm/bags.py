@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from tillflow.llm.batches import GOLDEN, Words, mix, windows
 
 # A signature slot holds a point's time as a 32-bit float, above 32 bits that name the point.
-_EMPTY_SLOT = np.iinfo(np.uint64).max
+_EMPTY_SLOT = np.uint64(2**64 - 1)
 _LOW_BITS = np.uint64(2**32 - 1)
 _MATRIX_CELLS = 2**22
 
@@ -71,17 +71,20 @@ class Bags:
         levels_below = (np.uint64(1) << tier) >> 1
         rates = np.maximum(levels_below, 1)
         reached = self.counts[entries].astype(np.uint64) - levels_below
-        seeds, rows, clocks = mix(self.shingles[entries] + tier), self.rows[entries], np.zeros(len(entries))
+        seeds, rows = mix(self.shingles[entries] + tier), self.rows[entries]
+        clocks = np.zeros(len(entries), np.float32)
 
         slots = np.full((self.n_texts, length), _EMPTY_SLOT)
         draws = 1
         while len(seeds):
             bits = mix(seeds + GOLDEN * np.arange(draws, 2 * draws, dtype=np.uint64)[:, None])
-            names = mix(bits)
-            times = clocks - np.cumsum(np.log(((bits >> 32) + 0.5) / 2**32), axis=0) / rates
-            points = times.astype(np.float32).view(np.uint32).astype(np.uint64) << 32 | names >> 32
+            names = bits * GOLDEN >> 32
+            waits = np.log(((bits >> 40).astype(np.int32) + 1).astype(np.float32) / 2**24) / -rates.astype(np.float32)
+            times = clocks + np.cumsum(waits, axis=0)
+            points = times.view(np.uint32).astype(np.uint64) << 32 | names
             places = rows * length + ((bits & _LOW_BITS) * length >> 32).view(np.int64)
-            counted = np.where(names & (rates - 1) < reached, points, _EMPTY_SLOT)
+            counted, partly = points.copy(), np.flatnonzero(reached < rates)
+            counted[:, partly] |= (names[:, partly] % rates[partly] >= reached[partly]) * _EMPTY_SLOT
             np.minimum.at(slots.reshape(-1), places.reshape(-1), counted.reshape(-1))
 
             live = np.flatnonzero(points[-1] <= (slots.max(axis=1) | _LOW_BITS)[rows])
