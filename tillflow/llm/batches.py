@@ -83,12 +83,17 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
 def windows(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Return the hash and the first index of every run of ``width`` hashes within one row."""
     count = max(len(hashes) - width + 1, 0)
-    rolled = hashes[:count].copy()
-    for offset in range(1, width):
-        rolled *= GOLDEN
-        rolled += hashes[offset : offset + count]
     firsts = np.flatnonzero(rows[:count] == rows[width - 1 :])
-    return rolled[firsts], firsts
+    return _rolled(hashes, width)[firsts], firsts
+
+
+def _rolled(hashes: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial hash of every run, built from runs of half the width."""
+    if width == 1:
+        return hashes
+    shorter = _rolled(hashes, width - 1 if width % 2 else width // 2)
+    rest, rest_width = (hashes, 1) if width % 2 else (shorter, width // 2)
+    return shorter[:-rest_width] * np.uint64(pow(int(GOLDEN), rest_width, 2**64)) + rest[width - rest_width :]
 
 
 @dataclass(frozen=True)

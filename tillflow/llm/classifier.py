@@ -99,7 +99,7 @@ def with_score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 
 def ngram_features(texts: pa.Array) -> pa.ListArray:
-    """Return each text's distinct hashed n-grams, over three views of its tokens.
+    """Return each text's distinct hashed n-grams, over several views of its tokens.
 
     Tokens are runs of letters and digits, and runs of other signs. The views are their lower-case spelling, their
     shape (case and rough length), and how often the pair of tokens that begins there is repeated.
@@ -116,7 +116,8 @@ def ngram_features(texts: pa.Array) -> pa.ListArray:
     views = (
         (spellings, tokens.rows, (1, 2)),
         (mix(shapes)[tokens.codes], tokens.rows, (1, 3)),
-        (mix(-repeats)[pair_codes], tokens.rows[firsts], (1, 4)),
+        (mix(-np.minimum(repeats, 4))[pair_codes], tokens.rows[firsts], (3, 6)),
+        (mix(-5 - (repeats > 1))[pair_codes], tokens.rows[firsts], (16, 32, 64)),
     )
     cells = [np.arange(len(texts)) << FEATURE_BITS | _BIAS]
     for hashes, rows, widths in views:
