@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark import cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -25,6 +27,7 @@ _LEAST_TEXT_BYTES = 512
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = ((30, np.uint64(0xBF58476D1CE4E5B9)), (27, np.uint64(0x94D049BB133111EB)))
 
+T = TypeVar("T")
 Measures = Mapping[str, np.ndarray | pa.Array | list]
 
 
@@ -65,6 +68,18 @@ def measured(measure: Callable[[pa.Array], Measures], fields: str) -> Column:
     return F.arrow_udf(measure_texts, schema)(whole_text())
 
 
+def per_worker(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Return a function that gives each Python worker a copy of ``value``, which it keeps from task to task."""
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def own_copy() -> T:
+        if "copy" not in shared.value:
+            shared.value["copy"] = cloudpickle.loads(shared.value["pickled"])
+        return shared.value["copy"]
+
+    return own_copy
+
+
 def characters(texts: list[str], number: Callable[[str], int]) -> tuple[np.ndarray, np.ndarray]:
     """Return ``number`` of every character, which is asked once per distinct one, and the row that it is in."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)

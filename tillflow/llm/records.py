@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import PIECE_BYTES, in_pieces
+from tillflow.llm.batches import PIECE_BYTES, in_pieces, per_worker
 from tillflow.llm.columns import whole_text
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 from tillflow.llm.tokenizing import TextEncoder, WordEncoder, default_tokenizer_file, load_tokenizer
@@ -101,6 +101,7 @@ def write_records(
     files.make_folder(spark, f"{folder}/shards")
     uri = _shards_uri(spark, folder)
     id_type = "<u2" if max(end_id, *encoder.tokenizer.get_vocab().values()) < 2**16 else "<u4"
+    own_encoder = per_worker(spark, encoder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = in_pieces(batches, 8 * PIECE_BYTES)
@@ -111,7 +112,7 @@ def write_records(
         draft, offset, tokens = f"{path}.{uuid.uuid4().hex}.unfinished", 0, 0
         with system.open_output_stream(draft) as stream:
             for part in chain([first], parts):
-                sequences = [np.append(ids, end_id).astype(id_type) for ids in encoder.encode(part["text"])]
+                sequences = [np.append(ids, end_id).astype(id_type) for ids in own_encoder().encode(part["text"])]
                 records = list(map(frame, part["doc_id"].to_pylist(), sequences))
                 stream.write(b"".join(records))
                 lengths, counts = (np.array([len(item) for item in items]) for items in (records, sequences))
