@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import sql_rows, tuples
@@ -74,11 +75,31 @@ def test_attribution_equals_solving_the_chain_without_each_category(spark, data_
     assert_attribution(spark, data_dir)
 
 
-def test_a_chain_too_large_to_invert_gives_the_same_attribution(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(markov, "MAX_DIRECT_STATES", 0)
+def test_many_small_blocks_give_the_same_attribution(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(markov, "BLOCK_STATES", 2)
     assert_attribution(spark, awkward_dir)
 
 
+def test_a_thousand_categories_agree_with_following_the_walks(spark):
+    size, random = 1000, np.random.default_rng(1)
+    sources, targets = np.repeat(np.arange(size), 8), random.integers(size, size=8 * size)
+    chances, wins, starts = random.uniform(0, 0.11, 8 * size), random.uniform(0, 0.1, size), random.integers(9, size=size)
+    states = spark.createDataFrame(pa.table({"state": np.arange(size).astype(str), "starts": starts, "wins": wins}))
+    steps = pa.table({"source": sources.astype(str), "target": targets.astype(str), "chance": chances})
+    found = {int(state): rest for state, *rest in tuples(markov.removal_effects(states, spark.createDataFrame(steps)))}
+
+    def chances_to_win(without: int | None) -> np.ndarray:
+        winning = np.zeros(size)
+        for _ in range(200):
+            winning = (wins + np.bincount(sources, chances * winning[targets])) * (np.arange(size) != without)
+        return winning
+
+    whole = chances_to_win(without=None)
+    assert [found[state][0] for state in range(size)] == pytest.approx(whole, abs=1e-12)
+    for state in range(0, size, 20):
+        assert found[state][1] == pytest.approx(1 - (starts * chances_to_win(state)).sum() / (starts * whole).sum())
+
+
 def test_without_a_purchase_no_category_has_an_effect(spark):
     views, _carts, orders = silver_of(spark, [view("v")])
     assert tuples(category_attribution(views, orders)) == [("Home", 1, 0.0, None)]

@@ -3,22 +3,28 @@
 With N the expected number of visits to one state from another, the chance of ever entering state c is
 N[start, c] / N[c, c]. Removing c loses the wins of exactly those walks, so one solution of the chain
 gives the removal effects of all states.
+
+N is the inverse of the identity less the step matrix. It is found by Gauss-Jordan elimination over tiles, one
+shuffle per block of states. Unlike following the walks, that takes no longer when a crawler makes them very long.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.keyed import join_on
+from tillflow.operators.keyed import join_on, union_all
 from tillflow.sources.scratch import materialize, temporary_folder
 
-# A chain of up to this many states is a matrix of at most 2 MB, which is inverted directly.
-MAX_DIRECT_STATES = 500
-# Longer walks are ignored once their total chance is below this.
-_NEGLIGIBLE = 1e-13
+BLOCK_STATES = 256
+
+# The start and the win are two more states, in the first places of the first block.
+_START, _WIN = 0, 1
+_TILES = "down int, across int, cells binary"
 
 
 def removal_effects(states: DataFrame, steps: DataFrame) -> DataFrame:
@@ -28,51 +34,93 @@ def removal_effects(states: DataFrame, steps: DataFrame) -> DataFrame:
     straight to a win. ``steps`` gives the ``chance`` of each step from ``source`` to ``target``. Every
     state must be able to reach an end.
     """
-    solve = _solve_directly if states.count() <= MAX_DIRECT_STATES else _solve_by_squaring
-    solved = states.join(solve(states, steps), "state")
+    blocks = max(math.ceil(states.count() / BLOCK_STATES), 1)
+    with temporary_folder(states.sparkSession, "markov") as folder:
+        place = F.row_number().over(Window.partitionBy("block").orderBy("state")) + _WIN
+        placed = states.withColumn("block", F.pmod(F.hash("state"), blocks)).withColumn("place", place)
+        placed = materialize(placed, folder)
+        width = (placed.select(F.max("place")).first()[0] or _WIN) + 1
+
+        tiles = _tiles(placed, steps, blocks, width)
+        for pivot in range(blocks):
+            tiles = materialize(_eliminated(tiles, pivot, blocks, width), folder)
+        solved = materialize(placed.join(_visits(tiles, width), ["block", "place"]))
+
     all_wins = solved.selectExpr("sum(starts * win_probability)").scalar()
     lost_wins = F.expr("visits_from_start / visits_from_self * win_probability")
     return solved.select("state", "win_probability", F.try_divide(lost_wins, all_wins).alias("removal_effect"))
 
 
-def _solve_directly(states: DataFrame, steps: DataFrame) -> DataFrame:
-    known = states.select("state", "starts", "wins").collect()
-    index = {row.state: number for number, row in enumerate(known)}
-    system = np.eye(len(known))
-    for step in steps.collect():
-        system[index[step.source], index[step.target]] -= step.chance
-    visits = np.linalg.inv(system)
-    solution = {
-        "state": pa.array(list(index), pa.string()),
-        "win_probability": visits @ np.array([row.wins for row in known], dtype=float),
-        "visits_from_start": np.array([row.starts for row in known], dtype=float) @ visits,
-        "visits_from_self": visits.diagonal().copy(),
-    }
-    return states.sparkSession.createDataFrame(pa.table(solution))
+def _tiles(placed: DataFrame, steps: DataFrame, blocks: int, width: int) -> DataFrame:
+    """Return the identity less the step matrix as square tiles. Tiles of zeros are left out."""
+    for end, names in (("source", ("down", "row")), ("target", ("across", "column"))):
+        steps = join_on(steps, placed.select("state", "block", "place").toDF(end, *names), [end])
+    entries = [
+        steps.drop("source", "target"),
+        placed.selectExpr("0 AS down", f"{_START} AS row", "block AS across", "place AS column", "starts AS chance"),
+        placed.selectExpr("block AS down", "place AS row", "0 AS across", f"{_WIN} AS column", "wins AS chance"),
+        placed.sparkSession.range(blocks).selectExpr("int(id) AS down", "int(id) AS across"),
+    ]
+
+    def fill(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+        cells = np.eye(width) * (key[0] == key[1])
+        np.subtract.at(cells, (tile["row"].to_numpy(), tile["column"].to_numpy()), tile["chance"].to_numpy())
+        return _tile(key, cells)
+
+    return union_all(entries).fillna(0).groupBy("down", "across").applyInArrow(fill, _TILES)
+
+
+def _eliminated(tiles: DataFrame, pivot: int, blocks: int, width: int) -> DataFrame:
+    """Take one step of inverting in place. Each new tile needs its old self, and the pivot's row and column."""
+
+    def reach(axis: str) -> str:
+        return f"explode(if({axis} = {pivot}, sequence(0, {blocks - 1}), array({axis}))) AS to_{axis}"
+
+    def update(key: tuple[pa.Scalar, ...], inputs: pa.Table) -> pa.Table:
+        down, across = (part.as_py() for part in key)
+        known = {(row["down"], row["across"]): _matrix(row["cells"], width) for row in inputs.to_pylist()}
+        zeros, cells = np.zeros((width, width)), np.linalg.inv(known[pivot, pivot])
+        if across != pivot:
+            cells = cells @ known.get((pivot, across), zeros)
+        if down != pivot:
+            cells = -known.get((down, pivot), zeros) @ cells
+        if pivot not in (down, across):
+            cells += known.get((down, across), zeros)
+        return _tile(key, cells)
+
+    spread = tiles.selectExpr("*", reach("down")).selectExpr("*", reach("across"))
+    return spread.groupBy("to_down", "to_across").applyInArrow(update, _TILES)
+
+
+def _visits(inverse: DataFrame, width: int) -> DataFrame:
+    """Read the start's row, the win's column and the diagonal of the inverse, by ``block`` and ``place``."""
+
+    def read(tile: pa.Table) -> pa.Table:
+        down, across, cells = (column[0].as_py() for column in tile.columns)
+        cells, zeros = _matrix(cells, width), np.zeros(width)
+        return pa.table(
+            {
+                "block": np.full(width, max(down, across)),
+                "place": np.arange(width),
+                "visits_from_start": cells[_START] if down == 0 else zeros,
+                "win_probability": cells[:, _WIN] if across == 0 else zeros,
+                "visits_from_self": cells.diagonal() if down == across else zeros,
+            }
+        )
 
+    measures = ("visits_from_start", "win_probability", "visits_from_self")
+    return (
+        inverse.where("down = 0 OR across = 0 OR down = across")
+        .groupBy("down", "across")
+        .applyInArrow(read, "block bigint, place bigint, " + ", ".join(f"{name} double" for name in measures))
+        .groupBy("block", "place")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
 
-def _solve_by_squaring(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Sum the powers of the sparse step matrix, doubling the length of the walks covered in each pass."""
 
-    def followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-        joined = first.toDF("source", "via", "there").join(second.toDF("via", "target", "onward"), "via")
-        return joined.selectExpr("source", "target", "there * onward AS chance")
+def _matrix(cells: bytes, width: int) -> np.ndarray:
+    return np.frombuffer(cells).reshape(width, width)
 
-    def summed(entries: DataFrame) -> DataFrame:
-        return materialize(entries.groupBy("source", "target").agg(F.sum("chance").alias("chance")), folder)
 
-    with temporary_folder(states.sparkSession, "markov") as folder:
-        visits = states.selectExpr("state AS source", "state AS target", "1D AS chance")
-        power = steps.select("source", "target", "chance")
-        while (power.selectExpr("sum(chance)").first()[0] or 0) > _NEGLIGIBLE:
-            visits = summed(visits.unionByName(followed_by(power, visits)))
-            power = summed(followed_by(power, power))
-
-        ends = join_on(visits, states.selectExpr("state AS target", "wins"), ["target"])
-        winning = ends.groupBy(F.expr("source AS state")).agg(F.expr("sum(chance * wins) AS win_probability"))
-        beginnings = join_on(visits, states.selectExpr("state AS source", "starts"), ["source"])
-        entering = beginnings.groupBy(F.expr("target AS state")).agg(
-            F.expr("sum(chance * starts) AS visits_from_start"),
-            F.expr("sum(if(source = target, chance, 0)) AS visits_from_self"),
-        )
-        return materialize(winning.join(entering, "state"))
+def _tile(key: tuple[pa.Scalar, ...], cells: np.ndarray) -> pa.Table:
+    return pa.table({"down": [key[0]], "across": [key[1]], "cells": [cells.tobytes()]})[: int(cells.any())]
