@@ -181,6 +181,24 @@ def test_recommendations_are_full_lists_of_unseen_products_that_beat_the_best_se
     assert hits >= baseline_hits or baseline_hits < 20
 
 
+def test_a_category_with_only_old_demand_still_has_a_forecast(spark):
+    orders = [order(f"o{day}", at(days=day)) for day in range(120)] + [order("old", category="Old")]
+    forecast = demand.demand_forecast(silver_of(spark, orders=orders).orders)
+    least = dict(forecast.groupBy("category").min("forecast").collect())
+    assert 0 < least["Old"] < 0.01 and least["Home"] == pytest.approx(1, abs=0.05)
+
+
+def test_every_neighbour_of_a_product_with_spread_out_traffic_can_be_recommended(spark, places):
+    views = [view("v", user_id=f"fan {fan}", product_id=f"hit {hit}", category="Hits") for fan in "ab" for hit in range(200)]
+    for number in range(30):
+        views.append(view("v", user_id=f"mover {number}", product_id="hub", category="Hubs"))
+        views.append(view("w", at(minutes=1), user_id=f"mover {number}", product_id=f"next {number}"))
+    views += [view(f"v{number}", user_id="shopper", product_id="hub", category="Hubs") for number in range(9)]
+    recommendations.store_recommendations(silver_of(spark, views), places.output, places=30)
+    listed = read_table(spark, places.output, recommendations.RECOMMENDATIONS).where("user_id = 'shopper'")
+    assert_same_rows(listed.select("product_id"), [(f"next {number}",) for number in range(30)])
+
+
 def test_a_planted_scraper_and_card_tester_rank_among_the_most_unusual(spark, sample_dir):
     # Both shoppers are made up for the test.
     scraping = [view(f"s{number}", at(seconds=number), user_id="scraper") for number in range(400)]

@@ -7,6 +7,7 @@ learned from the whole shop's daily totals, and each category contributes only i
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +19,8 @@ from tillflow.sources.tables import read_table
 
 HORIZON_DAYS = 14
 BASELINE_DAYS = 28
-PROFILE_DAYS = 56
-# A day counts half as much towards a category's level for every this many days of age.
-LEVEL_HALF_LIFE = 28
+# A day counts half as much for every this many days of age.
+HALF_LIFE = 28
 # How far, on a log scale, a weekday's effect and the growth per day are expected to be from none.
 WEEKDAY_PRIOR = 0.15
 TREND_PRIOR = 0.001
@@ -32,48 +32,65 @@ OUTLIER_SPREADS = 4
 def shop_profile(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Fit daily totals. Return the demand expected on those days and the horizon, and which days were ordinary.
 
-    Campaigns and outages are left out. The fit is a Poisson regression on weekday and time whose priors
-    pull it towards a flat line when there are few orders.
+    Campaigns and outages are left out. The fit is a Poisson regression on weekday and time in which older
+    days count less, and whose priors pull it towards a flat line when there are few orders.
     """
     known = len(totals)
-    day = np.arange(-known, HORIZON_DAYS)
-    typical = np.array([np.median(totals[index % 7 :: 7]) for index in range(known)])
+    day, recency = np.arange(-known, HORIZON_DAYS), _recency(known)
+    typical = np.resize([_median(totals[first::7], recency[first::7]) for first in range(min(known, 7))], known)
     ordinary = np.abs(totals - typical) <= OUTLIER_SPREADS * np.sqrt(1 + typical + (DAILY_NOISE * typical) ** 2)
     if not totals[ordinary].any():
         return np.ones(len(day)), np.ones(known, dtype=bool)
 
-    design = np.column_stack([np.ones(len(day)), day, day[:, None] % 7 == np.arange(7)])
+    design = np.column_stack([np.ones(len(day)), _fading(day), day[:, None] % 7 == np.arange(7)])
     penalty = np.diag([0, TREND_PRIOR**-2, *[WEEKDAY_PRIOR**-2] * 7])
     rows, counts = design[:known][ordinary], totals[ordinary]
-    effects = np.array([np.log(counts.mean()), *[0.0] * 8])
+    effects = np.array([np.log(1 + np.average(counts, weights=recency[ordinary])), *[0.0] * 8])
     for _ in range(25):
         expected = np.exp(rows @ effects)
-        trust = 1 / (1 + DAILY_NOISE**2 * expected)
+        trust = recency[ordinary] / (1 + DAILY_NOISE**2 * expected)
         slope = rows.T @ (trust * (counts - expected)) - penalty @ effects
         effects += np.clip(np.linalg.solve((rows.T * trust * expected) @ rows + penalty, slope), -1, 1)
     return np.exp(design @ effects), ordinary
 
 
+def _recency(known: int) -> np.ndarray:
+    """The weights of the last ``known`` days, oldest first. None is so small as to vanish."""
+    return np.maximum(0.5 ** (np.arange(known, 0, -1) / HALF_LIFE), 1e-200)
+
+
+def _fading(day: np.ndarray) -> np.ndarray:
+    """Time as the trend sees it: close to the day itself, but levelling off over years."""
+    return 365 * np.tanh(day / 365)
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
+
+
 def demand_forecast(orders: DataFrame) -> DataFrame:
-    """Forecast the last two weeks from the days before, beside the actual demand and a 28-day average."""
+    """Forecast the last two weeks from all days before, beside the actual demand and a 28-day average."""
     start = holdout_start(orders, HORIZON_DAYS)
     demand = materialize(
         orders.where("NOT is_failed AND category IS NOT NULL")
         .groupBy("category", F.floor((micros() - start) / DAY).cast("int").alias("day"))
         .agg(F.count("*").alias("orders"))
     )
-    recent = demand.where(f"day BETWEEN {-PROFILE_DAYS} AND -1")
-    totals = dict(recent.groupBy("day").sum("orders").collect())
+    totals = dict(demand.where("day < 0").groupBy("day").sum("orders").collect())
     days = np.arange(min(totals, default=-1), 0)
-    expected, ordinary = shop_profile(np.array([totals.get(day, 0) for day in days], dtype=float))
+    counts = np.array([totals.get(day, 0) for day in days], dtype=float)
+    expected, ordinary = shop_profile(counts)
 
-    weights = ordinary * 0.5 ** (-days / LEVEL_HALF_LIFE)
-    weight = F.get(F.lit((weights / (weights @ expected[: len(days)])).tolist()), F.col("day") + len(days))
+    # A campaign counts as if it had the usual number of orders, and an outage as the part of a day that it was.
+    usual, recency = expected[: len(days)], _recency(len(days))
+    scales = np.where(ordinary, 1, np.minimum(usual / np.maximum(counts, 1), 1))
+    weights = recency * scales / (recency * np.where(ordinary, usual, counts * scales)).sum()
+    day_weights = pa.table({"day": days[counts > 0], "weight": weights[counts > 0]})
     return (
-        demand.where("day < 0")
+        demand.join(orders.sparkSession.createDataFrame(day_weights), "day")
         .groupBy("category")
         .agg(
-            F.coalesce(F.sum(weight * F.col("orders")), F.lit(0.0)).alias("level"),
+            F.expr("sum(weight * orders) AS level"),
             F.expr(f"sum(if(day >= {-BASELINE_DAYS}, orders, 0)) / {BASELINE_DAYS} AS baseline"),
         )
         .select("*", F.posexplode(F.lit(expected[len(days) :].tolist())).alias("day", "expected"))

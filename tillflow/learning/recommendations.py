@@ -1,13 +1,14 @@
 """Recommending products that a shopper has not viewed yet.
 
-A product's score estimates the chance that it is the shopper's next view, in two parts:
+A product's score is the strongest reason to expect it as the shopper's next view:
 
 - taste: the shopper's share of interest in its category, times its share of that category;
-- flow: how often others moved to it from the products that this shopper cared about.
+- flow: the shopper's interest in some product, times the share of all moves from that product that lead to it.
 
 Only products that can be among the best are scored, and no possible winner is left out. Within a
 category, taste follows popularity, so a shopper who has seen n products finds their best k unseen ones
-among the n + k most popular. The same holds shop-wide for the categories that they never visited.
+among the n + k most popular. The same holds shop-wide for the categories that they never visited. The
+k-th of those sets a bar, and only the flows that clear it are looked up, however many a product has.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.utc import micros
 from tillflow.learning.training import holdout_start
-from tillflow.operators.keyed import join_on, repeat_rows, top_per_key, union_all
+from tillflow.operators.keyed import join_on, repeat_rows, salted_join, top_per_key, union_all
 from tillflow.operators.ranking import with_position
 from tillflow.reports.browsing import product_arrivals
 from tillflow.schemas import Table
@@ -30,10 +31,12 @@ RECOMMENDATIONS = Table("recommendations", "user_id string, position int, produc
 HOLDOUT_DAYS = 14
 # A shopper's taste starts as the whole shop's, with the weight of this many products of their own.
 PRIOR_INTEREST = 4.0
-# The share of next views that follow on from an earlier product.
-FLOW_WEIGHT = 0.3
-# A move is a pattern, and not noise, if it is at least this share of the moves to and from a product.
-MIN_FLOW_SHARE = 0.05
+# How much flow counts beside taste.
+FLOW_WEIGHT = 0.5
+# A product's flows are shares of its moves plus this many, so that a single move is weak evidence.
+PRIOR_MOVES = 20
+# Flows are looked up in bands in which their share halves. The last band holds all smaller ones.
+_LAST_BAND = 30
 
 
 def interests(silver: Silver) -> DataFrame:
@@ -74,15 +77,17 @@ def store_recommendations(silver: Silver, location: str, places: int = 10) -> No
         liked = materialize(interests(silver), folder)
         products = materialize(catalogue(silver.views, liked), folder)
         tastes = materialize(_tastes(liked, products), folder)
-        followed = _flow_candidates(liked, materialize(flows(silver.views), folder))
         seen = liked.where("viewed").select("user_id", "product_id", "viewed")
-        unseen = (
-            union_all([_popular_candidates(tastes, products, places), followed, seen])
-            .groupBy("user_id", "product_id")
-            .agg(F.expr("coalesce(sum(flow), 0) AS flow"), F.bool_or("viewed").alias("viewed"))
-            .where("viewed IS NULL")
-        )
-        best = top_per_key(_scored(unseen, tastes, products), ["user_id"], [F.desc("score"), "product_id"], places)
+
+        def best_unseen(candidates: DataFrame) -> DataFrame:
+            strongest = union_all([candidates, seen]).groupBy("user_id", "product_id")
+            unseen = strongest.agg(F.max("score").alias("score"), F.count("viewed").alias("views")).where("views = 0")
+            return top_per_key(unseen, ["user_id"], [F.desc("score"), "product_id"], places)
+
+        popular = _popular_candidates(tastes, products, places)
+        by_taste = materialize(best_unseen(_scored(popular, tastes, products)), folder)
+        followed = _flow_candidates(liked, materialize(flows(silver.views), folder), by_taste, places)
+        best = best_unseen(union_all([by_taste, followed]))
         viewers = tastes.groupBy("user_id").agg(F.sum("interest").alias("total"), F.sum("seen").alias("seen"))
         chance = F.expr(f"score / (total + {PRIOR_INTEREST}D)")
         lists = best.join(viewers.where("seen > 0"), "user_id").withColumn("score", chance)
@@ -103,23 +108,34 @@ def _popular_candidates(tastes: DataFrame, products: DataFrame, places: int) ->
         depths = tastes.groupBy("user_id", *within).agg(F.expr(f"sum(seen) + {places} AS depth"))
         wanted = repeat_rows(depths, "depth").withColumnRenamed("copy", "position")
         chart = with_position(products, within, "popularity", "product_id")
-        return wanted.join(chart, [*within, "position"]).select("user_id", "product_id")
+        return salted_join(wanted, chart, [*within, "position"], "user_id").select("user_id", "product_id")
 
     return leading(["category"]).unionByName(leading([]))
 
 
-def _flow_candidates(liked: DataFrame, moves: DataFrame) -> DataFrame:
+def _flow_candidates(liked: DataFrame, moves: DataFrame, by_taste: DataFrame, places: int) -> DataFrame:
+    """Score the flows that reach the last place of a user's list. A shorter list holds every unseen product."""
+
+    def band(share: str) -> str:
+        return f"least(floor(-log2({share})), {_LAST_BAND})"
+
     totals = moves.groupBy("source").agg(F.sum("moves").alias("all_moves"))
-    patterns = (
-        join_on(moves.where("moves > 1"), totals, ["source"])
-        .selectExpr("source AS product_id", "target", "moves / all_moves AS share")
-        .where(f"share >= {MIN_FLOW_SHARE}D")
+    shares = join_on(moves, totals, ["source"]).selectExpr(
+        "source AS product_id", "target", f"moves / (all_moves + {PRIOR_MOVES}) AS share", f"{band('share')} AS band"
+    )
+    bars = by_taste.groupBy("user_id").agg(F.expr(f"if(count(*) < {places}, 0, min(score)) AS bar"))
+    wanted = (
+        liked.join(bars, "user_id")
+        .withColumn("pull", FLOW_WEIGHT * F.col("interest"))
+        .where("pull >= bar")
+        .withColumn("band", F.expr(f"explode(sequence(0L, {band('bar / pull')}))"))
     )
-    return liked.join(patterns, "product_id").selectExpr("user_id", "target AS product_id", "interest * share AS flow")
+    reached = salted_join(wanted, shares, ["product_id", "band"], "user_id").where("pull * share >= bar")
+    return reached.selectExpr("user_id", "target AS product_id", "pull * share AS score")
 
 
 def _scored(candidates: DataFrame, tastes: DataFrame, products: DataFrame) -> DataFrame:
-    """Score candidates, in units of their user's total interest."""
+    """Score candidates by taste, in units of their user's total interest."""
     categories = products.groupBy("category").agg(F.sum("popularity").alias("category_popularity"))
     shares = join_on(products, categories, ["category"]).select(
         "product_id",
@@ -129,9 +145,9 @@ def _scored(candidates: DataFrame, tastes: DataFrame, products: DataFrame) -> Da
     )
     taste = f"coalesce(interest, 0) * category_share + {PRIOR_INTEREST}D * shop_share"
     return (
-        candidates.join(shares, "product_id")
+        salted_join(candidates, shares, ["product_id"], "user_id")
         .join(tastes, ["user_id", "category"], "left")
-        .selectExpr("user_id", "product_id", f"{1 - FLOW_WEIGHT}D * ({taste}) + {FLOW_WEIGHT}D * flow AS score")
+        .selectExpr("user_id", "product_id", f"{taste} AS score")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillflow.session import shuffle_partitions
 
 _COPIES_PER_CHUNK = 1000
+_PARTITIONS_PER_SALT = 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +33,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, max_salts: int = 64) -> DataFrame:
+    """An inner join in which each key of ``many`` is spread over several tasks, by repeating the rows of ``few``."""
+    salts = min(shuffle_partitions(many.sparkSession) // _PARTITIONS_PER_SALT + 1, max_salts)
+    spread = many.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """Keep each key's first ``k`` rows, numbered from 1 in ``position``.
 
