@@ -15,7 +15,10 @@ from tillflow.operators import bloom
 from tillflow.operators.cooccurrence import SharedItems
 from tillflow.operators.ordered import Ordered, Running, ordered_by
 from tillflow.operators.skew import SLICE, with_hot_key_slices
+from tillflow.reports.funnels import ordered_funnel
+from tillflow.reports.shoppers import user_sessions
 from tillflow.sources.scratch import materialize, shared_root
+from tillflow.sources.tables import Silver
 
 ROWS = 300_000
 # When the rows of the hot key happen.
@@ -101,6 +104,16 @@ def test_the_product_mart_aggregates_every_table_before_it_is_shuffled(spark, sa
     assert all("partial_count" in operators.rpartition("Exchange")[2] for operators in above_scans)
 
 
+@pytest.mark.parametrize("report", [user_sessions, ordered_funnel])
+def test_under_skew_the_ordered_reports_read_one_stored_table_instead_of_silver(spark, report):
+    events = skewed(spark, "id").where("name < 30000").selectExpr(
+        "string(key) AS user_id", "name AS event_id", "'P1' AS product_id", "timestamp_seconds(at) AS event_timestamp"
+    )
+    silver = Silver(events, events, events.selectExpr("*", "1D AS total_amount", "false AS is_failed"))
+    plan = report(silver)._jdf.queryExecution().executedPlan().toString()
+    assert "Range (" not in plan and plan.count("FileScan") <= 3
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     (written,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert (spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)).removeprefix("file:") in written

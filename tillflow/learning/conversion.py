@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.functions.utc import DAY, HOUR, micros, shifted
 from tillflow.learning.training import familiarity, fit_classifier, holdout_start, log_odds, log_size, with_score
 from tillflow.operators.asof import match_within
-from tillflow.sources.scratch import materialize, new_folder
+from tillflow.sources.scratch import materialize, new_folder, temporary_folder
 from tillflow.sources.tables import Silver, read_silver
 
 TIME_TO_ORDER = DAY
@@ -28,13 +28,15 @@ def cart_examples(silver: Silver) -> DataFrame:
     item = ["user_id", "product_id"]
     carts = silver.carts.select("event_id", *item, "event_timestamp", "price", "quantity").dropna(subset="product_id")
     followed = match_within(carts, silver.orders, item, TIME_TO_ORDER, "ahead", nearest=[])
-    labelled = materialize(followed.selectExpr(*carts.columns, "nearest IS NOT NULL AS converted"))
-    viewed = materialize(match_within(labelled, silver.views, item, HOUR, "back", counts={"recent_views": "true"}))
-
-    # A cart joins its user's record only once its outcome is settled.
-    settled = labelled.withColumn("event_timestamp", shifted("event_timestamp", TIME_TO_ORDER))
-    record = {"earlier_carts": "true", "earlier_conversions": "converted"}
-    return materialize(match_within(viewed, settled, ["user_id"], None, "back", counts=record))
+    with temporary_folder(carts.sparkSession, "cart-examples") as folder:
+        labelled = materialize(followed.selectExpr(*carts.columns, "nearest IS NOT NULL AS converted"), folder)
+        viewed = match_within(labelled, silver.views, item, HOUR, "back", counts={"recent_views": "true"})
+
+        # A cart joins its user's record only once its outcome is settled.
+        settled = labelled.withColumn("event_timestamp", shifted("event_timestamp", TIME_TO_ORDER))
+        record = {"earlier_carts": "true", "earlier_conversions": "converted"}
+        examples = match_within(materialize(viewed, folder), settled, ["user_id"], None, "back", counts=record)
+        return materialize(examples)
 
 
 def cart_conversion_model(silver: Silver, model_location: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillflow.learning.training import familiarity, fit_classifier, holdout_star
 from tillflow.operators.asof import match_within
 from tillflow.operators.keyed import join_on
 from tillflow.schemas import ORDER_EVENTS
-from tillflow.sources.scratch import materialize, new_folder
+from tillflow.sources.scratch import materialize, new_folder, temporary_folder
 from tillflow.sources.tables import read_table
 
 HOLDOUT_DAYS = 14
@@ -65,7 +65,9 @@ def payment_examples(orders: DataFrame) -> DataFrame:
         .withColumn("is_retry", F.expr(f"(nearest.is_failed AND nearest.distance <= {DAY}) <=> true"))
         .drop("nearest")
     )
-    return materialize(join_on(with_user, materialize(method_records(payments)), ["payment_method", "hour"]))
+    with temporary_folder(payments.sparkSession, "payment-examples") as folder:
+        methods = materialize(method_records(payments), folder)
+        return materialize(join_on(with_user, methods, ["payment_method", "hour"]))
 
 
 def payment_failure_model(orders: DataFrame, model_location: str) -> DataFrame:

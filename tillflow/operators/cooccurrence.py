@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import join_on, top_per_key, union_all
 from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize
@@ -76,7 +77,8 @@ class SharedItems:
         """Return every shared set of up to ``max_size`` items, as sorted ``items`` with its ``groups``.
 
         From three items on, a candidate arises only where one group holds two shared sets that differ
-        in their last item, so the work follows the size of the result and not that of the groups.
+        in their last item, so the work follows the size of the result and not that of the groups. These are
+        paired in tiles too, and nearly all whose two last items are no shared pair are dropped before the count.
         """
         found = [self._items.selectExpr("array(item) AS items", "groups")]
         if max_size < 2:
@@ -87,11 +89,14 @@ class SharedItems:
         shared = materialize(self._completed(candidates, unlisted))
         held = self._listed_pairs().select("group_id", *names).unionByName(unlisted)
         found.append(shared.select(F.array_sort(F.array(*names)).alias("items"), "groups"))
+        pairs, pair_count = shared.select(F.least(*names), F.greatest(*names)), shared.count()
         for size in range(3, max_size + 1):
             held = materialize(held.join(shared, names, "left_semi"))
             stem, last, added = ["group_id", *names[:-1]], names[-1], f"item_{size}"
-            spread = held.repartition(shuffle_partitions(held.sparkSession), *stem)
-            held = spread.join(held.withColumnRenamed(last, added), stem).where(f"{last} < {added}")
+            sized = join_on(held, held.groupBy(*stem).agg(F.count("*").alias("size")), stem)
+            extended = tiled_pairs(sized, stem, last, "size", f"a.{last} < b.{last}")
+            extended = extended.selectExpr(*stem, f"a.{last} AS {last}", f"b.{last} AS {added}")
+            held = possible_matches(extended, pairs.toDF(last, added), [last, added], pair_count)
             names = [*names, added]
             shared = held.groupBy(*names).agg(F.count("*").alias("groups")).where(f"groups >= {self._min_groups}")
             if size < max_size:

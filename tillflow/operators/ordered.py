@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import IS_SLICED, SLICE, with_hot_key_slices
+from tillflow.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,10 @@ class Ordered:
         )
         return replace(self, rows=rows)
 
+    def stored(self) -> Ordered:
+        """Write sliced rows once. Each scan of them reads them twice, which is dear if they are costly to compute."""
+        return replace(self, rows=materialize(self.rows)) if SLICE in self.rows.columns else self
+
     def result(self) -> DataFrame:
         return self.rows.drop(SLICE, IS_SLICED)
 

@@ -12,17 +12,24 @@ SESSION_GAP = 30 * MINUTE
 
 
 def with_session_numbers(
-    rows: DataFrame, key: str, start: str, end: str, gap: int = SESSION_GAP, spread: str | None = None
+    rows: DataFrame,
+    key: str,
+    start: str,
+    end: str,
+    gap: int = SESSION_GAP,
+    spread: str | None = None,
+    store_slices: bool = False,
 ) -> DataFrame:
     """Add ``session_number``, which counts each key's sessions from 1 in time order.
 
     A row is active from ``start`` to ``end``, in microseconds, and opens a session if it starts more
     than ``gap`` after all earlier rows have ended. A single event has the same column as both. Since
     whole sessions are valid rows too, stored sessions can be merged with new events. A column ``spread``
-    lets several tasks share the rows of one key and start.
+    lets several tasks share the rows of one key and start. For ``store_slices``, see ``Ordered.stored``.
     """
+    ordered = ordered_by(rows, [key], [start], spread=spread)
     return (
-        ordered_by(rows, [key], [start], spread=spread)
+        (ordered.stored() if store_slices else ordered)
         .scan(_active_until=Running("max", end, before=True))
         .scan(session_number=Running("sum", f"if({start} - _active_until <= {gap}, 0, 1)"))
         .result()

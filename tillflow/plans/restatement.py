@@ -12,7 +12,7 @@ from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import upsert
 from tillflow.schemas import BRONZE_EVENTS, DAILY_FUNNEL
 from tillflow.sources.merging import stage_upsert
-from tillflow.sources.scratch import materialize, new_folder
+from tillflow.sources.scratch import materialize, new_folder, temporary_folder
 from tillflow.sources.store import TableStore
 from tillflow.sources.tables import Silver, read_silver, read_table
 
@@ -34,17 +34,18 @@ def restate_funnel(silver: Silver, bronze: DataFrame, location: str) -> DataFram
     """
     store = TableStore(bronze.sparkSession, location)
     stored = _funnel_events(silver.pooled())
-    merged = materialize(_funnel_events(_routed(bronze)))
-    candidates = possible_matches(stored, merged, _KEY, merged.count())
-    replacing = materialize(merged.join(candidates.selectExpr(*_KEY, "event_date AS replaced_date"), _KEY))
-    # A merged row is a late one unless it replaces a stored row, whose own day is then touched as well.
-    effects = merged.selectExpr("event_date", "1 AS late_rows").union(
-        replacing.selectExpr("stack(2, event_date, -1, replaced_date, 0)")
-    )
-    touched = materialize(effects.groupBy("event_date").agg(F.sum("late_rows").alias("late_rows")))
+    with temporary_folder(store.spark, "restatement") as folder:
+        merged = materialize(_funnel_events(_routed(bronze)), folder)
+        candidates = possible_matches(stored, merged, _KEY, merged.count())
+        replacing = materialize(merged.join(candidates.selectExpr(*_KEY, "event_date AS replaced_date"), _KEY), folder)
+        # A merged row is a late one unless it replaces a stored row, whose own day is then touched as well.
+        effects = merged.selectExpr("event_date", "1 AS late_rows").union(
+            replacing.selectExpr("stack(2, event_date, -1, replaced_date, 0)")
+        )
+        touched = materialize(effects.groupBy("event_date").agg(F.sum("late_rows").alias("late_rows")))
 
-    before = stored.join(touched, "event_date", "left_semi")
-    after = materialize(funnel_counts(upsert(before, merged, _KEY, withdrawn=replacing)))
+        before = stored.join(touched, "event_date", "left_semi")
+        after = materialize(funnel_counts(upsert(before, merged, _KEY, withdrawn=replacing)))
     restated = with_funnel_rates(after.where("users_who_viewed > 0"))
     store.commit(stage_upsert(store, DAILY_FUNNEL, restated, ["event_date"], withdrawn=touched))
 

@@ -23,9 +23,11 @@ def ordered_funnel(silver: Silver, journey_length: int = DAY) -> DataFrame:
     product backwards tells every cart of the orders after it, and every view of the cart after it.
     """
     step = F.expr("CASE kind WHEN 'view' THEN 0 WHEN 'cart' THEN 1 ELSE if(is_failed, 2, 3) END")
-    events = silver.pooled().where("product_id IS NOT NULL").withColumns({"at": micros(), "step": step})
+    events = silver.pooled().where("product_id IS NOT NULL")
+    events = events.select(*USER_AND_PRODUCT, "event_id", micros().alias("at"), step.alias("step"))
     views = (
         ordered_by(events, USER_AND_PRODUCT, ["at", "step"], descending=True, spread="event_id")
+        .stored()
         .scan(ordered=Running("last", "if(step >= 2, at, NULL)"), paid=Running("last", "if(step = 3, at, NULL)"))
         .scan(onward=Running("last", "if(step = 1, struct(at AS carted, ordered, paid), NULL)"))
         .result()

@@ -21,9 +21,10 @@ QUINTILES = (20, 40, 60, 80)
 
 def user_sessions(silver: Silver, gap: int = SESSION_GAP) -> DataFrame:
     """Return each user's visits, told apart by pauses. The sent session id is new on every view."""
-    events = silver.pooled().withColumn("at", micros())
+    about = ("user_id", "event_id", "kind", "product_id", "total_amount", "is_failed")
+    events = silver.pooled().select(*about, micros().alias("at"))
     return (
-        with_session_numbers(events, "user_id", "at", "at", gap, spread="event_id")
+        with_session_numbers(events, "user_id", "at", "at", gap, spread="event_id", store_slices=True)
         .groupBy("user_id", "session_number")
         .agg(
             F.expr("timestamp_micros(min(at)) AS started_at"),
