@@ -99,8 +99,8 @@ def _one_task_per_file(rows: DataFrame, file_counts: Mapping[date, int]) -> Data
     firsts = accumulate(file_counts.values(), initial=0)
     entries = (f"DATE '{day}', array({first}, {count})" for first, (day, count) in zip(firsts, file_counts.items()))
     tasks = f"map({', '.join(entries)})[{INGEST_DATE}]"
-    # The row index separates even identical rows.
-    task = F.expr(f"{tasks}[0] + pmod(hash(`offset`, _metadata.row_index), {tasks}[1])")
+    # The running number separates even identical rows.
+    task = F.expr(f"{tasks}[0] + pmod(hash(`offset`, monotonically_increasing_id()), {tasks}[1])")
     return rows.withColumn("_task", task).repartitionById(sum(file_counts.values()), "_task").drop("_task")
 
 

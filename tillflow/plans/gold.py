@@ -16,7 +16,7 @@ from tillflow.operators.keyed import union_all
 from tillflow.plans.names import publish_names
 from tillflow.quality.checks import STAGING_CHECKS, Check, verdicts
 from tillflow.quality.declared import shop_checks
-from tillflow.schemas import FCT_ORDERS, MARTS, Table
+from tillflow.schemas import FCT_ORDERS, MARTS, PRODUCT_DAYS, Table
 from tillflow.session import concurrently
 from tillflow.sources.merging import stage_append
 from tillflow.sources.scratch import new_folder
@@ -54,6 +54,8 @@ def build_gold(silver: Silver, gold: str, checks: Sequence[Check] = STAGING_CHEC
     store = TableStore(silver.orders.sparkSession, gold)
     views = publish_staging(silver)
     marts = concurrently(store.spark, lambda mart: store.stage(*mart), all_marts(silver).items())
+    if store.has(PRODUCT_DAYS):
+        marts.append(Staged(PRODUCT_DAYS.name, {}))
     relations = views | staged_marts(store, marts, checks)
     return publish_if_valid(store, marts, {check: check.violations(relations) for check in checks})
 

@@ -34,6 +34,7 @@ from tillflow.schemas import (
     ORDER_EVENTS,
     PAGE_VIEWS,
     PRODUCT,
+    PRODUCT_DAYS,
     SILVER_TABLES,
     Table,
 )
@@ -43,13 +44,6 @@ from tillflow.sources.scratch import materialize, new_folder, temporary_folder
 from tillflow.sources.store import Folders, Staged, TableStore, period_name
 from tillflow.sources.tables import Silver, locate, scratch_store
 
-PRODUCT_DAYS = Table(
-    "product_days",
-    "day date, product_id string, product_name string, category string, views bigint, cart_adds bigint, "
-    "orders bigint, units bigint, revenue double, amount double",
-    dated_by="day",
-)
-
 
 class Write(NamedTuple):
     """New rows for the periods ``replacing`` of a mart, or for all of it."""

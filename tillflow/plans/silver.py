@@ -19,7 +19,7 @@ from tillflow.sources.bronze import read_bronze
 from tillflow.sources.merging import stage_upsert
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import Staged, TableStore
-from tillflow.sources.tables import Silver, locate, open_silver, scratch_store, stage_adoption
+from tillflow.sources.tables import Silver, locate, open_silver, scratch_store, stage_adoption, stored_repairs
 
 log = logging.getLogger(__name__)
 

@@ -107,3 +107,11 @@ MARTS = (FCT_ORDERS, FCT_CONVERSION_FUNNEL, DIM_PRODUCT_PERFORMANCE)
 
 # The funnel again, laid out by day for the jobs that update it in place of rebuilding it.
 DAILY_FUNNEL = Table("daily_funnel", FCT_CONVERSION_FUNNEL.ddl, dated_by="event_date")
+
+# What an update of gold keeps beside the marts, so that it need not add up all events again.
+PRODUCT_DAYS = Table(
+    "product_days",
+    f"day date, {_PRODUCT}, views bigint, cart_adds bigint, "
+    "orders bigint, units bigint, revenue double, amount double",
+    dated_by="day",
+)

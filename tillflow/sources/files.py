@@ -64,8 +64,8 @@ def count_behind(rows: DataFrame) -> int:
 
 def paths_behind(rows: DataFrame) -> list[str]:
     """Return the files that a DataFrame reads, in the form of ``qualified``."""
-    listed = rows.sparkSession._jvm.java.util.Arrays.toString(rows._jdf.inputFiles())[1:-1]
-    return [path_of(uri) for uri in listed.split(", ") if uri]
+    strings = getattr(rows.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return [path_of(uri) for uri in strings.join("\n", rows._jdf.inputFiles()).split("\n") if uri]
 
 
 def path_of(uri: str) -> str:
