@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,6 +22,8 @@ from pyspark.sql.types import StructType
 from tillflow.llm.columns import whole_text
 
 PIECE_BYTES = 2**20
+# Settings for the jobs that an operator runs itself. Larger batches would only wait to be cut into pieces.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PIECE_BYTES)}
 # Every text counts as at least this long, which bounds the rows of a piece too.
 _LEAST_TEXT_BYTES = 512
 
@@ -50,7 +54,17 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
 
 def in_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their column ``text``, which must not be null."""
-    return (batch[piece] for batch in batches for piece in pieces(batch["text"], piece_bytes))
+    for batch in batches:
+        for piece in pieces(batch["text"], piece_bytes):
+            yield batch[piece]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def measured(measure: Callable[[pa.Array], Measures], fields: str) -> Column:
@@ -63,7 +77,9 @@ def measured(measure: Callable[[pa.Array], Measures], fields: str) -> Column:
         return pa.StructArray.from_arrays(columns, fields=list(struct))
 
     def measure_texts(texts: pa.Array) -> pa.Array:
-        return pa.chunked_array([as_struct(measure(texts[piece])) for piece in pieces(texts)], struct).combine_chunks()
+        results = [as_struct(measure(texts[piece])) for piece in pieces(texts)]
+        release_memory()
+        return pa.chunked_array(results, struct).combine_chunks()
 
     return F.arrow_udf(measure_texts, schema)(whole_text())
 

@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.bags import Bags, band_keys, overlaps
-from tillflow.llm.batches import Measures, measured, mix
+from tillflow.llm.batches import SMALL_BATCHES, Measures, measured, mix
 from tillflow.llm.columns import by_seniority, document_key, free_name, with_fields
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
-from tillflow.operators.bloom import possible_matches
+from tillflow.operators.bloom import certain_misses, possible_matches
 from tillflow.operators.graphs import connected_components, least_linked
 from tillflow.operators.keyed import deduplicate, join_on, repeat_rows
-from tillflow.session import shuffle_partitions
+from tillflow.session import overriding, shuffle_partitions
 from tillflow.sources.scratch import materialize, temporary_folder
 
 # A cell is cut into blocks of about this many shingles at most, each text counting as the second figure at least.
@@ -69,14 +69,17 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Keep exactly one row, with all its columns, of each class of ``near_duplicate_classes``: its original."""
     key = free_name(docs, "key")
-    originals = _classes(docs, likeness).where("key = original").select(F.col("key").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(originals, key, "left_semi").drop(key)
+    classes = _classes(docs, likeness).where("class_size > 1").select("key", "original").toDF(key, f"{key}_kept")
+    keyed, count = docs.withColumn(key, document_key()), classes.count()
+    contested = possible_matches(keyed, classes, [key], count).dropDuplicates([key])
+    originals = contested.join(classes.where(f"{key} != {key}_kept").select(key).distinct(), key, "left_anti")
+    return certain_misses(keyed, classes, [key], count).unionByName(originals).drop(key)
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Return each row's ``key``, the key of its class's ``original``, and the ``class_size``."""
-    texts = docs.select(document_key().alias("key"), "text")
-    with temporary_folder(docs.sparkSession, "near-duplicates") as folder:
+    spark, texts = docs.sparkSession, docs.select(document_key().alias("key"), "text")
+    with temporary_folder(spark, "near-duplicates") as folder, overriding(spark, SMALL_BATCHES):
         sketches = materialize(_sketches(texts, likeness), folder)
         distinct = deduplicate(sketches, ["digest"], [by_seniority("key")])
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), folder)

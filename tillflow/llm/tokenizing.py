@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tillflow.llm.batches import Words, pieces
 
 # Remembered words and their ids take about this much memory at most.
-MAX_REMEMBERED_BYTES = 2**26
+MAX_REMEMBERED_BYTES = 2**25
 
 _SPACING_PROBE = " It's  a probe,\nof\tspacing: 12 Été.\r\n"
 _ENCODED_BYTES = 2**17
@@ -66,7 +66,10 @@ class WordEncoder(TextEncoder):
         """Return where each word is remembered. When memory is full, the later and so mostly rarer half goes."""
         if self.words.nbytes + self.ids.nbytes > MAX_REMEMBERED_BYTES:
             self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.ids) // 2]
-        places = pc.index_in(vocabulary, self.words).fill_null(-1).to_numpy().copy()
+        # Looking the many up among the few keeps the hash table small.
+        codes = pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         new = vocabulary.filter(places < 0)
         places[places < 0] = len(self.words) + np.arange(len(new))
         self.words = pa.concat_arrays([self.words, new])
