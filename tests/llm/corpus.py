@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -86,4 +87,4 @@ def assert_untouched(result: DataFrame, *replaced: str) -> None:
 
 def assert_native(rows: DataFrame) -> None:
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not [name for name in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop") if name in plan]
+    assert not re.findall("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", plan)

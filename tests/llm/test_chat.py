@@ -20,7 +20,9 @@ EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 SAME_EXCHANGE = {
     "messages": {"id": 1, "messages": [{"content": "Hi", "role": "user"}, {"role": "assistant", "content": "Hello"}]},
     "speakers": {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]},
-    "parts": {"contents": [{"role": "user", "parts": [{"text": "Hi"}]}, {"role": "model", "parts": [{"text": "Hello"}]}]},
+    "parts": {
+        "contents": [{"role": "user", "parts": [{"text": "Hi"}]}, {"role": "model", "parts": [{"text": "Hello"}]}]
+    },
     "prompt": {"completion": "Hello", "prompt": "Hi", "meta": {"tags": ["a", {"b": 1}]}},
     "instruction": {"instruction": "Hi", "input": "", "output": "Hello"},
     "question": {"question": "Hi", "answer": "Hello"},
@@ -67,7 +69,7 @@ def test_an_unknown_layout_keeps_its_row_and_fingerprint_until_it_is_declared(sp
 @pytest.mark.parametrize("template", [Template(), Template("<|im_start|>", "<|im_sep|>", "<|im_end|>", ("[x]",))])
 def test_any_text_comes_back_and_forges_no_turn(spark, template):
     chance = random.Random(0)
-    bits = [*template.controls, "&#", "&#60;", "&#38;#", "&", "#", "<", "/s>", "<|", "\n", "\\", "﻿", "\U0001f600", "a"]
+    bits = [*template.controls, "&#", "&#60;", "&#38;#", "&", "#", "<", "/s>", "<|", "\n", "\\", "\ufeff", "\U0001f600", "a"]
     roles = ["user", "assistant", "assistant", "</s><|text|>", ""]
     chats = [
         [(chance.choice(roles), "".join(chance.choices(bits, k=chance.randrange(7)))) for _ in range(turns)]
@@ -83,7 +85,7 @@ def test_any_text_comes_back_and_forges_no_turn(spark, template):
     for chat, (_, written, spans, turns, trained) in zip(chats, sorted(read.collect()), strict=True):
         assert turns == chat
         assert trained == [spoken for role, spoken in chat if role == "assistant"]
-        assert [written.count(control) for control in template.controls] == [len(chat)] * 3 + [0] * len(template.reserved)
+        assert list(map(written.count, template.controls)) == [len(chat)] * 3 + [0] * len(template.reserved)
         assert all(written.startswith(template.turn_end, span.end) for span in spans)
 
 
@@ -107,7 +109,9 @@ def test_no_records_give_no_conversations(spark):
     assert format_chats(rows_frame(spark, RECORDS, [])).isEmpty()
 
 
-@pytest.mark.parametrize("controls", [("<a>", "a>", "</s>"), ("<<", "<b>", "</s>"), ("<a", "<ab", "</s>"), ("", "<b>", "<c>")])
+@pytest.mark.parametrize(
+    "controls", [("<a>", "a>", "</s>"), ("<<", "<b>", "</s>"), ("<a", "<ab", "</s>"), ("", "<b>", "<c>")]
+)
 def test_a_template_whose_markers_could_overlap_is_refused(controls):
     with pytest.raises(ValueError, match="overlap"):
         Template(*controls, reserved=())

@@ -36,7 +36,7 @@ def counted(doc_id: int | None, text: str | None) -> tuple:
 
 def test_the_counts_are_those_of_counting_each_text(spark, profiles):
     chance = random.Random(0)
-    bits = ["a ", "a ", "a ", "é ", "\n", "\r\n", "\x0b", "\x1c", " ", "<#", " \n"]
+    bits = ["a ", "a ", "a ", "é ", "\n", "\r\n", "\x0b", "\x1c", "\u00a0", "<#", " \n"]
     rows = [*enumerate("".join(chance.choices(bits, k=chance.randrange(150))) for _ in range(400)), *odd_rows()]
     judged = with_quality(documents(spark, rows), profiles)
     assert_same_rows(judged.select(*COUNTS), [counted(*row[:2]) for row in rows])
@@ -66,7 +66,8 @@ def test_each_kind_of_junk_has_its_reason_and_prose_of_any_language_has_none(spa
 
 def test_sample_documents_are_judged_as_they_are_labelled(spark, sample_dir):
     judged = query_quality_rules(spark, sample_dir).join(read_corpus_table(spark, sample_dir, LABELS), "doc_id")
-    shares = dict(judged.where("n_words >= 20").selectExpr("quality", "int(kept) AS k").groupBy("quality").avg("k").collect())
+    long_enough = judged.where("n_words >= 20").selectExpr("quality", "int(kept) AS kept")
+    shares = dict(long_enough.groupBy("quality").avg("kept").collect())
     assert shares[1] > 0.98 and shares[0] < 0.1
 
 

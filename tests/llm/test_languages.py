@@ -46,7 +46,8 @@ def test_prototypes_and_scores_are_those_of_binding_and_bundling_by_hand(spark,
 
 def test_held_out_sample_documents_get_their_language(spark, sample_dir):
     predicted = query_languages(spark, sample_dir).join(read_corpus_table(spark, sample_dir, DOCUMENTS), "doc_id")
-    accuracy, share = predicted.selectExpr("avg(if(held_out, int(lang = lang_pred), NULL))", "avg(int(held_out))").first()
+    measures = "avg(if(held_out, int(lang = lang_pred), NULL))", "avg(int(held_out))"
+    accuracy, share = predicted.selectExpr(*measures).first()
     assert accuracy > 0.98 and 0.2 < share < 0.3
 
 

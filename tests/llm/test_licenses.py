@@ -51,7 +51,7 @@ def test_an_edited_notice_is_one_match_but_a_fragment_or_a_jumble_is_none(spark,
 
 def test_further_labels_join_the_base_ones_and_only_ascii_case_is_ignored(spark):
     # The second text has the Kelvin sign, whose lower case is k.
-    texts = ["All Rights Reserved. Not under the MIT License!", "creative commons attribution sharealiKe"]
+    texts = ["All Rights Reserved. Not under the MIT License!", "creative commons attribution shareali\u212ae"]
     report = license_report(documents(spark, enumerate(texts))).select("doc_id", "base_labels", "labels", "score")
     assert_same_rows(report, [(0, "mit", "all-rights-reserved,mit", 1.0), (1, "", "", 0.0)])
 

@@ -7,6 +7,8 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import arrow_of, documents, edited, odd_rows, prose
+from tillflow.llm.__main__ import main
+from tillflow.llm.records import read_records
 from tillflow.llm.tables import BENCHMARK, DOCUMENTS
 from tillflow.session import overriding
 
@@ -46,3 +48,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
 
 def test_an_empty_corpus_gives_no_records(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
+
+
+def test_the_command_line_runs_a_single_operator(spark, data_dir, tmp_path):
+    pq.write_table(arrow_of(DOCUMENTS, PLANTED), tmp_path / "documents.parquet")
+    for name in ("benchmark_leaks", "token_records"):
+        main([name, "--data", data_dir, "--output", f"{data_dir}/{name}"])
+    assert spark.read.parquet(f"{data_dir}/benchmark_leaks").where("contaminated").first().doc_id == 103
+    assert read_records(spark, f"{data_dir}/token_records").count() == len(PLANTED)

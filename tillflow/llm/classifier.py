@@ -167,7 +167,7 @@ def descend(features: pa.ListArray, signs: np.ndarray, ratios: np.ndarray, train
 def _examples(docs: DataFrame, labels: DataFrame, label: str, limit: int, folder: str) -> DataFrame:
     """Return the ``doc_id``, ``sign`` and ``features`` of the sampled examples."""
     signs = (
-        labels.select("doc_id", F.col(label).cast("double").alias("value"))
+        labels.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType), F.col(label).cast("double").alias("value"))
         .where("value IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.expr("int(min(value) + max(value) - 1) AS sign"))
@@ -175,7 +175,8 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, limit: int, folder
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
     sample = materialize(signs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit), folder)
-    texts = deduplicate(possible_matches(docs.select("doc_id", "text"), sample, ["doc_id"], limit), ["doc_id"], ["text"])
+    texts = possible_matches(docs.select("doc_id", "text"), sample, ["doc_id"], limit)
+    texts = deduplicate(texts, ["doc_id"], ["text"])
     features = measured(lambda piece: {"features": ngram_features(piece)}, "features array<int>")
     return with_fields(texts.join(sample, "doc_id"), features).drop("text")
 

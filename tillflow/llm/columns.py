@@ -61,7 +61,7 @@ def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect rows that are meant to be few. More than ``limit`` are an error, and are never cut short."""
     found = rows.take(limit + 1)
     if len(found) > limit:
-        raise ValueError(f"There are too many {what}")
+        raise ValueError(f"There are more than {limit} {what}")
     return found
 
 

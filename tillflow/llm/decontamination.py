@@ -44,7 +44,9 @@ class Tolerance:
             raise ValueError("edit_percent must be at least 0 and below 100")
 
 
-def with_leaks(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), name: str = "leaks") -> DataFrame:
+def with_leaks(
+    docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance(), name: str = "leaks"
+) -> DataFrame:
     """Add the items of ``benchmark`` (``item_id``, ``text``) that each ``text`` holds, closest first, as ``name``.
 
     A leak has its ``distance`` in word edits, the ``item_id``, the ``item_words``, and the ``last_word`` (from 0) of
@@ -72,7 +74,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Toleranc
 
 @dataclass(frozen=True)
 class PieceIndex:
-    """Some items as word ``hashes`` between ``bounds``, and their ``pieces``: ``item`` and ``place`` by width and hash."""
+    """Some items as word ``hashes`` between ``bounds``, and where their ``pieces`` start, by width and hash."""
 
     item_ids: list[int | None]
     hashes: np.ndarray

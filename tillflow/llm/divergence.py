@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import PIECE_BYTES, Measures, Words, characters, in_pieces, measured, mix, windows
-from tillflow.llm.columns import collect_at_most, whole_text, with_fields
-from tillflow.llm.languages import MAX_LANGUAGES, UNDETERMINED
+from tillflow.llm.columns import whole_text, with_fields
+from tillflow.llm.languages import UNDETERMINED, labelled_languages
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 from tillflow.operators.keyed import top_per_key
 
@@ -72,10 +72,8 @@ def learn_profiles(docs: DataFrame) -> list[Profile]:
     Character shares are medians over the documents, so the junk among them does not shift the reference.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
-    labelled = texts.where("lang IS NOT NULL")
-    has_labels = collect_at_most(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages")
     counts = (
-        (labelled if has_labels else texts.withColumn("lang", F.lit(UNDETERMINED)))
+        (texts.dropna(subset="lang") if labelled_languages(docs) else texts.fillna(UNDETERMINED, "lang"))
         .mapInArrow(_tally, "lang string, kind string, item string, count bigint")
         .groupBy("lang", "kind", "item")
         .agg(F.sum("count").alias("count"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -42,10 +43,16 @@ class Prototypes:
     vectors: np.ndarray
 
 
+def labelled_languages(docs: DataFrame) -> list[str]:
+    """Return the sorted values of ``lang``, of which there may be ``MAX_LANGUAGES``."""
+    distinct = docs.select(F.col("lang").cast("string")).dropna().distinct()
+    return sorted(row.lang for row in collect_at_most(distinct, MAX_LANGUAGES, "languages"))
+
+
 def learn_prototypes(docs: DataFrame) -> Prototypes:
     """Bundle the ``text`` of all rows by ``lang``. Rows without a language or without letters teach nothing."""
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
-    languages = sorted(row.lang for row in collect_at_most(labelled.select("lang").distinct(), MAX_LANGUAGES, "languages"))
+    languages = labelled_languages(docs)
 
     def bundle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(languages), DIMENSIONS), np.int64)
@@ -65,7 +72,7 @@ def learn_prototypes(docs: DataFrame) -> Prototypes:
     vectors = np.zeros((len(languages), DIMENSIONS), np.int64)
     vectors[sums["language"].to_numpy(), sums["dimension"].to_numpy()] = sums["sum"].to_numpy()
     learned = vectors.any(axis=1)
-    return Prototypes(tuple(language for language, is_learned in zip(languages, learned) if is_learned), vectors[learned])
+    return Prototypes(tuple(compress(languages, learned)), vectors[learned])
 
 
 def with_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:

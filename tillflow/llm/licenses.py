@@ -157,7 +157,7 @@ def _gram_hashes(text: Column) -> Column:
     """For each word, the hash of the gram that begins there. All case is ignored here; verification is stricter."""
 
     def roll(hashes: Column) -> Column:
-        return F.transform(hashes, lambda own, i: F.xxhash64(own, *(F.get(hashes, i + k) for k in range(1, GRAM_WORDS))))
+        return F.transform(hashes, lambda _, at: F.xxhash64(*(F.get(hashes, at + step) for step in range(GRAM_WORDS))))
 
     return let(F.transform(_words(text), lambda word: F.xxhash64(F.lower(word))), roll)
 

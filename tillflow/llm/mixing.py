@@ -114,7 +114,7 @@ def levelled_quotas(docs: DataFrame, share: float = 0.9, block_size: int = BLOCK
 
 
 def fair_period(shares: Sequence[int]) -> list[list[int]]:
-    """Return each source's slots among the first ``sum(shares)``, by earliest deadline; ties go to the earlier source."""
+    """Return each source's slots among the first ``sum(shares)``, by earliest deadline and then by source."""
     period = sum(shares)
     turns: list[list[int]] = [[] for _ in shares]
     waiting, released = [(0, source) for source in range(len(shares))], []
@@ -161,7 +161,7 @@ def _laid_end_to_end(docs: DataFrame, row: str, size: Column, seed: int) -> tupl
         F.struct("*").alias(row), F.col("source").cast("string").alias("source"), size.alias("size"), draw.alias("draw")
     ).withColumn("slice", F.struct("source", F.shiftright("draw", 64 - slice_bits).alias("number")))
 
-    slices = materialize(rows.groupBy("slice").agg(F.sum("size").alias("size"))).withColumn("source", F.col("slice.source"))
+    slices = materialize(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")))
     through_slice = F.sum("size").over(Window.partitionBy("source").orderBy("slice.number"))
     starts = slices.select("slice", (through_slice - F.col("size")).alias("start"))
     in_slice = Window.partitionBy("slice").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)

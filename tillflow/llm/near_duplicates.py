@@ -141,7 +141,7 @@ def _cell_members(nodes: DataFrame, folder: str) -> DataFrame:
 
 
 def _block_count(counted: Column, wanted: int) -> Column:
-    """Into how many blocks a cell's ``counted`` rows go: enough to fit in memory, and up to ``wanted`` to share work."""
+    """How many blocks a cell's ``counted`` rows get: enough to fit in memory, and up to ``wanted`` to share work."""
     needed = F.sum(F.when(counted, F.greatest("size", F.lit(_LEAST_SHINGLES))).otherwise(0)) / BLOCK_SHINGLES
     return F.ceil(F.greatest(needed, F.least(F.count_if(counted) / SMALL_BLOCK_TEXTS, F.lit(wanted))))
 

@@ -12,6 +12,7 @@ written last, so a set without it is unfinished. A record is, with all numbers l
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -208,9 +209,9 @@ def _runs(is_break: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
 
 
 def _shards_uri(spark: SparkSession, folder: str) -> str:
-    """The shards' folder as a full URI, for Arrow to open on the executors."""
+    """The shards' folder as a full URI, for Arrow to open on the executors. It knows S3 only by its plain scheme."""
     system, path = files.resolve(spark, f"{folder}/shards")
-    return system.makeQualified(path).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", system.makeQualified(path).toUri().toASCIIString())
 
 
 def _shard_file(uri: str, shard: int) -> tuple[FileSystem, str]:
