@@ -83,7 +83,8 @@ def test_many_small_blocks_give_the_same_attribution(spark, awkward_dir, monkeyp
 def test_a_thousand_categories_agree_with_following_the_walks(spark):
     size, random = 1000, np.random.default_rng(1)
     sources, targets = np.repeat(np.arange(size), 8), random.integers(size, size=8 * size)
-    chances, wins, starts = random.uniform(0, 0.11, 8 * size), random.uniform(0, 0.1, size), random.integers(9, size=size)
+    chances = random.uniform(0, 0.11, 8 * size)
+    wins, starts = random.uniform(0, 0.1, size), random.integers(9, size=size)
     states = spark.createDataFrame(pa.table({"state": np.arange(size).astype(str), "starts": starts, "wins": wins}))
     steps = pa.table({"source": sources.astype(str), "target": targets.astype(str), "chance": chances})
     found = {int(state): rest for state, *rest in tuples(markov.removal_effects(states, spark.createDataFrame(steps)))}

@@ -27,7 +27,7 @@ from tillflow.sources.tables import named_rows, read_table
 from tillflow.sources.topic import FileTopic
 from tillflow.streaming.ingest import drain_topic
 
-# An order that is listed, a cart whose quantity is quoted, and an early view that a misspelled key hid.
+# An order that is listed, one whose quantity is quoted, and an early view that a misspelled key hid.
 SENT = [
     json.dumps([payload("order_placed", order("listed"))]),
     payload("order_placed", order("quoted", quantity="3")),
@@ -37,7 +37,7 @@ SENT = [
 
 
 def ingest(spark, places, payloads, first_offset: int = 0) -> None:
-    add_file(places.topic, TOPIC_MESSAGES, [message(offset, sent) for offset, sent in enumerate(payloads, first_offset)])
+    add_file(places.topic, TOPIC_MESSAGES, [message(*sent) for sent in enumerate(payloads, first_offset)])
     drain_topic(spark, FileTopic(places.topic), places.bronze, places.progress)
 
 
@@ -87,7 +87,7 @@ def test_the_repair_report_tells_recovered_rows_from_corrected_ones(spark, tmp_p
 def test_refunds_count_once_against_paid_orders_and_a_rerun_adds_none(spark, places):
     orders = [order("paid"), order("again", order_id="order-paid"), order("declined", status="failed")]
     amounts = [("order-paid", 4.0), ("order-paid", -1.0), ("order-declined", 9.0), ("order-paid", float("inf"))]
-    refunds = [order(f"r{n}", at(days=1), order_id=name, total_amount=amount) for n, (name, amount) in enumerate(amounts)]
+    refunds = [order(f"r{n}", at(days=1), order_id=name, total_amount=paid) for n, (name, paid) in enumerate(amounts)]
     rows = [delivery(0, "order_placed", row) for row in orders] + [delivery(0, "refund_issued", row) for row in refunds]
     add_file(places.bronze, BRONZE_EVENTS, rows)
     for _ in range(2):
@@ -113,7 +113,7 @@ def test_an_interrupted_erasure_is_finished_and_leaves_a_lake_that_runs_on(spark
 
     for path in (Path(listed.removeprefix("file:")) for listed in erase_shoppers(lake, requests)):
         shutil.rmtree(path) if path.is_dir() else path.unlink()
-    tables = [pq.ParquetFile(file).read() for layer in (lake.bronze, lake.silver, lake.gold) for file in data_files(layer)]
+    tables = [pq.ParquetFile(file).read() for file in data_files(Path(lake.gold).parent)]
     assert {row.get("user_id") for table in tables for row in table.to_pylist()} == {"stays", "", None}
 
     ingest(spark, places, [payload("order_placed", order("new", user_id="new"))], first_offset=9)

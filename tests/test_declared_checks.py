@@ -55,7 +55,8 @@ def test_another_session_reads_by_name_only_the_builds_that_passed_the_declared_
         rows = [delivery(0, "page_view", view("v")), *(delivery(1, "order_placed", row) for row in orders)]
         add_file(places.bronze, BRONZE_EVENTS, rows)
         locations = [f"--{layer}={getattr(places, layer)}" for layer in ("bronze", "silver", "gold")]
-        return cli.main(["refresh", *locations, "--incremental", f"--checks={tmp_path}/checks.toml", "--namespace", namespace])
+        options = ["--incremental", f"--checks={tmp_path}/checks.toml", f"--namespace={namespace}"]
+        return cli.main(["refresh", *locations, *options])
 
     def counts() -> list[int]:
         return [reader.table(f"{namespace}.{name}").count() for name in ("stg_orders", "fct_orders")]

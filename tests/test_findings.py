@@ -46,7 +46,7 @@ def test_a_feed_that_stops_altogether_is_an_outage_up_to_the_given_time(spark):
 
 def test_half_cents_round_away_from_zero_and_other_numbers_survive(spark):
     totals = {1.005: 3.02, -1.005: -3.02, 1.00499: 3.01, 1e15: 3e15, math.inf: math.inf, math.nan: math.nan}
-    carts = [delivery(offset, "add_to_cart", cart(f"c{offset}", quantity=3, price=p)) for offset, p in enumerate(totals)]
+    carts = [delivery(0, "add_to_cart", cart("c", quantity=3, price=price)) for price in totals]
     lines = typed_rows(frame(spark, BRONZE_EVENTS, carts), CARTS)
     assert_same_rows(lines.select("price", "line_total"), list(totals.items()))
     paid = frame(spark, ORDER_EVENTS, [order("o", quantity=3, price=1.005, total_amount=3.02)])

@@ -189,7 +189,7 @@ def test_a_category_with_only_old_demand_still_has_a_forecast(spark):
 
 
 def test_every_neighbour_of_a_product_with_spread_out_traffic_can_be_recommended(spark, places):
-    views = [view("v", user_id=f"fan {fan}", product_id=f"hit {hit}", category="Hits") for fan in "ab" for hit in range(200)]
+    views = [view("v", user_id=fan, product_id=f"hit {hit}", category="Hits") for fan in "ab" for hit in range(200)]
     for number in range(30):
         views.append(view("v", user_id=f"mover {number}", product_id="hub", category="Hubs"))
         views.append(view("w", at(minutes=1), user_id=f"mover {number}", product_id=f"next {number}"))

@@ -146,7 +146,8 @@ def _copy_of(spark: SparkSession, data_dir: str, folder: str) -> Lake:
 
 def _census(lake: Lake) -> DataFrame:
     """Return each relation's rows, with the shoppers of a table and the revenue of a mart."""
-    measures = {name: (rows, F.count_distinct(shopper()).alias("shoppers")) for name, rows in lake.event_tables().items()}
+    shoppers = F.count_distinct(shopper()).alias("shoppers")
+    measures = {name: (rows, shoppers) for name, rows in lake.event_tables().items()}
     for name, rows in lake.marts().items():
         measures[name] = rows, money_sum("revenue" if name == FCT_ORDERS.name else "total_revenue").alias("revenue")
     return union_all(

@@ -17,7 +17,7 @@ from tillflow.streaming.ingest import drain_topic
 
 
 def format_trial(spark: SparkSession, topic: Topic, sink_format: str) -> DataFrame:
-    """Land a topic in a new bronze of one format and load silver. Return each message with the table that it reached."""
+    """Take a topic to silver through a new bronze of one format. Return each message with the table it reached."""
     bronze, progress, silver = (new_folder(spark, label) for label in ("bronze", "progress", "silver"))
     drain_topic(spark, topic, bronze, progress, sink_format=sink_format)
     events = declared_columns(spark, bronze, sink_format)

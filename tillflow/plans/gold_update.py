@@ -118,7 +118,7 @@ def _last_source(gold: TableStore, silver: TableStore) -> TableStore | None:
 
 def _whole_marts(silver: TableStore) -> list[Write]:
     events = Silver.stored_in(silver)
-    return [*(Write(mart, rows) for mart, rows in all_marts(events).items()), Write(PRODUCT_DAYS, _product_days(events))]
+    return [Write(table, rows) for table, rows in {**all_marts(events), PRODUCT_DAYS: _product_days(events)}.items()]
 
 
 def _changed_marts(gold: TableStore, change: SilverChange) -> list[Write]:

@@ -22,16 +22,16 @@ def publish_names(spark: SparkSession, namespace: str, silver: str, gold: str) -
     events, marts = TableStore(spark, silver), TableStore(spark, gold)
     queries = {mart.name: _current_rows(marts, mart) for mart in MARTS}
     for view in STAGING_VIEWS:
-        business = ", ".join(view.columns[:-2])
+        columns = ", ".join([*view.columns[:-2], f"event_timestamp AS {view.time_column}", view.day_column])
         rows = _current_rows(events, view.source, view.day_column, is_external=not events.has(view.source))
-        queries[view.name] = f"SELECT {business}, event_timestamp AS {view.time_column}, {view.day_column} FROM ({rows})"
+        queries[view.name] = f"SELECT {columns} FROM ({rows})"
     for name, query in queries.items():
         verb = "ALTER" if spark.catalog.tableExists(f"{namespace}.{name}") else "CREATE"
         spark.sql(f"{verb} VIEW {namespace}.{name} AS {query}")
 
 
 def _current_rows(store: TableStore, table: Table, day_column: str | None = None, is_external: bool = False) -> str:
-    """SQL for a table's rows. Its day, which is added as ``day_column`` if given, is the partition column if it can be."""
+    """SQL for a table's rows. Its day, added as ``day_column`` if given, is the partition column if it has one."""
     folders = store.folders(table)
     values = {field.name: field.name for field in table.schema}
     if day_column:

@@ -7,9 +7,9 @@ WITH orders AS (SELECT * FROM $silver_upsert), moves AS (
     WHERE event_type = 'refund_issued' AND order_id IS NOT NULL AND isfinite(total_amount)
 )
 SELECT timezone('UTC', event_timestamp)::DATE AS event_date,
-    fsum(paid) AS gross_revenue,
+    round(sum(paid), 4) AS gross_revenue,
     count(*) FILTER (matched) AS refunds,
-    fsum(if(matched, amount, 0)) AS refunded_amount,
+    round(sum(if(matched, amount, 0)), 4) AS refunded_amount,
     count(*) FILTER (NOT matched) AS unmatched_refunds,
     gross_revenue - refunded_amount AS net_revenue
 FROM moves

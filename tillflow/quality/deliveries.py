@@ -57,7 +57,7 @@ def feed_outages(bronze: DataFrame, history_days: int = 7, now: datetime | None
     first, latest = bronze.select(F.min(micros("kafka_timestamp")), F.max(micros("kafka_timestamp"))).first()
     last_day, elapsed = divmod(round(now.timestamp() * SECOND) if now else latest or 0, DAY)
     calendar = bronze.sparkSession.range(last_day + 1 if first is None else first // DAY, last_day + 1)
-    quiet_days = calendar.select(F.col("id").cast("int").alias("day"), F.explode(F.lit(event_types)).alias("event_type"))
+    quiet_days = calendar.select(F.expr("int(id) AS day"), F.explode(F.lit(event_types)).alias("event_type"))
     arrivals = bronze.where(F.col("event_type").isin(event_types)).select(
         F.unix_date(utc_day("kafka_timestamp")).alias("day"),
         "event_type",
@@ -71,14 +71,14 @@ def feed_outages(bronze: DataFrame, history_days: int = 7, now: datetime | None
         too_few = (usual >= MIN_USUAL_DELIVERIES) & (100 * today["deliveries"] < OUTAGE_PERCENT * usual)
         return F.array_append(days, today.withField("usual", usual).withField("outage", too_few.eqNullSafe(True)))
 
-    no_days = F.array().cast("array<struct<day: int, deliveries: bigint, early: bigint, usual: double, outage: boolean>>")
+    judged_day = "struct<day: int, deliveries: bigint, early: bigint, usual: double, outage: boolean>"
     return (
         union_all([arrivals.where(f"day <= {last_day}"), quiet_days])
         .groupBy("event_type", "day")
         .agg(F.count("is_early").alias("deliveries"), F.count_if("is_early").alias("early"))
         .groupBy("event_type")
         .agg(F.expr("sort_array(collect_list(struct(day, deliveries, early))) AS days"))
-        .select("event_type", F.inline(F.aggregate("days", no_days, judge)))
+        .select("event_type", F.inline(F.aggregate("days", F.array().cast(f"array<{judged_day}>"), judge)))
         .selectExpr("event_type", "date_from_unix_date(day) AS arrival_date", "deliveries", "usual", "outage")
     )
 

@@ -31,7 +31,9 @@ class Unread(NamedTuple):
     progress: Staged
 
 
-def unread_rows(store: TableStore, bronze: DataFrame, sink_format: str, before: datetime | None = None) -> Unread | None:
+def unread_rows(
+    store: TableStore, bronze: DataFrame, sink_format: str, before: datetime | None = None
+) -> Unread | None:
     """Return what the files behind ``bronze`` hold beyond the progress in ``store``, or None if that is nothing.
 
     With ``before``, rows that were ingested from then on are left for a later call. Only the names of the files
