@@ -69,7 +69,7 @@ def test_an_unknown_layout_keeps_its_row_and_fingerprint_until_it_is_declared(sp
 @pytest.mark.parametrize("template", [Template(), Template("<|im_start|>", "<|im_sep|>", "<|im_end|>", ("[x]",))])
 def test_any_text_comes_back_and_forges_no_turn(spark, template):
     chance = random.Random(0)
-    bits = [*template.controls, "&#", "&#60;", "&#38;#", "&", "#", "<", "/s>", "<|", "\n", "\\", "\ufeff", "\U0001f600", "a"]
+    bits = [*template.controls, "&#", "&#60;", "&#38;#", "&", "#", "<", "/s>", "<|", *"\n\\\ufeff\U0001f600a"]
     roles = ["user", "assistant", "assistant", "</s><|text|>", ""]
     chats = [
         [(chance.choice(roles), "".join(chance.choices(bits, k=chance.randrange(7)))) for _ in range(turns)]

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import PIECE_BYTES, Measures, Words, characters, in_pieces, measured, mix, windows
@@ -23,6 +23,7 @@ from tillflow.llm.columns import whole_text, with_fields
 from tillflow.llm.languages import UNDETERMINED, labelled_languages
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 from tillflow.operators.keyed import top_per_key
+from tillflow.sources.scratch import materialize, temporary_folder
 
 # The commonest words are counted in bins that end at these ranks, and all other words in one more.
 RANK_BINS = (4, 16, 64, 256, 500)
@@ -78,8 +79,9 @@ def learn_profiles(docs: DataFrame) -> list[Profile]:
         .groupBy("lang", "kind", "item")
         .agg(F.sum("count").alias("count"))
     )
-    ranked = top_per_key(counts, ["lang", "kind"], [F.desc("count"), "item"], _SHARE_STEPS + 1)
-    tallies = ranked.where(f"kind != 'word' OR position <= {RANK_BINS[-1]}").toArrow().to_pandas()
+    with temporary_folder(docs.sparkSession, "profiles") as folder:
+        ranked = _most_frequent(materialize(counts, folder), _SHARE_STEPS + 1)
+        tallies = ranked.where(f"kind != 'word' OR position <= {RANK_BINS[-1]}").toArrow().to_pandas()
     return [_profile(language, tally) for language, tally in tallies.groupby("lang")]
 
 
@@ -219,6 +221,26 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({**labels, "item": pa.array(items).cast(pa.string()), "count": counts})
 
 
+def _most_frequent(counts: DataFrame, wanted: int) -> DataFrame:
+    """Rank the ``wanted`` commonest items of each language and kind.
+
+    Counting the items per power of two shows how frequent one must be, so that hardly any others meet in a task.
+    """
+    group = ["lang", "kind"]
+    from_the_top = Window.partitionBy(*group).orderBy(F.desc("least"))
+    bars = (
+        counts.groupBy(*group, F.floor(F.log2("count")))
+        .agg(F.count("*").alias("items"), F.min("count").alias("least"))
+        .withColumn("above", F.sum("items").over(from_the_top) - F.col("items"))
+        .where(f"above < {wanted}")
+        .groupBy(*group)
+        .agg(F.min("least").alias("least"))
+    )
+    # There is a row for each kind and each of at most MAX_LANGUAGES languages.
+    contenders = counts.join(F.broadcast(bars), group).where("count >= least")
+    return top_per_key(contenders, group, [F.desc("count"), "item"], wanted)
+
+
 def _profile(language: str, tally: pd.DataFrame) -> Profile:
     def median(name: str) -> int:
         documents = tally[tally["kind"] == name].astype({"item": int}).set_index("item")["count"].sort_index()
