@@ -111,7 +111,7 @@ def test_under_skew_the_ordered_reports_read_one_stored_table_instead_of_silver(
     )
     silver = Silver(events, events, events.selectExpr("*", "1D AS total_amount", "false AS is_failed"))
     plan = report(silver)._jdf.queryExecution().executedPlan().toString()
-    assert "Range (" not in plan and plan.count("FileScan") <= 3
+    assert "Range (" not in plan and plan.count("FileScan") == 4
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

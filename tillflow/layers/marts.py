@@ -117,12 +117,17 @@ def product_orders(fact: DataFrame) -> DataFrame:
     )
 
 
-def with_sales(traffic: DataFrame, *sales: DataFrame) -> DataFrame:
-    """Add the columns of ``product_carts`` and ``product_orders``, and the conversion rate, to ``product_views``.
+def with_sales(traffic: DataFrame, stg_carts: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add carts, orders and the conversion rate to the rows of ``product_views``.
 
     Sales match on the id alone: a renamed product shows its full sales under each name, and a product
     that nobody viewed has no row. ``reports.products.product_dimension`` counts each sale once.
     """
+    return with_totals(traffic, product_carts(stg_carts), product_orders(fact))
+
+
+def with_totals(traffic: DataFrame, *sales: DataFrame) -> DataFrame:
+    """Like ``with_sales``, from totals that have one row per product id."""
     products = _left_join_or_zero(traffic, "product_id", *sales)
     rated = products.withColumn("product_conversion_rate", percent("total_orders", "total_views"))
     return rated.select(*DIM_PRODUCT_PERFORMANCE.schema.names)
@@ -135,7 +140,7 @@ def best_selling_first(products: DataFrame) -> DataFrame:
 
 def product_performance(stg_views: DataFrame, stg_carts: DataFrame, fact: DataFrame) -> DataFrame:
     """Return the product mart: traffic and sales for each viewed id, name and category, highest revenue first."""
-    return best_selling_first(with_sales(product_views(stg_views), product_carts(stg_carts), product_orders(fact)))
+    return best_selling_first(with_sales(product_views(stg_views), stg_carts, fact))
 
 
 def mart_inputs(silver: Silver) -> tuple[DataFrame, DataFrame, DataFrame]:

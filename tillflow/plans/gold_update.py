@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import count_where, money_sum, paid_revenue, sum_or_zero
 from tillflow.functions.utc import utc_day
-from tillflow.layers.marts import all_marts, best_selling_first, conversion_funnel, mart_inputs, with_sales
+from tillflow.layers.marts import all_marts, best_selling_first, conversion_funnel, mart_inputs, with_totals
 from tillflow.layers.staging import STAGING_VIEWS, publish_staging
 from tillflow.operators.bloom import rows_matching
 from tillflow.operators.keyed import union_all
@@ -147,7 +147,7 @@ def _changed_marts(gold: TableStore, change: SilverChange) -> list[Write]:
     return [
         Write(FCT_ORDERS, changed_fact, order_periods),
         Write(FCT_CONVERSION_FUNNEL, funnel.orderBy(F.desc("event_date"))),
-        Write(DIM_PRODUCT_PERFORMANCE, best_selling_first(with_sales(traffic, sales))),
+        Write(DIM_PRODUCT_PERFORMANCE, best_selling_first(with_totals(traffic, sales))),
         Write(PRODUCT_DAYS, changed_totals, periods),
     ]
 

@@ -10,6 +10,7 @@ from tillflow.functions.utc import DAY, SECOND, utc_day, utc_month
 from tillflow.operators.asof import match_within
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import ORDER_EVENTS
+from tillflow.session import shuffle_partitions
 from tillflow.sources.tables import read_table
 
 
@@ -41,6 +42,7 @@ def revenue_anomalies(orders: DataFrame, history_days: int = 14, spreads: float
     quiet_days = (
         sales.select("category")
         .distinct()
+        .repartition(shuffle_partitions(orders.sparkSession))
         .withColumn("calendar", calendar)
         .selectExpr("category", "explode(calendar) AS order_date")
     )

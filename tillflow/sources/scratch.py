@@ -60,11 +60,15 @@ def materialize(rows: DataFrame, inside: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder, or to a folder ``inside`` it, and read them back.
 
     This cuts the lineage, lets several consumers share one computation, and tells the planner the
-    true size, so that it broadcasts the result only if it is small.
+    true size, so that it broadcasts the result only if it is small. Files that are not ``inside`` a
+    folder are removed when the application ends.
     """
     spark = rows.sparkSession
     folder = f"{inside}/{uuid.uuid4().hex}" if inside else new_folder(spark, "rows")
     rows.write.parquet(folder)
+    if not inside:
+        system, path = resolve(spark, folder)
+        system.deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
