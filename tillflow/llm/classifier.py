@@ -18,16 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import GOLDEN, Measures, Words, hash_strings, measured, mix, windows
+from tillflow.llm.batches import (
+    GOLDEN,
+    SMALL_BATCHES,
+    Measures,
+    Words,
+    hash_strings,
+    measured,
+    mix,
+    release_memory,
+    windows,
+)
 from tillflow.llm.columns import in_fold, with_fields
 from tillflow.llm.tables import DOCUMENTS, LABELS, read_corpus_table
 from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import deduplicate
+from tillflow.session import overriding
 from tillflow.sources.scratch import materialize, temporary_folder
 
 FEATURE_BITS = 20
 # A shard holds about this many n-grams.
-SHARD_FEATURES = 2**22
+SHARD_FEATURES = 2**21
 
 # Every text has this feature, whose weight is the bias.
 _BIAS = 0
@@ -56,7 +67,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, label: str, training: Tra
     Labels other than 0 and 1 are ignored, as are null ids and ids whose labels disagree. A repeated id counts once,
     and a null text is empty. Without examples all weights are 0, and with one class everything leans to that class.
     """
-    with temporary_folder(docs.sparkSession, "classifier") as folder:
+    with temporary_folder(docs.sparkSession, "classifier") as folder, overriding(docs.sparkSession, SMALL_BATCHES):
         examples = materialize(_examples(docs, labels, label, training.max_examples, folder), folder)
         counts = (
             examples.select("sign", F.explode("features").alias("feature"))
@@ -71,6 +82,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, label: str, training: Tra
         def fit_shard(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("doc_id")
             weights = ratios * descend(shard["features"].combine_chunks(), shard["sign"].to_numpy(), ratios, training)
+            release_memory()
             return pa.table({"feature": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
         sums = (
