@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tests.comparing import tuples
 from tests.llm.corpus import arrow_of, documents, edited, odd_rows, prose
 from tillflow.llm.__main__ import main
 from tillflow.llm.records import read_records
@@ -46,6 +49,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path):
     assert [row.doc_id for row in docs.orderBy("start").collect()] == kept[4]
 
 
+@pytest.mark.parametrize(
+    "name, dropped", [("language_id", 4), ("near_dedup", 3), ("decontamination", 0), ("source_mix", 0)]
+)
+def test_a_stage_that_is_given_odd_rows_directly_keeps_whole_rows(spark, data_dir, name, dropped):
+    docs = documents(spark, odd_rows()[:9])
+    kept = Counter(tuples(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)))
+    assert kept <= Counter(tuples(docs)) and kept.total() == 9 - dropped
+
+
+def test_the_last_stage_writes_a_record_for_every_odd_row(spark, data_dir):
+    written = corpus_pipeline.write_token_records(spark, documents(spark, odd_rows()), data_dir)
+    assert [row.doc_id for row in written.collect()] == [row[0] for row in odd_rows()]
+
+
 def test_an_empty_corpus_gives_no_records(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir).isEmpty()
 
