@@ -53,7 +53,8 @@ def test_the_ingest_and_the_refresh_go_on_after_a_compaction_in_service(spark, p
     def ingest(offsets: range) -> None:
         for offset in offsets:
             add_file(places.topic, TOPIC_MESSAGES, [message(offset, payload("page_view", view(f"v{offset}")))])
-        drain_topic(spark, FileTopic(places.topic), places.bronze, places.progress, sink_format=sink_format)
+        topic = FileTopic(places.topic, {"maxFilesPerTrigger": "1"})
+        drain_topic(spark, topic, places.bronze, places.progress, sink_format=sink_format)
 
     def refreshed_views() -> int:
         run = refresh(spark, places.bronze, places.silver, places.gold, incremental=True, sink_format=sink_format)

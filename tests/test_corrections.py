@@ -3,21 +3,36 @@
 from __future__ import annotations
 
 import json
+import re
 import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.comparing import assert_same_rows, tuples
-from tests.shop import add_file, at, cart, data_files, delivery, frame, message, order, payload, rows_frame, view
+from tests.comparing import assert_same_rows, sql_rows, tuples
+from tests.shop import (
+    add_file,
+    at,
+    cart,
+    data_files,
+    delivery,
+    frame,
+    message,
+    order,
+    payload,
+    rows_frame,
+    view,
+    write_tables,
+)
+from tillflow.catalog import definition
 from tillflow.layers.bronze import bronze_rows
 from tillflow.plans import erasure
 from tillflow.plans.erasure import Lake, erase_shoppers
 from tillflow.plans.incremental import merge_unread
 from tillflow.plans.refresh import refresh
 from tillflow.plans.refunds import merge_refunds
-from tillflow.plans.repair import query_message_repair, repaired_rows, replay_repairs
+from tillflow.plans.repair import MISSPELLED, QUOTED, query_message_repair, repaired_rows, replay_repairs
 from tillflow.plans.silver import merge_into_silver
 from tillflow.schemas import BRONZE_EVENTS, FCT_ORDERS, REFUND_EVENTS, TOPIC_MESSAGES
 from tillflow.sources.bronze import read_bronze
@@ -84,6 +99,40 @@ def test_the_repair_report_tells_recovered_rows_from_corrected_ones(spark, tmp_p
     assert_same_rows(report, [("listed", 0, True), ("quoted", 1, False), ("moved", 2, True)])
 
 
+def mended(value: bytes | None) -> bytes | None:
+    """The payload after the repairs, or None if none applies."""
+    try:
+        sent = json.loads(value or b"")
+    except ValueError:
+        return None
+    event = sent[0] if isinstance(sent, list) and len(sent) == 1 else sent
+    if not isinstance(event, dict):
+        return None
+    names = {wrong: right for wrong, right in MISSPELLED.items() if right not in event}
+    fixed = {names.get(key, key): field for key, field in event.items()}
+    for key in QUOTED:
+        if isinstance(fixed.get(key), str) and re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?", fixed[key]):
+            fixed[key] = json.loads(fixed[key])
+    return None if fixed == sent else json.dumps(fixed).encode()
+
+
+def test_the_sample_topic_ends_as_if_its_messages_had_been_sent_right(spark, sample_dir, tmp_path):
+    messages = pq.read_table(f"{sample_dir}/topic_messages.parquet").to_pylist()
+    repaired = {(sent["partition"], sent["offset"]) for sent in messages if mended(sent["value"])}
+    sent_right = [{**sent, "value": mended(sent["value"]) or sent["value"]} for sent in messages]
+    silver = f"""
+        WITH bronze_events AS ({definition("ingested_events")})
+        SELECT table_name, event_id, user_id, quantity, price, total_amount, event_timestamp, "partition", "offset"
+        FROM ({definition("derived_events")})
+        JOIN (SELECT event_id, "partition", "offset" FROM ({definition("clean_events")})) USING (event_id)
+    """
+    before = {row[:2] for row in sql_rows(sample_dir, silver)}
+    after = sql_rows(write_tables(tmp_path, {TOPIC_MESSAGES: sent_right}), silver)
+    expected = [(*row, row[:2] not in before) for row in after if row[-2:] in repaired]
+    assert expected
+    assert_same_rows(query_message_repair(spark, sample_dir), expected)
+
+
 def test_refunds_count_once_against_paid_orders_and_a_rerun_adds_none(spark, places):
     orders = [order("paid"), order("again", order_id="order-paid"), order("declined", status="failed")]
     amounts = [("order-paid", 4.0), ("order-paid", -1.0), ("order-declined", 9.0), ("order-paid", float("inf"))]

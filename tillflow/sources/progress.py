@@ -53,14 +53,20 @@ def unread_rows(
         return None
 
     reader = bronze_reader(spark, "parquet" if sink_format == "delta" else sink_format).schema(BRONZE_EVENTS.ddl)
-    rows = union_all(
-        reader.load(paths).where(f"coalesce(unix_micros(ingested_at), 0) BETWEEN {reached} AND {limit - 1}")
-        for reached, paths in behind.items()
-    )
+    rows = union_all(_ingested_between(reader.load(paths), reached, limit) for reached, paths in behind.items())
     progress = spark.createDataFrame(pa.table({"file": list(marks), "read_before": list(marks.values())}))
     return Unread(rows, store.stage(READ_FILES, progress))
 
 
+def _ingested_between(rows: DataFrame, first: int, limit: int) -> DataFrame:
+    """Rows without a time of ingestion belong to a file's first part."""
+    if first > _NOTHING:
+        rows = rows.where(f"ingested_at >= timestamp_micros({first})")
+    if limit < _EVERYTHING:
+        rows = rows.where(f"ingested_at < timestamp_micros({limit}) OR ingested_at IS NULL")
+    return rows
+
+
 def _identity(spark: SparkSession, path: str) -> str:
     """A file's path, with its size and time of change if another file could take its name."""
     if _WRITTEN_ONCE.search(path):
