@@ -81,6 +81,6 @@ def test_odd_rows_are_all_placed_and_keep_their_columns(spark):
 def test_no_rows_or_no_weights_select_nothing_and_bad_weights_are_refused(spark):
     assert levelled_quotas(documents(spark, [])) == {}
     assert mix_sources(documents(spark, []), {"a": 1}).isEmpty()
-    assert mixed_documents(documents(spark, sized({"a": 3})), {}).isEmpty()
+    assert mixed_documents(documents(spark, sized({"a": 3})), {}, slots=9).isEmpty()
     with pytest.raises(ValueError, match="not negative"):
         mix_sources(documents(spark, []), {"a": -1})

@@ -1,8 +1,9 @@
-"""Working on the texts of an Arrow batch with array operations, about a megabyte at a time."""
+"""Working on the texts of an Arrow batch with array operations, half a megabyte at a time."""
 
 from __future__ import annotations
 
 import ctypes
+import gc
 import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
@@ -21,9 +22,8 @@ from pyspark.sql.types import StructType
 
 from tillflow.llm.columns import whole_text
 
-PIECE_BYTES = 2**20
-# Settings for the jobs that an operator runs itself. Larger batches would only wait to be cut into pieces.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * PIECE_BYTES)}
+PIECE_BYTES = 2**19
+BATCH_BYTES = 2**21
 # Every text counts as at least this long, which bounds the rows of a piece too.
 _LEAST_TEXT_BYTES = 512
 
@@ -54,12 +54,25 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
 
 def in_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their column ``text``, which must not be null."""
+    # What earlier tasks of this worker brought along is held in reference cycles.
+    gc.collect()
     for batch in batches:
         for piece in pieces(batch["text"], piece_bytes):
             yield batch[piece]
         release_memory()
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python small Arrow batches from now on, unless its owner has chosen their size.
+
+    Larger ones would only wait to be cut into pieces, and take memory in both the executor and its worker. The
+    setting must outlast this call, because Spark reads it when a DataFrame is run.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
     pa.default_memory_pool().release_unused()
@@ -67,8 +80,9 @@ def release_memory() -> None:
         trim(0)
 
 
-def measured(measure: Callable[[pa.Array], Measures], fields: str) -> Column:
+def measured(spark: SparkSession, measure: Callable[[pa.Array], Measures], fields: str) -> Column:
     """A struct of the DDL ``fields``, which ``measure`` computes for each piece of the column ``text``."""
+    bound_batches(spark)
     schema = StructType.fromDDL(fields)
     struct = to_arrow_type(schema)
 

@@ -18,22 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import (
-    GOLDEN,
-    SMALL_BATCHES,
-    Measures,
-    Words,
-    hash_strings,
-    measured,
-    mix,
-    release_memory,
-    windows,
-)
+from tillflow.llm.batches import GOLDEN, Measures, Words, hash_strings, measured, mix, release_memory, windows
 from tillflow.llm.columns import in_fold, with_fields
 from tillflow.llm.tables import DOCUMENTS, LABELS, read_corpus_table
 from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import deduplicate
-from tillflow.session import overriding
 from tillflow.sources.scratch import materialize, temporary_folder
 
 FEATURE_BITS = 20
@@ -67,7 +56,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, label: str, training: Tra
     Labels other than 0 and 1 are ignored, as are null ids and ids whose labels disagree. A repeated id counts once,
     and a null text is empty. Without examples all weights are 0, and with one class everything leans to that class.
     """
-    with temporary_folder(docs.sparkSession, "classifier") as folder, overriding(docs.sparkSession, SMALL_BATCHES):
+    with temporary_folder(docs.sparkSession, "classifier") as folder:
         examples = materialize(_examples(docs, labels, label, training.max_examples, folder), folder)
         counts = (
             examples.select("sign", F.explode("features").alias("feature"))
@@ -107,7 +96,7 @@ def with_score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         margins = np.add.reduceat(weights[features.values.to_numpy()], features.offsets.to_numpy()[:-1], dtype=float)
         return {"score": (1 + np.tanh(_SCORE_SLOPE * margins / 2)) / 2}
 
-    return with_fields(docs, measured(score, "score double"))
+    return with_fields(docs, measured(docs.sparkSession, score, "score double"))
 
 
 def ngram_features(texts: pa.Array) -> pa.ListArray:
@@ -189,7 +178,7 @@ def _examples(docs: DataFrame, labels: DataFrame, label: str, limit: int, folder
     sample = materialize(signs.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit), folder)
     texts = possible_matches(docs.select("doc_id", "text"), sample, ["doc_id"], limit)
     texts = deduplicate(texts, ["doc_id"], ["text"])
-    features = measured(lambda piece: {"features": ngram_features(piece)}, "features array<int>")
+    features = measured(docs.sparkSession, lambda piece: {"features": ngram_features(piece)}, "features array<int>")
     return with_fields(texts.join(sample, "doc_id"), features).drop("text")
 
 

@@ -61,7 +61,7 @@ def with_leaks(
     marked = docs.withColumn(name, F.array().cast(_LEAKS))
     for block in range(blocks):
         index = PieceIndex.of(items.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow(), tolerance)
-        found = measured(index.search, f"leaks {_LEAKS}")["leaks"]
+        found = measured(docs.sparkSession, index.search, f"leaks {_LEAKS}")["leaks"]
         marked = (materialize(marked) if block else marked).withColumn(name, F.sort_array(F.concat(name, found)))
     return marked
 

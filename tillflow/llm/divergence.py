@@ -18,7 +18,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import PIECE_BYTES, Measures, Words, characters, in_pieces, measured, mix, windows
+from tillflow.llm.batches import (
+    BATCH_BYTES,
+    Measures,
+    Words,
+    bound_batches,
+    characters,
+    in_pieces,
+    measured,
+    mix,
+    windows,
+)
 from tillflow.llm.columns import whole_text, with_fields
 from tillflow.llm.languages import UNDETERMINED, labelled_languages
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
@@ -72,6 +82,7 @@ def learn_profiles(docs: DataFrame) -> list[Profile]:
 
     Character shares are medians over the documents, so the junk among them does not shift the reference.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text"))
     counts = (
         (texts.dropna(subset="lang") if labelled_languages(docs) else texts.fillna(UNDETERMINED, "lang"))
@@ -118,7 +129,7 @@ def with_quality(docs: DataFrame, profiles: list[Profile], limits: Limits = Limi
             "word_distance": pa.array(word_distance, from_pandas=True),
         }
 
-    return with_fields(docs, measured(judge, _FIELDS))
+    return with_fields(docs, measured(docs.sparkSession, judge, _FIELDS))
 
 
 def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -201,7 +212,7 @@ def _bare(words: Words) -> pa.Array:
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count per language its words, their total, and the documents with each share of each character class."""
-    for piece in in_pieces(batches, 4 * PIECE_BYTES):
+    for piece in in_pieces(batches, BATCH_BYTES):
         for language in piece["lang"].unique():
             texts = piece["text"].filter(pc.equal(piece["lang"], language))
             words = Words.split(texts)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import Measures, characters, in_pieces, measured, mix
+from tillflow.llm.batches import Measures, bound_batches, characters, in_pieces, measured, mix
 from tillflow.llm.columns import collect_at_most, in_fold, whole_text, with_fields
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 
@@ -32,7 +32,7 @@ MIN_SCORE = 4 / DIMENSIONS**0.5
 _GRAM_LETTERS = 3
 _POINT_BITS = 21
 _GAP = ord(" ")
-_GRAMS_PER_STEP = 2048
+_GRAMS_PER_STEP = 512
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,7 @@ def learn_prototypes(docs: DataFrame) -> Prototypes:
     """Bundle the ``text`` of all rows by ``lang``. Rows without a language or without letters teach nothing."""
     labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     languages = labelled_languages(docs)
+    bound_batches(docs.sparkSession)
 
     def bundle_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(languages), DIMENSIONS), np.int64)
@@ -81,7 +82,7 @@ def with_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0, and so does every text if no language was learned. Ties
     go to the language that sorts first. All rows stay, and repeated rows get the same result.
     """
-    return with_fields(docs, _prediction(prototypes))
+    return with_fields(docs, _prediction(docs.sparkSession, prototypes))
 
 
 def keep_identified(docs: DataFrame, prototypes: Prototypes, min_score: float = MIN_SCORE) -> DataFrame:
@@ -91,11 +92,11 @@ def keep_identified(docs: DataFrame, prototypes: Prototypes, min_score: float =
     """
     if not prototypes.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    prediction = _prediction(prototypes)
+    prediction = _prediction(docs.sparkSession, prototypes)
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
 
 
-def _prediction(prototypes: Prototypes) -> Column:
+def _prediction(spark: SparkSession, prototypes: Prototypes) -> Column:
     names = np.array([*prototypes.languages, UNDETERMINED], dtype=object)
     directions = _unit(prototypes.vectors.astype(np.float64))
 
@@ -106,7 +107,7 @@ def _prediction(prototypes: Prototypes) -> Column:
         best = cosines.argmax(axis=1)
         return {"lang_pred": names[best], "score": np.where(best < len(directions), cosines.max(axis=1).clip(0, 1), 0)}
 
-    return measured(predict, "lang_pred string, score double")
+    return measured(spark, predict, "lang_pred string, score double")
 
 
 def _weighted_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

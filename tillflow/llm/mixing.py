@@ -91,10 +91,19 @@ def mix_sources(
     return placed.select(*own_columns, *(column.alias(name) for name, column in added.items()))
 
 
-def mixed_documents(docs: DataFrame, weights: Weights, slots: int | None = None) -> DataFrame:
-    """Return the rows that ``mix_sources`` selects, with just their own columns, in the order of the mix."""
+def mixed_documents(docs: DataFrame, weights: Weights, slots: int) -> DataFrame:
+    """Return the rows that ``mix_sources`` selects, with just their own columns, in the order of the mix.
+
+    Equal ranges of slots hold equal amounts of text, so the rows are dealt out without sampling them first.
+    """
+    tasks = shuffle_partitions(docs.sparkSession)
     wrapped = docs.select("doc_id", "source", "text", F.struct(*_others(docs)).alias("others"))
-    mix = mix_sources(wrapped, weights, slots).where("selected").orderBy("slot", "offset")
+    mix = (
+        mix_sources(wrapped, weights, slots)
+        .where("selected")
+        .repartitionById(tasks, F.expr(f"int(slot * {tasks} div {max(slots, 1)})"))
+        .sortWithinPartitions("slot", "offset")
+    )
     return mix.select(*((F.col(name) if name == "text" else mix["others"][name]).alias(name) for name in docs.columns))
 
 

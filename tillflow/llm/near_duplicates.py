@@ -18,13 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.bags import Bags, band_keys, overlaps
-from tillflow.llm.batches import SMALL_BATCHES, Measures, measured, mix
+from tillflow.llm.batches import Measures, measured, mix
 from tillflow.llm.columns import by_seniority, document_key, free_name, with_fields
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 from tillflow.operators.bloom import certain_misses, possible_matches
 from tillflow.operators.graphs import connected_components, least_linked
 from tillflow.operators.keyed import deduplicate, join_on, repeat_rows
-from tillflow.session import overriding, shuffle_partitions
+from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize, temporary_folder
 
 # A cell is cut into blocks of about this many shingles at most, each text counting as the second figure at least.
@@ -78,8 +78,8 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Return each row's ``key``, the key of its class's ``original``, and the ``class_size``."""
-    spark, texts = docs.sparkSession, docs.select(document_key().alias("key"), "text")
-    with temporary_folder(spark, "near-duplicates") as folder, overriding(spark, SMALL_BATCHES):
+    texts = docs.select(document_key().alias("key"), "text")
+    with temporary_folder(docs.sparkSession, "near-duplicates") as folder:
         sketches = materialize(_sketches(texts, likeness), folder)
         distinct = deduplicate(sketches, ["digest"], [by_seniority("key")])
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), folder)
@@ -108,7 +108,8 @@ def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
         keys = band_keys(bags.signatures(likeness.bands * likeness.rows_per_band), likeness.bands)
         return {"digest": bags.digests(), "size": bags.sizes(), "buckets": list(keys)}
 
-    return with_fields(texts, measured(sketch, "digest binary, size bigint, buckets array<bigint>")).drop("text")
+    fields = measured(texts.sparkSession, sketch, "digest binary, size bigint, buckets array<bigint>")
+    return with_fields(texts, fields).drop("text")
 
 
 def _cell_members(nodes: DataFrame, folder: str) -> DataFrame:
@@ -153,7 +154,8 @@ def _with_elements(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
         return {"elements": Bags.of_texts(piece, likeness.width).elements()}
 
     wanted = possible_matches(texts, members, ["key"], members.count()).dropDuplicates(["key"])
-    return with_fields(members.join(wanted, "key"), measured(shingle, "elements array<bigint>")).drop("key", "text")
+    elements = measured(texts.sparkSession, shingle, "elements array<bigint>")
+    return with_fields(members.join(wanted, "key"), elements).drop("key", "text")
 
 
 def _leaders_within_blocks(members: DataFrame, likeness: Likeness) -> DataFrame:

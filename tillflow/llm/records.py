@@ -26,11 +26,11 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.batches import PIECE_BYTES, SMALL_BATCHES, in_pieces, per_worker
+from tillflow.llm.batches import BATCH_BYTES, bound_batches, in_pieces, per_worker
 from tillflow.llm.columns import whole_text
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 from tillflow.llm.tokenizing import TextEncoder, WordEncoder, default_tokenizer_file, load_tokenizer
-from tillflow.session import overriding, shuffle_partitions
+from tillflow.session import shuffle_partitions
 from tillflow.sources import files
 from tillflow.sources.scratch import new_folder
 
@@ -105,7 +105,7 @@ def write_records(
     own_encoder = per_worker(spark, encoder)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = in_pieces(batches, 8 * PIECE_BYTES)
+        parts = in_pieces(batches, BATCH_BYTES)
         if (first := next(parts, None)) is None:
             return
         shard = TaskContext.get().partitionId()
@@ -131,15 +131,15 @@ def write_records(
         system.move(draft, path)
 
     place = F.struct(*(order or [F.col("doc_id")]), F.xxhash64("text"))
-    index = (
+    bound_batches(spark)
+    (
         docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"), place.alias("place"))
         .repartitionByRange(shards or shuffle_partitions(spark), "place")
         .sortWithinPartitions("place")
         .drop("place")
         .mapInArrow(write_shard, _INDEX)
+        .write.parquet(f"{folder}/index")
     )
-    with overriding(spark, SMALL_BATCHES):
-        index.write.parquet(f"{folder}/index")
     (
         spark.read.schema(_INDEX)
         .parquet(f"{folder}/index")
