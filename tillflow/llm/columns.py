@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillflow.operators.bloom import certain_misses, possible_matches
+
 
 def whole_text() -> Column:
     """The column ``text``, with null as empty and with U+FFFD for bytes that are not UTF-8."""
@@ -57,6 +59,17 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.drop(*fields).select("*", f"{name}.*").drop(name)
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+    """Add, as ``name``, the second column of a stored table whose first is a unique ``document_key``; else null.
+
+    While the findings are few enough to be sieved for, the documents without one go around the join.
+    """
+    key = free_name(docs, f"{name}_key")
+    keyed, findings, count = docs.withColumn(key, document_key()), findings.toDF(key, name), findings.count()
+    joined = possible_matches(keyed, findings, [key], count).join(findings, key, "left")
+    return joined.unionByName(certain_misses(keyed, findings, [key], count), allowMissingColumns=True).drop(key)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect rows that are meant to be few. More than ``limit`` are an error, and are never cut short."""
     found = rows.take(limit + 1)

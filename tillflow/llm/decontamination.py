@@ -15,12 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import Measures, Words, measured, windows
-from tillflow.llm.columns import free_name, whole_text
+from tillflow.llm.columns import document_key, free_name, whole_text, with_findings
 from tillflow.llm.tables import BENCHMARK, DOCUMENTS, read_corpus_table
+from tillflow.operators.keyed import union_all
 from tillflow.sources.scratch import materialize
 
 # The corpus is searched for about this many bytes of items at a time, which bounds what is sent to every task.
@@ -52,18 +53,28 @@ def with_leaks(
     A leak has its ``distance`` in word edits, the ``item_id``, the ``item_words``, and the ``last_word`` (from 0) of
     its first best match. Words are runs of letters and digits, in lower case. Null texts and texts without words
     match nothing, on either side. Items of the same text are reported once, under their least id. All rows stay,
-    repeated rows get the same result, and a column called ``name`` is replaced. The documents are never shuffled.
+    repeated rows get the same result, and a column called ``name`` is replaced.
+
+    The first block of items is searched for as the rows pass. Each further one costs a scan that keeps only its hits.
     """
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("bigint").alias("item_id"))
     total = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     blocks = math.ceil(total / BLOCK_BYTES)
 
-    marked = docs.withColumn(name, F.array().cast(_LEAKS))
-    for block in range(blocks):
+    def leaks_of(block: int) -> Column:
         index = PieceIndex.of(items.where(F.pmod(F.xxhash64("text"), blocks) == block).toArrow(), tolerance)
-        found = measured(docs.sparkSession, index.search, f"leaks {_LEAKS}")["leaks"]
-        marked = (materialize(marked) if block else marked).withColumn(name, F.sort_array(F.concat(name, found)))
-    return marked
+        return measured(docs.sparkSession, index.search, f"leaks {_LEAKS}")["leaks"]
+
+    none = F.array().cast(_LEAKS)
+    further = [
+        materialize(docs.select(document_key().alias("key"), F.explode(leaks_of(block)).alias("leak")))
+        for block in range(1, blocks)
+    ]
+    if further:
+        findings = materialize(union_all(further).groupBy("key").agg(F.collect_set("leak").alias("leaks")))
+        docs = with_findings(docs.drop(name), findings, name)
+    earlier = F.coalesce(name, none) if further else none
+    return docs.withColumn(name, F.sort_array(F.concat(earlier, leaks_of(0) if blocks else none)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:

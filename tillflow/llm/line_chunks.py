@@ -13,9 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.columns import by_seniority, document_key, free_name, let, with_fields
+from tillflow.llm.columns import by_seniority, document_key, free_name, let, with_fields, with_findings
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
-from tillflow.operators.bloom import certain_misses, possible_matches
+from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import join_on
 from tillflow.sources.scratch import materialize, temporary_folder
 
@@ -49,11 +49,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
         suspects = materialize(_spans_of_repeated_hashes(texts, chunking, folder), folder)
         repeats = materialize(_spans_of_repeated_bytes(texts, suspects))
 
-    key, spans = free_name(docs, "key"), free_name(docs, "spans")
-    keyed, repeats, count = docs.withColumn(key, document_key()), repeats.toDF(key, spans), repeats.count()
-    touched = possible_matches(keyed, repeats, [key], count).join(repeats, key, "left")
-    marked = touched.unionByName(certain_misses(keyed, repeats, [key], count), allowMissingColumns=True)
-    return with_fields(marked, _without(F.coalesce(spans, F.array().cast(_SPANS)))).drop(key, spans)
+    spans = free_name(docs, "spans")
+    outcome = _without(F.coalesce(spans, F.array().cast(_SPANS)))
+    return with_fields(with_findings(docs, repeats, spans), outcome).drop(spans)
 
 
 def chunk_spans(lines: Column, chunking: Chunking) -> Column:
