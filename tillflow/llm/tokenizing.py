@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tillflow.llm.batches import Words, pieces
 
 # Remembered words and their ids take about this much memory at most.
-MAX_REMEMBERED_BYTES = 2**24
+MAX_REMEMBERED_BYTES = 48 * 2**20
 
 _SPACING_PROBE = " It's  a probe,\nof\tspacing: 12 Été.\r\n"
 _ENCODED_BYTES = 2**17
