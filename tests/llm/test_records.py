@@ -75,7 +75,8 @@ def test_encoding_by_words_gives_the_same_ids_even_when_memory_is_short(tokenize
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 2000)
     by_word, whole = WordEncoder(tokenizer), TextEncoder(tokenizer)
     for seed in range(5):
-        texts = pa.array([prose(seed), "", odd_rows()[-1][1], "a\u0301 \u0301b\u2003c\x85d 's", prose(seed, lang="cc")])
+        texts = pa.array([prose(seed), "\x7f " * (seed // 3), odd_rows()[-1][1], "a\u0301 \u0301b\u2003c\x85d 's"])
+        texts = pa.concat_arrays([texts, pa.array([prose(seed, lang="cc")])])
         assert [ids.tolist() for ids in by_word.encode(texts)] == [ids.tolist() for ids in whole.encode(texts)]
 
 

@@ -17,6 +17,8 @@ MAX_REMEMBERED_BYTES = 48 * 2**20
 
 _SPACING_PROBE = " It's  a probe,\nof\tspacing: 12 Été.\r\n"
 _ENCODED_BYTES = 2**17
+# A character that texts hardly ever hold, and that is usually one token.
+_SEPARATOR = "\x7f"
 
 
 def default_tokenizer_file() -> str:
@@ -52,6 +54,7 @@ class WordEncoder(TextEncoder):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
+        self.separator_ids = tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         probe = pa.array([_SPACING_PROBE])
         if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
             raise ValueError("This tokenizer encodes white space, so its texts cannot be encoded word by word")
@@ -77,7 +80,16 @@ class WordEncoder(TextEncoder):
         return places
 
     def _spell(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text with separators. Only if those are ambiguous is each token traced to its word."""
+        # A task has one core, so the tokenizer must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         strings = words.to_numpy(zero_copy_only=False).tolist()
+        text = f" {_SEPARATOR} ".join([*strings, ""])
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self.separator_ids))
+        if len(ends) == len(words):
+            return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
         encoding = self.tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.LargeListArray.from_arrays(bounds, pa.array(encoding.ids, pa.uint32()))
