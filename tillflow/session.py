@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike the INT96 default, this type has statistics, so that time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep idle cores busy even with little data: writing a small batch into many days is mostly opening files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Starting a job to list folders takes longer than listing half a year of days directly.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Compile each plan once: a batch generates more classes than the default cache holds, and with
