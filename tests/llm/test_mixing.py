@@ -78,6 +78,11 @@ def test_odd_rows_are_all_placed_and_keep_their_columns(spark):
     assert_same_rows(mixed, docs)
 
 
+def test_a_column_that_the_caller_drops_is_not_carried_along(spark):
+    docs = spark.range(5).selectExpr("id AS doc_id", "'a' AS source", "'x' AS text", "string(raise_error('')) AS heavy")
+    assert len(mix_sources(docs, {"a": 1}).drop("heavy").collect()) == 5
+
+
 def test_no_rows_or_no_weights_select_nothing_and_bad_weights_are_refused(spark):
     assert levelled_quotas(documents(spark, [])) == {}
     assert mix_sources(documents(spark, []), {"a": 1}).isEmpty()

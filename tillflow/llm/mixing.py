@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.llm.columns import collect_at_most, free_name, literal_table
+from tillflow.llm.columns import collect_at_most, literal_table
 from tillflow.llm.tables import DOCUMENTS, read_corpus_table
 from tillflow.session import shuffle_partitions
 from tillflow.sources.scratch import materialize
@@ -54,8 +54,8 @@ def mix_sources(
     spark = docs.sparkSession
     if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError(f"Give finite weights that are not negative, for at most {MAX_SOURCES} sources")
-    row = free_name(docs, "row")
-    rows, lengths = _laid_end_to_end(docs, row, _size(size), seed)
+    carried = [f"own_{index}" for index in range(len(docs.columns))]
+    rows, lengths = _laid_end_to_end(docs, carried, _size(size), seed)
     sources = [source for source in lengths if weights.get(source, 0) > 0]
     shares = _whole_shares([weights[source] for source in sources])
     period, turns = sum(shares), fair_period(shares)
@@ -87,7 +87,7 @@ def mix_sources(
         "slot": (slot := F.expr(f"(block div share) * {period} + place")),
         "selected": F.coalesce(slot < slots, F.lit(False)),
     }
-    own_columns = (F.col(row)[name].alias(name) for name in docs.columns if name.lower() not in added)
+    own_columns = (F.col(own).alias(name) for own, name in zip(carried, docs.columns) if name.lower() not in added)
     return placed.select(*own_columns, *(column.alias(name) for name, column in added.items()))
 
 
@@ -159,23 +159,28 @@ def _lengths(sized: DataFrame) -> dict[str | None, int]:
     return dict(sorted(totals, key=lambda total: (total.source is None, total.source)))
 
 
-def _laid_end_to_end(docs: DataFrame, row: str, size: Column, seed: int) -> tuple[DataFrame, dict[str | None, int]]:
-    """Return every row as the struct ``row``, with its ``source`` and ``offset``, and the length of each source.
+def _laid_end_to_end(
+    docs: DataFrame, carried: Sequence[str], size: Column, seed: int
+) -> tuple[DataFrame, dict[str | None, int]]:
+    """Return every row under the names ``carried``, with its ``source`` and ``offset``, and the length of each source.
 
     A source is cut into random slices, which are summed first. So no task sorts more than a slice of a hot source.
+    The columns stay apart, so that those which the caller drops are not shuffled.
     """
     draw = F.xxhash64("doc_id", "text", F.lit(seed))
     slice_bits = (_SLICES_PER_PARTITION * shuffle_partitions(docs.sparkSession)).bit_length()
-    rows = docs.select(
-        F.struct("*").alias(row), F.col("source").cast("string").alias("source"), size.alias("size"), draw.alias("draw")
-    ).withColumn("slice", F.struct("source", F.shiftright("draw", 64 - slice_bits).alias("number")))
+    rows = (
+        docs.select("*", F.col("source").cast("string"), size, draw)
+        .toDF(*carried, "source", "size", "draw")
+        .withColumn("slice", F.struct("source", F.shiftright("draw", 64 - slice_bits).alias("number")))
+    )
 
     slices = materialize(rows.groupBy("source", "slice").agg(F.sum("size").alias("size")))
     through_slice = F.sum("size").over(Window.partitionBy("source").orderBy("slice.number"))
     starts = slices.select("slice", (through_slice - F.col("size")).alias("start"))
     in_slice = Window.partitionBy("slice").orderBy("draw").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offset = F.col("start") + F.sum("size").over(in_slice) - F.col("size")
-    return rows.join(starts, "slice").select(row, "source", offset.alias("offset")), _lengths(slices)
+    return rows.join(starts, "slice").select(*carried, "source", offset.alias("offset")), _lengths(slices)
 
 
 def query_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
