@@ -62,6 +62,13 @@ def test_later_copies_of_passages_go_and_short_or_merely_similar_ones_stay(spark
     assert removed[0] == 0 and removed[1] >= 34 and removed[2] == 1 and removed[3] >= 24 and removed[4:] == [0, 0, 0]
 
 
+def test_every_repeated_run_of_four_lines_is_found_wherever_the_boundaries_fall(spark):
+    runs = [prose(100 + seed, words=12 * 4) for seed in range(40)]
+    texts = [f"{prose(200 + seed)}\n{run}\n{prose(300 + seed)}" for seed, run in enumerate(runs * 2)]
+    removed = [lines for _, _, lines, _ in outcome(spark, texts)]
+    assert not any(removed[: len(runs)]) and all(2 <= lines <= 4 for lines in removed[len(runs) :])
+
+
 def test_equal_hashes_alone_remove_nothing_and_a_plain_join_gives_the_same(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_content_hash", lambda: F.lit(0))
     monkeypatch.setattr(bloom, "MAX_KEYS", 0)

@@ -1,8 +1,9 @@
 """Removing runs of lines that the corpus repeats, found by content-defined chunking.
 
 A chunk ends wherever a rolling hash of the last few lines has a certain remainder, so the same passage is cut
-alike whatever stands before it. Every remainder gives a chunking of its own. Using all of them catches short
-passages that a single one would straddle.
+alike whatever stands before it. Every remainder gives a chunking of its own, and a chunk reaches back over the
+boundary that opens it. So every run of ``window + mean_lines`` lines holds a whole chunk: two of its hashes must
+have the same remainder.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ _SPANS = "array<struct<first: int, end: int>>"
 
 @dataclass(frozen=True)
 class Chunking:
-    """Chunks have ``mean_lines`` lines on average, and end by a hash that rolls over ``window`` lines.
+    """Boundaries are ``mean_lines`` lines apart on average, chosen by a hash that rolls over ``window`` lines.
 
+    A chunk starts with the last ``overlap`` lines of the one before it, so that close boundaries leave no gap.
     Only a chunk of ``min_bytes`` with two filled lines may be removed, as less repeats by chance. A line of
     ``paragraph_bytes`` is as much as several wrapped lines, and is a chunk by itself as well.
     """
@@ -34,6 +36,7 @@ class Chunking:
     window: int = 2
     min_bytes: int = 100
     paragraph_bytes: int = 250
+    overlap: int = 1
 
 
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -65,9 +68,12 @@ def chunk_spans(lines: Column, chunking: Chunking) -> Column:
 
         return F.transform(hashes, rolled)
 
+    def first_line(opening: Column) -> Column:
+        return F.greatest(opening - chunking.overlap, F.lit(0))
+
     def spans(marks: Column, remainder: int) -> Column:
         ends = F.filter(numbers, lambda end: (end == F.size(lines)) | (marks[end - 1] == remainder))
-        return let(ends, lambda cuts: F.transform(cuts, lambda end, i: _span(F.nvl(F.get(cuts, i - 1), F.lit(0)), end)))
+        return let(ends, lambda cuts: F.transform(cuts, lambda end, i: _span(first_line(F.get(cuts, i - 1)), end)))
 
     numbers = F.sequence(F.lit(1), F.size(lines))
     marks = let(F.transform(lines, lambda line: F.xxhash64(line)), remainders)
