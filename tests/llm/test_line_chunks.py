@@ -75,6 +75,12 @@ def test_equal_hashes_alone_remove_nothing_and_a_plain_join_gives_the_same(spark
     assert outcome(spark, TEXTS) == cleaned_in_one_pass(spark, TEXTS)
 
 
+def test_a_chunk_that_is_compared_in_many_lots_keeps_just_its_first_copy(spark, monkeypatch):
+    monkeypatch.setattr(line_chunks, "LOT_CHUNKS", 2)
+    texts = [*TEXTS, *(f"{prose(400 + seed)}\n{PARAGRAPH}\n{PASSAGE}" for seed in range(20))]
+    assert outcome(spark, texts) == cleaned_in_one_pass(spark, texts)
+
+
 def test_odd_rows_all_stay_and_a_null_id_yields_to_any_other(spark):
     rows = [*odd_rows(), (None, PARAGRAPH), (999, PARAGRAPH)]
     cleaned = remove_repeated_chunks(documents(spark, rows))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm.columns import by_seniority, document_key, free_name, let, with_fields, with_findings
@@ -20,6 +20,9 @@ from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import join_on
 from tillflow.sources.scratch import materialize, temporary_folder
 
+# The copies of a chunk are compared in lots of about this many, so that a very common one fills no task.
+LOT_CHUNKS = 256
+
 _SPANS = "array<struct<first: int, end: int>>"
 
 
@@ -50,7 +53,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     texts = docs.select(document_key().alias("key"), "text")
     with temporary_folder(docs.sparkSession, "line-chunks") as folder:
         suspects = materialize(_spans_of_repeated_hashes(texts, chunking, folder), folder)
-        repeats = materialize(_spans_of_repeated_bytes(texts, suspects))
+        repeats = materialize(_spans_of_repeated_bytes(texts, suspects, folder))
 
     spans = free_name(docs, "spans")
     outcome = _without(F.coalesce(spans, F.array().cast(_SPANS)))
@@ -84,7 +87,7 @@ def chunk_spans(lines: Column, chunking: Chunking) -> Column:
 
 
 def _spans_of_repeated_hashes(texts: DataFrame, chunking: Chunking, folder: str) -> DataFrame:
-    """Return per ``key`` the ``spans`` whose hash occurs more than once. No text is shuffled for this."""
+    """Return per ``key`` the ``spans`` whose hash repeats, each with its number of ``lots``. No text is shuffled."""
     chunks = let(_lines(), lambda lines: _with_contents(lines, chunk_spans(lines, chunking)))
     hashed = (
         texts.select("key", F.inline(chunks))
@@ -93,21 +96,35 @@ def _spans_of_repeated_hashes(texts: DataFrame, chunking: Chunking, folder: str)
     )
     hashed = materialize(hashed, folder)
     repeated = hashed.groupBy("hash").count().where("count > 1")
-    return join_on(hashed, repeated, ["hash"], "left_semi").groupBy("key").agg(F.collect_set("span").alias("spans"))
+    suspect = F.col("span").withField("lots", F.ceil(F.col("count") / LOT_CHUNKS))
+    return join_on(hashed, repeated, ["hash"]).groupBy("key").agg(F.collect_set(suspect).alias("spans"))
+
 
+def _spans_of_repeated_bytes(texts: DataFrame, suspects: DataFrame, folder: str) -> DataFrame:
+    """Return per ``key`` those of the suspected ``spans`` whose bytes equal an earlier one's.
 
-def _spans_of_repeated_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Return per ``key`` those of the suspected ``spans`` whose bytes equal an earlier one's."""
-    chunks = (
+    A chunk travels once, to its lot. Only the earliest of each lot of a common chunk is compared a second time.
+    """
+    place = F.struct(by_seniority("key").alias("document"), F.col("span").dropFields("lots").alias("span"))
+    lot = Window.partitionBy("content", F.pmod(F.xxhash64("place"), F.col("lots")))
+    compared = materialize(
         possible_matches(texts, suspects, ["key"], suspects.count())
+        .dropDuplicates(["key"])
         .join(suspects, "key")
         .select("key", F.inline(let(_lines(), lambda lines: _with_contents(lines, F.col("spans")))))
-        .select("content", F.struct(by_seniority("key").alias("document"), "span").alias("place"))
+        .select("content", "span.lots", place.alias("place"))
+        .withColumn("leads", F.col("place") == F.min("place").over(lot))
+        .where("lots > 1 OR NOT leads")
+        .selectExpr("place", "leads", "if(leads, content, NULL) AS content"),
+        folder,
     )
-    earliest = chunks.groupBy("content").agg(F.min("place").alias("earliest"))
+    leaders = compared.where("leads")
+    earliest = leaders.groupBy("content").agg(F.min("place").alias("earliest"))
     return (
-        join_on(chunks, earliest, ["content"])
+        join_on(leaders, earliest, ["content"])
         .where("place != earliest")
+        .select("place")
+        .union(compared.where("NOT leads").select("place"))
         .groupBy(F.col("place.document.key").alias("key"))
         .agg(F.collect_set("place.span").alias("spans"))
     )
