@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, tuples
@@ -69,6 +72,35 @@ def test_every_repeated_run_of_four_lines_is_found_wherever_the_boundaries_fall(
     assert not any(removed[: len(runs)]) and all(2 <= lines <= 4 for lines in removed[len(runs) :])
 
 
+def twice_in_prose(blocks: list[str]) -> list[str]:
+    return [f"{prose(1000 + seed)}\n{block}\n{prose(2000 + seed)}" for seed, block in enumerate(blocks * 2)]
+
+
+@pytest.mark.parametrize("gap", ["\n", "\n\n\n\n"])
+def test_a_repeated_block_of_thirty_two_word_lines_goes_whole(spark, gap):
+    # The menus are made up for the test.
+    menus = [gap.join(f"menu{menu} item{line}" for line in range(30)) for menu in range(20)]
+    texts = twice_in_prose(menus)
+    expected = texts[:20] + [text.replace(f"{menu}\n", "") for text, menu in zip(texts[20:], menus)]
+    assert [text for _, text, _, _ in outcome(spark, texts)] == expected
+
+
+def test_a_repeated_run_of_uneven_lines_is_found_exactly_if_it_is_large_enough(spark):
+    chance = random.Random(0)
+    widths = [chance.choices([0, 0, 8, 20, 33, 49, 200], k=chance.randint(4, 7)) for _ in range(400)]
+    runs = [[f"{run}.{i}".ljust(200, "x")[:width] for i, width in enumerate(own)] for run, own in enumerate(widths)]
+    blocks = ["\n".join(run) for run in runs]
+    large = [len(block) >= Chunking().min_bytes and len(block.split()) > 1 for block in blocks]
+    assert [lines > 0 for _, _, lines, _ in outcome(spark, twice_in_prose(blocks))] == [False] * len(runs) + large
+
+
+def test_a_long_gap_of_blank_lines_is_crossed_by_few_chunks(spark):
+    text = "a" * 60 + "\n" * 5000 + "b" * 60
+    assert [left for _, left, _, _ in outcome(spark, [text, text])] == [text, ""]
+    (spans,) = spans_of(spark, [f"{prose(12)}\n{text}\n{prose(13)}"])
+    assert sum(end - first for first, end in spans) < 10 * 5000
+
+
 def test_equal_hashes_alone_remove_nothing_and_a_plain_join_gives_the_same(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_content_hash", lambda: F.lit(0))
     monkeypatch.setattr(bloom, "MAX_KEYS", 0)

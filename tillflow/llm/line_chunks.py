@@ -3,7 +3,8 @@
 A chunk ends wherever a rolling hash of the last few lines has a certain remainder, so the same passage is cut
 alike whatever stands before it. Every remainder gives a chunking of its own, and a chunk reaches back over the
 boundary that opens it. So every run of ``window + mean_lines`` lines holds a whole chunk: two of its hashes must
-have the same remainder.
+have the same remainder. A chunk that is too small to be removed grows, once forwards and once backwards, to the
+nearest boundary of any chunking at which it is large enough. So short lines are found as surely as long ones.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ class Chunking:
     """Boundaries are ``mean_lines`` lines apart on average, chosen by a hash that rolls over ``window`` lines.
 
     A chunk starts with the last ``overlap`` lines of the one before it, so that close boundaries leave no gap.
-    Only a chunk of ``min_bytes`` with two filled lines may be removed, as less repeats by chance. A line of
+    A chunk grows until it has ``min_bytes`` and two filled lines, as less repeats by chance. A line of
     ``paragraph_bytes`` is as much as several wrapped lines, and is a chunk by itself as well.
     """
 
@@ -81,19 +82,73 @@ def chunk_spans(lines: Column, chunking: Chunking) -> Column:
     numbers = F.sequence(F.lit(1), F.size(lines))
     marks = let(F.transform(lines, lambda line: F.xxhash64(line)), remainders)
     cut = let(marks, lambda bound: F.concat(*(spans(bound, remainder) for remainder in range(chunking.mean_lines))))
-    several = F.filter(cut, lambda span: F.size(F.filter(_lines_in(lines, span), lambda line: F.trim(line) != "")) > 1)
-    paragraphs = F.filter(numbers, lambda end: F.octet_length(lines[end - 1]) >= chunking.paragraph_bytes)
+    several = let(_layout(lines), lambda layout: _large_enough(cut, layout, chunking.min_bytes))
+    paragraph_bytes = max(chunking.paragraph_bytes, chunking.min_bytes)
+    paragraphs = F.filter(numbers, lambda end: F.octet_length(lines[end - 1]) >= paragraph_bytes)
     return F.concat(several, F.transform(paragraphs, lambda end: _span(end - 1, end)))
 
 
+def _layout(lines: Column) -> Column:
+    """The ``sizes`` of the lines with their line feeds, the numbers of the ``filled`` ones, and ``filled_before``."""
+
+    def described(filled: Column) -> Column:
+        def up_to(line: Column, rank: Column) -> Column:
+            return F.array_repeat(rank, line - F.coalesce(F.get(filled, rank - 1), F.lit(-1)))
+
+        return F.struct(
+            F.transform(lines, lambda line: F.octet_length(line) + 1).alias("sizes"),
+            filled.alias("filled"),
+            F.flatten(F.transform(F.concat(filled, F.array(F.size(lines))), up_to)).alias("filled_before"),
+        )
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda line: F.trim(lines[line]) != ""), described)
+
+
+def _large_enough(spans: Column, layout: Column, min_bytes: int) -> Column:
+    """Return ``spans`` with each small one grown in either direction in which the text has enough left."""
+    sizes, filled, filled_before = layout["sizes"], layout["filled"], layout["filled_before"]
+    # The last line feed is no part of a chunk. This many lines have enough bytes even if they are all empty.
+    enough = min_bytes + 1
+
+    def count_down(rest: Column, size: Column) -> Column:
+        """Above zero are the bytes still missing, and below it the lines to spare."""
+        return F.when(rest > 0, F.greatest(rest - size, F.lit(0))).otherwise(rest - 1)
+
+    def lines_needed(ahead: Column) -> Column:
+        """How many of the sizes ``ahead`` are enough, or one more than there are."""
+        return F.size(ahead) + F.least(F.aggregate(ahead, F.lit(enough), count_down), F.lit(1))
+
+    def grown(span: Column) -> Column:
+        first, end = span["first"], span["end"]
+        n_filled = filled_before[end] - filled_before[first]
+        n_bytes = F.aggregate(_lines_in(sizes, span), F.lit(0), lambda total, size: total + size)
+        behind = F.reverse(_lines_in(sizes, _span(F.greatest(end - enough, F.lit(0)), end)))
+        second_last = F.coalesce(F.get(filled, filled_before[end] - 2), F.lit(-1))
+        second = F.coalesce(F.get(filled, filled_before[first] + 1), F.size(sizes))
+        backwards = _span(F.least(end - lines_needed(behind), second_last), end)
+        forwards = _span(first, F.greatest(first + lines_needed(F.slice(sizes, first + 1, enough)), second + 1))
+
+        def is_chunk(wider: Column) -> Column:
+            # A long gap of blank lines is crossed by the chunks at its edges, and not again from each line within.
+            needed = (n_filled > 0) | (wider["end"] - wider["first"] <= end - first + enough)
+            return (wider["first"] >= 0) & (wider["end"] <= F.size(sizes)) & needed
+
+        small = (n_filled < 2) | (n_bytes < enough)
+        return F.when(small, F.filter(F.array(backwards, forwards), is_chunk)).otherwise(F.array(span))
+
+    return _distinct(F.flatten(F.transform(spans, grown)))
+
+
+def _distinct(spans: Column) -> Column:
+    """Spans are packed into numbers, which Spark tells apart by hashing. It would compare structs in all pairs."""
+    packed = F.array_distinct(F.transform(spans, lambda span: span["first"].cast("bigint") * 2**32 + span["end"]))
+    return F.transform(packed, lambda both: _span(F.shiftright(both, 32).cast("int"), (both % 2**32).cast("int")))
+
+
 def _spans_of_repeated_hashes(texts: DataFrame, chunking: Chunking, folder: str) -> DataFrame:
     """Return per ``key`` the ``spans`` whose hash repeats, each with its number of ``lots``. No text is shuffled."""
     chunks = let(_lines(), lambda lines: _with_contents(lines, chunk_spans(lines, chunking)))
-    hashed = (
-        texts.select("key", F.inline(chunks))
-        .where(F.octet_length("content") >= chunking.min_bytes)
-        .select("key", "span", _content_hash().alias("hash"))
-    )
+    hashed = texts.select("key", F.inline(chunks)).select("key", "span", _content_hash().alias("hash"))
     hashed = materialize(hashed, folder)
     repeated = hashed.groupBy("hash").count().where("count > 1")
     suspect = F.col("span").withField("lots", F.ceil(F.col("count") / LOT_CHUNKS))
