@@ -70,6 +70,43 @@ def test_levelling_takes_small_sources_whole_and_cuts_the_largest(spark):
     assert_fair(order, {source: Fraction(quota, 60) for source, quota in quotas.items()})
 
 
+def test_large_quotas_with_a_long_tail_of_small_sources_are_met_exactly(spark):
+    counts = {"hot": 40_000, "middle": 15_001, **{f"tail{number}": 1 + number % 4 for number in range(1500)}}
+    sizes = spark.createDataFrame(list(counts.items()), "source string, n int")
+    docs = sizes.selectExpr("explode(sequence(1, n)) AS doc_id", "source", "'x' AS text")
+    quotas = levelled_quotas(docs, block_size=1)
+    total = sum(quotas.values())
+    placed = mix_sources(docs, quotas, total, block_size=1).collect()
+
+    assert total > 50_000 and Counter(row.source for row in placed if row.selected) == quotas
+    assert sorted(row.slot for row in placed if row.selected) == list(range(total))
+    for row in placed:
+        quota = quotas[row.source]
+        assert (row.release, row.deadline) == (row.block * total // quota, -(-(row.block + 1) * total // quota))
+        assert row.release <= row.slot < row.deadline and row.selected == (row.block < quota)
+
+
+@pytest.mark.parametrize("tasks", [1, 5, 37])
+def test_slots_that_are_laid_out_in_ranges_are_those_of_one_pass(spark, tasks):
+    shares = {f"s{number:02d}": share for number, share in enumerate([90, 1, 7, 2, 1, 41, 3, 90, 1, 13, 2, 2])}
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
+    placed = mix_sources(documents(session, sized(shares)), shares, size=F.lit(1), block_size=1)
+    turns = zip(shares, fair_period(list(shares.values())))
+    expected = [(source, block, slot) for source, slots in turns for block, slot in enumerate(slots)]
+    assert_same_rows(placed.select("source", "block", "slot"), expected)
+
+
+def test_fractional_weights_are_not_rounded(spark):
+    weights = {"a": 1 / 3, "b": 0.6, "rare": 1e-5 / 3}
+    exact = {source: Fraction(str(weight)) for source, weight in weights.items()}
+    docs = documents(spark, sized({"a": 40, "b": 40, "rare": 1}))
+    for row in mix_sources(docs, weights, size=F.lit(1), block_size=1).collect():
+        weight = exact[row.source] / sum(exact.values())
+        assert (row.release, row.deadline) == (row.block // weight, -(-(row.block + 1) // weight))
+        assert row.release <= row.slot < row.deadline and row.weight == float(weight)
+
+
 def test_odd_rows_are_all_placed_and_keep_their_columns(spark):
     docs, weights = documents(spark, odd_rows()), {"web": 1, "books": 1, None: 1}
     assert_untouched(mix_sources(docs, weights), "slot", "offset")

@@ -3,15 +3,19 @@
 Each source's documents are shuffled, laid end to end and cut into blocks of equal size. With weight w, block j
 (from 0) is released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Giving every slot to the released
 block that is due first meets all deadlines, so that in any prefix of the mix, every source is less than one block
-from its share. For whole-number weights the order repeats, so one period places all blocks independently.
+from its share. The weights become whole shares without rounding, and the order repeats after their sum, the period.
+It is laid out in ranges of slots, one to a task, and is the same however many ranges there are.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import islice, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +26,12 @@ from tillflow.sources.scratch import materialize
 
 BLOCK_SIZE = 4096
 MAX_SOURCES = 10_000
-# Weights are rounded to shares of this many slots, a multiple of 100 and of every number up to 10.
-PERIOD = 25_200
 
 Weights = Mapping[str | None, float]
 
 _SLICES_PER_PARTITION = 4
+_BATCH_TURNS = 2**14
+_TURN_COLUMNS = ("number", "turn", "release", "deadline", "slot")
 
 
 def mix_sources(
@@ -50,6 +54,9 @@ def mix_sources(
     Without ``slots``, the mix ends when the first source runs out. Otherwise such a source leaves its slots empty.
     Null is a source like any other. A source without a positive weight is never selected and has no slots, and the
     weight of one without rows goes to the others. Repeated rows are placed separately. No rows give no rows.
+
+    A weight counts as the decimal that it prints as. Slots are laid out for one period or until every block has one,
+    whichever comes first, so a minute weight on a long source costs as many slots as that source needs to run out.
     """
     spark = docs.sparkSession
     if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
@@ -58,35 +65,35 @@ def mix_sources(
     rows, lengths = _laid_end_to_end(docs, carried, _size(size), seed)
     sources = [source for source in lengths if weights.get(source, 0) > 0]
     shares = _whole_shares([weights[source] for source in sources])
-    period, turns = sum(shares), fair_period(shares)
-    if slots is None:
-        ends = (divmod(-(-epochs * lengths[source] // block_size), share) for source, share in zip(sources, shares))
-        slots = min((lap * period + own[turn] for (lap, turn), own in zip(ends, turns)), default=0)
+    order = _FairOrder(shares)
+    blocks = [-(-epochs * lengths[source] // block_size) for source in sources]
+    # A source's turn after its last block is where it runs out. If all those fall in the first period, none repeats.
+    span = min(order.period, max((order.deadline(*turn) for turn in enumerate(blocks)), default=0))
+    cycles = [min(share, count + 1) for share, count in zip(shares, blocks)]
 
-    plan = {source: (share, sum(shares[:index])) for index, (source, share) in enumerate(zip(sources, shares))}
+    plan = {source: (i, shares[i] / order.period, blocks[i], cycles[i]) for i, source in enumerate(sources)}
     plans = literal_table(
         spark,
-        [(source, length, *plan.get(source, (None, None))) for source, length in lengths.items()],
-        "name string, length bigint, share bigint, first_turn bigint",
+        [(source, length, *plan.get(source, (-1, 0.0, None, None))) for source, length in lengths.items()],
+        "name string, length bigint, number bigint, weight double, blocks bigint, cycle bigint",
     )
-    order = literal_table(spark, enumerate(slot for own in turns for slot in own), "turn bigint, place bigint")
-    placed = (
+    turns = materialize(_turns(spark, order, span, cycles))
+
+    def scheduled(numbered: DataFrame) -> DataFrame:
+        found = numbered.withColumn("turn", F.expr("coalesce(block % cycle, block)"))
+        times = {name: F.expr(f"(block div cycle) * {span} + {name}") for name in ("release", "deadline", "slot")}
+        return found.join(turns, ["number", "turn"], "left").withColumns(times)
+
+    if slots is None:
+        slots = scheduled(plans.withColumnRenamed("blocks", "block")).agg(F.min("slot")).first()[0] or 0
+    placed = scheduled(
         rows.join(F.broadcast(plans), F.expr("source <=> name"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("offset", F.expr("epoch * length + offset"))
         .withColumn("block", F.expr(f"offset div {block_size}"))
-        .join(F.broadcast(order), F.expr("turn = first_turn + block % share"), "left")
     )
-    added = {
-        "weight": F.expr(f"coalesce(share / {max(period, 1)}, 0)"),
-        "epoch": F.col("epoch"),
-        "offset": F.col("offset"),
-        "block": F.col("block"),
-        "release": F.expr(f"block * {period} div share"),
-        "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
-        "slot": (slot := F.expr(f"(block div share) * {period} + place")),
-        "selected": F.coalesce(slot < slots, F.lit(False)),
-    }
+    added = {name: F.col(name) for name in ("weight", "epoch", "offset", "block", "release", "deadline", "slot")}
+    added["selected"] = F.coalesce(F.col("slot") < slots, F.lit(False))
     own_columns = (F.col(own).alias(name) for own, name in zip(carried, docs.columns) if name.lower() not in added)
     return placed.select(*own_columns, *(column.alias(name) for name, column in added.items()))
 
@@ -124,24 +131,107 @@ def levelled_quotas(docs: DataFrame, share: float = 0.9, block_size: int = BLOCK
 
 def fair_period(shares: Sequence[int]) -> list[list[int]]:
     """Return each source's slots among the first ``sum(shares)``, by earliest deadline and then by source."""
-    period = sum(shares)
     turns: list[list[int]] = [[] for _ in shares]
-    waiting, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
-            source = heapq.heappop(waiting)[1]
-            heapq.heappush(released, (-(-(len(turns[source]) + 1) * period // shares[source]), source))
-        source = heapq.heappop(released)[1]
+    for source, _, slot in _FairOrder(shares).served(0, sum(shares)):
         turns[source].append(slot)
-        heapq.heappush(waiting, (len(turns[source]) * period // shares[source], source))
     return turns
 
 
+class _FairOrder:
+    """The order of the blocks of sources that are numbered as their whole ``shares``.
+
+    A source is pending at a slot if the last of its blocks that was released earlier has had no slot yet. All its
+    other earlier blocks were due by then, so the pending sources are all that a range needs from those before it.
+    """
+
+    def __init__(self, shares: Sequence[int]) -> None:
+        self.shares, self.period = shares, sum(shares)
+
+    def release(self, source: int, block: int) -> int:
+        return block * self.period // self.shares[source]
+
+    def deadline(self, source: int, block: int) -> int:
+        return -(-(block + 1) * self.period // self.shares[source])
+
+    def released_before(self, slot: int) -> list[int]:
+        return [-(-slot * share // self.period) for share in self.shares]
+
+    def served(self, first: int, end: int, pending: Collection[int] = ()) -> Iterator[tuple[int, int, int]]:
+        """Yield the source, block and slot of every turn in a range, at whose start ``pending`` are pending."""
+        ahead = self.released_before(first)
+        for source in pending:
+            ahead[source] -= 1
+        waiting, released = sorted((self.release(source, block), source) for source, block in enumerate(ahead)), []
+        for slot in range(first, end):
+            while waiting and waiting[0][0] <= slot:
+                source = heapq.heappop(waiting)[1]
+                heapq.heappush(released, (self.deadline(source, ahead[source]), source))
+            if released:
+                source = heapq.heappop(released)[1]
+                yield source, ahead[source], slot
+                ahead[source] += 1
+                heapq.heappush(waiting, (self.release(source, ahead[source]), source))
+
+    def crowded_out(self, first: int, end: int) -> list[int]:
+        """Return the sources that are pending after a range even if none was before it."""
+        ahead = self.released_before(first)
+        for source, block, _ in self.served(first, end):
+            ahead[source] = block + 1
+        return [source for source, count in enumerate(self.released_before(end)) if ahead[source] < count]
+
+    def pending_after(self, first: int, end: int, pending: Collection[int], crowded_out: Collection[int]) -> list[int]:
+        """Return the sources that are pending after a range, without going through its slots.
+
+        The blocks that are not crowded out all fit in the range, and one that was pending fits in any free slot. So of
+        these, those that are due last are left over, as many as there are more released blocks than slots.
+        """
+        before, after = self.released_before(first), self.released_before(end)
+        rivals = {source for source, count in enumerate(after) if count > before[source]}.union(pending)
+        by_deadline = sorted((self.deadline(own, after[own] - 1), own) for own in rivals.difference(crowded_out))
+        surplus = sum(after) - end - len(crowded_out)
+        return [*crowded_out, *(source for _, source in by_deadline[len(by_deadline) - surplus :])]
+
+
+def _turns(spark: SparkSession, order: _FairOrder, span: int, cycles: Sequence[int]) -> DataFrame:
+    """Return the ``release``, ``deadline`` and ``slot`` of each source's first ``cycles`` blocks, within ``span``.
+
+    Tasks go through their ranges twice. In between, only a list of sources for each range passes through this process.
+    """
+    tasks = max(min(shuffle_partitions(spark), span // max(len(cycles), 1)), 1)
+    ranges = list(pairwise(span * task // tasks for task in range(tasks + 1)))
+
+    def own_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[int]:
+        return (index for batch in batches for index in batch["id"].to_pylist())
+
+    def try_alone(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for index in own_ranges(batches):
+            left = pa.array([order.crowded_out(*ranges[index])], pa.list_(pa.int32()))
+            yield pa.record_batch({"id": [index], "sources": left})
+
+    pending: list[list[int]] = [[]]
+    tried = spark.range(0, tasks - 1, numPartitions=tasks).mapInArrow(try_alone, "id bigint, sources array<int>")
+    for index, crowded_out in sorted(tried.collect()):
+        pending.append(order.pending_after(*ranges[index], pending[-1], crowded_out))
+
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turns = (
+            (source, block, order.release(source, block), order.deadline(source, block), slot)
+            for index in own_ranges(batches)
+            for source, block, slot in order.served(*ranges[index], pending[index])
+            if block < cycles[source]
+        )
+        while batch := list(islice(turns, _BATCH_TURNS)):
+            yield pa.record_batch({name: pa.array(own, pa.int64()) for name, own in zip(_TURN_COLUMNS, zip(*batch))})
+
+    columns = ", ".join(f"{name} bigint" for name in _TURN_COLUMNS)
+    return spark.range(0, tasks, numPartitions=tasks).mapInArrow(lay_out, columns)
+
+
 def _whole_shares(weights: Sequence[float]) -> list[int]:
-    """Return positive whole numbers in the proportion of ``weights``, exactly if those are whole and fit a period."""
-    total = sum(weights)
-    scale = 1 if total <= PERIOD and all(weight == int(weight) for weight in weights) else PERIOD / total
-    shares = [max(round(weight * scale), 1) for weight in weights]
+    """Return the least whole numbers that are exactly in the proportion of ``weights``."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = math.lcm(*(weight.denominator for weight in exact))
+    shares = [int(weight * scale) for weight in exact]
     divisor = math.gcd(*shares)
     return [share // divisor for share in shares]
 
