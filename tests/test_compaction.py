@@ -12,6 +12,7 @@ from tillflow.plans import compaction
 from tillflow.plans.compaction import CopyMismatch, compact_bronze, daily_fingerprints, layout_report
 from tillflow.plans.refresh import refresh
 from tillflow.schemas import BRONZE_EVENTS, PAGE_VIEWS, TOPIC_MESSAGES
+from tillflow.sources import files
 from tillflow.sources.bronze import BronzeFiles, read_whole_bronze
 from tillflow.sources.tables import locate
 from tillflow.sources.topic import FileTopic
@@ -74,6 +75,42 @@ def test_the_ingest_and_the_refresh_go_on_after_a_compaction_in_service(spark, p
     assert refreshed_views() == 5
 
 
+def add_view(folder: str, offset: int) -> None:
+    add_file(folder, BRONZE_EVENTS, [delivery(offset, "page_view", view(f"v{offset}"))])
+
+
+def test_a_reader_opens_one_version_file_however_many_rewrites_there_were(spark, places, monkeypatch):
+    for offset in range(3):
+        add_view(places.bronze, offset)
+        compaction.compact_in_service(spark, places.bronze)
+    opened, read_text = [], files.read_text
+    monkeypatch.setattr(files, "read_text", lambda session, path: opened.append(path) or read_text(session, path))
+    assert_same_rows(read_whole_bronze(spark, places.bronze).select("offset"), [(0,), (1,), (2,)])
+    assert len(opened) == 1
+
+
+def test_files_that_a_numbered_rewrite_replaced_stay_replaced(spark, places):
+    add_view(places.bronze, 0)
+    (replaced,) = Path(places.bronze).glob("*.parquet")
+    add_view(numbered := f"{places.bronze}/_rewritten/0000000001", 1)
+    Path(numbered, "_replaces").write_text(replaced.name)
+    assert_same_rows(read_whole_bronze(spark, places.bronze).select("offset"), [(1,)])
+    add_view(places.bronze, 2)
+    compaction.compact_in_service(spark, places.bronze)
+    assert_same_rows(read_whole_bronze(spark, places.bronze).select("offset"), [(1,), (2,)])
+
+
+def test_a_rewrite_that_is_overtaken_fails_and_is_listed_as_unused(spark, places):
+    add_view(places.bronze, 0)
+    stale = BronzeFiles.at(spark, places.bronze)
+    with pytest.raises(FileExistsError), stale.replacing(stale.current) as folder:
+        stale.whole_rows(stale.current).write.parquet(folder)
+        assert BronzeFiles.at(spark, places.bronze).unused() == [folder]
+        compaction.compact_in_service(spark, places.bronze)
+    assert folder in BronzeFiles.at(spark, places.bronze).unused()
+    assert_same_rows(read_whole_bronze(spark, places.bronze).select("offset"), [(0,)])
+
+
 def test_a_copy_that_differs_is_not_published(spark, awkward_dir, places, monkeypatch):
     monkeypatch.setattr(compaction, "_one_task_per_file", lambda rows, _counts: rows.distinct())
     with pytest.raises(CopyMismatch):

@@ -1,7 +1,7 @@
 """Reading a bronze location, and checking that there is something to read.
 
 The ingest owns the files that it wrote and its log of them, so other jobs never touch either. To compact or erase
-rows, they add a folder below ``_rewritten`` with new files and a list of the files that those stand in for.
+rows, they commit new files to a ``TableStore`` at ``_rewritten``, with a table of the files that those stand in for.
 """
 
 from __future__ import annotations
@@ -12,11 +12,14 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.schemas import BRONZE_EVENTS
+from tillflow.schemas import BRONZE_EVENTS, Table
 from tillflow.sources import files
+from tillflow.sources.store import UNDATED, Staged, TableStore
 
 # Bronze keeps one folder per UTC day of ingestion, named by this column.
 INGEST_DATE = "ingest_date"
@@ -31,6 +34,10 @@ SINK_FORMATS = {
 
 _WHOLE_ROW = f"{BRONZE_EVENTS.ddl}, raw_json string"
 
+# The folders of rewritten rows, and the files that they stand in for, named from the bronze location on.
+_REWRITES = Table("rewrites", _WHOLE_ROW)
+_REPLACED_FILES = Table("replaced_files", "name string")
+
 
 class BronzeNotReady(RuntimeError):
     """The bronze location is missing or holds no data."""
@@ -44,18 +51,23 @@ class BronzeFiles:
     location: str
     sink_format: str
     current: list[str]
-    replaced: list[str]
-    rewrites: int
+    replaced: DataFrame
+    rewrites: list[str]
+    store: TableStore
 
     @classmethod
     def at(cls, spark: SparkSession, location: str, sink_format: str = "parquet") -> BronzeFiles:
         location = files.qualified(spark, location)
-        rewrites = _rewrites(spark, location)
-        lists = (files.read_text(spark, f"{folder}/_replaces") for folder in rewrites)
-        replaced = {f"{location}/{name}" for text in lists for name in text.splitlines()}
+        store = TableStore(spark, f"{location}/_rewritten")
+        if store.has(_REWRITES):
+            rewrites, replaced = store.folders(_REWRITES)[UNDATED], store.read(_REPLACED_FILES)
+        else:
+            rewrites, replaced = _numbered_rewrites(spark, location)
         reader = bronze_reader(spark, sink_format).schema(BRONZE_EVENTS.ddl)
-        listed = {path for folder in (location, *rewrites) for path in files.paths_behind(reader.load(folder))}
-        return cls(spark, location, sink_format, sorted(listed - replaced), sorted(replaced), len(rewrites))
+        folders = (location, *map(store.path, rewrites))
+        listed = {path for folder in folders for path in files.paths_behind(reader.load(folder))}
+        current = _paths(location, _names(spark, location, listed).join(replaced, "name", "left_anti"))
+        return cls(spark, location, sink_format, current, replaced, rewrites, store)
 
     def ingested(self) -> list[str]:
         """Return the current files that are still as the ingest wrote them."""
@@ -73,17 +85,21 @@ class BronzeFiles:
         """
         if files.is_file(self.spark, self.location) or files.is_delta(self.spark, self.location):
             raise ValueError(f"{self.location} is no folder of plain files, so its files cannot be replaced")
-        draft = f"{self.location}/_rewritten/{uuid.uuid4().hex}.draft"
-        yield draft
-        names = (path.removeprefix(f"{self.location}/") for path in paths)
-        files.write_text(self.spark, f"{draft}/_replaces", "\n".join(names))
-        files.publish(self.spark, draft, f"{self.location}/_rewritten/{self.rewrites + 1:010d}")
+        folder = f"{_REWRITES.name}/{uuid.uuid4().hex}"
+        yield self.store.path(folder)
+        files.make_folder(self.spark, self.store.path(folder))
+        store = self.store.preview(Staged(_REWRITES.name, {UNDATED: [*self.rewrites, folder]}))
+        store.commit(store.stage(_REPLACED_FILES, self.replaced.union(_names(self.spark, self.location, paths))))
 
     def unused(self) -> list[str]:
-        """Return the replaced files that are still there, and the folders of unfinished rewrites."""
-        folders = {path.rpartition("/")[0] for path in self.replaced} | {f"{self.location}/_rewritten"}
-        present = {f"{folder}/{name}" for folder in folders for name in files.children(self.spark, folder)}
-        return sorted(present.intersection(self.replaced) | {path for path in present if path.endswith(".draft")})
+        """Return the replaced files that are still there, and the store's superseded or unfinished folders."""
+        folders = _paths(self.location, self.replaced.select(F.regexp_replace("name", "[^/]+$", "")).distinct())
+        present = [f"{folder}{name}" for folder in folders for name in files.children(self.spark, folder)]
+        left = _names(self.spark, self.location, present).join(self.replaced, "name", "left_semi")
+        # The store looks only into tables that it knows, and a first rewrite may have failed.
+        tables = (Staged(table.name, self.store.folders(table)) for table in (_REWRITES, _REPLACED_FILES))
+        drafts = [self.store.path(name) for name in _rewritten(self.spark, self.location) if name.endswith(".draft")]
+        return sorted(_paths(self.location, left) + self.store.preview(*tables).unused_folders() + drafts)
 
 
 def bronze_reader(spark: SparkSession, sink_format: str) -> DataFrameReader:
@@ -145,11 +161,26 @@ def _with_all_columns(spark: SparkSession, sources: list[str], sink_format: str)
 
 
 def _sources(spark: SparkSession, location: str, sink_format: str) -> list[str]:
-    if not _rewrites(spark, location):
+    if not _rewritten(spark, location):
         return [location]
     return list(map(files.glob_literal, BronzeFiles.at(spark, location, sink_format).current))
 
 
-def _rewrites(spark: SparkSession, location: str) -> list[str]:
-    names = [] if files.is_file(spark, location) else files.children(spark, f"{location}/_rewritten")
-    return [f"{location}/_rewritten/{name}" for name in names if re.fullmatch(r"\d+", name)]
+def _rewritten(spark: SparkSession, location: str) -> list[str]:
+    return [] if files.is_file(spark, location) else files.children(spark, f"{location}/_rewritten")
+
+
+def _numbered_rewrites(spark: SparkSession, location: str) -> tuple[list[str], DataFrame]:
+    """Earlier releases left numbered folders with lists of names. They count until the next rewrite adopts them."""
+    folders = [name for name in _rewritten(spark, location) if re.fullmatch(r"\d+", name)]
+    lists = (files.read_text(spark, f"{location}/_rewritten/{folder}/_replaces") for folder in folders)
+    return folders, _names(spark, location, [name for text in lists for name in text.splitlines()])
+
+
+def _names(spark: SparkSession, location: str, paths: Collection[str]) -> DataFrame:
+    names = pa.array([path.removeprefix(f"{location}/") for path in paths], pa.string())
+    return spark.createDataFrame(pa.table({"name": names}))
+
+
+def _paths(location: str, names: DataFrame) -> list[str]:
+    return sorted(f"{location}/{name}" for (name,) in names.collect())

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.operators.keyed import union_all
 from tillflow.schemas import BRONZE_EVENTS, Table
@@ -36,25 +37,27 @@ def unread_rows(
 ) -> Unread | None:
     """Return what the files behind ``bronze`` hold beyond the progress in ``store``, or None if that is nothing.
 
-    With ``before``, rows that were ingested from then on are left for a later call. Only the names of the files
-    pass through this process, which has listed them already.
+    With ``before``, rows that were ingested from then on are left for a later call. The listed names are joined
+    to the saved progress in Spark, and only those of the files that are behind come back to this process.
     """
     spark = store.spark
     limit = _EVERYTHING if before is None else (before - datetime.fromtimestamp(0, UTC)) // timedelta(microseconds=1)
-    saved = dict(zip(*store.read(READ_FILES).toArrow().to_pydict().values())) if store.has(READ_FILES) else {}
-    marks, behind = {}, defaultdict(list)
-    for path in files.paths_behind(bronze):
-        file = _identity(spark, path)
-        reached = saved.get(file, _NOTHING)
-        marks[file] = max(reached, limit)
-        if reached < limit:
-            behind[reached].append(files.glob_literal(path))
+    if not (listed := files.paths_behind(bronze)):
+        return None
+    marks = (
+        spark.createDataFrame(pa.table({"path": listed, "file": [_identity(spark, path) for path in listed]}))
+        .join(store.read(READ_FILES), "file", "left")
+        .withColumn("reached", F.coalesce("read_before", F.lit(_NOTHING)))
+    )
+    behind = defaultdict(list)
+    for path, reached in sorted(marks.where(F.col("reached") < limit).select("path", "reached").collect()):
+        behind[reached].append(files.glob_literal(path))
     if not behind:
         return None
 
     reader = bronze_reader(spark, "parquet" if sink_format == "delta" else sink_format).schema(BRONZE_EVENTS.ddl)
     rows = union_all(_ingested_between(reader.load(paths), reached, limit) for reached, paths in behind.items())
-    progress = spark.createDataFrame(pa.table({"file": list(marks), "read_before": list(marks.values())}))
+    progress = marks.select("file", F.greatest("reached", F.lit(limit)).alias("read_before"))
     return Unread(rows, store.stage(READ_FILES, progress))
 
 
