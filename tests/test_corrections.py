@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import shutil
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -28,15 +29,15 @@ from tests.shop import (
 from tillflow.catalog import definition
 from tillflow.layers.bronze import bronze_rows
 from tillflow.plans import erasure
-from tillflow.plans.erasure import Lake, erase_shoppers
+from tillflow.plans.erasure import Lake, erase_shoppers, query_shopper_erasure
 from tillflow.plans.incremental import merge_unread
 from tillflow.plans.refresh import refresh
 from tillflow.plans.refunds import merge_refunds
 from tillflow.plans.repair import MISSPELLED, QUOTED, query_message_repair, repaired_rows, replay_repairs
 from tillflow.plans.silver import merge_into_silver
-from tillflow.schemas import BRONZE_EVENTS, FCT_ORDERS, REFUND_EVENTS, TOPIC_MESSAGES
+from tillflow.schemas import BRONZE_EVENTS, FCT_ORDERS, ORDER_EVENTS, PAGE_VIEWS, REFUND_EVENTS, TOPIC_MESSAGES
 from tillflow.sources.bronze import read_bronze
-from tillflow.sources.scratch import OwnFolder
+from tillflow.sources.scratch import OwnFolder, materialize, shared_root
 from tillflow.sources.store import TableStore
 from tillflow.sources.tables import named_rows, read_table
 from tillflow.sources.topic import FileTopic
@@ -170,6 +171,62 @@ def test_an_interrupted_erasure_is_finished_and_leaves_a_lake_that_runs_on(spark
     assert sorted(tuples(read_table(spark, places.gold, FCT_ORDERS).select("user_id"))) == [("",), ("new",), ("stays",)]
 
 
+@pytest.fixture
+def user_scans(monkeypatch):
+    """The scans of ``user_id`` behind the results that an erasure stores before it changes anything."""
+    scans = []
+
+    def recording(rows, folder):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        scans.extend(re.findall(r"FileScan parquet \[user_id", plan))
+        return materialize(rows, folder)
+
+    monkeypatch.setattr(erasure, "materialize", recording)
+    return scans
+
+
+def test_a_retention_period_reads_each_table_once_to_find_its_shoppers(spark, places, user_scans):
+    orders = [order("old", user_id="Idle"), order("new", at(days=31), user_id="stays")]
+    add_file(places.bronze, BRONZE_EVENTS, [delivery(n, "order_placed", row) for n, row in enumerate(orders)])
+    merge_into_silver(read_bronze(spark, places.bronze), places.silver)
+    erase_shoppers(Lake(spark, places.bronze, places.silver, places.gold), timedelta(days=30))
+
+    assert_same_rows(read_bronze(spark, places.bronze).select("user_id"), [("stays",)])
+    assert_same_rows(read_table(spark, places.gold, FCT_ORDERS).select("user_id"), [("stays",)])
+    assert len(user_scans) == 2
+
+
+def test_the_erasure_report_counts_odd_rows_in_the_pass_that_finds_the_inactive(spark, tmp_path, user_scans):
+    users = ["Idle", "IDLE", "Ä", "ä", "back", "", None]
+    bronze = [delivery(n, "page_view", view(f"b{n}", user_id=user)) for n, user in enumerate(users)]
+    # The latest record belongs to nobody, and one shopper has no record time at all.
+    bronze.append(delivery(7, None, view("latest", at(days=31), user_id=None)))
+    bronze.append(delivery(8, None, view("timeless", user_id="timeless", kafka_timestamp=None)))
+    tables = {
+        BRONZE_EVENTS: 2 * bronze,
+        PAGE_VIEWS: [view("v", user_id="idle"), view("v", user_id="idle"), view("w", user_id="")],
+        ORDER_EVENTS: [order("at the limit", at(days=1), user_id="BACK")],
+    }
+    shared = shared_root(spark).removeprefix("file:")
+    earlier = data_files(shared)
+    report = query_shopper_erasure(spark, write_tables(tmp_path, tables))
+
+    expected = [
+        ("bronze_events", 18, 10, 3, None),
+        ("page_views", 3, 1, 1, None),
+        ("cart_events", 0, 0, 0, None),
+        ("order_events", 1, 1, 0, None),
+        ("fct_orders", 1, 1, None, 10.0),
+        ("fct_conversion_funnel", 1, 1, None, 0.0),
+        ("dim_product_performance", 1, 1, None, 10.0),
+    ]
+    assert_same_rows(report, expected)
+    left = [pq.ParquetFile(file).read() for file in data_files(shared) if file not in earlier]
+    values = {str(value).lower() for table in left for row in table.to_pylist() for value in row.values()}
+    assert {"back", "timeless"} <= values and "idle" not in values
+    assert len(user_scans) == len(tables)
+
+
 def test_nothing_outside_a_job_s_own_folder_can_be_removed(spark, tmp_path):
     own = OwnFolder(spark, "test")
     for outside in (str(tmp_path), f"{own.location}/.."):

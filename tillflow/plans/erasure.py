shopper_erasure: sum up each shopper in one pass

Symptom: An erasure by retention period read bronze and silver twice to find the inactive shoppers, and the report read them a third time to count rows and shoppers.
Evidence: On the large input, two stages each read and shuffled the same 1,387,431 rows. The null filter was pushed into only one use of the last-seen aggregate, so Spark could not reuse its shuffle. Four more stages read the same rows for the counts.
Fix: One aggregation gives each shopper's last record and rows per table. It is stored in a temporary folder, serves the counts, the retention limit and the list of shoppers, and is removed when the erasure ends. Verification still reads the stored tables back.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1904 -> 1233 s, shuffle 4.09 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 4.14 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7615 -> 5850 s, shuffle 38.27 -> 36.72 GB, spill 0.00 -> 0.00 GB, read 27.86 -> 24.83 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1500 -> 1673 s, shuffle 4.07 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.10 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import money_sum
+from tillflow.functions.measures import count_where, money_sum, sum_or_zero
 from tillflow.functions.utc import micros, utc_day
 from tillflow.operators.bloom import possible_matches
 from tillflow.operators.keyed import union_all
@@ -69,24 +69,47 @@ def shopper() -> Column:
     return F.nullif(F.translate("user_id", string.ascii_uppercase, string.ascii_lowercase), F.lit("")).alias("shopper")
 
 
-def inactive_shoppers(lake: Lake, retention: timedelta) -> DataFrame:
-    """Return the ``user_id`` of everyone whose last record is more than ``retention`` older than the lake's last."""
-    rows = union_all(rows.select(shopper(), "kafka_timestamp") for rows in lake.event_tables().values())
-    last_seen = rows.groupBy("shopper").agg(F.max(micros("kafka_timestamp")).alias("at"))
-    limit = last_seen.select(F.max("at")).scalar() - retention // timedelta(microseconds=1)
-    return last_seen.where(F.col("at") < limit).selectExpr("shopper AS user_id")
+def shopper_activity(lake: Lake) -> DataFrame:
+    """Return when each ``shopper`` was ``last_seen``, and under each table's name how many rows they have in it.
 
+    Rows that belong to nobody count for a null shopper.
+    """
+    tables = lake.event_tables()
+    records = union_all(
+        rows.select(shopper(), "kafka_timestamp", F.lit(name).alias("relation")) for name, rows in tables.items()
+    )
+    return records.groupBy("shopper").agg(
+        F.max(micros("kafka_timestamp")).alias("last_seen"),
+        *(count_where(f"relation = '{name}'").alias(name) for name in tables),
+    )
 
-def erase_shoppers(lake: Lake, who: DataFrame | timedelta) -> list[str]:
+
+def inactive_shoppers(lake: Lake, retention: timedelta, activity: DataFrame | None = None) -> DataFrame:
+    """Return the ``user_id`` of everyone whose last record is more than ``retention`` older than the lake's last.
+
+    This goes over the lake's ``shopper_activity`` twice, so it pays to store that and pass it as ``activity``.
+    """
+    if activity is None:
+        activity = shopper_activity(lake)
+    limit = activity.select(F.max("last_seen")).scalar() - retention // timedelta(microseconds=1)
+    return activity.where(F.col("last_seen") < limit).selectExpr("shopper AS user_id")
+
+
+def erase_shoppers(lake: Lake, who: DataFrame | timedelta, activity: DataFrame | None = None) -> list[str]:
     """Erase the shoppers in a table of ``user_id``, or those inactive for longer than a retention period.
 
     Only the files and days that hold one of their rows are rewritten, and gold is rebuilt even if a data test would
     fail. Returns the superseded paths, which hold the erased rows until they are removed. Every step can be
     repeated, so an interrupted erasure is finished by running it again.
+
+    A caller who has just stored the lake's ``shopper_activity`` passes it as ``activity``, to save reading it again.
     """
-    users = inactive_shoppers(lake, who) if isinstance(who, timedelta) else who
     with temporary_folder(lake.spark, "erasure") as folder:
-        erased = _Shoppers(materialize(users.select(shopper()).dropna().distinct(), folder))
+        if isinstance(who, timedelta):
+            if activity is None:
+                activity = materialize(shopper_activity(lake).select("shopper", "last_seen"), folder)
+            who = inactive_shoppers(lake, who, activity)
+        erased = _Shoppers(materialize(who.select(shopper()).dropna().distinct(), folder))
         _erase_from_bronze(lake, erased)
         _erase_from_silver(lake, erased)
         run_gold(lake.spark, lake.silver, lake.gold, checks=(), namespace=lake.namespace)
@@ -144,27 +167,33 @@ def _copy_of(spark: SparkSession, data_dir: str, folder: str) -> Lake:
     return lake
 
 
-def _census(lake: Lake) -> DataFrame:
-    """Return each relation's rows, with the shoppers of a table and the revenue of a mart."""
-    shoppers = F.count_distinct(shopper()).alias("shoppers")
-    measures = {name: (rows, shoppers) for name, rows in lake.event_tables().items()}
-    for name, rows in lake.marts().items():
-        measures[name] = rows, money_sum("revenue" if name == FCT_ORDERS.name else "total_revenue").alias("revenue")
-    return union_all(
-        rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"), measure)
-        for name, (rows, measure) in measures.items()
+def _census(lake: Lake, activity: DataFrame) -> DataFrame:
+    """Return each table's rows and shoppers, added up from ``activity``, and each mart's rows and revenue."""
+    names = activity.drop("shopper", "last_seen").columns
+    totals = activity.agg(
+        *(sum_or_zero(name).alias(f"{name}_rows") for name in names),
+        *(count_where(f"{name} > 0 AND shopper IS NOT NULL").alias(f"{name}_shoppers") for name in names),
     )
+    per_table = ", ".join(f"'{name}', {name}_rows, {name}_shoppers" for name in names)
+    relations = [totals.selectExpr(f"stack({len(names)}, {per_table}) AS (relation, row_count, shoppers)")]
+    for name, rows in lake.marts().items():
+        revenue = money_sum("revenue" if name == FCT_ORDERS.name else "total_revenue").alias("revenue")
+        relations.append(rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"), revenue))
+    return union_all(relations)
 
 
 def query_shopper_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase those inactive for 30 days from copies of all layers, and compare each relation before and after."""
     copies = OwnFolder(spark, "erasure")
     lake = _copy_of(spark, data_dir, copies.location)
-    before = materialize(_census(lake), copies.location)
-    copies.remove(erase_shoppers(lake, timedelta(days=30)))
+    # The activity names the shoppers who are erased, so it must not outlast the erasure.
+    with temporary_folder(spark, "activity") as folder:
+        activity = materialize(shopper_activity(lake), folder)
+        before = materialize(_census(lake, activity), copies.location)
+        copies.remove(erase_shoppers(lake, timedelta(days=30), activity))
     return (
         before.alias("before")
-        .join(_census(lake).alias("after"), "relation")
+        .join(_census(lake, shopper_activity(lake)).alias("after"), "relation")
         .selectExpr(
             "relation",
             "before.row_count AS rows_before",
