@@ -57,6 +57,44 @@ def test_a_row_that_moves_to_another_day_rewrites_only_the_day_that_it_leaves(st
     assert visible(store).count() == 3
 
 
+@pytest.fixture
+def files_counted(spark, monkeypatch):
+    """How many files each scan opens whose result is collected, apart from the scans that fill a cache."""
+    opened, frames = [], type(spark.range(0))
+    collect = frames.collect
+
+    def recording(rows):
+        leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        scans = (leaves.apply(number) for number in range(leaves.size()))
+        opened.extend(scan.selectedPartitions().totalNumberOfFiles() for scan in scans if "parquet" in scan.nodeName())
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", recording)
+    return opened
+
+
+@pytest.mark.parametrize("event_id, files", [("a", [1]), ("new", [])])
+def test_a_merge_counts_only_the_days_that_lose_rows(store, files_counted, event_id, files):
+    upserting(store, view(event_id))
+    assert files_counted == files
+
+
+def test_a_merge_drops_a_day_only_if_all_its_rows_go_also_with_null_and_repeated_keys(spark, places):
+    stored = [view("twice"), view("twice"), view(None, at(days=1)), view("stays", at(days=1))]
+    stored += [view("twice", at(days=1)), view("timeless", None), view("also timeless", None), view("", at(days=2))]
+    store = TableStore(spark, places.silver)
+    store.commit(store.stage(PAGE_VIEWS, frame(spark, PAGE_VIEWS, stored)))
+    before = store.folders(PAGE_VIEWS)
+    assert upserting(store).folders == before
+
+    replaced = ("twice", None, "timeless")
+    store.commit(upserting(store, *(view(event_id, at(days=3), category="Toys") for event_id in replaced)))
+    kept = [(event_id, "Home") for event_id in ("stays", "also timeless", "")]
+    assert_same_rows(visible(store), kept + [(event_id, "Toys") for event_id in replaced])
+    assert store.folders(PAGE_VIEWS).keys() == {"2025-03-04", "2025-03-05", "2025-03-06", "9999-12-31"}
+    assert store.folders(PAGE_VIEWS)["2025-03-05"] == before["2025-03-05"]
+
+
 def test_replaced_and_abandoned_folders_are_listed_but_never_removed(store):
     first_files = data_files(store.location)
     replaced = store.folders(PAGE_VIEWS)["2025-03-03"][0]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.bloom import rows_matching
-from tillflow.operators.keyed import union_all, upsert
+from tillflow.operators.keyed import upsert
 from tillflow.schemas import Table
 from tillflow.sources.scratch import cached
 from tillflow.sources.store import STORED_DAY, UNDATED, Staged, TableStore, period_name
@@ -51,17 +51,18 @@ def stage_upsert(
     stored = store.read_dated(table).select(*keys, STORED_DAY)
     # Once cached, the matches have a known size, so Spark broadcasts them if they are few.
     with cached(rows_matching(stored, outgoing, keys, key_count)) as matched:
-        tally = union_all([stored.select(STORED_DAY), matched.selectExpr(STORED_DAY, "true AS lost")])
-        periods = (
-            tally.groupBy(period_name(F.col(STORED_DAY)).alias("name"))
-            .agg(F.expr("count(lost) AS lost"), F.expr("count_if(lost IS NULL) AS size"))
-            .where("lost > 0")
-            .collect()
-        )
-        rewritten = _fragmented(store, table).union(period.name for period in periods)
-        remaining = store.read(table, rewritten - {period.name for period in periods if period.lost == period.size})
+        lost = _period_sizes(matched)
+        # The day is a partition column, so only the files of the days that lose rows are opened again.
+        sizes = _period_sizes(stored.where(period_name(F.col(STORED_DAY)).isin(*lost))) if lost else {}
+        rewritten = _fragmented(store, table).union(lost)
+        remaining = store.read(table, rewritten - {period for period in lost if lost[period] == sizes[period]})
         return store.stage(table, upsert(remaining, rows, keys, matched), rewritten)
 
 
+def _period_sizes(stored: DataFrame) -> dict[str, int]:
+    days = stored.groupBy(STORED_DAY).count()
+    return dict(days.select(period_name(F.col(STORED_DAY)), "count").collect())
+
+
 def _fragmented(store: TableStore, table: Table) -> set[str]:
     return {period for period, folders in store.folders(table).items() if len(folders) >= MAX_APPENDS}
