@@ -10,7 +10,7 @@ from tillflow.operators.keyed import union_all
 from tillflow.plans.silver import merge_into_silver
 from tillflow.schemas import POSITION
 from tillflow.sources.bronze import declared_columns, read_whole_bronze
-from tillflow.sources.scratch import new_folder
+from tillflow.sources.scratch import cached, materialize, new_folder
 from tillflow.sources.tables import named_rows
 from tillflow.sources.topic import Topic, exported_topic
 from tillflow.streaming.ingest import drain_topic
@@ -21,12 +21,15 @@ def format_trial(spark: SparkSession, topic: Topic, sink_format: str) -> DataFra
     bronze, progress, silver = (new_folder(spark, label) for label in ("bronze", "progress", "silver"))
     drain_topic(spark, topic, bronze, progress, sink_format=sink_format)
     events = declared_columns(spark, bronze, sink_format)
-    stored = named_rows(merge_into_silver(events, silver).after).selectExpr("event_id", "table_name AS silver_table")
-    kept = clean_events(events).join(stored, "event_id").select(*POSITION, "silver_table")
+    with cached(clean_events(events)) as clean:
+        run = merge_into_silver(events, silver, cleaned=clean)
+        stored = named_rows(run.after).selectExpr("event_id", "table_name AS silver_table")
+        kept = materialize(clean.join(stored, "event_id").select(*POSITION, "silver_table"))
     about = ("kafka_timestamp", "event_id", "event_timestamp", "quantity", "total_amount", "raw_json")
     return (
-        read_whole_bronze(spark, bronze, sink_format)
-        .join(kept, list(POSITION), "left")
+        read_whole_bronze(spark, bronze, sink_format, added=())
+        # Positions compress so well that Spark would take millions of them for a table small enough to broadcast.
+        .join(kept.hint("merge"), list(POSITION), "left")
         .select(F.lit(sink_format).alias("sink_format"), *POSITION, *about, "silver_table")
     )
 

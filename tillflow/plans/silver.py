@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -85,19 +86,26 @@ class SilverRun:
 
 
 def merge_into_silver(
-    events: DataFrame, silver: str, routes: Sequence[Route] = ROUTES, on_commit: OnCommit | None = None
+    events: DataFrame,
+    silver: str,
+    routes: Sequence[Route] = ROUTES,
+    on_commit: OnCommit | None = None,
+    cleaned: DataFrame | None = None,
 ) -> SilverRun:
     """Clean bronze ``events`` and merge them into the tables at ``silver``, creating missing ones.
 
     Rows match on ``event_id``, so a second run changes nothing but ``processed_at``. Each table is
     committed by itself, after which ``on_commit`` is told. A run that dies in between leaves every
     table either old or new, and is repaired by running again.
+
+    A caller who needs the cleaned events afterwards caches them and passes them as ``cleaned``. They must be
+    the ``clean_events`` of ``events`` and of any repairs that ``silver`` holds.
     """
     store = open_silver(events.sparkSession, silver)
     before = store.preview()
     processed_at = datetime.now(UTC)
 
-    with cached(clean_events(events, stored_repairs(store))) as clean:
+    with cached(clean_events(events, stored_repairs(store))) if cleaned is None else nullcontext(cleaned) as clean:
         per_route = (f"count_if({route.accepts}) AS `{route.noun}`" for route in routes)
         sizes = clean.selectExpr("count(*) AS cleaned", *per_route).first()
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tillflow.schemas import BRONZE_EVENTS, Table
 from tillflow.sources import files
@@ -138,13 +138,19 @@ def declared_columns(spark: SparkSession, location: str, sink_format: str = "par
     return bronze_reader(spark, sink_format).schema(BRONZE_EVENTS.ddl).load(_sources(spark, location, sink_format))
 
 
-def read_whole_bronze(spark: SparkSession, location: str, sink_format: str = "parquet") -> DataFrame:
+def read_whole_bronze(
+    spark: SparkSession, location: str, sink_format: str = "parquet", added: Sequence[StructField] | None = None
+) -> DataFrame:
     """Return every column that was ever written to bronze; rows from before a column read it as null.
 
-    This opens every file, so jobs that need only declared columns use ``read_bronze``.
+    This opens every file, so jobs that need only declared columns use ``read_bronze``. A caller who knows which
+    fields were ``added`` to the ingest's default ones can spare that search, which for JSON parses every row.
     """
     if files.is_delta(spark, location):
         return spark.read.format("delta").load(location)
+    if added is not None:
+        reader = bronze_reader(spark, sink_format).schema(StructType([*StructType.fromDDL(_WHOLE_ROW), *added]))
+        return reader.load(_sources(spark, location, sink_format)).drop(INGEST_DATE)
     return _with_all_columns(spark, _sources(spark, location, sink_format), sink_format)
 
 
